@@ -1,0 +1,149 @@
+"""Runs a streaming job over stored tables from start to end."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from sluiceway.functions.times import END_OF_TIME
+from sluiceway.session import session_settings, shuffle_partitions
+from sluiceway.sinks.files import read_bulk_archive, start_bulk_archive
+from sluiceway.sinks.tables import NamedTables
+from sluiceway.sources.files import batch_bytes
+from sluiceway.sources.tables import read_table, stream_table, table_location
+from sluiceway.storage import PathLike, new_work_folder
+from sluiceway.streaming.memory import Memory
+from sluiceway.streaming.queries import start_with_memory
+from sluiceway.streaming.replay import Replay
+
+MIN_BATCHES_SETTING = "spark.sluiceway.minReplayBatches"
+DEFAULT_MIN_BATCHES = 2
+
+# Stateful streams cannot coalesce partitions, so small inputs get fewer from the start.
+MIN_BYTES_PER_TASK = 256 * 2**10
+
+# The state that a larger input builds up is kept off the heap.
+MAX_BYTES_FOR_HEAP_STATE = 16 * 2**20
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a local disk Hadoop already keeps checksums, and the default manager forks a process per rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+class Backfill:
+    """One run of a streaming job over stored tables; use it as a context manager.
+
+    With an ``order``, the tables are replayed together in that order. Without, their own files are read in
+    place. Micro-batches and state are sized from the tables. Outputs go below ``folder`` and stay there;
+    the replayed copy and the checkpoints are removed when the block ends.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: PathLike, *tables: str, order: Sequence[str] | None = None
+    ) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+        self._tables = tables
+        self._order = order
+        self._bytes = sum(table_location(spark, data_dir, table).size() for table in tables)
+        self._cleanup = ExitStack()
+        self.folder = new_work_folder(spark)
+        self._scratch = self.folder / "scratch"
+        self.checkpoint = self._scratch / "checkpoint"
+
+    def __enter__(self) -> Backfill:
+        self._cleanup.enter_context(session_settings(self._spark, self._settings()))
+        self._cleanup.callback(self._scratch.remove)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._cleanup.close()
+
+    @cached_property
+    def replay(self) -> Replay:
+        if not self._order:
+            raise ValueError("only a backfill with an order is replayed")
+        fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
+        batches = max(fewest, math.ceil(self._bytes / batch_bytes(self._spark)))
+        files_per_batch = _tasks_for(self._bytes / batches, self._spark.sparkContext.defaultParallelism)
+        feeds = {table: read_table(self._spark, self._data_dir, table) for table in self._tables}
+        return Replay(feeds, self._order, self._scratch, batches, files_per_batch)
+
+    def stream(self, table: str) -> DataFrame:
+        """One of the tables as a stream."""
+        return self.replay.stream(table) if self._order else stream_table(self._spark, self._data_dir, table)
+
+    def with_final_time(self, stream: DataFrame, time: str, at: int = END_OF_TIME) -> DataFrame:
+        """Moves a stream's time on when the input ends, since Spark does not close the last windows itself.
+
+        The signal is a row that has only a time. Its own window never ends, so it reaches no result.
+        """
+        signal = self.replay.end_signal().select(F.lit(at).cast("bigint").alias(time))
+        return stream.unionByName(signal, allowMissingColumns=True)
+
+    def play(self, start: Callable[[], StreamingQuery], *, restart: bool = False) -> None:
+        """Runs a query over all input. With ``restart``, it ends half way and is started a second time."""
+        for share in (0.5, 1.0) if restart else (1.0,):
+            if restart or self._order:
+                self.replay.land(share)
+            query = start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+    def appended(self, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Runs an append-only stream into files and returns what it wrote."""
+        output = self.folder / "output"
+        self.play(lambda: start_bulk_archive(stream, output, self.checkpoint, partition_by=partition_by))
+        return read_bulk_archive(self._spark, output, stream.schema)
+
+    def outputs(
+        self,
+        stream: DataFrame,
+        step: Callable[[DataFrame, Memory], Mapping[str, DataFrame]],
+        *,
+        restart: bool = False,
+    ) -> NamedTables:
+        """Runs a step with memory on every micro-batch, and returns the tables of its named outputs."""
+        tables = NamedTables(self._spark, self.folder)
+        self.play(lambda: start_with_memory(stream, step, tables.append, self.checkpoint), restart=restart)
+        return tables
+
+    def output(
+        self, stream: DataFrame, step: Callable[[DataFrame, Memory], DataFrame], *, restart: bool = False
+    ) -> DataFrame:
+        """Like :meth:`outputs` for a step with one output, which it reads back."""
+        tables = self.outputs(stream, lambda rows, memory: {"output": step(rows, memory)}, restart=restart)
+        return tables["output"].read()
+
+    def _settings(self) -> dict[str, object]:
+        return {
+            "spark.sql.shuffle.partitions": _tasks_for(self._bytes, shuffle_partitions(self._spark)),
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Merging sessions before the shuffle keeps a hot key's rows away from its one task.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            **(LARGE_STATE_SETTINGS if self._bytes > MAX_BYTES_FOR_HEAP_STATE else {}),
+            **(LOCAL_DISK_SETTINGS if self.folder.uri().startswith("file:") else {}),
+        }
+
+
+def _tasks_for(size: float, most: int) -> int:
+    return min(most, max(2, math.ceil(size / MIN_BYTES_PER_TASK)))
