@@ -1,4 +1,4 @@
-"""Binary search in a small table, as a column expression."""
+"""Binary search in a small table, without a join."""
 
 from __future__ import annotations
 
@@ -41,18 +41,18 @@ class SortedLookup:
         """The entries as JSON values, in no particular order."""
         return [json.loads(entry) for entry in self._entries]
 
-    def count_while(self, holds: Callable[[Column], Column]) -> Column:
-        """The number of entries that meet a condition which is true for a leading run of them."""
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(holds(F.get(self._array, passed + stride - 1)), passed + stride).otherwise(passed)
-
-        def advance_in_range(passed: Column, stride: Column) -> Column:
-            return F.when(passed + stride <= len(self), advance(passed, stride)).otherwise(passed)
-
-        strides = [2**power for power in reversed(range(max(len(self), 1).bit_length()))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance_in_range)
-
-    def last_while(self, holds: Callable[[Column], Column]) -> Column:
-        """The last entry of that leading run, or null if it is empty."""
-        return F.get(self._array, self.count_while(holds) - 1)
+    def with_count(self, rows: DataFrame, name: str, holds: Callable[[Column], Column]) -> DataFrame:
+        """Adds the number of entries that meet a condition, which must be true for a leading run of them."""
+        passed = F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        # One projection per step stays inside whole-stage code generation, which a lambda loop would not.
+        for power in reversed(range(len(self).bit_length())):
+            stride = 2**power
+            further = holds(F.get(self._array, passed + (stride - 1)))
+            rows = rows.withColumn(name, passed + F.when(further, stride).otherwise(0))
+        # Catalyst would inline all steps into a later filter, doubling it at each. A generator stops that.
+        return rows.withColumn(name, F.explode(F.array(passed)))
+
+    def with_last(self, rows: DataFrame, name: str, holds: Callable[[Column], Column]) -> DataFrame:
+        """Adds the last entry of that leading run, or null if it is empty."""
+        return self.with_count(rows, name, holds).withColumn(name, F.get(self._array, F.col(name) - 1))

@@ -20,9 +20,14 @@ def register_text_hash(spark: SparkSession, name: str = "text_hash") -> None:
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(text STRING) RETURNS INT
         RETURN aggregate(
-            regexp_extract_all(hex(encode(text, 'UTF-16BE')), '.{{4}}', 0),
+            split(text, ''),
             0L,
-            (so_far, unit) -> (so_far * 31 + CAST(conv(unit, 16, 10) AS BIGINT)) & 4294967295,
+            (so_far, letter) -> 4294967295 & if(
+                ascii(letter) < 65536,
+                so_far * 31 + ascii(letter),
+                -- A character beyond U+FFFF is a high and a low surrogate.
+                (so_far * 31 + 55296 + (ascii(letter) - 65536) div 1024) * 31 + 56320 + ascii(letter) % 1024
+            ),
             unsigned -> CAST(shiftright(shiftleft(unsigned, 32), 32) AS INT)
         )
         """

@@ -98,8 +98,8 @@ def with_latest_setting(
 
     lookup = SortedLookup.collect(known.limit(max_updates_in_plan + 1))
     if len(lookup) <= max_updates_in_plan:
-        latest = lookup.last_while(lambda update: update[time] < F.col(time))[setting]
-        return rows.withColumn(setting, F.coalesce(latest, F.lit(default)))
+        found = lookup.with_last(rows, setting, lambda update: update[time] < F.col(time))
+        return found.withColumn(setting, F.coalesce(F.col(setting)[setting], F.lit(default)))
 
     merged = rows.withColumn("_is_update", F.lit(False)).unionByName(
         known.withColumn("_is_update", F.lit(True)), allowMissingColumns=True

@@ -47,7 +47,7 @@ def custom_fold(
 
     slot = memory.slot("custom-fold")
     earlier = slot.recall(partials.select(*state_columns).schema, rows.select(*series.keys).distinct())
-    pieces = cut_hot_keys(rows, series) if associative else Pieces.uncut()
+    pieces = cut_hot_keys(rows, series) if associative else Pieces(series)
     start = None if earlier is None else latest(earlier)
     folded = memory.reuse(scan(partials, series, _RuleFolding(rule, series.order), pieces, start))
     slot.add(folded.select(*state_columns), latest)

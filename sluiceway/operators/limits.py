@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.plans.pieces import Series, cut_hot_keys
+from sluiceway.plans.pieces import PIECE, Series, cut_hot_keys
 from sluiceway.storage import PathLike, materialize
 
 # How many rows of a key weigh as much as the evidence from all keys, for its median and for its tail.
@@ -26,13 +26,13 @@ def last_position_of_share(rows: DataFrame, position: str, share: Fraction) -> i
     Rows are counted per range of positions, and only the one range that holds the answer is sorted.
     """
     pieces = cut_hot_keys(rows, Series([], [position]))
-    placed = rows.select(position, pieces.number.alias("piece"))
-    sizes = sorted(placed.groupBy("piece").count().collect())
+    placed = pieces.numbered(rows.select(position))
+    sizes = sorted(placed.groupBy(PIECE).count().collect())
     remaining = int(share * sum(size for _, size in sizes))
     for piece, size in sizes:
         if 0 < remaining <= size:
-            place = F.row_number().over(Window.partitionBy("piece").orderBy(position))
-            ranked = placed.where(F.col("piece") == piece).withColumn("place", place)
+            place = F.row_number().over(Window.partitionBy(PIECE).orderBy(position))
+            ranked = placed.where(F.col(PIECE) == piece).withColumn("place", place)
             return ranked.where(F.col("place") == remaining).first()[position]
         remaining -= size
     return None

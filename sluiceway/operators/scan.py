@@ -14,9 +14,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.plans.pieces import Pieces, Series
-
-PIECE = "_piece"
+from sluiceway.plans.pieces import PIECE, Pieces, Series
 
 
 class Accumulator(Protocol):
@@ -36,13 +34,13 @@ def scan(
 ) -> DataFrame:
     """Accumulates along each history. ``start`` holds keys with partial results that precede all rows."""
     group = [*series.keys, PIECE]
-    placed = rows.withColumn(PIECE, pieces.number)
+    placed = pieces.numbered(rows)
     padded = placed
     if start is not None:
         start = start.select(*series.keys, *accumulator.names)
         uncut_start = start.where(~pieces.is_cut).withColumn(PIECE, F.lit(0))
         padded = padded.unionByName(uncut_start, allowMissingColumns=True)
-    if pieces.cuts:
+    if pieces.cut_count:
         condensed = accumulator.condense(placed.where(pieces.is_cut), group)
         if start is not None:
             condensed = condensed.unionByName(start.where(pieces.is_cut).withColumn(PIECE, F.lit(-1)))

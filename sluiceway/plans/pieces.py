@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from sluiceway.functions.lookup import SortedLookup
 from sluiceway.session import shuffle_partitions
 
+PIECE = "_piece"
+
 MIN_PIECE_ROWS_SETTING = "spark.sluiceway.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 25_000
 
@@ -32,23 +35,33 @@ class Series:
     order: Sequence[str]
 
 
-@dataclass(frozen=True, eq=False)
 class Pieces:
-    """Where histories are cut.
-
-    Attributes:
-        cuts: The number of cuts over all keys.
-        is_cut: Whether a row's key has a cut. Reads only the key columns.
-        number: The row's piece. It never falls along a history, and is 0 throughout an uncut one.
-    """
-
-    cuts: int
-    is_cut: Column
-    number: Column
-
-    @classmethod
-    def uncut(cls) -> Pieces:
-        return cls(0, F.lit(False), F.lit(0))
+    """Where the histories of a series are cut. Without ``cuts``, nowhere."""
+
+    def __init__(self, series: Series, cuts: SortedLookup | None = None) -> None:
+        self._series = series
+        self._cuts = cuts
+
+    @property
+    def cut_count(self) -> int:
+        return len(self._cuts or ())
+
+    @cached_property
+    def is_cut(self) -> Column:
+        """Whether a row's key has a cut. Reads only the key columns."""
+        if not self.cut_count:
+            return F.lit(False)
+        # As SQL text, a long list reaches the JVM in one call.
+        hashes = ", ".join(sorted({f"{cut['_key']}L" for cut in self._cuts.entries()}))
+        return F.expr(f"{_key_hash_sql(self._series.keys)} IN ({hashes})")
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Adds each row's ``PIECE``, which never falls along a history and is 0 throughout an uncut one."""
+        if not self.cut_count:
+            return rows.withColumn(PIECE, F.lit(0))
+        position = F.struct(F.expr(_key_hash_sql(self._series.keys)).alias("_key"), *self._series.order)
+        placed = rows.withColumn("_position", F.when(self.is_cut, position))
+        return self._cuts.with_count(placed, PIECE, lambda cut: cut < F.col("_position")).drop("_position")
 
 
 def rows_per_piece(spark: SparkSession, row_count: int) -> int:
@@ -57,11 +70,6 @@ def rows_per_piece(spark: SparkSession, row_count: int) -> int:
     return max(smallest, row_count // (PIECES_PER_PARTITION * shuffle_partitions(spark)), 1)
 
 
-def key_hash_sql(keys: Sequence[str]) -> str:
-    """SQL for one non-null number per key, whatever the number and types of the key columns."""
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or '0'})"
-
-
 def cut_hot_keys(rows: DataFrame, series: Series) -> Pieces:
     """Finds the keys that are too large for one task, and where to cut them.
 
@@ -71,19 +79,20 @@ def cut_hot_keys(rows: DataFrame, series: Series) -> Pieces:
     """
     row_count = rows.count()
     piece_rows = rows_per_piece(rows.sparkSession, row_count)
+    if not series.keys:
+        # All rows form one history, so leaving it whole would leave all cores but one idle.
+        piece_rows = min(piece_rows, max(row_count // PIECES_PER_PARTITION, SAMPLES_PER_PIECE))
     if row_count <= piece_rows:
-        return Pieces.uncut()
+        return Pieces(series)
 
-    key = F.expr(key_hash_sql(series.keys)).alias("_key")
     stride = max(piece_rows // SAMPLES_PER_PIECE, 1)
-    sample = rows.where(F.xxhash64(*series.keys, *series.order) % stride == 0).select(key, *series.order)
+    is_sampled = F.xxhash64(*series.keys, *series.order) % stride == 0
+    sample = rows.where(is_sampled).select(F.expr(_key_hash_sql(series.keys)).alias("_key"), *series.order)
     place = F.row_number().over(Window.partitionBy("_key").orderBy(*series.order))
-    marked = sample.withColumn("_place", place).where(F.col("_place") % (piece_rows // stride) == 0)
-    cuts = SortedLookup.collect(marked.drop("_place"))
-    if not cuts:
-        return Pieces.uncut()
-
-    cut_keys = ", ".join(sorted({f"{cut['_key']}L" for cut in cuts.entries()}))
-    is_cut = F.expr(f"{key_hash_sql(series.keys)} IN ({cut_keys})")
-    position = F.struct(key, *series.order)
-    return Pieces(len(cuts), is_cut, F.when(is_cut, cuts.count_while(lambda cut: cut < position)).otherwise(0))
+    cuts = sample.withColumn("_place", place).where(F.col("_place") % (piece_rows // stride) == 0)
+    return Pieces(series, SortedLookup.collect(cuts.drop("_place")))
+
+
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    """SQL for one non-null number per key, whatever the number and types of the key columns."""
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or '0'})"

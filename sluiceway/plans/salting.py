@@ -46,10 +46,10 @@ def salt(
     names = []
     if hot.left:
         names.append("_left_lane")
-        left, right = _deal(left, right, _lanes_of(keys, hot.left), names[-1])
+        left, right = _deal(left, right, keys, hot.left, names[-1])
     if hot.right:
         names.append("_right_lane")
-        right, left = _deal(right, left, _lanes_of(keys, hot.right), names[-1])
+        right, left = _deal(right, left, keys, hot.right, names[-1])
     return left, right, names
 
 
@@ -64,13 +64,16 @@ def _count_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(lanes.where(F.col("lanes") > 1).collect())
 
 
-def _lanes_of(keys: Sequence[str], lanes: Mapping[int, int]) -> Column:
-    key = F.xxhash64(*keys)
+def _deal(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], lanes: Mapping[int, int], name: str
+) -> tuple[DataFrame, DataFrame]:
     entries = [json.dumps({"key": hashed, "lanes": count}) for hashed, count in lanes.items()]
-    nearest = SortedLookup(entries, _LANES_SCHEMA).last_while(lambda entry: entry["key"] <= key)
-    return F.when(nearest["key"] == key, nearest["lanes"]).otherwise(1)
+    lookup = SortedLookup(entries, _LANES_SCHEMA)
+    key, nearest = F.xxhash64(*keys), F.col(name)
+    lane_count = F.when(nearest["key"] == key, nearest["lanes"]).otherwise(1)
 
+    def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
+        return lookup.with_last(rows, name, lambda entry: entry["key"] <= key).withColumn(name, lane)
 
-def _deal(dealt: DataFrame, copied: DataFrame, lanes: Column, name: str) -> tuple[DataFrame, DataFrame]:
-    own_lane = F.pmod(F.xxhash64(*dealt.columns), lanes).cast("int")
-    return dealt.withColumn(name, own_lane), copied.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    own_lane = F.pmod(F.xxhash64(*dealt.columns), lane_count).cast("int")
+    return with_lane(dealt, own_lane), with_lane(copied, F.explode(F.sequence(F.lit(0), lane_count - 1)))

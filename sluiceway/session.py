@@ -7,6 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The feeds take a few bytes per row, so Spark's default would leave 100,000s of rows to a single task.
+SMALL_ROW_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 # No result depends on these: every job also runs on a session that the caller built.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +21,7 @@ DEFAULT_SETTINGS = {
     # A micro-batch builds its plan anew, so call-site capture and recompilation are paid over and over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **SMALL_ROW_SETTINGS,
 }
 
 

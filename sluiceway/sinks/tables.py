@@ -21,6 +21,7 @@ from sluiceway.storage import Location, PathLike
 COMPACT_AFTER_BATCHES = 16
 
 _ADDITION, _SNAPSHOT = "add", "all"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class _Commit(NamedTuple):
@@ -86,7 +87,7 @@ class BatchTable:
         commits = [_Commit.parse(name) for name in self._markers.names(f"{batch_id}-{kind}-*")]
         if not commits:
             commits = [_Commit(batch_id, kind, uuid.uuid4().hex)]
-            rows.write.parquet(str(self._folder / commits[0].name))
+            rows.write.options(**_NO_SUCCESS_FILE).parquet(str(self._folder / commits[0].name))
             (self._markers / commits[0].name).make_empty_file()
             self._own_commits += commits
         return self._load(commits[:1])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.functions.times import END_OF_TIME
-from sluiceway.session import session_settings, shuffle_partitions
+from sluiceway.session import SMALL_ROW_SETTINGS, session_settings, shuffle_partitions
 from sluiceway.sinks.files import read_bulk_archive, start_bulk_archive
 from sluiceway.sinks.tables import NamedTables
 from sluiceway.sources.files import batch_bytes
@@ -140,6 +140,7 @@ class Backfill:
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # Merging sessions before the shuffle keeps a hot key's rows away from its one task.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            **SMALL_ROW_SETTINGS,
             **(LARGE_STATE_SETTINGS if self._bytes > MAX_BYTES_FOR_HEAP_STATE else {}),
             **(LOCAL_DISK_SETTINGS if self.folder.uri().startswith("file:") else {}),
         }
