@@ -46,10 +46,8 @@ def register_word_splitter(spark: SparkSession, name: str = "split_words") -> No
             f"""
             CREATE OR REPLACE TEMPORARY FUNCTION `{name}{suffix}`(line STRING)
             RETURNS TABLE (pos INT, word STRING, word_length INT)
-            RETURN SELECT inline{suffix}(transform(
-                {words_sql("line")},
-                (word, pos) -> struct(pos, word, shiftright(octet_length(encode(word, 'UTF-16BE')), 1))
-            ))
+            RETURN SELECT pos, word, shiftright(octet_length(encode(word, 'UTF-16BE')), 1)
+                   FROM posexplode{suffix}({words_sql("line")}) AS words(pos, word)
             """
         )
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sluiceway.functions.times import floor_to
 from sluiceway.jobs.common import PATIENCE, TUMBLING, having
 from sluiceway.jobs.common_sql import EARLIER_ROWS, floor_sql
-from sluiceway.operators.joins import SIDE, HistoryJoin, IntervalJoin, LateAwareJoin, WindowJoin
+from sluiceway.operators.batched_joins import SIDE, BatchedJoin
+from sluiceway.operators.joins import IntervalJoin, KeyJoin, TimeJoin, WindowJoin
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.replay import FEED
@@ -24,7 +25,7 @@ SITE_PAIRS_SQL = "SELECT site_id, site_name, pump_name, units FROM site_names JO
 def site_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs every name of a site with every pump of that site, whichever is announced first."""
     tables = ("site_names", "site_pumps")
-    join = HistoryJoin(["site_id"])
+    join = KeyJoin(["site_id"])
     hot = join.profile(*[read_table(spark, data_dir, table) for table in tables])
     with Backfill(spark, data_dir, *tables) as backfill:
         # A row's place in its file lets even identical rows of a hot site go to different tasks.
@@ -82,13 +83,15 @@ PAIRS_AND_LATE_ROWS_SQL = f"""
 def gate_interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval-joins moves and readings as they arrive, writing each side's late rows to its own output."""
     with Backfill(spark, data_dir, "gate_moves", "readings", order=["arrival_time", FEED, "seq"]) as backfill:
-        join = LateAwareJoin(
+        join = BatchedJoin(
             replace(WITHIN_TWO_SECONDS, wait=PATIENCE.wait),
             _moves(backfill.stream("gate_moves"), "arrival_time", "seq"),
             _readings(backfill.stream("readings"), "arrival_time", "seq"),
             order=["arrival_time", SIDE, "seq"],
         )
-        tables = backfill.outputs(join.merged, lambda rows, memory: join.step(rows, memory)._asdict())
+        tables = backfill.outputs(
+            join.merged, lambda rows, memory: join.pairs_and_late_rows(rows, memory)._asdict()
+        )
 
     def labelled(output: str, kind: str) -> DataFrame:
         return tables[output].read().select(F.lit(kind).alias("kind"), "*")
@@ -100,13 +103,11 @@ def gate_interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _join_in_time_order(spark: SparkSession, data_dir: str, join: HistoryJoin) -> DataFrame:
-    hot = join.profile(
-        _moves(read_table(spark, data_dir, "gate_moves")), _readings(read_table(spark, data_dir, "readings"))
-    )
+def _join_in_time_order(spark: SparkSession, data_dir: str, join: TimeJoin) -> DataFrame:
     with Backfill(spark, data_dir, "gate_moves", "readings", order=["ts", "seq"]) as backfill:
         moves, readings = _moves(backfill.stream("gate_moves")), _readings(backfill.stream("readings"))
-        return backfill.appended(join(moves, readings, hot))
+        batched = BatchedJoin(join, moves, readings)
+        return backfill.output(batched.merged, batched.pairs)
 
 
 def _moves(rows: DataFrame, *extra: str) -> DataFrame:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections import namedtuple
 from collections.abc import Callable, Iterator, Sequence
-from itertools import repeat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.operators.ranking import top_rows
@@ -67,26 +66,26 @@ class _RuleFolding:
 
     def accumulate(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
         rule = self._rule
-        gathered = rows.repartition(*group) if group else rows.repartition(1)
-        return gathered.sortWithinPartitions(*group, *order).mapInArrow(
-            lambda batches: _fold_sorted(batches, group, rule), rows.schema.toNullable()
-        )
+        opens_group = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
+        marked = rows.withColumn("_opens_group", opens_group).sortWithinPartitions(*group, *order)
+        return marked.mapInArrow(lambda batches: _fold_sorted(batches, rule), rows.schema.toNullable())
 
 
-def _fold_sorted(batches: Iterator[pa.RecordBatch], group: Sequence[str], rule: Rule) -> Iterator[pa.RecordBatch]:
+def _fold_sorted(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """Folds a partition that is sorted by group and position. A group may span Arrow batches."""
-    current_group, result = None, None
+    result = None
     for batch in batches:
-        partials = batch.column(RESULT)
+        partials = batch[RESULT]
         record = namedtuple("Record", [field.name for field in partials.type], rename=True)
-        groups = zip(*[batch.column(name).to_pylist() for name in group]) if group else repeat(())
         values = map(record._make, zip(*[field.to_pylist() for field in partials.flatten()]))
+        flags = [flag.to_numpy(zero_copy_only=False) for flag in (batch["_opens_group"], partials.is_valid())]
         results = []
-        for row_group, value, present in zip(groups, values, partials.is_valid().to_pylist()):
-            if row_group != current_group:
-                current_group, result = row_group, None
+        for opens_group, present, value in zip(*flags, values):
+            if opens_group:
+                result = None
             if present:
                 result = value if result is None else record._make(rule(result, value))
             results.append(result)
         result_type = pa.struct([field.with_nullable(True) for field in partials.type])
-        yield batch.set_column(batch.schema.get_field_index(RESULT), RESULT, pa.array(results, result_type))
+        folded = batch.set_column(batch.schema.get_field_index(RESULT), RESULT, pa.array(results, result_type))
+        yield folded.drop_columns("_opens_group")

@@ -1,24 +1,24 @@
-"""Inner joins of two tables or two streams. Apart from the keys, the sides' column names must differ."""
+"""Inner joins of two tables or two streams. Apart from the keys, the sides' column names must differ.
+
+Called on streams, these joins use Spark's state store, which suits small and frequent micro-batches.
+``operators.batched_joins`` runs the time-bounded ones for large micro-batches, and with late rows.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions import folds
 from sluiceway.functions.times import floor_to, shifted
-from sluiceway.operators.running import before, running
-from sluiceway.plans.pieces import Series
 from sluiceway.plans.salting import HotKeys, find_hot_keys, salt
-from sluiceway.streaming.clock import CLOCK, duration, with_clock
-from sluiceway.streaming.memory import WHOLE_TABLE, Memory
+from sluiceway.streaming.clock import duration, with_clock
 
-SIDE = "_side"
-LEFT, RIGHT = 0, 1
+_LEFT_CLOCK, _RIGHT_CLOCK = "_left_clock", "_right_clock"
 
 
 class _Sides(NamedTuple):
@@ -31,7 +31,7 @@ class _Sides(NamedTuple):
 
 
 @dataclass(frozen=True)
-class HistoryJoin:
+class KeyJoin:
     """Pairs all rows with equal keys. Call the join with its two inputs.
 
     On streams each pair is emitted when its second row arrives, and both sides stay in state for ever.
@@ -60,47 +60,67 @@ class HistoryJoin:
 
 
 @dataclass(frozen=True)
-class WindowJoin(HistoryJoin):
-    """Pairs rows with equal keys whose times lie in the same tumbling window of ``size``.
+class TimeJoin(KeyJoin, ABC):
+    """A join that also needs the two times to be close.
 
-    On streams a window's rows leave the state once both sides are at least ``wait`` past its end.
+    A stretch of time is made part of the key, so a busy key spreads over tasks and a row is compared only
+    with its neighbours. On streams a row is let go once no row that is at most ``wait`` late can match it.
     """
 
     left_time: str
     right_time: str
-    size: int
-    wait: int = 0
+    wait: int = field(default=0, kw_only=True)
 
-    def _prepare(self, left: DataFrame, right: DataFrame) -> _Sides:
-        left = left.withColumn("_window", floor_to(F.col(self.left_time), self.size))
-        right = right.withColumn("_window", floor_to(F.col(self.right_time), self.size))
-        sides = _Sides(left, right, [*self.keys, "_window"])
-        if not (left.isStreaming and right.isStreaming):
+    @abstractmethod
+    def last_partner_time(self) -> Column:
+        """For a row that has only one of the two times, the latest time that a partner can have."""
+
+    def _on_clocks(self, sides: _Sides, left_time: str, right_time: str, condition: Column) -> _Sides:
+        """For streams, restates the condition on watermarked clocks, from which Spark learns when to evict."""
+        if not (sides.left.isStreaming and sides.right.isStreaming):
             return sides
-        return _with_clocks(sides, "_window", "_window", self.wait, F.col(CLOCK) == F.col(_RIGHT_CLOCK))
+        # Spark already drops a row that is level with the watermark, hence one unit more.
+        left = with_clock(sides.left, F.col(left_time), self.wait + 1, _LEFT_CLOCK)
+        right = with_clock(sides.right, F.col(right_time), self.wait + 1, _RIGHT_CLOCK)
+        return _Sides(left, right, sides.keys, [*sides.conditions, condition])
 
 
 @dataclass(frozen=True)
-class IntervalJoin(HistoryJoin):
-    """Pairs rows with equal keys where the right time lies from ``lower`` to ``upper`` after the left time.
+class WindowJoin(TimeJoin):
+    """Pairs rows with equal keys whose times lie in the same tumbling window of ``size``."""
 
-    Both bounds are included. A stretch of time is made part of the key, so a busy key spreads over tasks and
-    a row is compared only with its neighbours. On streams a row leaves the state once it can no longer match
-    any row that is at most ``wait`` late.
-    """
+    size: int
+
+    def last_partner_time(self) -> Column:
+        return shifted(floor_to(F.coalesce(self.left_time, self.right_time), self.size), self.size - 1)
+
+    def _prepare(self, left: DataFrame, right: DataFrame) -> _Sides:
+        sides = _Sides(
+            left.withColumn("_window", floor_to(F.col(self.left_time), self.size)),
+            right.withColumn("_window", floor_to(F.col(self.right_time), self.size)),
+            [*self.keys, "_window"],
+        )
+        return self._on_clocks(sides, "_window", "_window", F.col(_LEFT_CLOCK) == F.col(_RIGHT_CLOCK))
+
+
+@dataclass(frozen=True)
+class IntervalJoin(TimeJoin):
+    """Pairs rows with equal keys where the right time is ``lower`` to ``upper`` after the left, inclusive."""
 
-    left_time: str
-    right_time: str
     lower: int
     upper: int
-    wait: int = 0
 
     def __post_init__(self) -> None:
         if self.lower > self.upper:
             raise ValueError("the lower bound must not exceed the upper bound")
 
+    def last_partner_time(self) -> Column:
+        left, right = F.col(self.left_time), F.col(self.right_time)
+        return F.coalesce(shifted(left, self.upper), shifted(right, -self.lower))
+
     def _prepare(self, left: DataFrame, right: DataFrame) -> _Sides:
-        earliest, latest = shifted(F.col(self.left_time), self.lower), shifted(F.col(self.left_time), self.upper)
+        bounds = (self.lower, self.upper)
+        earliest, latest = (shifted(F.col(self.left_time), bound) for bound in bounds)
         # A stretch is as long as the interval, so the partners of a left row lie in at most two.
         length = self.upper - self.lower + 1
         reachable = F.array_distinct(F.array(floor_to(earliest, length), floor_to(latest, length)))
@@ -110,86 +130,5 @@ class IntervalJoin(HistoryJoin):
             [*self.keys, "_stretch"],
             [F.col(self.right_time).between(earliest, latest)],
         )
-        if not (left.isStreaming and right.isStreaming):
-            return sides
-        lower, upper = (F.col(CLOCK) + F.expr(f"INTERVAL {duration(by)}") for by in (self.lower, self.upper))
-        in_range = F.col(_RIGHT_CLOCK).between(lower, upper)
-        return _with_clocks(sides, self.left_time, self.right_time, self.wait, in_range)
-
-
-_RIGHT_CLOCK = "_right_clock"
-
-
-def _with_clocks(sides: _Sides, left_time: str, right_time: str, wait: int, condition: Column) -> _Sides:
-    """Restates the time condition on watermarked clocks, from which Spark works out when to evict a row."""
-    # Spark already drops a row that is level with the watermark, hence one unit more.
-    left = with_clock(sides.left, F.col(left_time), wait + 1)
-    right = with_clock(sides.right, F.col(right_time), wait + 1, _RIGHT_CLOCK)
-    return _Sides(left, right, sides.keys, [*sides.conditions, condition])
-
-
-class JoinOutputs(NamedTuple):
-    """The pairs of a join, and each side's rows that came too late to take part."""
-
-    pairs: DataFrame
-    left_late: DataFrame
-    right_late: DataFrame
-
-
-class LateAwareJoin:
-    """An interval join that hands back late rows, which Spark's own streaming join drops silently.
-
-    The joint progress is the smaller of the two sides' largest times so far. A row is late if its time is
-    more than the join's ``wait`` below that; until both sides have a row, none is. ``order`` is the order of
-    arrival over both sides, and may name ``SIDE``, which is 0 on the left and 1 on the right.
-
-    ``merged`` is the union of both inputs; pass it, or each of its micro-batches, to :meth:`step`.
-    """
-
-    def __init__(self, join: IntervalJoin, left: DataFrame, right: DataFrame, order: Sequence[str]) -> None:
-        self._join = join
-        self._order = order
-        self._columns = [[name for name in side.columns if name not in order] for side in (left, right)]
-        self.merged = left.withColumn(SIDE, F.lit(LEFT)).unionByName(
-            right.withColumn(SIDE, F.lit(RIGHT)), allowMissingColumns=True
-        )
-
-    def step(self, rows: DataFrame, memory: Memory = WHOLE_TABLE) -> JoinOutputs:
-        """Joins a batch. Only rows that a future row could still match stay in memory."""
-        join = self._join
-        time = F.coalesce(join.left_time, join.right_time)
-        judged, horizon = self._judge(rows.where(time.isNotNull()), time, memory)
-
-        slot = memory.slot("joinable-rows")
-        joinable = slot.with_recalled(judged.where(~F.col("_is_late")).withColumn("_is_new", F.lit(True)))
-        last_partner = shifted(time, F.when(F.col(SIDE) == LEFT, join.upper).otherwise(-join.lower))
-        slot.keep(joinable.where(F.coalesce(last_partner >= horizon, F.lit(True))).withColumn("_is_new", F.lit(False)))
-
-        matched = join(
-            self._side(joinable, LEFT, F.col("_is_new").alias("_left_is_new")),
-            self._side(joinable, RIGHT, F.col("_is_new").alias("_right_is_new")),
-        )
-        pairs = matched.where(F.col("_left_is_new") | F.col("_right_is_new")).drop("_left_is_new", "_right_is_new")
-        late = judged.where("_is_late")
-        return JoinOutputs(pairs, self._side(late, LEFT), self._side(late, RIGHT))
-
-    def _judge(self, rows: DataFrame, time: Column, memory: Memory) -> tuple[DataFrame, Column]:
-        """Adds ``_is_late``, and returns the earliest time that a row of a later batch may have."""
-
-        def earliest_allowed(left: str, right: str) -> Column:
-            both_started = F.col(left).isNotNull() & F.col(right).isNotNull()
-            return F.when(both_started, shifted(F.least(left, right), -self._join.wait))
-
-        largest = {"_left": folds.highest(self._join.left_time), "_right": folds.highest(self._join.right_time)}
-        times = folds.with_partials(rows, largest).select(*largest)
-        slot = memory.slot("joint-progress")
-        earlier = slot.recall(times.schema)
-        now = slot.keep(folds.merge_partials(times if earlier is None else times.union(earlier), [], largest))
-
-        scanned = running(rows, Series([], self._order), largest, start=earlier)
-        is_late = F.coalesce(time < earliest_allowed(before("_left"), before("_right")), F.lit(False))
-        judged = memory.reuse(scanned.select(*rows.columns, is_late.alias("_is_late")))
-        return judged, now.select(earliest_allowed("_left", "_right")).scalar()
-
-    def _side(self, rows: DataFrame, side: int, *extra: Column) -> DataFrame:
-        return rows.where(F.col(SIDE) == side).select(*self._columns[side], *extra)
+        on_clock = [F.col(_LEFT_CLOCK) + F.expr(f"INTERVAL {duration(bound)}") for bound in bounds]
+        return self._on_clocks(sides, self.left_time, self.right_time, F.col(_RIGHT_CLOCK).between(*on_clock))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions import folds
 from sluiceway.functions.times import floor_to
-from sluiceway.operators.running import before, running
+from sluiceway.operators.running import before, overall, running
 from sluiceway.plans.pieces import Pieces, Series, cut_hot_keys
 from sluiceway.storage import materialize
 from sluiceway.streaming.memory import WHOLE_TABLE, Memory
@@ -41,10 +41,7 @@ def track_progress(
 ) -> Tracked:
     """Progress is the largest time among the earlier rows."""
     largest = {PROGRESS: folds.highest(time)}
-    times = rows.select(F.col(time).alias(PROGRESS))
-    slot = memory.slot("progress")
-    earlier = slot.recall(times.schema)
-    now = slot.keep(folds.merge_partials(times if earlier is None else times.union(earlier), [], largest))
+    earlier, now = overall(rows, largest, memory)
     scanned = running(rows, Series([], order), largest, start=earlier, pieces=pieces)
     return Tracked(scanned.select(*rows.columns, F.col(before(PROGRESS)).alias(PROGRESS)), order, now.scalar())
 

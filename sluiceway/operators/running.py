@@ -45,6 +45,15 @@ def running(
     return folds.finish_partials(scanned, {**aggregates, **{before(n): fold for n, fold in aggregates.items()}})
 
 
+def overall(rows: DataFrame, aggregates: Folds, memory: Memory) -> tuple[DataFrame | None, DataFrame]:
+    """Partial results over all rows of a stream, as one row: before this micro-batch, and after it."""
+    partials = folds.with_partials(rows, aggregates).select(*aggregates)
+    slot = memory.slot("overall")
+    earlier = slot.recall(partials.schema)
+    so_far = partials if earlier is None else partials.union(earlier)
+    return earlier, slot.keep(folds.merge_partials(so_far, [], aggregates))
+
+
 def running_top(rows: DataFrame, series: Series, value: str, k: int, memory: Memory = WHOLE_TABLE) -> DataFrame:
     """Adds ``top1`` to ``top<k>``, the largest values so far. Equal values each take a place."""
     accumulator = _Podium(k)

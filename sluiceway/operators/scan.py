@@ -14,7 +14,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.plans.pieces import PIECE, Pieces, Series
+from sluiceway.plans.pieces import PARTITION, PIECE, Pieces, Series
 
 
 class Accumulator(Protocol):
@@ -44,11 +44,14 @@ def scan(
         condensed = accumulator.condense(placed.where(pieces.is_cut), group)
         if start is not None:
             condensed = condensed.unionByName(start.where(pieces.is_cut).withColumn(PIECE, F.lit(-1)))
-        padded = padded.unionByName(_lead_ins(condensed, series.keys, accumulator), allowMissingColumns=True)
+        lead_ins = _lead_ins(condensed, series.keys, accumulator)
+        padded = pieces.dealt(padded.unionByName(lead_ins, allowMissingColumns=True))
+        # Grouping by the partition too tells Spark that the rows are already where they have to be.
+        group = [*group, PARTITION]
 
     # The extra rows have no position, which sorts them first and tells them apart afterwards.
     accumulated = accumulator.accumulate(padded, group, series.order)
-    return accumulated.where(F.col(series.order[0]).isNotNull()).drop(PIECE)
+    return accumulated.where(F.col(series.order[0]).isNotNull()).drop(PIECE, PARTITION)
 
 
 def _lead_ins(condensed: DataFrame, keys: Sequence[str], accumulator: Accumulator) -> DataFrame:

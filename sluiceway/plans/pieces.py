@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,11 +14,12 @@ from sluiceway.functions.lookup import SortedLookup
 from sluiceway.session import shuffle_partitions
 
 PIECE = "_piece"
+PARTITION = "_partition"
 
 MIN_PIECE_ROWS_SETTING = "spark.sluiceway.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 25_000
 
-# Pieces are placed by hash, so they are kept well below a partition's size to even out collisions.
+# A key just too small to be cut then adds only a fraction to the partition that it lands in.
 PIECES_PER_PARTITION = 4
 SAMPLES_PER_PIECE = 32
 
@@ -38,9 +40,10 @@ class Series:
 class Pieces:
     """Where the histories of a series are cut. Without ``cuts``, nowhere."""
 
-    def __init__(self, series: Series, cuts: SortedLookup | None = None) -> None:
+    def __init__(self, series: Series, cuts: SortedLookup | None = None, partitions: int = 1) -> None:
         self._series = series
         self._cuts = cuts
+        self._partitions = partitions
 
     @property
     def cut_count(self) -> int:
@@ -63,6 +66,16 @@ class Pieces:
         placed = rows.withColumn("_position", F.when(self.is_cut, position))
         return self._cuts.with_count(placed, PIECE, lambda cut: cut < F.col("_position")).drop("_position")
 
+    def dealt(self, numbered: DataFrame) -> DataFrame:
+        """Shuffles rows so that a key's pieces go to consecutive partitions, and adds that ``PARTITION``.
+
+        Placing pieces by their hash would pile several onto one task while others stay empty.
+        """
+        partitions = F.lit(self._partitions)
+        home = F.pmod(F.expr(_key_hash_sql(self._series.keys)), partitions)
+        placed = numbered.withColumn(PARTITION, F.pmod(home + F.col(PIECE), partitions).cast("int"))
+        return placed.repartitionById(self._partitions, PARTITION)
+
 
 def rows_per_piece(spark: SparkSession, row_count: int) -> int:
     """How many of ``row_count`` rows one key may hold before it has to be spread over tasks."""
@@ -90,7 +103,8 @@ def cut_hot_keys(rows: DataFrame, series: Series) -> Pieces:
     sample = rows.where(is_sampled).select(F.expr(_key_hash_sql(series.keys)).alias("_key"), *series.order)
     place = F.row_number().over(Window.partitionBy("_key").orderBy(*series.order))
     cuts = sample.withColumn("_place", place).where(F.col("_place") % (piece_rows // stride) == 0)
-    return Pieces(series, SortedLookup.collect(cuts.drop("_place")))
+    partitions = min(shuffle_partitions(rows.sparkSession), math.ceil(row_count / piece_rows))
+    return Pieces(series, SortedLookup.collect(cuts.drop("_place")), partitions)
 
 
 def _key_hash_sql(keys: Sequence[str]) -> str:

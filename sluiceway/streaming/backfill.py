@@ -138,6 +138,8 @@ class Backfill:
         return {
             "spark.sql.shuffle.partitions": _tasks_for(self._bytes, shuffle_partitions(self._spark)),
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # A micro-batch is cached only for seconds, too briefly for compression to pay.
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
             # Merging sessions before the shuffle keeps a hot key's rows away from its one task.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **SMALL_ROW_SETTINGS,
