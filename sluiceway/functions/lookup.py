@@ -17,42 +17,49 @@ _FULL_PRECISION = {
 
 
 class SortedLookup:
-    """Rows sorted by their columns, embedded in the plan as one constant array.
+    """Sorted rows that are embedded in the plan as constants.
 
     A range lookup written as a join would compare every row with every entry. This takes a logarithmic
-    number of steps per row and no shuffle. The caller must bound the number of entries.
+    number of steps per row and no shuffle.
     """
 
     def __init__(self, entries: Sequence[str], schema: StructType) -> None:
-        """Takes the entries as JSON objects, which reach the JVM in one call however many there are."""
+        """Takes the sorted entries as JSON objects, which reach the JVM in one call however many there are."""
         self._entries = entries
-        parsed = F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(schema), _FULL_PRECISION)
-        self._array = F.sort_array(parsed)
+        self._type = ArrayType(schema)
 
     @classmethod
-    def collect(cls, rows: DataFrame) -> SortedLookup:
-        encoded = rows.select(F.to_json(F.struct(*rows.columns), _FULL_PRECISION))
+    def collect(cls, rows: DataFrame, at_most: int) -> SortedLookup:
+        """Takes the first rows in the order of their columns."""
+        first = rows.orderBy(*rows.columns).limit(at_most)
+        encoded = first.select(F.to_json(F.struct(*rows.columns), _FULL_PRECISION))
         return cls([entry for (entry,) in encoded.collect()], rows.schema)
 
     def __len__(self) -> int:
         return len(self._entries)
 
     def entries(self) -> list[Mapping[str, object]]:
-        """The entries as JSON values, in no particular order."""
+        """The entries as JSON values."""
         return [json.loads(entry) for entry in self._entries]
 
     def with_count(self, rows: DataFrame, name: str, holds: Callable[[Column], Column]) -> DataFrame:
-        """Adds the number of entries that meet a condition, which must be true for a leading run of them."""
-        passed = F.col(name)
+        """Adds the number of entries that meet a condition, which must be true for a leading run of them.
+
+        Each step finds one more binary digit of that number, and is a projection of its own: that stays
+        inside whole-stage code generation, which a lambda loop would not.
+        """
+        digits = F.col(name)
         rows = rows.withColumn(name, F.lit(0))
-        # One projection per step stays inside whole-stage code generation, which a lambda loop would not.
         for power in reversed(range(len(self).bit_length())):
-            stride = 2**power
-            further = holds(F.get(self._array, passed + (stride - 1)))
-            rows = rows.withColumn(name, passed + F.when(further, stride).otherwise(0))
+            midpoints = self._constant(self._entries[2**power - 1 :: 2 ** (power + 1)])
+            rows = rows.withColumn(name, digits * 2 + F.when(holds(F.get(midpoints, digits)), 1).otherwise(0))
         # Catalyst would inline all steps into a later filter, doubling it at each. A generator stops that.
-        return rows.withColumn(name, F.explode(F.array(passed)))
+        return rows.withColumn(name, F.explode(F.array(digits)))
 
     def with_last(self, rows: DataFrame, name: str, holds: Callable[[Column], Column]) -> DataFrame:
         """Adds the last entry of that leading run, or null if it is empty."""
-        return self.with_count(rows, name, holds).withColumn(name, F.get(self._array, F.col(name) - 1))
+        counted = self.with_count(rows, name, holds)
+        return counted.withColumn(name, F.get(self._constant(self._entries), F.col(name) - 1))
+
+    def _constant(self, entries: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(entries)}]"), self._type, _FULL_PRECISION)

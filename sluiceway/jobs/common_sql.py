@@ -12,7 +12,7 @@ def floor_sql(time: str, step: int) -> str:
 
 
 def numbers_sql(table: str) -> str:
-    return f"(SELECT * FROM (SELECT seq, arrival_time, {integer_sql('line')} AS num FROM {table}) WHERE num IS NOT NULL)"
+    return f"(SELECT seq, arrival_time, {integer_sql('line')} AS num FROM {table} WHERE num IS NOT NULL)"
 
 
 def fields_sql(table: str) -> str:

@@ -52,7 +52,7 @@ def database_insert_readings(spark: SparkSession, data_dir: str, url: str | None
             return materialize(database_insert_readings(spark, data_dir, embedded_url))
 
     table = KeyedDatabaseTable(
-        spark, url, "ws", key="id", key_length=100, columns={"ts": "BIGINT", "vc": "INTEGER"}, split_by="vc"
+        spark, url, "ws", key="id", key_length=100, columns={"ts": "BIGINT", "vc": "INTEGER"}, split_by="ts"
     )
     table.create()
     with Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill:

@@ -57,6 +57,7 @@ def learned_level_limits(spark: SparkSession, data_dir: str, folder: PathLike |
     alerts = with_limits(readings.where(~is_history), limits, "id").where(F.col("vc") > F.col("limit"))
     alert_counts = materialize(alerts, f"{folder}/alerts").groupBy("id").agg(F.count("*").alias("n_alerts"))
 
-    sensors = readings.groupBy("id").agg(F.count_if(is_history).alias("n_history"), F.count_if(~is_history).alias("n_later"))
+    row_counts = F.count_if(is_history).alias("n_history"), F.count_if(~is_history).alias("n_later")
+    sensors = readings.groupBy("id").agg(*row_counts)
     report = with_limits(sensors, limits, "id").join(alert_counts, "id", "left").fillna({"n_alerts": 0})
     return report.withColumnRenamed("limit", "level_limit")

@@ -61,6 +61,16 @@ def gate_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("gate_seq", "reading_seq", "id", "gate_ts", "reading_ts", "vc")
 
 
+def gate_interval_join_low_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds the pairs within 2 seconds in Spark's state store, the form to run with sub-second triggers."""
+    stored = _moves(read_table(spark, data_dir, "gate_moves")), _readings(read_table(spark, data_dir, "readings"))
+    hot = WITHIN_TWO_SECONDS.profile(*stored)
+    with Backfill(spark, data_dir, "gate_moves", "readings", order=["ts", "seq"]) as backfill:
+        moves, readings = _moves(backfill.stream("gate_moves")), _readings(backfill.stream("readings"))
+        pairs = WITHIN_TWO_SECONDS(moves, readings, hot)
+        return backfill.appended(pairs.select("gate_seq", "reading_seq", "id", "gate_ts", "reading_ts", "vc"))
+
+
 PAIRS_AND_LATE_ROWS_SQL = f"""
     WITH merged AS (
         SELECT 0 AS side, seq, id, ts, NULL::INTEGER AS vc, arrival_time FROM gate_moves

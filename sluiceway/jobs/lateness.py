@@ -96,8 +96,10 @@ _SHARD_PROGRESS = f"""(
     SELECT *, max(slowest) OVER (ORDER BY time, seq {EARLIER_ROWS}) AS progress, max(slowest) OVER () AS final
     FROM (
         SELECT *, least(
-            if(time - max(time) FILTER (parity = 0) OVER so_far < 5000000, max(num) FILTER (parity = 0) OVER so_far, NULL),
-            if(time - max(time) FILTER (parity = 1) OVER so_far < 5000000, max(num) FILTER (parity = 1) OVER so_far, NULL)
+            if(time - max(time) FILTER (parity = 0) OVER so_far < 5000000,
+               max(num) FILTER (parity = 0) OVER so_far, NULL),
+            if(time - max(time) FILTER (parity = 1) OVER so_far < 5000000,
+               max(num) FILTER (parity = 1) OVER so_far, NULL)
         ) AS slowest
         FROM (SELECT *, num % 2 AS parity, epoch_us(arrival_time) AS time FROM {NUMBERS} WHERE num >= 0)
         WINDOW so_far AS (ORDER BY time, seq ROWS UNBOUNDED PRECEDING)

@@ -123,7 +123,9 @@ def sensor_field_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand(stored_readings(spark, data_dir), cases, "field_text").select("seq", "pos", "field_text")
 
 
-ALL_NUMBERS_SQL = f"SELECT vc AS num FROM readings UNION ALL SELECT score FROM scores UNION ALL SELECT num FROM {NUMBERS}"
+ALL_NUMBERS_SQL = f"""
+    SELECT vc AS num FROM readings UNION ALL SELECT score FROM scores UNION ALL SELECT num FROM {NUMBERS}
+"""
 
 
 def number_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions import folds
-from sluiceway.jobs.common import BY_SEQ, PER_SENSOR, over_sensor_stream
-from sluiceway.jobs.common_sql import EARLIER_ROWS, PARSED_LINES, SENSOR_SO_FAR
+from sluiceway.functions.parsing import valid_numbers
+from sluiceway.jobs.common import BY_SEQ, PER_SENSOR, TOP_PLACES, over_sensor_stream
+from sluiceway.jobs.common_sql import EARLIER_ROWS, NUMBERS, PARSED_LINES, SENSOR_SO_FAR
 from sluiceway.operators.running import changelog, current_histograms, running, running_histogram, running_top
 from sluiceway.plans.pieces import Series
 from sluiceway.streaming.backfill import Backfill
@@ -56,6 +57,46 @@ def running_top_levels(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
     return over_sensor_stream(spark, data_dir, rank)
 
 
+RUNNING_TOP_NUMBERS_SQL = f"""
+    SELECT seq, top[1] AS top1, top[2] AS top2
+    FROM (SELECT seq, max(num, 2) FILTER (num > 0) OVER (ORDER BY seq) AS top FROM {NUMBERS})
+"""
+
+
+def running_top_numbers(spark: SparkSession, data_dir: str, k: int = TOP_PLACES) -> DataFrame:
+    """After each number of the feed, reports the largest positive numbers so far, without any key."""
+
+    def rank(numbers: DataFrame, memory: Memory) -> DataFrame:
+        return running_top(numbers, Series([], BY_SEQ), "positive", k, memory).drop("positive")
+
+    with Backfill(spark, data_dir, "number_lines", order=BY_SEQ) as backfill:
+        positive = F.when(F.col("num") > 0, F.col("num")).alias("positive")
+        return backfill.output(valid_numbers(backfill.stream("number_lines")).select("seq", positive), rank)
+
+
+RUNNING_EXTREMES_SQL = f"""
+    SELECT seq, id, first_value(ts) OVER so_far AS first_ts,
+           min(vc) OVER so_far AS vc_min, (min([vc, seq, ts]) OVER so_far)[3] AS min_ts,
+           max(vc) OVER so_far AS vc_max, (min([-vc::BIGINT, seq, ts]) OVER so_far)[3] AS max_ts
+    FROM {PARSED_LINES} WINDOW so_far AS {SENSOR_SO_FAR}
+"""
+
+
+def running_level_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each reading, reports its sensor's lowest and highest level so far, and when each first occurred."""
+
+    def track(readings: DataFrame, memory: Memory) -> DataFrame:
+        extremes = {
+            "first_ts": folds.first("ts", BY_SEQ),
+            "low": folds.lowest_row("vc", "seq", ["vc", "ts"]),
+            "high": folds.highest_row("vc", "seq", ["vc", "ts"]),
+        }
+        tracked = running(readings, PER_SENSOR, extremes, memory).select("seq", "id", "first_ts", "low.*", "high.*")
+        return tracked.toDF("seq", "id", "first_ts", "vc_min", "min_ts", "vc_max", "max_ts")
+
+    return over_sensor_stream(spark, data_dir, track)
+
+
 HISTOGRAM_CHANGES_SQL = f"""
     SELECT seq, id, vc, row_number() OVER (PARTITION BY id, vc ORDER BY seq) AS n,
            count(DISTINCT vc) OVER {SENSOR_SO_FAR} AS n_levels

@@ -28,6 +28,7 @@ from sluiceway.jobs.windows import sessions_sql
 from sluiceway.operators.sessions import stream_sessions
 from sluiceway.operators.windows import aggregate_windows, count_windows
 from sluiceway.streaming.backfill import Backfill
+from sluiceway.streaming.clock import with_cluster_time
 from sluiceway.streaming.memory import Memory
 
 BY_EVENT_TIME = ("ts", "seq")
@@ -77,14 +78,12 @@ def _arrival_windows(spark: SparkSession, data_dir: str, *aggregates: Column) ->
 def live_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and sums each sensor's readings in 10 second windows of the cluster's own clock.
 
-    This is for feeds without arrival times. A reading is stamped with the start of its micro-batch, which
-    the checkpoint records, so a batch that is run again lands in the same window. The split into windows
-    differs from run to run, but a sensor's windows always add up to all of its readings.
+    This is for feeds without arrival times. The split into windows differs from run to run, but a sensor's
+    windows always add up to all of its readings.
     """
     with Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill:
         readings = valid_readings(backfill.stream("sensor_lines").select("line"))
-        stamped = readings.withColumn("clock_ms", F.unix_millis(F.current_timestamp()))
-        ending = backfill.with_final_time(stamped, "clock_ms")
+        ending = backfill.with_final_time(with_cluster_time(readings, "clock_ms"), "clock_ms")
         windows = aggregate_windows(ending, ["id"], "clock_ms", ARRIVAL_TUMBLING, *count_and_sum())
         return backfill.appended(windows.withColumnsRenamed(BOUNDS_IN_MS))
 
@@ -111,7 +110,8 @@ def out_of_order_stream_windows(spark: SparkSession, data_dir: str, wait: int =
     """
     with Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill:
         readings = valid_readings(backfill.stream("sensor_lines"))
-        return backfill.appended(aggregate_windows(readings, ["id"], "ts", TUMBLING, F.count("*").alias("n"), wait=wait))
+        counts = aggregate_windows(readings, ["id"], "ts", TUMBLING, F.count("*").alias("n"), wait=wait)
+        return backfill.appended(counts)
 
 
 SESSIONS_SQL = sessions_sql("5000")

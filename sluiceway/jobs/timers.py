@@ -11,6 +11,7 @@ from sluiceway.jobs.common import BY_ARRIVAL, BY_SEQ, PATIENCE, SILENCE_MS, stor
 from sluiceway.jobs.common_sql import ARRIVAL_MS, NAMED_READINGS, PARSED_LINES
 from sluiceway.operators.timers import DEADLINE, fire_timers, ordered_timers, set_timers, silences
 from sluiceway.streaming.backfill import Backfill
+from sluiceway.streaming.clock import as_heartbeats
 
 _END_OF_CLOCK = f"(SELECT max({ARRIVAL_MS}) FROM readings)"
 
@@ -34,8 +35,7 @@ FIRED_ARRIVAL_TIMERS_SQL = f"""
 def arrival_time_timers(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:
     """Fires a timer ``delay_ms`` after each reading's arrival, by the collector's clock."""
     with Backfill(spark, data_dir, "readings", order=BY_ARRIVAL) as backfill:
-        readings = with_arrival_ms(backfill.stream("readings"))
-        fired = ordered_timers(readings, ["id"], "arrival_ms", delay_ms, sets_timer=F.col("id").isNotNull())
+        fired = ordered_timers(_arrivals(backfill), ["id"], "arrival_ms", delay_ms)
         return backfill.appended(fired.withColumnRenamed(DEADLINE, "deadline_ms"))
 
 
@@ -51,11 +51,13 @@ def silent_sensor_alerts(spark: SparkSession, data_dir: str, timeout_ms: int = S
     (last_arrival_ms,) = with_arrival_ms(stored_readings(spark, data_dir)).agg(F.max("arrival_ms")).first()
     last_reading = folds.last(F.struct("seq", "vc"), BY_ARRIVAL).aggregate().alias("last")
     with Backfill(spark, data_dir, "readings", order=BY_ARRIVAL) as backfill:
-        readings = with_arrival_ms(backfill.stream("readings"))
         # Once the input ends, its last millisecond is over, and nothing can cancel a deadline in it.
-        readings = backfill.with_final_time(readings, "arrival_ms", at=(last_arrival_ms or 0) + 1)
-        alerts = silences(
-            readings, ["id"], "arrival_ms", timeout_ms, last_reading, is_sign_of_life=F.col("id").isNotNull()
-        )
+        readings = backfill.with_final_time(_arrivals(backfill), "arrival_ms", at=(last_arrival_ms or 0) + 1)
+        alerts = silences(readings, ["id"], "arrival_ms", timeout_ms, last_reading)
         flat = alerts.select("id", DEADLINE, "last.seq", "last.vc")
         return backfill.appended(flat.toDF("id", "deadline_ms", "last_seq", "last_vc"))
+
+
+def _arrivals(backfill: Backfill) -> DataFrame:
+    """The stream of readings, in which one without a sensor id still shows that time has moved on."""
+    return as_heartbeats(with_arrival_ms(backfill.stream("readings")), F.col("id").isNull())

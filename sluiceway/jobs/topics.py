@@ -74,7 +74,12 @@ COMMITTED_TOTALS_SQL = f"""
 
 def topic_to_sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps totals per sensor from the committed records, across a restart, quarantining unreadable lines."""
-    sums = {"n": folds.count(), "vc_sum": folds.total("vc"), "vc_max": folds.highest("vc"), "max_ts": folds.highest("ts")}
+    sums = {
+        "n": folds.count(),
+        "vc_sum": folds.total("vc"),
+        "vc_max": folds.highest("vc"),
+        "max_ts": folds.highest("ts"),
+    }
     folder = new_work_folder(spark)
     totals = MergedTable(spark, folder / "totals", lambda rows: folds.merge_partials(rows, ["id"], sums))
     quarantine = BatchTable(spark, folder / "quarantine")
@@ -180,7 +185,8 @@ def _consume(
 
 
 def _topic_backfill(spark: SparkSession, data_dir: str) -> Backfill:
-    return Backfill(spark, data_dir, "topic_records", order=["log_offset"])
+    # The place in the file breaks ties, so that even many copies of one record spread over tasks.
+    return Backfill(spark, data_dir, "topic_records", order=["log_offset", "_metadata.row_index"])
 
 
 def _source(spark: SparkSession, data_dir: str, backfill: Backfill) -> FetchedLogSource:

@@ -71,7 +71,8 @@ def _remember_while_read(events: DataFrame, series: Series, ttl: int) -> DataFra
     seen = running(events, series, {"_seen": folds.highest(time)}, pieces=pieces)
     expired = time - F.col(before("_seen")) >= ttl
     # A row that finds the value expired overwrites it even if it has nothing to store.
-    held = running(seen, series, {"_held": folds.last(stored, series.order, stored.isNotNull() | expired)}, pieces=pieces)
+    write = folds.last(stored, series.order, stored.isNotNull() | expired)
+    held = running(seen, series, {"_held": write}, pieces=pieces)
     return held.withColumn("remembered", F.when(~expired, F.col(before("_held"))))
 
 
@@ -96,7 +97,7 @@ def with_latest_setting(
     slot = memory.slot("setting-updates")
     known = slot.with_recalled(slot.add(updates.select(time, position, setting), lambda unchanged: unchanged))
 
-    lookup = SortedLookup.collect(known.limit(max_updates_in_plan + 1))
+    lookup = SortedLookup.collect(known, at_most=max_updates_in_plan + 1)
     if len(lookup) <= max_updates_in_plan:
         found = lookup.with_last(rows, setting, lambda update: update[time] < F.col(time))
         return found.withColumn(setting, F.coalesce(F.col(setting)[setting], F.lit(default)))

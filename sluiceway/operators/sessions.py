@@ -16,7 +16,7 @@ from sluiceway.functions.times import MILLIS_PER_SECOND, shifted
 from sluiceway.operators.running import before, running
 from sluiceway.operators.windows import WINDOW_END, WINDOW_START, with_bounds
 from sluiceway.plans.pieces import Series, cut_hot_keys
-from sluiceway.streaming.clock import CLOCK, duration, where_after_clock, with_clock
+from sluiceway.streaming.clock import CLOCK, duration, with_clock
 
 
 def table_sessions(rows: DataFrame, series: Series, gap: Column | int, *aggregates: Column) -> DataFrame:
@@ -35,22 +35,17 @@ def table_sessions(rows: DataFrame, series: Series, gap: Column | int, *aggregat
 
 
 def stream_sessions(
-    stream: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    gap: Column | int,
-    *aggregates: Column,
-    wait: int = 0,
-    counted: Column | None = None,
+    stream: DataFrame, keys: Sequence[str], time: str, gap: Column | int, *aggregates: Column, wait: int = 0
 ) -> DataFrame:
     """Emits each session of a stream once, when any row's time has passed its end plus ``wait``.
 
-    Rows that fail ``counted`` join no session, but still move time on. With hot keys, turn on
-    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``, as ``Backfill`` does.
+    With hot keys, turn on ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``, as
+    ``Backfill`` does.
     """
     # A row exactly at a session's end still continues it, so time has to get one unit past that.
     timed = with_clock(stream, F.col(time), wait + 1)
-    if counted is not None:
-        timed = where_after_clock(timed, counted)
-    length = duration(gap) if isinstance(gap, int) else F.make_interval(secs=gap.cast("decimal") / MILLIS_PER_SECOND)
-    return with_bounds(timed.groupBy(*keys, F.session_window(CLOCK, length)).agg(*aggregates), "session_window")
+    if isinstance(gap, int):
+        session = F.session_window(CLOCK, duration(gap))
+    else:
+        session = F.session_window(CLOCK, F.make_interval(secs=gap.cast("decimal(15, 0)") / MILLIS_PER_SECOND))
+    return with_bounds(timed.groupBy(*keys, session).agg(*aggregates), "session_window")

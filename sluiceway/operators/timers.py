@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.times import shifted
 from sluiceway.operators.sessions import stream_sessions
 from sluiceway.operators.windows import WINDOW_END, WINDOW_START
-from sluiceway.streaming.clock import CLOCK, clock_to_time, where_after_clock, with_clock
+from sluiceway.streaming.clock import CLOCK, clock_to_time, with_clock
 from sluiceway.streaming.memory import WHOLE_TABLE, Memory
 
 DEADLINE = "deadline"
@@ -37,31 +37,20 @@ def fire_timers(timers: DataFrame, delay: int, wait: int, memory: Memory = WHOLE
     return pending.where(is_due)
 
 
-def ordered_timers(
-    stream: DataFrame, keys: Sequence[str], time: str, delay: int, sets_timer: Column | None = None
-) -> DataFrame:
+def ordered_timers(stream: DataFrame, keys: Sequence[str], time: str, delay: int) -> DataFrame:
     """Emits each distinct key and ``deadline`` of a time-ordered stream once any row's time reaches it.
 
-    Rows that fail ``sets_timer`` only move time on. Only pending timers are held in state.
+    Only pending timers are held in state.
     """
     timed = with_clock(stream, shifted(F.col(time), delay), wait=delay)
-    if sets_timer is not None:
-        timed = where_after_clock(timed, sets_timer)
     return timed.groupBy(*keys, CLOCK).count().select(*keys, clock_to_time(F.col(CLOCK)).alias(DEADLINE))
 
 
-def silences(
-    stream: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    timeout: int,
-    *aggregates: Column,
-    is_sign_of_life: Column | None = None,
-) -> DataFrame:
+def silences(stream: DataFrame, keys: Sequence[str], time: str, timeout: int, *aggregates: Column) -> DataFrame:
     """Emits a key and ``deadline`` when time passes it without another row of that key having come.
 
     Every row sets a deadline ``timeout`` later and cancels the one before, so the deadline that survives is
     the end of a session. The aggregates cover the rows since the key's previous silence.
     """
-    sessions = stream_sessions(stream, keys, time, timeout, *aggregates, counted=is_sign_of_life)
+    sessions = stream_sessions(stream, keys, time, timeout, *aggregates)
     return sessions.drop(WINDOW_START).withColumnRenamed(WINDOW_END, DEADLINE)

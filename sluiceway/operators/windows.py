@@ -13,7 +13,7 @@ from sluiceway.functions.times import shifted
 from sluiceway.operators.ranking import top_rows
 from sluiceway.operators.running import running
 from sluiceway.plans.pieces import Series
-from sluiceway.streaming.clock import CLOCK, ORIGIN, clock_to_time, duration, with_clock
+from sluiceway.streaming.clock import CLOCK, ORIGIN, as_heartbeats, clock_to_time, duration, with_clock
 from sluiceway.streaming.memory import WHOLE_TABLE, Memory
 
 WINDOW_START, WINDOW_END = "window_start", "window_end"
@@ -36,13 +36,17 @@ class Windows:
     def tumbling(cls, size: int) -> Windows:
         return cls(size, size)
 
+    def elapsed(self, time: str) -> Column:
+        """How long before a time the latest window started."""
+        return F.pmod(F.pmod(time, F.lit(self.slide)) - self.offset, F.lit(self.slide))
+
     def assign(self, rows: DataFrame, time: str) -> DataFrame:
         """One row for each window that a row lies in, with its bounds. Drops rows without a time."""
         timed = rows.where(F.col(time).isNotNull())
-        slide = F.lit(self.slide)
-        elapsed = F.pmod(F.pmod(time, slide) - self.offset, slide)
+        elapsed = self.elapsed(time)
         if self.size > self.slide:
-            timed = timed.withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.lit(self.size - 1), slide)))
+            slides_back = F.sequence(F.lit(0), F.lit(self.size - 1), F.lit(self.slide))
+            timed = timed.withColumn("_earlier", F.explode(slides_back))
             elapsed = elapsed + F.col("_earlier")
         if self.size % self.slide:
             timed = timed.where(elapsed < self.size)
@@ -62,10 +66,14 @@ def aggregate_windows(
     if not rows.isStreaming:
         return windows.assign(rows, time).groupBy(*keys, *BOUNDS).agg(*aggregates)
 
-    phase = duration((ORIGIN + windows.offset) % windows.slide)
-    window = F.window(CLOCK, duration(windows.size), duration(windows.slide), phase)
+    span = max(windows.size, windows.slide)
+    if span > windows.size:
+        # Spark's windows leave no gaps, so each takes in the gap before it, whose rows only move time on.
+        rows = as_heartbeats(rows, windows.elapsed(time) >= windows.size)
+    phase = duration((ORIGIN + windows.offset + windows.size - span) % windows.slide)
+    window = F.window(CLOCK, duration(span), duration(windows.slide), phase)
     grouped = with_clock(rows, F.col(time), wait).groupBy(*keys, window).agg(*aggregates)
-    return with_bounds(grouped, "window")
+    return with_bounds(grouped, "window").withColumn(WINDOW_START, F.col(WINDOW_END) - windows.size)
 
 
 def with_bounds(grouped: DataFrame, window: str) -> DataFrame:

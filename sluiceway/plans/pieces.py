@@ -103,8 +103,9 @@ def cut_hot_keys(rows: DataFrame, series: Series) -> Pieces:
     sample = rows.where(is_sampled).select(F.expr(_key_hash_sql(series.keys)).alias("_key"), *series.order)
     place = F.row_number().over(Window.partitionBy("_key").orderBy(*series.order))
     cuts = sample.withColumn("_place", place).where(F.col("_place") % (piece_rows // stride) == 0)
-    partitions = min(shuffle_partitions(rows.sparkSession), math.ceil(row_count / piece_rows))
-    return Pieces(series, SortedLookup.collect(cuts.drop("_place")), partitions)
+    expected_pieces = math.ceil(row_count / piece_rows)
+    partitions = min(shuffle_partitions(rows.sparkSession), expected_pieces)
+    return Pieces(series, SortedLookup.collect(cuts.drop("_place"), at_most=2 * expected_pieces), partitions)
 
 
 def _key_hash_sql(keys: Sequence[str]) -> str:

@@ -67,7 +67,7 @@ def _count_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def _deal(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], lanes: Mapping[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:
-    entries = [json.dumps({"key": hashed, "lanes": count}) for hashed, count in lanes.items()]
+    entries = [json.dumps({"key": hashed, "lanes": count}) for hashed, count in sorted(lanes.items())]
     lookup = SortedLookup(entries, _LANES_SCHEMA)
     key, nearest = F.xxhash64(*keys), F.col(name)
     lane_count = F.when(nearest["key"] == key, nearest["lanes"]).otherwise(1)

@@ -27,7 +27,7 @@ MAX_FILE_AGE = "1 minute"
 # A task that has this many files under way finishes them all, which bounds its memory.
 MAX_OPEN_FILES = 256
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _FILE_SCHEMA = f"{HOUR_BUCKET} string, value string"
 
 
@@ -88,10 +88,12 @@ def read_text_archive(spark: SparkSession, folder: PathLike) -> DataFrame:
 
     The files are small and are read whole, since the line reader would swallow a leading byte order mark.
     """
-    files = spark.read.schema(_FILE_SCHEMA).text(str(folder), wholetext=True)
+    files = spark.read.text(str(folder), wholetext=True)
+    # An archive without any file has no folders to take the column from.
+    hour = F.col(HOUR_BUCKET) if HOUR_BUCKET in files.columns else F.lit(None)
     pieces = F.split("value", "\n")
     line = F.explode(F.slice(pieces, 1, F.size(pieces) - 1)).alias("line")
-    return files.select(HOUR_BUCKET, line, F.col("_metadata.file_name"))
+    return files.select(hour.cast("string").alias(HOUR_BUCKET), line, F.col("_metadata.file_name"))
 
 
 def _pack_files(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

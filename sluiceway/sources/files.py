@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.storage import Location, PathLike
 
+BATCH_BYTES_SETTING = "spark.sluiceway.batchBytes"
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog one micro-batch takes on: about one full task for every core."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    """How much of a backlog one micro-batch takes on; by default, about one full task for every core."""
+    one_wave = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(one_wave)))
 
 
 def stream_files(
     spark: SparkSession, path: PathLike, file_format: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Reads one file, or the files that are in a folder or land there later, oldest first."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes(spark)}
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", batch_bytes(spark))
     location = Location(spark, path)
     # The file source refuses the path of a single file, but takes a pattern that matches only that file.
     pattern = re.sub(r"[^/]+$", r"{\g<0>}", str(location)) if location.is_file() else str(location)
-    return spark.readStream.format(file_format).schema(schema).options(**limit).load(pattern)
+    return spark.readStream.format(file_format).schema(schema).option(*limit).load(pattern)
 
 
 def read_lines(spark: SparkSession, path: PathLike, *, streaming: bool = False) -> DataFrame:

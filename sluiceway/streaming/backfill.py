@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +15,10 @@ from sluiceway.functions.times import END_OF_TIME
 from sluiceway.session import SMALL_ROW_SETTINGS, session_settings, shuffle_partitions
 from sluiceway.sinks.files import read_bulk_archive, start_bulk_archive
 from sluiceway.sinks.tables import NamedTables
-from sluiceway.sources.files import batch_bytes
+from sluiceway.sources.files import BATCH_BYTES_PER_CORE, batch_bytes
 from sluiceway.sources.tables import read_table, stream_table, table_location
 from sluiceway.storage import PathLike, new_work_folder
+from sluiceway.streaming.clock import with_heartbeats
 from sluiceway.streaming.memory import Memory
 from sluiceway.streaming.queries import start_with_memory
 from sluiceway.streaming.replay import Replay
@@ -27,6 +28,7 @@ DEFAULT_MIN_BATCHES = 2
 
 # Stateful streams cannot coalesce partitions, so small inputs get fewer from the start.
 MIN_BYTES_PER_TASK = 256 * 2**10
+BYTES_PER_PARTITION = 16 * 2**20
 
 # The state that a larger input builds up is kept off the heap.
 MAX_BYTES_FOR_HEAP_STATE = 16 * 2**20
@@ -51,12 +53,12 @@ class Backfill:
     """One run of a streaming job over stored tables; use it as a context manager.
 
     With an ``order``, the tables are replayed together in that order. Without, their own files are read in
-    place. Micro-batches and state are sized from the tables. Outputs go below ``folder`` and stay there;
-    the replayed copy and the checkpoints are removed when the block ends.
+    place. Micro-batches and state are sized from the tables. Outputs and checkpoints go below ``folder``
+    and stay there; the replayed copy is removed when the block ends.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: PathLike, *tables: str, order: Sequence[str] | None = None
+        self, spark: SparkSession, data_dir: PathLike, *tables: str, order: Sequence[str | Column] | None = None
     ) -> None:
         self._spark = spark
         self._data_dir = data_dir
@@ -65,12 +67,12 @@ class Backfill:
         self._bytes = sum(table_location(spark, data_dir, table).size() for table in tables)
         self._cleanup = ExitStack()
         self.folder = new_work_folder(spark)
-        self._scratch = self.folder / "scratch"
-        self.checkpoint = self._scratch / "checkpoint"
+        self._replayed = self.folder / "replayed"
+        self.checkpoint = self.folder / "checkpoint"
 
     def __enter__(self) -> Backfill:
         self._cleanup.enter_context(session_settings(self._spark, self._settings()))
-        self._cleanup.callback(self._scratch.remove)
+        self._cleanup.callback(self._replayed.remove)
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -82,21 +84,17 @@ class Backfill:
             raise ValueError("only a backfill with an order is replayed")
         fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
         batches = max(fewest, math.ceil(self._bytes / batch_bytes(self._spark)))
-        files_per_batch = _tasks_for(self._bytes / batches, self._spark.sparkContext.defaultParallelism)
+        files_per_batch = self._tasks_for(self._bytes / batches, BATCH_BYTES_PER_CORE)
         feeds = {table: read_table(self._spark, self._data_dir, table) for table in self._tables}
-        return Replay(feeds, self._order, self._scratch, batches, files_per_batch)
+        return Replay(feeds, self._order, self._replayed, batches, files_per_batch)
 
     def stream(self, table: str) -> DataFrame:
         """One of the tables as a stream."""
         return self.replay.stream(table) if self._order else stream_table(self._spark, self._data_dir, table)
 
     def with_final_time(self, stream: DataFrame, time: str, at: int = END_OF_TIME) -> DataFrame:
-        """Moves a stream's time on when the input ends, since Spark does not close the last windows itself.
-
-        The signal is a row that has only a time. Its own window never ends, so it reaches no result.
-        """
-        signal = self.replay.end_signal().select(F.lit(at).cast("bigint").alias(time))
-        return stream.unionByName(signal, allowMissingColumns=True)
+        """Adds a heartbeat when the input ends, since Spark does not close the last windows by itself."""
+        return with_heartbeats(stream, self.replay.end_signal().select(F.lit(at).cast("bigint").alias(time)))
 
     def play(self, start: Callable[[], StreamingQuery], *, restart: bool = False) -> None:
         """Runs a query over all input. With ``restart``, it ends half way and is started a second time."""
@@ -135,8 +133,9 @@ class Backfill:
         return tables["output"].read()
 
     def _settings(self) -> dict[str, object]:
+        partitions = min(shuffle_partitions(self._spark), self._tasks_for(self._bytes, BYTES_PER_PARTITION))
         return {
-            "spark.sql.shuffle.partitions": _tasks_for(self._bytes, shuffle_partitions(self._spark)),
+            "spark.sql.shuffle.partitions": partitions,
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # A micro-batch is cached only for seconds, too briefly for compression to pay.
             "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -147,6 +146,6 @@ class Backfill:
             **(LOCAL_DISK_SETTINGS if self.folder.uri().startswith("file:") else {}),
         }
 
-
-def _tasks_for(size: float, most: int) -> int:
-    return min(most, max(2, math.ceil(size / MIN_BYTES_PER_TASK)))
+    def _tasks_for(self, size: float, most_bytes_per_task: int) -> int:
+        busy_cores = min(self._spark.sparkContext.defaultParallelism, math.ceil(size / MIN_BYTES_PER_TASK))
+        return max(2, busy_cores, math.ceil(size / most_bytes_per_task))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CLOCK = "_clock"
+HEARTBEAT = "_heartbeat"
 TIME_LIMIT = 10**15
 ORIGIN = 2 * TIME_LIMIT
 
@@ -21,10 +22,17 @@ def duration(units: int) -> str:
 
 
 def with_clock(rows: DataFrame, time: Column, wait: int, name: str = CLOCK) -> DataFrame:
-    """Adds a clock column whose watermark trails the largest time by ``wait``. Drops rows without a time."""
+    """Adds a clock column whose watermark trails the largest time by ``wait``.
+
+    Drops rows without a time, and heartbeats once they have moved the watermark.
+    """
     bounded = F.greatest(F.least(time, F.lit(TIME_LIMIT)), F.lit(-TIME_LIMIT))
     timed = rows.where(time.isNotNull()).withColumn(name, F.timestamp_millis(bounded + ORIGIN))
-    return timed.withWatermark(name, duration(wait))
+    clocked = timed.withWatermark(name, duration(wait))
+    if HEARTBEAT not in rows.columns:
+        return clocked
+    # Catalyst would push a plain filter below the watermark. It leaves one that mentions the clock in place.
+    return clocked.where(~(F.col(HEARTBEAT) & (F.unix_millis(F.col(name)) > 0))).drop(HEARTBEAT)
 
 
 def clock_to_time(clock: Column) -> Column:
@@ -32,9 +40,23 @@ def clock_to_time(clock: Column) -> Column:
     return F.unix_millis(clock) - ORIGIN
 
 
-def where_after_clock(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filters rows only after they have advanced the watermark.
+def as_heartbeats(stream: DataFrame, condition: Column) -> DataFrame:
+    """Turns the rows that meet a condition into heartbeats: they move time on, but join no window or timer."""
+    so_far = F.col(HEARTBEAT) if HEARTBEAT in stream.columns else F.lit(False)
+    return stream.withColumn(HEARTBEAT, so_far | condition.eqNullSafe(True))
+
+
+def with_heartbeats(stream: DataFrame, beats: DataFrame) -> DataFrame:
+    """Adds the rows of a second stream as heartbeats. They need no columns but the time."""
+    own, added = as_heartbeats(stream, F.lit(False)), as_heartbeats(beats, F.lit(True))
+    return own.unionByName(added, allowMissingColumns=True)
+
+
+def with_cluster_time(stream: DataFrame, name: str) -> DataFrame:
+    """Stamps rows with the start of their micro-batch in epoch milliseconds, for feeds without arrival times.
 
-    Catalyst would push a plain filter below the watermark. It leaves one that mentions the clock in place.
+    The checkpoint records that time, so a batch that is run again gets the same stamp. A heartbeat at every
+    trigger ends windows and fires timers even while the whole feed is silent.
     """
-    return rows.where(condition | (F.unix_millis(F.col(CLOCK)) < 0))
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return with_heartbeats(stream, beats.select()).withColumn(name, F.unix_millis(F.current_timestamp()))

@@ -5,15 +5,18 @@ from __future__ import annotations
 import time
 from collections import deque
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import batched, repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.sources.files import stream_files
 from sluiceway.storage import Location
 
 FEED = "_feed"
+LANDING_THREADS = 64
 
 
 class Replay:
@@ -26,7 +29,7 @@ class Replay:
     def __init__(
         self,
         feeds: Mapping[str, DataFrame],
-        order: Sequence[str],
+        order: Sequence[str | Column],
         folder: Location,
         batches: int,
         files_per_batch: int,
@@ -43,8 +46,9 @@ class Replay:
         self.landing.make_folder()
 
         self._schema = merged.schema.toDDL()
-        self._waiting = deque(sorted(self._staging.names("part-*"), key=lambda name: int(name.split("-")[1])))
-        self._last_file = self._waiting[-1]
+        names = sorted(self._staging.names("part-*"), key=lambda name: int(name.split("-")[1]))
+        self._waiting = deque(batched(names, files_per_batch))
+        self._last_file = names[-1]
         self._start_ms = int(time.time()) * 1000
         self.files_per_batch = files_per_batch
 
@@ -58,13 +62,18 @@ class Replay:
         return self._files().where(is_signal).select()
 
     def land(self, share: float = 1.0) -> None:
-        """Lands this share of the files that are still waiting."""
-        for _ in range(int(len(self._waiting) * share)):
-            name = self._waiting.popleft()
-            staged = self._staging / name
-            # The file source goes by modification time, which some file systems keep in whole seconds.
-            staged.set_modified(self._start_ms - 1000 * len(self._waiting))
-            staged.move_to(self.landing / name)
+        """Lands this share of the micro-batches that are still waiting, one after another."""
+        with ThreadPoolExecutor(LANDING_THREADS) as pool:
+            for _ in range(int(len(self._waiting) * share)):
+                names = self._waiting.popleft()
+                # The file source goes by modification time, which some file systems keep in whole seconds.
+                modified_ms = self._start_ms - 1000 * len(self._waiting)
+                list(pool.map(self._land_file, names, repeat(modified_ms)))
+
+    def _land_file(self, name: str, modified_ms: int) -> None:
+        staged = self._staging / name
+        staged.set_modified(modified_ms)
+        staged.move_to(self.landing / name)
 
     def _files(self) -> DataFrame:
         return stream_files(self.landing.spark, self.landing, "parquet", self._schema, self.files_per_batch)

@@ -21,16 +21,16 @@ ARROW_TYPES = {
 }
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-IDS = ["s1"] * 9 + ["s2"] * 3 + ["S1", "s1 ", "", " ", "﻿s3", "水尺", "🌊" * 50, "🌊" * 51, "～"]
+IDS = ["s1"] * 9 + ["s2"] * 3 + ["S1", "s1 ", "", " ", "\ufeffs3", "水尺", "🌊" * 50, "🌊" * 51, "～"]
 LEVELS = [*range(0, 32, 2), 10, 11, 11, 21, -5, -9999, 2**31 - 1, -(2**31)]
 PAUSES_US = [0, 0, 0, 0, 1, 400, 999, 250_000, 500_000, 1_000_000, 1_000_000, 2_500_000]
 RARE_PAUSES_US = [4_999_999, 5_000_000, 5_000_001, 5_001_000, 12_000_000, -7_000_000]
 CLOCK_ERRORS = [0, 0, 0, 0, -1, -2, -3, -4, -5, -6, -8, -13, -40, 1]
 
 BROKEN_READINGS = ["", "id,ts,vc", "s1,1", "s1,,2", "s1,1,", "s1, 1,2", "s1,1.0,2", "s1,1,2147483648", "s1,１,2"]
-BROKEN_NUMBERS = ["", " 7", "7 ", "7.0", "1e3", "2147483648", "--1", "+", "٣", "7 "]
+BROKEN_NUMBERS = ["", " 7", "7 ", "7.0", "1e3", "2147483648", "--1", "+", "٣", "7\u2028"]
 ODD_NUMBERS = ["-0", "+007", "-3", "-4", "-2147483648"]
-WORDS = ["the"] * 6 + ["The", "", "", "a\tb", "é", "é", "🌊", "x y", "﻿", "　"]
+WORDS = ["the"] * 6 + ["The", "", "", "a\tb", "é", "e\u0301", "🌊", "x\u00a0y", "\ufeff", "\u3000"]
 BROKEN_BYTES = [b"\xff", b"\xe6\xb0", b"\xed\xa0\x80", b"\xc0\x80", b"\xf0\x9f\x8c"]
 
 
@@ -81,7 +81,7 @@ def awkward_tables(seed=7, size=600):
         return [number_line((time + 50) | only_odd)]
 
     def text_line(_):
-        return [draw.choice(["", "﻿"]) + " ".join(draw.choices(WORDS, k=draw.randrange(7)))]
+        return [draw.choice(["", "\ufeff"]) + " ".join(draw.choices(WORDS, k=draw.randrange(7)))]
 
     sensor_lines = collected(size, lambda time: [reading_line(time)])
     # Updates share their arrival time with readings and with each other.
@@ -93,7 +93,8 @@ def awkward_tables(seed=7, size=600):
         value = draw.choice([b""] * 30 + BROKEN_BYTES) + reading_line(offset).encode()
         transaction = draw.choice([None, offset // 4])
         created = EPOCH + timedelta(microseconds=draw.randrange(-(10**9), 10**9))
-        records.append((offset // 2 * 2**19, offset % 2 + draw.choice([0, 0, 2]), None, or_null(value), transaction, created))
+        shard = offset % 2 + draw.choice([0, 0, 2])
+        records.append((offset // 2 * 2**19, shard, None, or_null(value), transaction, created))
     still_open = {size // 14, size // 9}
     outcomes = [(txn, draw.choice(["commit"] * 4 + ["abort"]), EPOCH) for txn in range(size) if txn not in still_open]
 

@@ -6,6 +6,7 @@ import pytest
 from sluiceway.plans.pieces import MIN_PIECE_ROWS_SETTING
 from sluiceway.session import build_session, session_settings
 from sluiceway.storage import SHARED_FOLDER_SETTING
+from sluiceway.streaming.backfill import LOCAL_DISK_SETTINGS
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone, so the tests run in an odd one.
         "spark.sql.session.timeZone": "America/St_Johns",
+        **LOCAL_DISK_SETTINGS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -33,6 +33,7 @@ EXACT_JOBS = {
     joins.site_stream_join: joins.SITE_PAIRS_SQL,
     joins.gate_window_join: joins.WINDOW_PAIRS_SQL,
     joins.gate_interval_join: joins.INTERVAL_PAIRS_SQL,
+    joins.gate_interval_join_low_latency: joins.INTERVAL_PAIRS_SQL,
     joins.gate_interval_join_late: joins.PAIRS_AND_LATE_ROWS_SQL,
     lateness.per_row_watermark_windows: lateness.ON_TIME_WINDOWS_SQL,
     lateness.window_top_levels_stream: lateness.ON_TIME_TOP_LEVELS_SQL,
@@ -63,6 +64,8 @@ EXACT_JOBS = {
     running.running_level_total: running.RUNNING_TOTAL_SQL,
     running.running_level_average: running.RUNNING_AVERAGE_SQL,
     running.running_top_levels: running.RUNNING_TOP_LEVELS_SQL,
+    running.running_top_numbers: running.RUNNING_TOP_NUMBERS_SQL,
+    running.running_level_extremes: running.RUNNING_EXTREMES_SQL,
     running.running_level_histogram: running.HISTOGRAM_CHANGES_SQL,
     running.sensor_level_histograms: running.HISTOGRAMS_SQL,
     running.gateway_running_count: running.GATEWAY_COUNTS_SQL,

@@ -1,6 +1,7 @@
 """Helpers for comparing results and for feeding operators batch by batch."""
 
 import os
+import time
 from collections import Counter
 
 import duckdb
@@ -14,6 +15,7 @@ from sluiceway.sinks.tables import NamedTables
 from sluiceway.sources.files import stream_files
 from sluiceway.sources.tables import SCHEMAS
 from sluiceway.streaming.memory import BatchMemory
+from sluiceway.streaming.queries import start
 
 
 def bag(rows):
@@ -76,6 +78,20 @@ def drain(rows, folder):
     return bag(read_bulk_archive(rows.sparkSession, folder / "output", rows.schema)), running
 
 
+def first_rows(rows, count, folder, timeout_seconds=120):
+    """Runs an endless stream until it has emitted ``count`` rows, and returns what it has emitted."""
+    emitted = Counter()
+    writer = rows.writeStream.foreachBatch(lambda batch, _: emitted.update(bag(batch)))
+    running = start(writer, folder / "checkpoint", every="200 milliseconds")
+    deadline = time.monotonic() + timeout_seconds
+    try:
+        while emitted.total() < count and time.monotonic() < deadline:
+            running.awaitTermination(0.2)
+    finally:
+        running.stop()
+    return emitted
+
+
 def rows_in_state(ended):
     return sum(operator.numRowsTotal for operator in ended.lastProgress.stateOperators)
 

@@ -1,0 +1,71 @@
+"""Replays, work folders, settings and the command line."""
+
+from types import SimpleNamespace
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from sluiceway.__main__ import main
+from sluiceway.jobs import all_jobs
+from sluiceway.session import session_settings
+from sluiceway.storage import SHARED_FOLDER_SETTING, Location, new_work_folder
+from sluiceway.streaming.backfill import Backfill
+from sluiceway.streaming.queries import start
+from sluiceway.streaming.replay import Replay
+from tests.exact_jobs import EXACT_JOBS
+from tests.test_open_jobs import OPEN_JOBS
+
+
+def test_feeds_are_replayed_in_order_and_in_step(spark, tmp_path):
+    feeds = {"even": spark.range(0, 600, 2).repartition(3), "odd": spark.range(1, 600, 2)}
+    replay = Replay(feeds, ["id"], Location(spark, tmp_path), batches=4, files_per_batch=3)
+    batches = []
+    writer = replay.stream("even").union(replay.stream("odd")).writeStream
+    writer.foreachBatch(lambda rows, _: batches.append(sorted(row.id for row in rows.collect())))
+    for share, batches_so_far in ((0.5, 2), (1.0, 4)):
+        replay.land(share)
+        start(writer, tmp_path / "checkpoint").awaitTermination()
+        assert len(batches) == batches_so_far
+    assert sum(batches, []) == list(range(600))
+
+
+def test_a_failed_backfill_leaves_no_stream_cache_setting_or_copy_behind(spark, stored_dir):
+    def fail(rows, memory):
+        rows.count()
+        raise OSError("failing on purpose")
+
+    settings = spark.conf.getAll
+    with pytest.raises(StreamingQueryException), Backfill(spark, stored_dir, "readings", order=["seq"]) as backfill:
+        backfill.output(backfill.stream("readings"), fail)
+    assert spark.conf.getAll == settings
+    assert not spark.streams.active
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert backfill.folder.names() == ["checkpoint"]
+
+
+def cluster_session(settings):
+    """A made-up stand-in for a session on a cluster."""
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+
+def test_work_folders_lie_in_the_shared_folder():
+    session = cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared"})
+    first, second = str(new_work_folder(session)), str(new_work_folder(session))
+    assert first != second and first.startswith("hdfs:///shared/")
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        new_work_folder(cluster_session({}))
+
+
+def test_every_job_is_tested():
+    assert set(all_jobs().values()) == {*EXACT_JOBS, *OPEN_JOBS}
+
+
+def test_the_command_line_lists_and_runs_jobs(spark, stored_dir, tmp_path, capsys):
+    main(["list"])
+    assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
+    with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["run", "top_two_numbers", stored_dir, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 2
