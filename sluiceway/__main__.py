@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from sluiceway.jobs import all_jobs
 from sluiceway.session import build_session
+from sluiceway.streaming.runs import resume
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -19,6 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the tables")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
+    run.add_argument("--resume", metavar="FOLDER", help="keep state here, and read only files not read before")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
 
@@ -27,7 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    result = jobs[options.job](build_session(options.master), options.data_dir)
+    job, spark = jobs[options.job], build_session(options.master)
+    result = resume(job, spark, options.data_dir, options.resume) if options.resume else job(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -34,8 +34,8 @@ from sluiceway.operators.sessions import table_sessions
 from sluiceway.operators.windows import WINDOW_END, WINDOW_START, aggregate_windows
 from sluiceway.plans.pieces import Series
 from sluiceway.sources.tables import read_table
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.memory import WHOLE_TABLE, Memory
+from sluiceway.streaming.runs import StreamRun
 
 MEMORY_SECONDS = 5
 INITIAL_THRESHOLD = 0
@@ -151,11 +151,11 @@ def dynamic_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         breaches = threshold_breaches(rows.where(~is_update).drop("threshold"), rows.where(is_update), "time", memory)
         return breaches.select("seq", *READING_FIELDS, "threshold")
 
-    with Backfill(spark, data_dir, "sensor_lines", "threshold_lines", order=BY_ARRIVAL) as backfill:
-        readings = valid_readings(backfill.stream("sensor_lines"))
-        updates = valid_numbers(backfill.stream("threshold_lines"), "threshold")
+    with StreamRun(spark, data_dir, "sensor_lines", "threshold_lines", order=BY_ARRIVAL) as run:
+        readings = valid_readings(run.stream("sensor_lines"))
+        updates = valid_numbers(run.stream("threshold_lines"), "threshold")
         merged = readings.unionByName(updates, allowMissingColumns=True)
-        return backfill.output(merged.withColumn("time", F.unix_micros("arrival_time")).drop("arrival_time"), alerts)
+        return run.output(merged.withColumn("time", F.unix_micros("arrival_time")).drop("arrival_time"), alerts)
 
 
 BREACH_EPISODES_SQL = f"""

@@ -14,8 +14,8 @@ from sluiceway.operators.lateness import Patience
 from sluiceway.operators.windows import WINDOW_END, WINDOW_START, Windows
 from sluiceway.plans.pieces import Series
 from sluiceway.sources.tables import read_table
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.memory import Memory
+from sluiceway.streaming.runs import StreamRun
 
 BY_SEQ = ("seq",)
 # The collector's clock can be set back, so this is not always the same order.
@@ -70,5 +70,5 @@ def over_sensor_stream(
     order: Sequence[str] = BY_SEQ,
 ) -> DataFrame:
     """Streams the valid sensor lines through a step and returns all that it emitted."""
-    with Backfill(spark, data_dir, "sensor_lines", order=order) as backfill:
-        return backfill.output(valid_readings(backfill.stream("sensor_lines").select(*order, "line")), step)
+    with StreamRun(spark, data_dir, "sensor_lines", order=order) as run:
+        return run.output(valid_readings(run.stream("sensor_lines").select(*order, "line")), step)

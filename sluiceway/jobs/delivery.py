@@ -12,14 +12,16 @@ from sluiceway.sinks.files import read_bulk_archive, read_text_archive, start_bu
 from sluiceway.sinks.tables import NamedTables
 from sluiceway.sinks.writers import FolderWriter, start_delivery
 from sluiceway.storage import materialize
-from sluiceway.streaming.backfill import Backfill
+from sluiceway.streaming.runs import ANY_ORDER, StreamRun
+
+DATABASE_URL_SETTING = "spark.sluiceway.database.url"
 
 
 def hourly_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives the raw sensor lines as rolling text files per hour, across a restart, and reads them back."""
-    with Backfill(spark, data_dir, "sensor_lines", order=BY_ARRIVAL) as backfill:
-        lines, archive = backfill.stream("sensor_lines"), backfill.folder / "archive"
-        backfill.play(lambda: start_text_archive(lines, archive, backfill.checkpoint, every=None), restart=True)
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_ARRIVAL) as run:
+        lines, archive = run.stream("sensor_lines"), run.folder / "archive"
+        run.play(lambda: start_text_archive(lines, archive, run.checkpoint, every=None), restart=True)
         return read_text_archive(spark, archive)
 
 
@@ -28,9 +30,9 @@ ARCHIVED_READINGS_SQL = f"SELECT seq, id, ts, vc, gateway, {ARRIVAL_MS} AS arriv
 
 def bulk_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives the typed readings as Parquet files, across a restart, and reads them back."""
-    with Backfill(spark, data_dir, "readings", order=BY_SEQ) as backfill:
-        readings, archive = backfill.stream("readings"), backfill.folder / "archive"
-        backfill.play(lambda: start_bulk_archive(readings, archive, backfill.checkpoint), restart=True)
+    with StreamRun(spark, data_dir, "readings", order=ANY_ORDER) as run:
+        readings, archive = run.stream("readings"), run.folder / "archive"
+        run.play(lambda: start_bulk_archive(readings, archive, run.checkpoint), restart=True)
         return with_arrival_ms(read_bulk_archive(spark, archive, readings.schema)).drop("arrival_time")
 
 
@@ -41,31 +43,37 @@ FIRST_READING_PER_KEY_SQL = rf"""
 """
 
 
-def database_insert_readings(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def database_insert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts parsed readings into a new database table keyed by sensor, and reads it back.
 
-    A sensor's first reading stays; the later ones are set aside as refused. Without a JDBC ``url`` the
-    database is an embedded one, which works in local mode only.
+    A sensor's first reading stays; the later ones are set aside as refused. Unless the session names a JDBC
+    URL in ``spark.sluiceway.database.url``, the database is an embedded one, which works in local mode only.
     """
-    if url is None:
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
+        if url is not None:
+            return _insert_readings(spark, run, url)
+        if run.is_resumable:
+            raise ValueError("an embedded database does not outlive its run; give a JDBC URL to resume")
         with embedded_database(spark) as embedded_url:
-            return materialize(database_insert_readings(spark, data_dir, embedded_url))
+            return materialize(_insert_readings(spark, run, embedded_url), run.folder / "table")
+
 
+def _insert_readings(spark: SparkSession, run: StreamRun, url: str) -> DataFrame:
     table = KeyedDatabaseTable(
         spark, url, "ws", key="id", key_length=100, columns={"ts": "BIGINT", "vc": "INTEGER"}, split_by="ts"
     )
-    table.create()
-    with Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill:
-        readings = valid_readings(backfill.stream("sensor_lines"))
-        ledger = NamedTables(spark, backfill.folder)
-        backfill.play(lambda: start_inserts(readings, table, "seq", ledger, backfill.checkpoint, every=None))
+    if not run.checkpoint.names():
+        table.create()
+    readings, ledger = valid_readings(run.stream("sensor_lines")), NamedTables(spark, run.folder)
+    run.play(lambda: start_inserts(readings, table, "seq", ledger, run.checkpoint, every=None))
     return table.read()
 
 
 def custom_writer_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hands every raw sensor line to a writer that stores it in a folder, and reads the folder back."""
-    with Backfill(spark, data_dir, "sensor_lines") as backfill:
-        lines, folder = backfill.stream("sensor_lines").select("seq", "line"), backfill.folder / "delivered"
+    with StreamRun(spark, data_dir, "sensor_lines") as run:
+        lines, folder = run.stream("sensor_lines").select("seq", "line"), run.folder / "delivered"
         writer = FolderWriter(folder, lines.schema)
-        backfill.play(lambda: start_delivery(lines, writer, backfill.checkpoint))
+        run.play(lambda: start_delivery(lines, writer, run.checkpoint))
         return spark.read.schema(writer.schema).parquet(str(folder))

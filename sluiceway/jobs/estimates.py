@@ -14,7 +14,7 @@ from sluiceway.operators.sketches import distinct_estimate, percentiles
 from sluiceway.operators.sql import start_insert
 from sluiceway.sinks.tables import UpsertTable
 from sluiceway.storage import PathLike, materialize, new_work_folder
-from sluiceway.streaming.backfill import Backfill
+from sluiceway.streaming.runs import StreamRun
 
 DELAY_PERCENTS = (50, 90, 95, 99)
 DELAY_RANK_ERROR = 0.0005
@@ -35,11 +35,11 @@ def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates on a stream how many different sensors report in each hour, with one sketch per hour."""
     hour_start = floor_to(F.unix_seconds("arrival_time"), SECONDS_PER_HOUR).alias("hour_start")
     aggregates = F.count("*").alias("n_readings"), distinct_estimate("id").alias("n_sensors")
-    with Backfill(spark, data_dir, "readings") as backfill:
-        per_hour = having(backfill.stream("readings"), "id").groupBy(hour_start).agg(*aggregates)
+    with StreamRun(spark, data_dir, "readings") as run:
+        per_hour = having(run.stream("readings"), "id").groupBy(hour_start).agg(*aggregates)
         schema = "hour_start bigint, n_readings bigint, n_sensors bigint"
-        target = UpsertTable(spark, backfill.folder / "hours", schema, keys=["hour_start"])
-        backfill.play(lambda: start_insert(spark, per_hour, target, backfill.checkpoint))
+        target = UpsertTable(spark, run.folder / "hours", schema, keys=["hour_start"])
+        run.play(lambda: start_insert(spark, per_hour, target, run.checkpoint))
         return target.read()
 
 

@@ -13,8 +13,8 @@ from sluiceway.jobs.common_sql import EARLIER_ROWS, floor_sql
 from sluiceway.operators.batched_joins import SIDE, BatchedJoin
 from sluiceway.operators.joins import IntervalJoin, KeyJoin, TimeJoin, WindowJoin
 from sluiceway.sources.tables import read_table
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.replay import FEED
+from sluiceway.streaming.runs import StreamRun
 
 SAME_WINDOW = WindowJoin(["id"], "gate_ts", "reading_ts", size=TUMBLING.size)
 WITHIN_TWO_SECONDS = IntervalJoin(["id"], "gate_ts", "reading_ts", lower=-2, upper=2)
@@ -27,10 +27,10 @@ def site_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ("site_names", "site_pumps")
     join = KeyJoin(["site_id"])
     hot = join.profile(*[read_table(spark, data_dir, table) for table in tables])
-    with Backfill(spark, data_dir, *tables) as backfill:
+    with StreamRun(spark, data_dir, *tables) as run:
         # A row's place in its file lets even identical rows of a hot site go to different tasks.
-        names, pumps = (backfill.stream(table).withColumn(table, F.col("_metadata.row_index")) for table in tables)
-        return backfill.appended(join(names, pumps, hot).drop(*tables))
+        names, pumps = (run.stream(table).withColumn(table, F.col("_metadata.row_index")) for table in tables)
+        return run.appended(join(names, pumps, hot).drop(*tables))
 
 
 WINDOW_PAIRS_SQL = f"""
@@ -65,10 +65,10 @@ def gate_interval_join_low_latency(spark: SparkSession, data_dir: str) -> DataFr
     """Finds the pairs within 2 seconds in Spark's state store, the form to run with sub-second triggers."""
     stored = _moves(read_table(spark, data_dir, "gate_moves")), _readings(read_table(spark, data_dir, "readings"))
     hot = WITHIN_TWO_SECONDS.profile(*stored)
-    with Backfill(spark, data_dir, "gate_moves", "readings", order=["ts", "seq"]) as backfill:
-        moves, readings = _moves(backfill.stream("gate_moves")), _readings(backfill.stream("readings"))
+    with StreamRun(spark, data_dir, "gate_moves", "readings", order=["ts", "seq"]) as run:
+        moves, readings = _moves(run.stream("gate_moves")), _readings(run.stream("readings"))
         pairs = WITHIN_TWO_SECONDS(moves, readings, hot)
-        return backfill.appended(pairs.select("gate_seq", "reading_seq", "id", "gate_ts", "reading_ts", "vc"))
+        return run.appended(pairs.select("gate_seq", "reading_seq", "id", "gate_ts", "reading_ts", "vc"))
 
 
 PAIRS_AND_LATE_ROWS_SQL = f"""
@@ -92,14 +92,14 @@ PAIRS_AND_LATE_ROWS_SQL = f"""
 
 def gate_interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval-joins moves and readings as they arrive, writing each side's late rows to its own output."""
-    with Backfill(spark, data_dir, "gate_moves", "readings", order=["arrival_time", FEED, "seq"]) as backfill:
+    with StreamRun(spark, data_dir, "gate_moves", "readings", order=["arrival_time", FEED, "seq"]) as run:
         join = BatchedJoin(
             replace(WITHIN_TWO_SECONDS, wait=PATIENCE.wait),
-            _moves(backfill.stream("gate_moves"), "arrival_time", "seq"),
-            _readings(backfill.stream("readings"), "arrival_time", "seq"),
+            _moves(run.stream("gate_moves"), "arrival_time", "seq"),
+            _readings(run.stream("readings"), "arrival_time", "seq"),
             order=["arrival_time", SIDE, "seq"],
         )
-        tables = backfill.outputs(
+        tables = run.outputs(
             join.merged, lambda rows, memory: join.pairs_and_late_rows(rows, memory)._asdict()
         )
 
@@ -114,10 +114,10 @@ def gate_interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _join_in_time_order(spark: SparkSession, data_dir: str, join: TimeJoin) -> DataFrame:
-    with Backfill(spark, data_dir, "gate_moves", "readings", order=["ts", "seq"]) as backfill:
-        moves, readings = _moves(backfill.stream("gate_moves")), _readings(backfill.stream("readings"))
+    with StreamRun(spark, data_dir, "gate_moves", "readings", order=["ts", "seq"]) as run:
+        moves, readings = _moves(run.stream("gate_moves")), _readings(run.stream("readings"))
         batched = BatchedJoin(join, moves, readings)
-        return backfill.output(batched.merged, batched.pairs)
+        return run.output(batched.merged, batched.pairs)
 
 
 def _moves(rows: DataFrame, *extra: str) -> DataFrame:

@@ -45,8 +45,8 @@ from sluiceway.operators.progress import (
 )
 from sluiceway.operators.ranking import most_frequent
 from sluiceway.operators.windows import WINDOW_END, WINDOW_START
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.memory import Memory
+from sluiceway.streaming.runs import StreamRun
 
 IDLE_SECONDS = 5
 CANDIDATE_PATIENCE = (Patience(0, 0), Patience(3, 0), Patience(3, 2), Patience(5, 0), Patience(0, 5))
@@ -120,10 +120,10 @@ def idle_shard_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         tracked = track_shard_progress(ticks, "num", order, "parity", [0, 1], idle_us, memory)
         return close_windows(tracked, ["parity"], "num", TUMBLING, {"n": folds.count()}, 0, memory)
 
-    with Backfill(spark, data_dir, "number_lines", order=BY_ARRIVAL) as backfill:
-        ticks = valid_numbers(backfill.stream("number_lines")).where(F.col("num") >= 0)
+    with StreamRun(spark, data_dir, "number_lines", order=BY_ARRIVAL) as run:
+        ticks = valid_numbers(run.stream("number_lines")).where(F.col("num") >= 0)
         parity, arrival_us = (F.col("num") % 2).alias("parity"), F.unix_micros("arrival_time").alias("arrival_us")
-        return backfill.output(ticks.select("seq", "num", parity, arrival_us), close)
+        return run.output(ticks.select("seq", "num", parity, arrival_us), close)
 
 
 WINDOW_REVISIONS_SQL = f"""
@@ -151,8 +151,8 @@ def late_window_revisions(spark: SparkSession, data_dir: str, patience: Patience
         aggregates = {"n": folds.count(), "vc_sum": folds.total("vc")}
         return revise_windows(tracked, ["id"], "ts", TUMBLING, aggregates, patience, memory)._asdict()
 
-    with Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill:
-        tables = backfill.outputs(valid_readings(backfill.stream("sensor_lines").select("seq", "line")), revise)
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
+        tables = run.outputs(valid_readings(run.stream("sensor_lines").select("seq", "line")), revise)
     return tables["results"].read().withColumn("revision", F.col("revision").cast("int")).drop(WINDOW_START)
 
 

@@ -14,8 +14,8 @@ from sluiceway.jobs.routing import level_warnings
 from sluiceway.operators.windows import BOUNDS
 from sluiceway.sinks.tables import BatchTable, MergedTable
 from sluiceway.storage import PathLike
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.queries import start, start_with_memory
+from sluiceway.streaming.runs import StreamRun
 
 MONITOR_SUMMARY_SQL = f"""
     SELECT id, count(*) FILTER (vc > 10) AS n_warnings,
@@ -98,14 +98,14 @@ def _add_up_windows(counts: DataFrame) -> DataFrame:
 def sensor_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the monitor over the sensor lines, restarting its jump alerts half way, and sums up its tables."""
     with (
-        Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill,
-        SensorMonitor(backfill.stream("sensor_lines"), backfill.folder, backfill.checkpoint, "0 seconds") as monitor,
+        StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run,
+        SensorMonitor(run.stream("sensor_lines"), run.folder, run.checkpoint, "0 seconds") as monitor,
     ):
-        backfill.replay.land(0.5)
+        run.land(0.5)
         monitor.start(*monitor.JOBS)
         monitor.catch_up("jumps")
         monitor.stop("jumps")
-        backfill.replay.land()
+        run.land()
         monitor.start("jumps")
         monitor.catch_up(*monitor.JOBS)
     return monitor.summary()

@@ -13,8 +13,8 @@ from sluiceway.jobs.common_sql import NUMBERS, PARSED_LINES, fields_sql
 from sluiceway.operators.mapping import TaskMapping, map_with_lifecycle
 from sluiceway.operators.routing import branch, expand, merge_labelled, route, union_all
 from sluiceway.sources.tables import read_table
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.memory import Memory
+from sluiceway.streaming.runs import StreamRun
 
 CLASSIFIED_LINES_SQL = f"""
     SELECT seq, status, if(status = 'ok', id, NULL) AS id, if(status = 'ok', ts, NULL) AS ts,
@@ -40,9 +40,9 @@ def sensor_line_ingest(spark: SparkSession, data_dir: str, *, strict: bool = Fal
             "quarantine": lines.where(~is_valid).select("seq", "status", F.col("line").alias("rejected_line")),
         }
 
-    with Backfill(spark, data_dir, "sensor_lines") as backfill:
-        lines = backfill.stream("sensor_lines").select("seq", "line")
-        tables = backfill.outputs(classify_readings(lines, strict=strict), separate)
+    with StreamRun(spark, data_dir, "sensor_lines") as run:
+        lines = run.stream("sensor_lines").select("seq", "line")
+        tables = run.outputs(classify_readings(lines, strict=strict), separate)
     readings = tables["readings"].read().select("seq", F.lit(OK).alias("status"), *READING_FIELDS)
     return readings.unionByName(tables["quarantine"].read(), allowMissingColumns=True)
 
@@ -52,10 +52,10 @@ ROUTED_READINGS_SQL = f"SELECT seq, if(id IN ('s1', 's2'), id, 'main') AS route,
 
 def sensor_route_outputs(spark: SparkSession, data_dir: str, sensors: tuple[str, ...] = ("s1", "s2")) -> DataFrame:
     """Splits the sensor stream into one output folder per named sensor and ``main`` for the rest."""
-    with Backfill(spark, data_dir, "sensor_lines") as backfill:
-        readings = valid_readings(backfill.stream("sensor_lines"))
+    with StreamRun(spark, data_dir, "sensor_lines") as run:
+        readings = valid_readings(run.stream("sensor_lines"))
         routed = route(readings, {sensor: F.col("id") == sensor for sensor in sensors}, otherwise="main")
-        return backfill.appended(routed.select("seq", "route", *READING_FIELDS), partition_by=["route"])
+        return run.appended(routed.select("seq", "route", *READING_FIELDS), partition_by=["route"])
 
 
 READINGS_AND_WARNINGS_SQL = f"""
@@ -75,8 +75,8 @@ def high_level_warnings(spark: SparkSession, data_dir: str, threshold: int = HIG
     def separate(readings: DataFrame, _: Memory) -> dict[str, DataFrame]:
         return {"main": readings, "warn": level_warnings(readings, threshold)}
 
-    with Backfill(spark, data_dir, "sensor_lines") as backfill:
-        tables = backfill.outputs(valid_readings(backfill.stream("sensor_lines").select("seq", "line")), separate)
+    with StreamRun(spark, data_dir, "sensor_lines") as run:
+        tables = run.outputs(valid_readings(run.stream("sensor_lines").select("seq", "line")), separate)
     main = tables["main"].read().withColumn("threshold", F.lit(None).cast("int"))
     return merge_labelled({"main": main, "warn": tables["warn"].read()}, "channel")
 
@@ -87,10 +87,10 @@ PARITY_BRANCHES_SQL = f"SELECT seq, if(num % 2 = 0, 'even', 'odd') AS branch, nu
 def number_parity_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits the number stream into ``even`` and ``odd`` folders. Negative odd numbers reach neither."""
     remainder = F.col("num") % 2
-    with Backfill(spark, data_dir, "number_lines") as backfill:
-        numbers = valid_numbers(backfill.stream("number_lines"))
+    with StreamRun(spark, data_dir, "number_lines") as run:
+        numbers = valid_numbers(run.stream("number_lines"))
         branched = branch(numbers, {"even": remainder == 0, "odd": remainder == 1})
-        return backfill.appended(branched.select("seq", "branch", "num"), partition_by=["branch"])
+        return run.appended(branched.select("seq", "branch", "num"), partition_by=["branch"])
 
 
 ONE_SENSOR_SQL = "SELECT seq, id, ts, vc FROM readings WHERE id = 's1'"
@@ -145,13 +145,13 @@ NUMBERS_AND_TEXT_SQL = f"""
 
 def number_text_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the number stream and the text stream into one output, with a mapping for each."""
-    with Backfill(spark, data_dir, "number_lines", "text_lines") as backfill:
-        numbers = valid_numbers(backfill.stream("number_lines"))
+    with StreamRun(spark, data_dir, "number_lines", "text_lines") as run:
+        numbers = valid_numbers(run.stream("number_lines"))
         inputs = {
             "number": numbers.select("seq", F.col("num").cast("string").alias("content")),
-            "text": backfill.stream("text_lines").select("seq", F.col("line").alias("content")),
+            "text": run.stream("text_lines").select("seq", F.col("line").alias("content")),
         }
-        return backfill.appended(merge_labelled(inputs))
+        return run.appended(merge_labelled(inputs))
 
 
 class _Increment(TaskMapping):
@@ -167,6 +167,6 @@ class _Increment(TaskMapping):
 
 def number_increment_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds 1 to each number with a user mapping that is set up per task and knows its task's index."""
-    with Backfill(spark, data_dir, "number_lines") as backfill:
-        numbers = valid_numbers(backfill.stream("number_lines")).select("seq", "num")
-        return backfill.appended(map_with_lifecycle(numbers, _Increment(), "seq bigint, result bigint, task_index int"))
+    with StreamRun(spark, data_dir, "number_lines") as run:
+        numbers = valid_numbers(run.stream("number_lines")).select("seq", "num")
+        return run.appended(map_with_lifecycle(numbers, _Increment(), "seq bigint, result bigint, task_index int"))

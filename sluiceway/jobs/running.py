@@ -11,8 +11,8 @@ from sluiceway.jobs.common import BY_SEQ, PER_SENSOR, TOP_PLACES, over_sensor_st
 from sluiceway.jobs.common_sql import EARLIER_ROWS, NUMBERS, PARSED_LINES, SENSOR_SO_FAR
 from sluiceway.operators.running import changelog, current_histograms, running, running_histogram, running_top
 from sluiceway.plans.pieces import Series
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.memory import Memory
+from sluiceway.streaming.runs import StreamRun
 
 RUNNING_TOTAL_SQL = f"SELECT seq, id, (sum(vc) OVER {SENSOR_SO_FAR})::BIGINT AS vc_sum FROM {PARSED_LINES}"
 
@@ -69,9 +69,9 @@ def running_top_numbers(spark: SparkSession, data_dir: str, k: int = TOP_PLACES)
     def rank(numbers: DataFrame, memory: Memory) -> DataFrame:
         return running_top(numbers, Series([], BY_SEQ), "positive", k, memory).drop("positive")
 
-    with Backfill(spark, data_dir, "number_lines", order=BY_SEQ) as backfill:
+    with StreamRun(spark, data_dir, "number_lines", order=BY_SEQ) as run:
         positive = F.when(F.col("num") > 0, F.col("num")).alias("positive")
-        return backfill.output(valid_numbers(backfill.stream("number_lines")).select("seq", positive), rank)
+        return run.output(valid_numbers(run.stream("number_lines")).select("seq", positive), rank)
 
 
 RUNNING_EXTREMES_SQL = f"""
@@ -132,8 +132,8 @@ def gateway_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
         counted = running(records, Series(["gateway"], BY_SEQ), {"n": folds.count()}, memory)
         return counted.select("seq", "gateway", "n")
 
-    with Backfill(spark, data_dir, "readings", order=BY_SEQ) as backfill:
-        return backfill.output(backfill.stream("readings").select("seq", "gateway"), number, restart=True)
+    with StreamRun(spark, data_dir, "readings", order=BY_SEQ) as run:
+        return run.output(run.stream("readings").select("seq", "gateway"), number, restart=True)
 
 
 SUM_CHANGES_SQL = f"""
@@ -153,5 +153,5 @@ def sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     def changes(readings: DataFrame, memory: Memory) -> DataFrame:
         return changelog(readings, PER_SENSOR, "vc_sum", folds.total("vc"), memory).select("seq", "op", "id", "vc_sum")
 
-    with Backfill(spark, data_dir, "readings", order=BY_SEQ) as backfill:
-        return backfill.output(backfill.stream("readings").select("seq", "id", "vc"), changes)
+    with StreamRun(spark, data_dir, "readings", order=BY_SEQ) as run:
+        return run.output(run.stream("readings").select("seq", "id", "vc"), changes)

@@ -13,7 +13,7 @@ from sluiceway.operators.ranking import top_rows
 from sluiceway.operators.sql import expose, start_insert
 from sluiceway.sinks.tables import UpsertTable
 from sluiceway.sources.tables import read_table
-from sluiceway.streaming.backfill import Backfill
+from sluiceway.streaming.runs import StreamRun
 
 _SUM_PER_GATEWAY = "SELECT id, sum(vc) AS sum_vc FROM gateway_levels WHERE id > 5 GROUP BY id"
 
@@ -22,10 +22,10 @@ GATEWAY_SUMS_SQL = "SELECT gateway AS id, sum(vc)::BIGINT AS sum_vc FROM reading
 
 def sql_sum_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps a declared table up to date with the summed level of each gateway above 5, and reads it back."""
-    with Backfill(spark, data_dir, "readings") as backfill:
-        _declare_gateway_levels(backfill.stream("readings"))
-        target = UpsertTable(spark, backfill.folder / "sums", "id int, sum_vc bigint", keys=["id"])
-        backfill.play(lambda: start_insert(spark, _SUM_PER_GATEWAY, target, backfill.checkpoint))
+    with StreamRun(spark, data_dir, "readings") as run:
+        _declare_gateway_levels(run.stream("readings"))
+        target = UpsertTable(spark, run.folder / "sums", "id int, sum_vc bigint", keys=["id"])
+        run.play(lambda: start_insert(spark, _SUM_PER_GATEWAY, target, run.checkpoint))
         return target.read()
 
 
@@ -44,9 +44,9 @@ READINGS_AFTER_START_SQL = "SELECT seq, id, ts, vc FROM readings WHERE ts > 2"
 
 def sql_filter_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposes the stream of readings as ``sensor`` and filters it in SQL, as an append-only stream."""
-    with Backfill(spark, data_dir, "readings") as backfill:
-        expose(backfill.stream("readings"), "sensor")
-        return backfill.appended(spark.sql("SELECT seq, id, ts, vc FROM sensor WHERE ts > 2"))
+    with StreamRun(spark, data_dir, "readings") as run:
+        expose(run.stream("readings"), "sensor")
+        return run.appended(spark.sql("SELECT seq, id, ts, vc FROM sensor WHERE ts > 2"))
 
 
 ID_HASHES_SQL = """

@@ -27,9 +27,9 @@ from sluiceway.jobs.common_sql import ARRIVAL_MS, PARSED_LINES, contents_sql, tu
 from sluiceway.jobs.windows import sessions_sql
 from sluiceway.operators.sessions import stream_sessions
 from sluiceway.operators.windows import aggregate_windows, count_windows
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.clock import with_cluster_time
 from sluiceway.streaming.memory import Memory
+from sluiceway.streaming.runs import StreamRun
 
 BY_EVENT_TIME = ("ts", "seq")
 
@@ -68,11 +68,11 @@ def arrival_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrival_windows(spark: SparkSession, data_dir: str, *aggregates: Column) -> DataFrame:
-    with Backfill(spark, data_dir, "sensor_lines", order=BY_ARRIVAL) as backfill:
-        readings = with_arrival_ms(valid_readings(backfill.stream("sensor_lines")))
-        ending = backfill.with_final_time(readings, "arrival_ms")
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_ARRIVAL) as run:
+        readings = with_arrival_ms(valid_readings(run.stream("sensor_lines")))
+        ending = run.with_final_time(readings, "arrival_ms")
         windows = aggregate_windows(ending, ["id"], "arrival_ms", ARRIVAL_TUMBLING, *aggregates)
-        return backfill.appended(windows.withColumnsRenamed(BOUNDS_IN_MS))
+        return run.appended(windows.withColumnsRenamed(BOUNDS_IN_MS))
 
 
 def live_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +81,11 @@ def live_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     This is for feeds without arrival times. The split into windows differs from run to run, but a sensor's
     windows always add up to all of its readings.
     """
-    with Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill:
-        readings = valid_readings(backfill.stream("sensor_lines").select("line"))
-        ending = backfill.with_final_time(with_cluster_time(readings, "clock_ms"), "clock_ms")
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
+        readings = valid_readings(run.stream("sensor_lines").select("line"))
+        ending = run.with_final_time(with_cluster_time(readings, "clock_ms"), "clock_ms")
         windows = aggregate_windows(ending, ["id"], "clock_ms", ARRIVAL_TUMBLING, *count_and_sum())
-        return backfill.appended(windows.withColumnsRenamed(BOUNDS_IN_MS))
+        return run.appended(windows.withColumnsRenamed(BOUNDS_IN_MS))
 
 
 ENDED_WINDOWS_SQL = f"""
@@ -98,9 +98,9 @@ def ordered_stream_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emits each sensor's 10 second event-time windows from a time-ordered stream, as soon as they end."""
     order = [integer(field(F.col("line"), 2), "bigint"), "seq"]
     listed = contents(BY_EVENT_TIME).aggregate().alias("contents")
-    with Backfill(spark, data_dir, "sensor_lines", order=order) as backfill:
-        readings = valid_readings(backfill.stream("sensor_lines"))
-        return backfill.appended(aggregate_windows(readings, ["id"], "ts", TUMBLING, F.count("*").alias("n"), listed))
+    with StreamRun(spark, data_dir, "sensor_lines", order=order) as run:
+        readings = valid_readings(run.stream("sensor_lines"))
+        return run.appended(aggregate_windows(readings, ["id"], "ts", TUMBLING, F.count("*").alias("n"), listed))
 
 
 def out_of_order_stream_windows(spark: SparkSession, data_dir: str, wait: int = PATIENCE.wait) -> DataFrame:
@@ -108,10 +108,10 @@ def out_of_order_stream_windows(spark: SparkSession, data_dir: str, wait: int =
 
     Progress is checked once per micro-batch, so a reading that is on time always counts, and a later one may.
     """
-    with Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill:
-        readings = valid_readings(backfill.stream("sensor_lines"))
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
+        readings = valid_readings(run.stream("sensor_lines"))
         counts = aggregate_windows(readings, ["id"], "ts", TUMBLING, F.count("*").alias("n"), wait=wait)
-        return backfill.appended(counts)
+        return run.appended(counts)
 
 
 SESSIONS_SQL = sessions_sql("5000")
@@ -119,11 +119,11 @@ SESSIONS_SQL = sessions_sql("5000")
 
 def session_windows(spark: SparkSession, data_dir: str, gap_ms: int = SILENCE_MS) -> DataFrame:
     """Groups each sensor's readings into sessions that end after ``gap_ms`` of silence."""
-    with Backfill(spark, data_dir, "readings", order=BY_ARRIVAL) as backfill:
-        readings = with_arrival_ms(having(backfill.stream("readings"), "id"))
-        ending = backfill.with_final_time(readings, "arrival_ms")
+    with StreamRun(spark, data_dir, "readings", order=BY_ARRIVAL) as run:
+        readings = with_arrival_ms(having(run.stream("readings"), "id"))
+        ending = run.with_final_time(readings, "arrival_ms")
         sessions = stream_sessions(ending, ["id"], "arrival_ms", gap_ms, *count_and_sum())
-        return backfill.appended(sessions.withColumnsRenamed(SESSION_BOUNDS_IN_MS))
+        return run.appended(sessions.withColumnsRenamed(SESSION_BOUNDS_IN_MS))
 
 
 LAST_FIVE_READINGS_SQL = f"""

@@ -23,8 +23,8 @@ from sluiceway.operators.windows import WINDOW_END
 from sluiceway.sinks.tables import MergedTable, UpsertTable
 from sluiceway.sources.tables import read_table
 from sluiceway.storage import materialize, new_work_folder
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.queries import start
+from sluiceway.streaming.runs import ANY_ORDER, StreamRun
 
 WINDOW_KEY = ["id", WINDOW_END]
 WINDOW_TOTALS_SCHEMA = (
@@ -44,10 +44,10 @@ def newest_per_sensor(readings: DataFrame) -> DataFrame:
 
 def latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps a table of each sensor's newest reading from a stream, across a restart, and reads it back."""
-    with Backfill(spark, data_dir, "readings", order=BY_SEQ) as backfill:
-        latest = MergedTable(spark, backfill.folder / "latest", newest_per_sensor)
-        readings = having(backfill.stream("readings"), "id", "ts").select("id", "seq", "ts", "vc")
-        backfill.play(lambda: start(readings.writeStream.foreachBatch(latest.merge), backfill.checkpoint), restart=True)
+    with StreamRun(spark, data_dir, "readings", order=ANY_ORDER) as run:
+        latest = MergedTable(spark, run.folder / "latest", newest_per_sensor)
+        readings = having(run.stream("readings"), "id", "ts").select("id", "seq", "ts", "vc")
+        run.play(lambda: start(readings.writeStream.foreachBatch(latest.merge), run.checkpoint), restart=True)
         return latest.read()
 
 

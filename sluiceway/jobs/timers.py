@@ -10,8 +10,8 @@ from sluiceway.functions.parsing import valid_readings
 from sluiceway.jobs.common import BY_ARRIVAL, BY_SEQ, PATIENCE, SILENCE_MS, stored_readings, with_arrival_ms
 from sluiceway.jobs.common_sql import ARRIVAL_MS, NAMED_READINGS, PARSED_LINES
 from sluiceway.operators.timers import DEADLINE, fire_timers, ordered_timers, set_timers, silences
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.clock import as_heartbeats
+from sluiceway.streaming.runs import StreamRun
 
 _END_OF_CLOCK = f"(SELECT max({ARRIVAL_MS}) FROM readings)"
 
@@ -22,9 +22,9 @@ FIRED_EVENT_TIMERS_SQL = f"""
 
 def event_time_timers(spark: SparkSession, data_dir: str, delay: int = 5) -> DataFrame:
     """Fires a timer ``delay`` seconds after each reading's own time, once event time has safely passed it."""
-    with Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill:
-        timers = set_timers(valid_readings(backfill.stream("sensor_lines")), ["id"], "ts", delay)
-        return backfill.output(timers, lambda new, memory: fire_timers(new, delay, PATIENCE.wait, memory))
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
+        timers = set_timers(valid_readings(run.stream("sensor_lines")), ["id"], "ts", delay)
+        return run.output(timers, lambda new, memory: fire_timers(new, delay, PATIENCE.wait, memory))
 
 
 FIRED_ARRIVAL_TIMERS_SQL = f"""
@@ -34,9 +34,9 @@ FIRED_ARRIVAL_TIMERS_SQL = f"""
 
 def arrival_time_timers(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:
     """Fires a timer ``delay_ms`` after each reading's arrival, by the collector's clock."""
-    with Backfill(spark, data_dir, "readings", order=BY_ARRIVAL) as backfill:
-        fired = ordered_timers(_arrivals(backfill), ["id"], "arrival_ms", delay_ms)
-        return backfill.appended(fired.withColumnRenamed(DEADLINE, "deadline_ms"))
+    with StreamRun(spark, data_dir, "readings", order=BY_ARRIVAL) as run:
+        fired = ordered_timers(_arrivals(run), ["id"], "arrival_ms", delay_ms)
+        return run.appended(fired.withColumnRenamed(DEADLINE, "deadline_ms"))
 
 
 SILENCES_SQL = f"""
@@ -48,16 +48,18 @@ SILENCES_SQL = f"""
 
 def silent_sensor_alerts(spark: SparkSession, data_dir: str, timeout_ms: int = SILENCE_MS) -> DataFrame:
     """Alerts once when a sensor has been silent for ``timeout_ms``, without waiting for its next reading."""
-    (last_arrival_ms,) = with_arrival_ms(stored_readings(spark, data_dir)).agg(F.max("arrival_ms")).first()
     last_reading = folds.last(F.struct("seq", "vc"), BY_ARRIVAL).aggregate().alias("last")
-    with Backfill(spark, data_dir, "readings", order=BY_ARRIVAL) as backfill:
-        # Once the input ends, its last millisecond is over, and nothing can cancel a deadline in it.
-        readings = backfill.with_final_time(_arrivals(backfill), "arrival_ms", at=(last_arrival_ms or 0) + 1)
+    with StreamRun(spark, data_dir, "readings", order=BY_ARRIVAL) as run:
+        readings = _arrivals(run)
+        if not run.is_resumable:
+            # Once the input ends, its last millisecond is over, and nothing can cancel a deadline in it.
+            (last_ms,) = with_arrival_ms(stored_readings(spark, data_dir)).agg(F.max("arrival_ms")).first()
+            readings = run.with_final_time(readings, "arrival_ms", at=(last_ms or 0) + 1)
         alerts = silences(readings, ["id"], "arrival_ms", timeout_ms, last_reading)
         flat = alerts.select("id", DEADLINE, "last.seq", "last.vc")
-        return backfill.appended(flat.toDF("id", "deadline_ms", "last_seq", "last_vc"))
+        return run.appended(flat.toDF("id", "deadline_ms", "last_seq", "last_vc"))
 
 
-def _arrivals(backfill: Backfill) -> DataFrame:
+def _arrivals(run: StreamRun) -> DataFrame:
     """The stream of readings, in which one without a sensor id still shows that time has moved on."""
-    return as_heartbeats(with_arrival_ms(backfill.stream("readings")), F.col("id").isNull())
+    return as_heartbeats(with_arrival_ms(run.stream("readings")), F.col("id").isNull())

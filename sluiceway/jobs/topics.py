@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions import folds
 from sluiceway.functions.parsing import OK, classify_readings, field
-from sluiceway.jobs.common import BY_SEQ
 from sluiceway.jobs.common_sql import floor_sql, parsed_sql
 from sluiceway.sinks.tables import BatchTable, MergedTable
 from sluiceway.sinks.topics import StoredTopic, header, to_messages
 from sluiceway.sources.tables import read_table
 from sluiceway.sources.topics import RECORD_KEY, FetchedLogSource, Subscription, start_consumer
-from sluiceway.storage import new_work_folder
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.queries import start
+from sluiceway.streaming.runs import ANY_ORDER, StreamRun
 
 SOURCE_TOPIC = "sensor-lines"
 TARGET_TOPIC = "ws"
-CONSUMER_GROUP = "sluiceway"
+EVERYTHING = Subscription(SOURCE_TOPIC, group="sluiceway", start="earliest")
+COMMITTED = replace(EVERYTHING, committed_only=True)
+
+_DRILL_FAILURE = "recovery drill: failing on purpose between publishing and saving progress"
 
 # In hexadecimal: one UTF-8 character, or the longest start of one, or else any single byte.
 _TAIL = "(?:[89AB].)"
@@ -43,9 +44,8 @@ TOPIC_LINES_SQL = f"""
 
 def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the topic from its earliest offset as text lines with their record times."""
-    lines = BatchTable(spark, new_work_folder(spark))
-    _consume(spark, data_dir, lines.append)
-    return lines.read().select(*RECORD_KEY, "line", F.unix_millis("create_time").alias("event_ms"))
+    lines = _consumed_lines(spark, data_dir, EVERYTHING)
+    return lines.select(*RECORD_KEY, "line", F.unix_millis("create_time").alias("event_ms"))
 
 
 COMMITTED_LINES_SQL = f"""
@@ -61,9 +61,7 @@ COMMITTED_LINES_SQL = f"""
 
 def topic_consume_committed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the topic without aborted transactions, and in each shard only up to the first open one."""
-    lines = BatchTable(spark, new_work_folder(spark))
-    _consume(spark, data_dir, lines.append, committed_only=True)
-    return lines.read().select(*RECORD_KEY, "line")
+    return _consumed_lines(spark, data_dir, COMMITTED).select(*RECORD_KEY, "line")
 
 
 COMMITTED_TOTALS_SQL = f"""
@@ -80,51 +78,48 @@ def topic_to_sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "vc_max": folds.highest("vc"),
         "max_ts": folds.highest("ts"),
     }
-    folder = new_work_folder(spark)
-    totals = MergedTable(spark, folder / "totals", lambda rows: folds.merge_partials(rows, ["id"], sums))
-    quarantine = BatchTable(spark, folder / "quarantine")
+    with _topic_run(spark, data_dir) as run:
+        source = _source(spark, data_dir, run)
+        totals = MergedTable(spark, run.folder / "totals", lambda rows: folds.merge_partials(rows, ["id"], sums))
+        quarantine = BatchTable(spark, run.folder / "quarantine")
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        classified = classify_readings(lines)
-        is_valid = F.col("status") == OK
-        quarantine.append(classified.where(~is_valid).select(*RECORD_KEY, "status", "line"), batch_id)
-        totals.merge(folds.with_partials(classified.where(is_valid), sums), batch_id)
+        def store(lines: DataFrame, batch_id: int) -> None:
+            classified = classify_readings(lines)
+            is_valid = F.col("status") == OK
+            quarantine.append(classified.where(~is_valid).select(*RECORD_KEY, "status", "line"), batch_id)
+            totals.merge(folds.with_partials(classified.where(is_valid), sums), batch_id)
 
-    _consume(spark, data_dir, store, committed_only=True, restart=True)
-    return totals.read()
+        run.play(lambda: start_consumer(source, COMMITTED, store, run.checkpoint), restart=True)
+        return totals.read()
 
 
 RELAYED_LINES_SQL = f"SELECT shard AS source_shard, log_offset AS source_offset, line FROM ({TOPIC_LINES_SQL})"
 
 
-def topic_relay_exactly_once(spark: SparkSession, data_dir: str, fail_after_batch: int = 0) -> DataFrame:
+def topic_relay_exactly_once(spark: SparkSession, data_dir: str, fail_after_batch: int | None = 0) -> DataFrame:
     """Copies the topic to another and returns what a reader of the copy sees.
 
-    The run includes a recovery drill: it fails once, after it has published one micro-batch and before that
-    progress is saved, and is then started again.
+    Unless ``fail_after_batch`` is None, the run includes a recovery drill: it fails once, after it has
+    published that micro-batch and before its progress is saved, and is then started again.
     """
-    target = StoredTopic(spark, new_work_folder(spark), TARGET_TOPIC)
     origin = {"source_shard": F.col("shard"), "source_offset": F.col("log_offset")}
-    drill_has_struck = False
+    with _topic_run(spark, data_dir) as run:
+        source, target = _source(spark, data_dir, run), StoredTopic(spark, run.folder, TARGET_TOPIC)
 
-    def relay(lines: DataFrame, batch_id: int) -> None:
-        target.publish(to_messages(lines, F.col("line"), origin), batch_id)
+        def relay(lines: DataFrame, batch_id: int) -> None:
+            target.publish(to_messages(lines, F.col("line"), origin), batch_id)
 
-    def relay_then_fail(lines: DataFrame, batch_id: int) -> None:
-        nonlocal drill_has_struck
-        relay(lines, batch_id)
-        if batch_id == fail_after_batch:
-            drill_has_struck = True
-            raise RuntimeError("recovery drill: failing on purpose between publishing and saving progress")
+        def relay_then_fail(lines: DataFrame, batch_id: int) -> None:
+            relay(lines, batch_id)
+            if batch_id == fail_after_batch:
+                raise RuntimeError(_DRILL_FAILURE)
 
-    with _topic_backfill(spark, data_dir) as backfill:
-        source, subscription = _source(spark, data_dir, backfill), Subscription(SOURCE_TOPIC, CONSUMER_GROUP)
         try:
-            backfill.play(lambda: start_consumer(source, subscription, relay_then_fail, backfill.checkpoint))
-        except StreamingQueryException:
-            if not drill_has_struck:
+            run.play(lambda: start_consumer(source, EVERYTHING, relay_then_fail, run.checkpoint))
+        except StreamingQueryException as failure:
+            if _DRILL_FAILURE not in str(failure):
                 raise
-        backfill.play(lambda: start_consumer(source, subscription, relay, backfill.checkpoint))
+            run.play(lambda: start_consumer(source, EVERYTHING, relay, run.checkpoint))
     return target.read().select(
         header("source_shard").cast("int").alias("source_shard"),
         header("source_offset").cast("bigint").alias("source_offset"),
@@ -156,11 +151,11 @@ def topic_publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_lines(spark: SparkSession, data_dir: str, key: Column | None) -> DataFrame:
-    with Backfill(spark, data_dir, "sensor_lines", order=BY_SEQ) as backfill:
-        topic = StoredTopic(spark, backfill.folder, TARGET_TOPIC)
-        messages = to_messages(backfill.stream("sensor_lines"), F.col("line"), {"seq": F.col("seq")}, key)
+    with StreamRun(spark, data_dir, "sensor_lines", order=ANY_ORDER) as run:
+        topic = StoredTopic(spark, run.folder, TARGET_TOPIC)
+        messages = to_messages(run.stream("sensor_lines"), F.col("line"), {"seq": F.col("seq")}, key)
         writer = messages.writeStream.foreachBatch(topic.publish)
-        backfill.play(lambda: start(writer, backfill.checkpoint), restart=True)
+        run.play(lambda: start(writer, run.checkpoint), restart=True)
     return topic.read().select(
         "topic",
         F.col("key").cast("string").alias("key_text"),
@@ -170,25 +165,19 @@ def _publish_lines(spark: SparkSession, data_dir: str, key: Column | None) -> Da
     )
 
 
-def _consume(
-    spark: SparkSession,
-    data_dir: str,
-    sink: Callable[[DataFrame, int], object],
-    *,
-    committed_only: bool = False,
-    restart: bool = False,
-) -> None:
-    subscription = Subscription(SOURCE_TOPIC, CONSUMER_GROUP, committed_only=committed_only)
-    with _topic_backfill(spark, data_dir) as backfill:
-        source = _source(spark, data_dir, backfill)
-        backfill.play(lambda: start_consumer(source, subscription, sink, backfill.checkpoint), restart=restart)
+def _consumed_lines(spark: SparkSession, data_dir: str, subscription: Subscription) -> DataFrame:
+    with _topic_run(spark, data_dir) as run:
+        source, lines = _source(spark, data_dir, run), BatchTable(spark, run.folder / "lines")
+        run.play(lambda: start_consumer(source, subscription, lines.append, run.checkpoint))
+        return lines.read()
 
 
-def _topic_backfill(spark: SparkSession, data_dir: str) -> Backfill:
+def _topic_run(spark: SparkSession, data_dir: str) -> StreamRun:
     # The place in the file breaks ties, so that even many copies of one record spread over tasks.
-    return Backfill(spark, data_dir, "topic_records", order=["log_offset", "_metadata.row_index"])
+    return StreamRun(spark, data_dir, "topic_records", order=["log_offset", "_metadata.row_index"])
 
 
-def _source(spark: SparkSession, data_dir: str, backfill: Backfill) -> FetchedLogSource:
+def _source(spark: SparkSession, data_dir: str, run: StreamRun) -> FetchedLogSource:
+    folder, files_per_batch = run.landing("topic_records")
     markers = read_table(spark, data_dir, "topic_markers")
-    return FetchedLogSource(spark, {SOURCE_TOPIC: backfill.replay.landing}, markers, backfill.replay.files_per_batch)
+    return FetchedLogSource(spark, {SOURCE_TOPIC: folder}, markers, files_per_batch)

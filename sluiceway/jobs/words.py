@@ -18,9 +18,9 @@ from sluiceway.sinks.tables import BatchTable, UpsertTable
 from sluiceway.sources.files import read_lines
 from sluiceway.sources.tables import read_table
 from sluiceway.storage import PathLike, new_work_folder
-from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.memory import Memory
 from sluiceway.streaming.queries import start
+from sluiceway.streaming.runs import ANY_ORDER, StreamRun
 
 # Words with a share of 0.2% must be found and those below 0.1% must not, so the cut lies half way.
 FREQUENT_SHARE = 0.0015
@@ -61,10 +61,10 @@ def word_count_files(spark: SparkSession, data_dir: str, *, streaming: bool = Fa
 
 def word_count_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps word totals from a stream that is stopped half way and resumed from its checkpoint."""
-    with Backfill(spark, data_dir, "text_lines", order=BY_SEQ) as backfill:
-        counts = count_words(backfill.stream("text_lines"))
-        totals = _totals_table(spark, backfill.folder)
-        backfill.play(lambda: start_insert(spark, counts, totals, backfill.checkpoint), restart=True)
+    with StreamRun(spark, data_dir, "text_lines", order=ANY_ORDER) as run:
+        counts = count_words(run.stream("text_lines"))
+        totals = _totals_table(spark, run.folder)
+        run.play(lambda: start_insert(spark, counts, totals, run.checkpoint), restart=True)
         return totals.read()
 
 
@@ -78,17 +78,17 @@ def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
         counted = running(words, Series(["word"], ["seq", "pos"]), {"n": folds.count()}, memory)
         return counted.select("seq", "pos", "word", "n")
 
-    with Backfill(spark, data_dir, "text_lines", order=BY_SEQ) as backfill:
-        return backfill.output(explode_words(backfill.stream("text_lines").select("seq", "line")), number_occurrences)
+    with StreamRun(spark, data_dir, "text_lines", order=BY_SEQ) as run:
+        return run.output(explode_words(run.stream("text_lines").select("seq", "line")), number_occurrences)
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the frequent words of a stream with state that does not grow with the vocabulary."""
-    with Backfill(spark, data_dir, "text_lines") as backfill:
-        summaries = summarize_items(explode_words(backfill.stream("text_lines")), "word", FREQUENT_ERROR)
-        latest = BatchTable(spark, backfill.folder / "summaries")
+    with StreamRun(spark, data_dir, "text_lines") as run:
+        summaries = summarize_items(explode_words(run.stream("text_lines")), "word", FREQUENT_ERROR)
+        latest = BatchTable(spark, run.folder / "summaries")
         writer = summaries.writeStream.outputMode("complete").foreachBatch(latest.replace)
-        backfill.play(lambda: start(writer, backfill.checkpoint))
+        run.play(lambda: start(writer, run.checkpoint))
         return frequent_items(latest.read(), FREQUENT_SHARE).withColumnRenamed("item", "word")
 
 

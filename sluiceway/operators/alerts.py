@@ -95,7 +95,7 @@ def with_latest_setting(
     On a stream, all updates are remembered. They may run ahead of the rows, but must not lag behind them.
     """
     slot = memory.slot("setting-updates")
-    known = slot.with_recalled(slot.add(updates.select(time, position, setting), lambda unchanged: unchanged))
+    known = slot.with_recalled(slot.add(updates.select(time, position, setting)))
 
     lookup = SortedLookup.collect(known, at_most=max_updates_in_plan + 1)
     if len(lookup) <= max_updates_in_plan:

@@ -40,7 +40,7 @@ def stream_sessions(
     """Emits each session of a stream once, when any row's time has passed its end plus ``wait``.
 
     With hot keys, turn on ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``, as
-    ``Backfill`` does.
+    ``StreamRun`` does.
     """
     # A row exactly at a session's end still continues it, so time has to get one unit past that.
     timed = with_clock(stream, F.col(time), wait + 1)

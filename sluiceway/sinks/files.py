@@ -77,7 +77,7 @@ def start_text_archive(
     its greatest age. Spark can roll files only by row count, so each task glues its lines into one row per
     file. No shuffle is needed.
     """
-    lines = stream.select(utc_hour_label(F.col(timestamp)).alias(HOUR_BUCKET), F.col(column).alias("value"))
+    lines = stream.select(utc_hour_label(F.col(timestamp)), F.coalesce(column, F.lit(""))).toDF(HOUR_BUCKET, "value")
     files = lines.mapInArrow(lambda batches: _pack_files(batches, max_file_bytes), _FILE_SCHEMA)
     writer = files.writeStream.format("text").options(path=str(folder), maxRecordsPerFile=1)
     return start(writer.partitionBy(HOUR_BUCKET), checkpoint, every)

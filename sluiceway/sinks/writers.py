@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import Protocol
 
@@ -65,7 +66,8 @@ class FolderWriter:
     def __init__(self, folder: Location, schema: StructType) -> None:
         folder.make_folder()
         self.schema = StructType([*schema.toNullable(), StructField("session", StringType())])
-        self._uri = folder.uri()
+        # Arrow knows S3 under another scheme than Hadoop does.
+        self._uri = re.sub("^s3a:", "s3:", folder.uri())
 
     def open(self, task_index: int, batch_id: int) -> None:
         self._files, folder = FileSystem.from_uri(self._uri)

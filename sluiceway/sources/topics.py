@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.functions.text import decode_utf8
+from sluiceway.operators.ranking import top_rows
 from sluiceway.sinks.tables import BatchTable
 from sluiceway.sources.files import stream_files
 from sluiceway.sources.tables import SCHEMAS
@@ -137,23 +138,32 @@ def unseen_records(fetched: DataFrame, memory: Memory = WHOLE_TABLE) -> DataFram
 def committed_records(records: DataFrame, markers: DataFrame, memory: Memory = WHOLE_TABLE) -> DataFrame:
     """The records outside any transaction or in a committed one, up to each shard's first open transaction.
 
-    A transaction without a marker is open. The markers are taken as final, so a shard that has reached an
-    open transaction gives nothing more; that offset is the only state.
+    A transaction without a marker is open. On a stream, the records behind it are set aside, and are only
+    looked at again in the first micro-batch that finds the marker of such a blocking transaction.
     """
-    block_key = ["txn_id", "shard", "_block"]
-    in_blocks = records.withColumn("_block", F.expr(f"log_offset div {OFFSETS_PER_BLOCK}"))
-    blocks = in_blocks.where(F.col("txn_id").isNotNull()).groupBy(*block_key).agg(F.min("log_offset").alias("_first"))
+    held, blocked = memory.slot("held-records"), memory.slot("blocked-shards")
+    blockers = blocked.recall(records.select("shard", F.col("log_offset").alias("_first"), "txn_id").schema)
+    releases = blockers is not None and not markers.join(blockers, "txn_id", "left_semi").isEmpty()
+    if releases:
+        records, blockers = held.with_recalled(records), None
+
+    block = F.struct("txn_id", "shard", F.expr(f"log_offset div {OFFSETS_PER_BLOCK}").alias("number"))
+    blocks = records.where(F.col("txn_id").isNotNull()).groupBy(block.alias("_block"), "txn_id", "shard")
     outcomes = markers.groupBy("txn_id").agg(F.every(F.col("outcome") == "commit").alias("_committed"))
-    hidden = memory.reuse(blocks.join(outcomes, "txn_id", "left").where(~F.col("_committed").eqNullSafe(True)))
-
-    slot = memory.slot("first-open-offsets")
-    open_blocks = slot.with_recalled(hidden.where(F.col("_committed").isNull()).select("shard", "_first"))
-    first_open = slot.keep(open_blocks.groupBy("shard").agg(F.min("_first").alias("_first")))
-
-    is_stable = F.col("_first").isNull() | (F.col("log_offset") < F.col("_first"))
-    stable = in_blocks.join(first_open, "shard", "left").where(is_stable)
-    blocked = hidden.select(F.struct(*block_key).alias("_hidden"))
-    return stable.join(blocked, F.struct(*block_key) == F.col("_hidden"), "left_anti").select(*records.columns)
+    judged = blocks.agg(F.min("log_offset").alias("_first")).join(outcomes, "txn_id", "left")
+    hidden = memory.reuse(judged.where(~F.col("_committed").eqNullSafe(True)))
+
+    still_open = hidden.where(F.col("_committed").isNull()).select("shard", "_first", "txn_id")
+    if blockers is not None:
+        still_open = still_open.union(blockers)
+    first_open = blocked.keep(top_rows(still_open, ["shard"], ["_first"], 1, place=None))
+
+    placed = records.join(first_open.drop("txn_id"), "shard", "left")
+    is_held = (F.col("log_offset") >= F.col("_first")).eqNullSafe(True)
+    set_aside = held.keep if releases else held.add
+    set_aside(placed.where(is_held).select(*records.columns))
+    visible = placed.where(~is_held).join(hidden.select("_block"), block == F.col("_block"), "left_anti")
+    return visible.select(*records.columns)
 
 
 def record_lines(records: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from sluiceway.sinks.tables import BatchTable, NamedTables
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Slot:
     """One operator's state. This base class is the slot of a whole table, which stores nothing."""
 
@@ -29,7 +33,7 @@ class Slot:
         """Makes these rows the whole state, and returns them. For state with a bounded horizon."""
         return rows
 
-    def add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
         """Adds ``combine(rows)`` to the state, and returns that. For state that lives for ever.
 
         The additions of several batches are combined only now and then, so they may be recalled separately.
@@ -73,7 +77,7 @@ class _StoredSlot(Slot):
     def keep(self, rows: DataFrame) -> DataFrame:
         return self._table.replace(rows, self._batch_id)
 
-    def add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def add(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
         added = self._table.append(combine(rows), self._batch_id)
         self._table.compact(self._batch_id, combine)
         return added

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections import deque
 from collections.abc import Mapping, Sequence
@@ -24,6 +25,7 @@ class Replay:
 
     All feeds share the files, so their streams advance together: every micro-batch covers the same stretch
     of the order in each of them. ``order`` may name ``FEED``, the position of a row's feed in ``feeds``.
+    If it is empty, the feeds are cut as they come, without a shuffle.
     """
 
     def __init__(
@@ -40,9 +42,13 @@ class Replay:
 
         tagged = [rows.withColumn(FEED, F.lit(number)) for number, rows in enumerate(feeds.values())]
         merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-        ranges = merged.repartitionByRange(batches * files_per_batch, *order)
-        # Rows are not sorted within a range, so a range has to stay in one file.
-        ranges.write.option("maxRecordsPerFile", 0).parquet(str(self._staging))
+        files = batches * files_per_batch
+        if order:
+            # Rows are not sorted within a range, so a range has to stay in one file.
+            writer = merged.repartitionByRange(files, *order).write.option("maxRecordsPerFile", 0)
+        else:
+            writer = merged.write.option("maxRecordsPerFile", math.ceil(merged.count() / files))
+        writer.parquet(str(self._staging))
         self.landing.make_folder()
 
         self._schema = merged.schema.toDDL()

@@ -1,11 +1,10 @@
-"""Runs a streaming job over stored tables from start to end."""
+"""Runs a streaming job over stored tables: from start to end, or from where it last got to."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +16,15 @@ from sluiceway.sinks.files import read_bulk_archive, start_bulk_archive
 from sluiceway.sinks.tables import NamedTables
 from sluiceway.sources.files import BATCH_BYTES_PER_CORE, batch_bytes
 from sluiceway.sources.tables import read_table, stream_table, table_location
-from sluiceway.storage import PathLike, new_work_folder
+from sluiceway.storage import Location, PathLike, new_work_folder
 from sluiceway.streaming.clock import with_heartbeats
 from sluiceway.streaming.memory import Memory
 from sluiceway.streaming.queries import start_with_memory
 from sluiceway.streaming.replay import Replay
 
+ANY_ORDER = ()
+
+_RESUME_FOLDER_SETTING = "spark.sluiceway.resumeFolder"
 MIN_BATCHES_SETTING = "spark.sluiceway.minReplayBatches"
 DEFAULT_MIN_BATCHES = 2
 
@@ -49,58 +51,81 @@ LOCAL_DISK_SETTINGS = {
 }
 
 
-class Backfill:
-    """One run of a streaming job over stored tables; use it as a context manager.
+def resume(
+    job: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str, folder: PathLike
+) -> DataFrame:
+    """Runs a streaming job on only the files that have landed since its last run, and returns all its output.
+
+    This is the way to schedule a job on growing tables. Nothing is copied or sorted, so the files have to
+    land in the order that the job needs. Each job keeps its state and outputs in its own part of ``folder``.
+    """
+    with session_settings(spark, {_RESUME_FOLDER_SETTING: f"{folder}/{job.__name__}"}):
+        return job(spark, data_dir)
+
+
+class StreamRun:
+    """One run of a streaming job over the tables in a folder; use it as a context manager.
+
+    With an ``order``, even ``ANY_ORDER``, the tables are replayed together from a copy that is removed when
+    the block ends. Without, their own files are read in place. Micro-batches and state are sized from the
+    tables. Outputs and checkpoints go below a new ``folder`` and stay there.
 
-    With an ``order``, the tables are replayed together in that order. Without, their own files are read in
-    place. Micro-batches and state are sized from the tables. Outputs and checkpoints go below ``folder``
-    and stay there; the replayed copy is removed when the block ends.
+    Inside :func:`resume`, the run continues an earlier one instead: it uses that run's folder, always reads
+    in place, and does not take the end of the input for the end of time.
     """
 
     def __init__(
         self, spark: SparkSession, data_dir: PathLike, *tables: str, order: Sequence[str | Column] | None = None
     ) -> None:
+        kept_folder = spark.conf.get(_RESUME_FOLDER_SETTING, None)
+        self.is_resumable = kept_folder is not None
+        self.folder = Location(spark, kept_folder) if kept_folder else new_work_folder(spark)
+        self.checkpoint = self.folder / "checkpoint"
         self._spark = spark
         self._data_dir = data_dir
         self._tables = tables
         self._order = order
         self._bytes = sum(table_location(spark, data_dir, table).size() for table in tables)
-        self._cleanup = ExitStack()
-        self.folder = new_work_folder(spark)
-        self._replayed = self.folder / "replayed"
-        self.checkpoint = self.folder / "checkpoint"
-
-    def __enter__(self) -> Backfill:
-        self._cleanup.enter_context(session_settings(self._spark, self._settings()))
-        self._cleanup.callback(self._replayed.remove)
+        self._replay: Replay | None = None
+
+    def __enter__(self) -> StreamRun:
+        with ExitStack() as cleanup:
+            cleanup.enter_context(session_settings(self._spark, self._settings()))
+            if self._order is not None and not self.is_resumable:
+                copy = self.folder / "replayed"
+                cleanup.callback(copy.remove)
+                self._replay = self._prepare_replay(copy)
+            self._cleanup = cleanup.pop_all()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._cleanup.close()
 
-    @cached_property
-    def replay(self) -> Replay:
-        if not self._order:
-            raise ValueError("only a backfill with an order is replayed")
-        fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
-        batches = max(fewest, math.ceil(self._bytes / batch_bytes(self._spark)))
-        files_per_batch = self._tasks_for(self._bytes / batches, BATCH_BYTES_PER_CORE)
-        feeds = {table: read_table(self._spark, self._data_dir, table) for table in self._tables}
-        return Replay(feeds, self._order, self._replayed, batches, files_per_batch)
-
     def stream(self, table: str) -> DataFrame:
         """One of the tables as a stream."""
-        return self.replay.stream(table) if self._order else stream_table(self._spark, self._data_dir, table)
+        return self._replay.stream(table) if self._replay else stream_table(self._spark, self._data_dir, table)
+
+    def landing(self, table: str) -> tuple[Location, int | None]:
+        """Where a table's files land and how many make a micro-batch, for a job with a reader of its own."""
+        if self._replay:
+            return self._replay.landing, self._replay.files_per_batch
+        return table_location(self._spark, self._data_dir, table), None
+
+    def land(self, share: float = 1.0) -> None:
+        """Lets this share of the input that is still to be replayed arrive."""
+        if self._replay:
+            self._replay.land(share)
 
     def with_final_time(self, stream: DataFrame, time: str, at: int = END_OF_TIME) -> DataFrame:
-        """Adds a heartbeat when the input ends, since Spark does not close the last windows by itself."""
-        return with_heartbeats(stream, self.replay.end_signal().select(F.lit(at).cast("bigint").alias(time)))
+        """Adds a heartbeat when a replay ends, since Spark does not close the last windows by itself."""
+        if not self._replay:
+            return stream
+        return with_heartbeats(stream, self._replay.end_signal().select(F.lit(at).cast("bigint").alias(time)))
 
     def play(self, start: Callable[[], StreamingQuery], *, restart: bool = False) -> None:
-        """Runs a query over all input. With ``restart``, it ends half way and is started a second time."""
-        for share in (0.5, 1.0) if restart else (1.0,):
-            if restart or self._order:
-                self.replay.land(share)
+        """Runs a query over all input. With ``restart``, a replay ends half way and is started again."""
+        for share in (0.5, 1.0) if restart and self._replay else (1.0,):
+            self.land(share)
             query = start()
             try:
                 query.awaitTermination()
@@ -132,6 +157,13 @@ class Backfill:
         tables = self.outputs(stream, lambda rows, memory: {"output": step(rows, memory)}, restart=restart)
         return tables["output"].read()
 
+    def _prepare_replay(self, folder: Location) -> Replay:
+        fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
+        batches = max(fewest, math.ceil(self._bytes / batch_bytes(self._spark)))
+        files_per_batch = self._tasks_for(self._bytes / batches, BATCH_BYTES_PER_CORE)
+        feeds = {table: read_table(self._spark, self._data_dir, table) for table in self._tables}
+        return Replay(feeds, self._order, folder, batches, files_per_batch)
+
     def _settings(self) -> dict[str, object]:
         partitions = min(shuffle_partitions(self._spark), self._tasks_for(self._bytes, BYTES_PER_PARTITION))
         return {

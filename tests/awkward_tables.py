@@ -5,6 +5,7 @@ zero, numbers sit at their limits, and some lines and bytes are deliberately cor
 """
 
 import random
+import uuid
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -35,14 +36,14 @@ BROKEN_BYTES = [b"\xff", b"\xe6\xb0", b"\xed\xa0\x80", b"\xc0\x80", b"\xf0\x9f\x
 
 
 def write_tables(folder, tables):
-    """Writes every table, empty unless given, as a folder of two files. Returns the folder's path."""
+    """Adds two files to every table's folder, empty unless its rows are given. Returns the path."""
     for name, ddl in SCHEMAS.items():
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(","))])
         rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        (folder / f"{name}.parquet").mkdir()
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         for part in range(2):
             table = pa.Table.from_pylist(rows[part::2], schema)
-            pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
+            pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

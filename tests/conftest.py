@@ -6,7 +6,7 @@ import pytest
 from sluiceway.plans.pieces import MIN_PIECE_ROWS_SETTING
 from sluiceway.session import build_session, session_settings
 from sluiceway.storage import SHARED_FOLDER_SETTING
-from sluiceway.streaming.backfill import LOCAL_DISK_SETTINGS
+from sluiceway.streaming.runs import LOCAL_DISK_SETTINGS
 from tests.awkward_tables import awkward_tables, write_tables
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from sluiceway.plans.pieces import MIN_PIECE_ROWS_SETTING
 from sluiceway.session import session_settings
-from sluiceway.streaming.backfill import MIN_BATCHES_SETTING
+from sluiceway.streaming.runs import MIN_BATCHES_SETTING
 from tests.exact_jobs import EXACT_JOBS
 from tests.support import bag, query
 

@@ -10,7 +10,7 @@ from sluiceway.jobs import delivery, estimates, generated, layout, routing, stre
 from sluiceway.jobs.common_sql import ARRIVAL_MS, NUMBERS, PARSED_LINES, floor_sql, tumbling_sql, with_progress_sql
 from sluiceway.operators.limits import with_limits
 from sluiceway.session import session_settings
-from sluiceway.streaming.backfill import MIN_BATCHES_SETTING
+from sluiceway.streaming.runs import MIN_BATCHES_SETTING
 from tests.awkward_tables import EPOCH, write_tables
 from tests.support import bag, query_rows, table
 

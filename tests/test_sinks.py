@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from sluiceway.jobs.tables import WINDOW_KEY, WINDOW_TOTALS_SCHEMA, merge_too_late, newest_per_sensor
@@ -15,7 +15,7 @@ from sluiceway.sinks import tables
 from sluiceway.sinks.database import KeyedDatabaseTable, embedded_database, start_inserts
 from sluiceway.sinks.files import MAX_OPEN_FILES, read_text_archive, start_text_archive, write_lines
 from sluiceway.sinks.tables import BatchTable, MergedTable, NamedTables, UpsertTable
-from sluiceway.sinks.topics import header, to_messages, without_resends
+from sluiceway.sinks.topics import KafkaTopic, header, to_messages
 from sluiceway.sinks.writers import FolderWriter, start_delivery
 from sluiceway.sources.files import read_lines
 from sluiceway.storage import Location
@@ -121,11 +121,16 @@ def test_a_writer_that_fails_is_closed_and_delivers_once_after_a_restart(spark,
     assert bag(spark.read.parquet(str(folder))) == Counter(expected)
 
 
-def test_readers_tell_resent_messages_from_equal_ones(spark):
-    rows = table(spark, "seq bigint, line string", [(1, "é"), (1, "é"), (2, "é"), (3, "")])
-    sent = to_messages(rows, F.col("line"), {"seq": F.col("seq")}).withColumn("topic", F.lit("t"))
-    seen = without_resends(sent).select(header("seq"), "key", F.hex("value"))
-    assert bag(seen) == Counter([("1", None, "C3A9"), ("2", None, "C3A9"), ("3", None, "")])
+def test_kafka_readers_tell_resent_messages_from_equal_ones(spark, tmp_path, monkeypatch):
+    # There is no broker here, so a folder per topic stands in for the connector.
+    monkeypatch.setattr(DataFrameWriter, "save", lambda out, topic: out.parquet(f"{tmp_path}/topic={topic}", "append"))
+    monkeypatch.setattr(DataFrameReader, "load", lambda self, **_: self.parquet(str(tmp_path)))
+    topic = KafkaTopic(spark, "broker.invalid:9092", "t")
+    rows = table(spark, "seq bigint, line string", [(1, "é"), (2, "é"), (3, "")])
+    for _ in range(2):
+        topic.publish(to_messages(rows, F.col("line"), {"seq": F.col("seq")}), 0)
+    seen = topic.read().select("topic", header("seq"), "key", F.hex("value"))
+    assert bag(seen) == Counter([("t", "1", None, "C3A9"), ("t", "2", None, "C3A9"), ("t", "3", None, "")])
 
 
 @pytest.fixture

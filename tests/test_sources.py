@@ -20,7 +20,7 @@ from sluiceway.sources.topics import (
     start_consumer,
 )
 from tests.awkward_tables import EPOCH
-from tests.support import bag, drain, land, query_rows, table
+from tests.support import bag, drain, first_rows, land, query_rows, table
 
 RECORDS = SCHEMAS["topic_records"]
 
