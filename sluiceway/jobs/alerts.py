@@ -82,7 +82,7 @@ HIGH_LEVEL_WHILE_READ_SQL = f"""
            last_value(if(vc > 10, vc, NULL) IGNORE NULLS)
                OVER (PARTITION BY id, spell ORDER BY arrival_time, seq {EARLIER_ROWS}) AS remembered_vc
     FROM (
-        SELECT *, count(*) FILTER (pause >= 5000000) OVER (PARTITION BY id ORDER BY arrival_time, seq) AS spell
+        SELECT *, sum(if(pause >= 5000000, 1, 0)) OVER (PARTITION BY id ORDER BY arrival_time, seq) AS spell
         FROM (
             SELECT *, epoch_us(arrival_time) - lag(epoch_us(arrival_time)) OVER history AS pause
             FROM {PARSED_LINES} WINDOW history AS (PARTITION BY id ORDER BY arrival_time, seq)
@@ -162,7 +162,7 @@ BREACH_EPISODES_SQL = f"""
     SELECT id, min(time) AS first_ms, max(time) AS last_ms, count(*) AS n, max(vc) AS peak_vc,
            max(vc::BIGINT - threshold) AS peak_excess
     FROM (
-        SELECT *, count(*) FILTER (pause > 5000) OVER (PARTITION BY id ORDER BY time, seq) AS episode
+        SELECT *, sum(if(pause > 5000, 1, 0)) OVER (PARTITION BY id ORDER BY time, seq) AS episode
         FROM (
             SELECT *, time - lag(time) OVER (PARTITION BY id ORDER BY time, seq) AS pause
             FROM {_breaches_sql(NAMED_READINGS, ARRIVAL_MS)}

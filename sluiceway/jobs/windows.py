@@ -100,7 +100,7 @@ def sessions_sql(gap: str) -> str:
     return f"""
         SELECT id, min(time) AS session_start_ms, max(time + gap) AS session_end_ms, {COUNT_AND_SUM}
         FROM (
-            SELECT *, count(*) FILTER (time > reach) OVER (PARTITION BY id ORDER BY time, seq) AS session_no
+            SELECT *, sum(if(time > reach, 1, 0)) OVER (PARTITION BY id ORDER BY time, seq) AS session_no
             FROM (
                 SELECT *, max(time + gap) OVER (PARTITION BY id ORDER BY time, seq {EARLIER_ROWS}) AS reach
                 FROM (SELECT *, {ARRIVAL_MS} AS time, {gap} AS gap FROM {NAMED_READINGS}) WHERE gap > 0

@@ -85,7 +85,10 @@ class BatchTable:
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
         self.schema = rows.schema
         commits = [_Commit.parse(name) for name in self._markers.names(f"{batch_id}-{kind}-*")]
-        if not commits:
+        if commits:
+            # Spark fails a micro-batch unless its stateful operators have run, so the rows are still computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             commits = [_Commit(batch_id, kind, uuid.uuid4().hex)]
             rows.write.options(**_NO_SUCCESS_FILE).parquet(str(self._folder / commits[0].name))
             (self._markers / commits[0].name).make_empty_file()

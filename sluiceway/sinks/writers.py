@@ -8,7 +8,7 @@ from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
@@ -86,8 +86,11 @@ class FolderWriter:
         with self._file:
             if error is None:
                 self._flush()
-        if error is None:
+        is_first_to_finish = self._files.get_file_info(self._finished).type == FileType.NotFound
+        if error is None and is_first_to_finish:
             self._files.move(self._unfinished, self._finished)
+        else:
+            self._files.delete_file(self._unfinished)
 
     def _flush(self) -> None:
         rows = pa.array(self._rows, pa.struct(self._file.schema))

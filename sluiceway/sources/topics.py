@@ -103,8 +103,10 @@ class FetchedLogSource:
         if subscription.start == "earliest":
             return fetched
         # Only a group's first start writes this, so a restart does not skip what has landed in between.
-        present = _last_offsets(self.spark.read.schema(schema).parquet(folder))
-        return _beyond(fetched, BatchTable(self.spark, f"{checkpoint}/start").append(present, 0))
+        start = BatchTable(self.spark, f"{checkpoint}/start")
+        if start.read_before(1) is None:
+            start.append(_last_offsets(self.spark.read.schema(schema).parquet(folder)), 0)
+        return _beyond(fetched, start.read())
 
     def settle(self, fetched: DataFrame, subscription: Subscription, memory: Memory) -> DataFrame:
         records = unseen_records(fetched, memory)

@@ -165,7 +165,11 @@ class StreamRun:
         return Replay(feeds, self._order, folder, batches, files_per_batch)
 
     def _settings(self) -> dict[str, object]:
-        partitions = min(shuffle_partitions(self._spark), self._tasks_for(self._bytes, BYTES_PER_PARTITION))
+        # A checkpoint keeps its partitions and its kind of state for good, and resumed tables will grow.
+        partitions = shuffle_partitions(self._spark)
+        if not self.is_resumable:
+            partitions = min(partitions, self._tasks_for(self._bytes, BYTES_PER_PARTITION))
+        is_large = self.is_resumable or self._bytes > MAX_BYTES_FOR_HEAP_STATE
         return {
             "spark.sql.shuffle.partitions": partitions,
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -174,7 +178,7 @@ class StreamRun:
             # Merging sessions before the shuffle keeps a hot key's rows away from its one task.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **SMALL_ROW_SETTINGS,
-            **(LARGE_STATE_SETTINGS if self._bytes > MAX_BYTES_FOR_HEAP_STATE else {}),
+            **(LARGE_STATE_SETTINGS if is_large else {}),
             **(LOCAL_DISK_SETTINGS if self.folder.uri().startswith("file:") else {}),
         }
 

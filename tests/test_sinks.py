@@ -65,6 +65,20 @@ def test_a_query_built_in_code_leaves_no_superseded_sums(spark, tmp_path):
     assert bag(target.read()) == Counter([(1, -2), (None, 1), (2, None)])
 
 
+def test_an_aggregate_recovers_from_a_failure_between_writing_and_saving_progress(spark, tmp_path):
+    class Failing(UpsertTable):
+        def upsert(self, rows, batch_id):
+            super().upsert(rows, batch_id)
+            raise OSError("failing on purpose")
+
+    counts = stream(spark, tmp_path / "in", "id int", [[(1,), (2,)], [(1,)]]).groupBy("id").count()
+    declaration = spark, tmp_path / "counts", "id int, count bigint", ["id"]
+    with pytest.raises(StreamingQueryException):
+        start_insert(spark, counts, Failing(*declaration), tmp_path / "cp").awaitTermination()
+    start_insert(spark, counts, UpsertTable(*declaration), tmp_path / "cp").awaitTermination()
+    assert bag(UpsertTable(*declaration).read()) == Counter([(1, 2), (2, 1)])
+
+
 def test_merging_late_readings_twice_changes_nothing(spark, tmp_path):
     totals = UpsertTable(spark, tmp_path, WINDOW_TOTALS_SCHEMA, WINDOW_KEY)
     totals.upsert(table(spark, WINDOW_TOTALS_SCHEMA, [("a", 10, 2, 7, 0, 0), ("b", 10, 1, 1, 0, 0)]), 0)
