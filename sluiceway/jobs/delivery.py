@@ -18,7 +18,10 @@ DATABASE_URL_SETTING = "spark.sluiceway.database.url"
 
 
 def hourly_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archives the raw sensor lines as rolling text files per hour, across a restart, and reads them back."""
+    """Archives the raw sensor lines as rolling text files per hour, across a restart, and reads them back.
+
+    A file ends after 1 MiB or with its micro-batch, which on a live feed is after one minute.
+    """
     with StreamRun(spark, data_dir, "sensor_lines", order=BY_ARRIVAL) as run:
         lines, archive = run.stream("sensor_lines"), run.folder / "archive"
         run.play(lambda: start_text_archive(lines, archive, run.checkpoint, every=None), restart=True)

@@ -1,4 +1,7 @@
-"""Generated feeds with as many rows as the stored readings, for load tests at the real volume."""
+"""Generated feeds with as many rows as the stored readings, for load tests at the real volume.
+
+With ``rows_per_second``, a job returns a stream of the same rows at that pace.
+"""
 
 from __future__ import annotations
 
@@ -12,14 +15,15 @@ from sluiceway.sources.generators import Counting, Uniform, generate
 NUMBERED_LINES_SQL = "SELECT i, 'Number:' || i AS line FROM (SELECT row_number() OVER () - 1 AS i FROM readings)"
 
 
-def numbered_line_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def numbered_line_source(spark: SparkSession, data_dir: str, rows_per_second: int | None = None) -> DataFrame:
     """Produces the lines ``Number:0``, ``Number:1`` and so on, in parallel."""
     fields = {"i": Counting(first=0), "line": lambda number: F.concat(F.lit("Number:"), number.cast("string"))}
-    return generate(spark, stored_readings(spark, data_dir).count(), fields)
+    return generate(spark, stored_readings(spark, data_dir).count(), fields, rows_per_second=rows_per_second)
 
 
-def field_spec_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_spec_source(spark: SparkSession, data_dir: str, rows_per_second: int | None = None) -> DataFrame:
     """Produces random readings from a declaration of each field, and queries them from SQL."""
     fields = {"id": Uniform(1, 10), "ts": Counting(first=1), "vc": Uniform(1, 100)}
-    expose(generate(spark, stored_readings(spark, data_dir).count(), fields), "generated_readings")
+    rows = generate(spark, stored_readings(spark, data_dir).count(), fields, rows_per_second=rows_per_second)
+    expose(rows, "generated_readings")
     return spark.sql("SELECT id, ts, vc FROM generated_readings")

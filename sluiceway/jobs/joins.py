@@ -12,6 +12,7 @@ from sluiceway.jobs.common import PATIENCE, TUMBLING, having
 from sluiceway.jobs.common_sql import EARLIER_ROWS, floor_sql
 from sluiceway.operators.batched_joins import SIDE, BatchedJoin
 from sluiceway.operators.joins import IntervalJoin, KeyJoin, TimeJoin, WindowJoin
+from sluiceway.plans.salting import pinned_hot_keys
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.replay import FEED
 from sluiceway.streaming.runs import StreamRun
@@ -26,8 +27,9 @@ def site_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs every name of a site with every pump of that site, whichever is announced first."""
     tables = ("site_names", "site_pumps")
     join = KeyJoin(["site_id"])
-    hot = join.profile(*[read_table(spark, data_dir, table) for table in tables])
+    stored = [read_table(spark, data_dir, table) for table in tables]
     with StreamRun(spark, data_dir, *tables) as run:
+        hot = pinned_hot_keys(run.folder / "hot-keys", lambda: join.profile(*stored))
         # A row's place in its file lets even identical rows of a hot site go to different tasks.
         names, pumps = (run.stream(table).withColumn(table, F.col("_metadata.row_index")) for table in tables)
         return run.appended(join(names, pumps, hot).drop(*tables))
@@ -64,8 +66,8 @@ def gate_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_interval_join_low_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the pairs within 2 seconds in Spark's state store, the form to run with sub-second triggers."""
     stored = _moves(read_table(spark, data_dir, "gate_moves")), _readings(read_table(spark, data_dir, "readings"))
-    hot = WITHIN_TWO_SECONDS.profile(*stored)
     with StreamRun(spark, data_dir, "gate_moves", "readings", order=["ts", "seq"]) as run:
+        hot = pinned_hot_keys(run.folder / "hot-keys", lambda: WITHIN_TWO_SECONDS.profile(*stored))
         moves, readings = _moves(run.stream("gate_moves")), _readings(run.stream("readings"))
         pairs = WITHIN_TWO_SECONDS(moves, readings, hot)
         return run.appended(pairs.select("gate_seq", "reading_seq", "id", "gate_ts", "reading_ts", "vc"))

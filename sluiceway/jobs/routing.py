@@ -164,6 +164,9 @@ class _Increment(TaskMapping):
             {"seq": batch["seq"], "result": result, "task_index": pa.repeat(self._task_index, len(batch))}
         )
 
+    def teardown(self) -> None:
+        del self._task_index
+
 
 def number_increment_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds 1 to each number with a user mapping that is set up per task and knows its task's index."""

@@ -43,7 +43,11 @@ TOPIC_LINES_SQL = f"""
 
 
 def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads the topic from its earliest offset as text lines with their record times."""
+    """Reads the topic from its earliest offset as text lines with their record times.
+
+    Every record is kept, however far out of time order. For event-time steps on the same subscription,
+    ``sources.topics.event_time_lines`` gives a stream that waits 3 seconds for stragglers.
+    """
     lines = _consumed_lines(spark, data_dir, EVERYTHING)
     return lines.select(*RECORD_KEY, "line", F.unix_millis("create_time").alias("event_ms"))
 

@@ -6,7 +6,7 @@ Adaptive execution does this for tables, but not for joins between streams.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from sluiceway.functions.lookup import SortedLookup
 from sluiceway.plans.pieces import SAMPLES_PER_PIECE, rows_per_piece
+from sluiceway.sinks.tables import BatchTable
+from sluiceway.storage import Location
 
 _LANES_SCHEMA = StructType().add("key", LongType()).add("lanes", IntegerType())
 
@@ -23,7 +25,7 @@ _LANES_SCHEMA = StructType().add("key", LongType()).add("lanes", IntegerType())
 class HotKeys:
     """For each side of a join, the number of lanes for each of its hot keys, by the key's hash.
 
-    Lanes become part of a streaming join's state, so use the same value for the life of a checkpoint.
+    Lanes become part of a streaming join's state, so they must not change for the life of a checkpoint.
     """
 
     left: Mapping[int, int]
@@ -35,6 +37,17 @@ def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Hot
     return HotKeys(_count_lanes(left, keys), _count_lanes(right, keys))
 
 
+def pinned_hot_keys(folder: Location, find: Callable[[], HotKeys]) -> HotKeys:
+    """The hot keys stored in a folder. The first call finds and stores them, and later runs get the same."""
+    stored = BatchTable(folder.spark, folder)
+    if stored.read_before(1) is None:
+        hot = find()
+        text = json.dumps([list(hot.left.items()), list(hot.right.items())])
+        stored.append(folder.spark.range(1, numPartitions=1).select(F.lit(text).alias("lanes")), 0)
+        return hot
+    return HotKeys(*map(dict, json.loads(stored.read().first().lanes)))
+
+
 def salt(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame, list[str]]:

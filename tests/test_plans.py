@@ -11,8 +11,9 @@ from sluiceway.jobs import lateness, rolling, routing, sql, windows, words
 from sluiceway.operators.running import running
 from sluiceway.plans.layout import place_by_rule
 from sluiceway.plans.pieces import MIN_PIECE_ROWS_SETTING, PIECE, Series, cut_hot_keys
-from sluiceway.plans.salting import find_hot_keys, salt
+from sluiceway.plans.salting import HotKeys, find_hot_keys, pinned_hot_keys, salt
 from sluiceway.session import session_settings
+from sluiceway.storage import Location
 
 ROWS = 120_000
 
@@ -59,6 +60,12 @@ def test_salting_spreads_a_hot_key_and_copies_only_its_partners(spark, skewed):
     assert right.where("key <> 0").count() == 4_999
 
 
+def test_a_later_run_gets_the_lanes_of_the_first(spark, tmp_path):
+    first = HotKeys({-(2**63): 3}, {})
+    assert pinned_hot_keys(Location(spark, tmp_path), lambda: first) == first
+    assert pinned_hot_keys(Location(spark, tmp_path), lambda: HotKeys({}, {1: 2})) == first
+
+
 def test_a_large_lookup_keeps_the_plan_small_under_a_filter(spark, capsys):
     lookup = SortedLookup.collect(spark.range(0, 15_000, 3).toDF("start"), at_most=5_000)
     counted = lookup.with_count(spark.range(-2, 15_005), "n", lambda entry: entry["start"] < F.col("id"))
