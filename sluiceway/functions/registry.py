@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import words_sql
@@ -59,12 +59,12 @@ def register_weighted_average(spark: SparkSession, name: str = "weighted_average
     aggregate its whole group, so pass large inputs through :func:`condense_weighted` first.
     """
 
-    def weighted_average(values: pa.Array, weights: pa.Array) -> float | None:
+    def average(values: pa.Array, weights: pa.Array) -> float | None:
         pairs = [pair for pair in zip(values.to_pylist(), weights.to_pylist()) if None not in pair]
         total_weight = sum(int(weight) for _, weight in pairs)
         return sum(int(value) * int(weight) for value, weight in pairs) / total_weight if total_weight else None
 
-    spark.udf.register(name, F.arrow_udf(weighted_average, "double"))
+    spark.udf.register(name, F.arrow_udf(average, "double"))
 
 
 def condense_weighted(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -72,12 +72,20 @@ def condense_weighted(rows: DataFrame, keys: Sequence[str], value: str, weight:
 
     The value 1 gets the group's weighted sum as its weight, and the value 0 the rest of the total weight.
     """
-    wide_weight = F.when(F.col(value).isNotNull(), F.col(weight).cast("decimal(19, 0)"))
-    sums = rows.groupBy(*keys).agg(
-        F.sum(F.col(value) * wide_weight).alias("_weighted"), F.sum(wide_weight).alias("_weight")
-    )
+    weighted_sum, total_weight = _weighted_sums(value, weight)
+    sums = rows.groupBy(*keys).agg(weighted_sum.alias("_weighted"), total_weight.alias("_weight"))
     stand_ins = F.array(
         F.struct(F.lit(1).alias(value), F.col("_weighted").alias(weight)),
         F.struct(F.lit(0).alias(value), (F.col("_weight") - F.col("_weighted")).alias(weight)),
     )
     return sums.select(*keys, F.inline(stand_ins))
+
+
+def weighted_average(value: str, weight: str) -> Column:
+    """The same aggregate as a column, for streams: they accept no aggregate that is written in Python."""
+    return F.try_divide(*[exact.cast("double") for exact in _weighted_sums(value, weight)])
+
+
+def _weighted_sums(value: str, weight: str) -> tuple[Column, Column]:
+    wide_weight = F.when(F.col(value).isNotNull(), F.col(weight).cast("decimal(19, 0)"))
+    return F.sum(F.col(value) * wide_weight), F.sum(wide_weight)

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.parsing import valid_numbers
-from sluiceway.functions.registry import condense_weighted, register_text_hash, register_weighted_average
+from sluiceway.functions.registry import (
+    condense_weighted,
+    register_text_hash,
+    register_weighted_average,
+    weighted_average,
+)
 from sluiceway.jobs.common import TOP_PLACES, stored_readings
 from sluiceway.jobs.common_sql import NUMBERS
 from sluiceway.operators.ranking import top_rows
@@ -87,6 +92,15 @@ def weighted_score_average(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_score_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps a table of each crew's weighted average score up to date as scores come in."""
+    with StreamRun(spark, data_dir, "scores") as run:
+        averages = run.stream("scores").groupBy("crew").agg(weighted_average("score", "weight").alias("weighted_avg"))
+        target = UpsertTable(spark, run.folder / "averages", "crew string, weighted_avg double", keys=["crew"])
+        run.play(lambda: start_insert(spark, averages, target, run.checkpoint))
+        return target.read()
+
+
 TWO_LARGEST_NUMBERS_SQL = f"""
     SELECT (row_number() OVER (ORDER BY num DESC))::INTEGER AS place, num FROM {NUMBERS} WHERE num > 0
     QUALIFY place <= 2

@@ -151,7 +151,9 @@ def committed_records(records: DataFrame, markers: DataFrame, memory: Memory = W
 
     block = F.struct("txn_id", "shard", F.expr(f"log_offset div {OFFSETS_PER_BLOCK}").alias("number"))
     blocks = records.where(F.col("txn_id").isNotNull()).groupBy(block.alias("_block"), "txn_id", "shard")
-    outcomes = markers.groupBy("txn_id").agg(F.every(F.col("outcome") == "commit").alias("_committed"))
+    # Transaction ids tend to grow with time, so this spares each batch most of the markers.
+    in_range = F.col("txn_id").between(*[records.agg(bound("txn_id")).scalar() for bound in (F.min, F.max)])
+    outcomes = markers.where(in_range).groupBy("txn_id").agg(F.every(F.col("outcome") == "commit").alias("_committed"))
     judged = blocks.agg(F.min("log_offset").alias("_first")).join(outcomes, "txn_id", "left")
     hidden = memory.reuse(judged.where(~F.col("_committed").eqNullSafe(True)))
 

@@ -75,6 +75,7 @@ EXACT_JOBS = {
     sql.sql_filter_append: sql.READINGS_AFTER_START_SQL,
     sql.sensor_id_hash: sql.ID_HASHES_SQL,
     sql.weighted_score_average: sql.WEIGHTED_AVERAGES_SQL,
+    sql.weighted_score_average_stream: sql.WEIGHTED_AVERAGES_SQL,
     sql.top_two_numbers: sql.TWO_LARGEST_NUMBERS_SQL,
     stream_windows.arrival_window_contents: stream_windows.ARRIVAL_CONTENTS_SQL,
     stream_windows.arrival_window_reduce: stream_windows.ARRIVAL_FOLDS_SQL,
