@@ -70,5 +70,5 @@ def over_sensor_stream(
     order: Sequence[str] = BY_SEQ,
 ) -> DataFrame:
     """Streams the valid sensor lines through a step and returns all that it emitted."""
-    with StreamRun(spark, data_dir, "sensor_lines", order=order) as run:
-        return run.output(valid_readings(run.stream("sensor_lines").select(*order, "line")), step)
+    with StreamRun(spark, data_dir, "sensor_lines", order=order, columns=[*order, "line"]) as run:
+        return run.output(valid_readings(run.stream("sensor_lines")), step)

@@ -22,7 +22,7 @@ def hourly_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file ends after 1 MiB or with its micro-batch, which on a live feed is after one minute.
     """
-    with StreamRun(spark, data_dir, "sensor_lines", order=BY_ARRIVAL) as run:
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_ARRIVAL, columns=["line", "arrival_time"]) as run:
         lines, archive = run.stream("sensor_lines"), run.folder / "archive"
         run.play(lambda: start_text_archive(lines, archive, run.checkpoint, every=None), restart=True)
         return read_text_archive(spark, archive)
@@ -53,7 +53,7 @@ def database_insert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     URL in ``spark.sluiceway.database.url``, the database is an embedded one, which works in local mode only.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
-    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, columns=["seq", "line"]) as run:
         if url is not None:
             return _insert_readings(spark, run, url)
         if run.is_resumable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def gate_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_interval_join_low_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the pairs within 2 seconds in Spark's state store, the form to run with sub-second triggers."""
     stored = _moves(read_table(spark, data_dir, "gate_moves")), _readings(read_table(spark, data_dir, "readings"))
-    with StreamRun(spark, data_dir, "gate_moves", "readings", order=["ts", "seq"]) as run:
+    with _gate_run(spark, data_dir, order=["ts", "seq"]) as run:
         hot = pinned_hot_keys(run.folder / "hot-keys", lambda: WITHIN_TWO_SECONDS.profile(*stored))
         moves, readings = _moves(run.stream("gate_moves")), _readings(run.stream("readings"))
         pairs = WITHIN_TWO_SECONDS(moves, readings, hot)
@@ -94,7 +95,7 @@ PAIRS_AND_LATE_ROWS_SQL = f"""
 
 def gate_interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval-joins moves and readings as they arrive, writing each side's late rows to its own output."""
-    with StreamRun(spark, data_dir, "gate_moves", "readings", order=["arrival_time", FEED, "seq"]) as run:
+    with _gate_run(spark, data_dir, order=["arrival_time", FEED, "seq"]) as run:
         join = BatchedJoin(
             replace(WITHIN_TWO_SECONDS, wait=PATIENCE.wait),
             _moves(run.stream("gate_moves"), "arrival_time", "seq"),
@@ -116,12 +117,16 @@ def gate_interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _join_in_time_order(spark: SparkSession, data_dir: str, join: TimeJoin) -> DataFrame:
-    with StreamRun(spark, data_dir, "gate_moves", "readings", order=["ts", "seq"]) as run:
+    with _gate_run(spark, data_dir, order=["ts", "seq"]) as run:
         moves, readings = _moves(run.stream("gate_moves")), _readings(run.stream("readings"))
         batched = BatchedJoin(join, moves, readings)
         return run.output(batched.merged, batched.pairs)
 
 
+def _gate_run(spark: SparkSession, data_dir: str, order: Sequence[str]) -> StreamRun:
+    return StreamRun(spark, data_dir, "gate_moves", "readings", order=order, columns=[*order, "id", "ts", "vc"])
+
+
 def _moves(rows: DataFrame, *extra: str) -> DataFrame:
     return having(rows, "id", "ts").selectExpr("id", "seq AS gate_seq", "ts AS gate_ts", *extra)
 

@@ -151,8 +151,8 @@ def late_window_revisions(spark: SparkSession, data_dir: str, patience: Patience
         aggregates = {"n": folds.count(), "vc_sum": folds.total("vc")}
         return revise_windows(tracked, ["id"], "ts", TUMBLING, aggregates, patience, memory)._asdict()
 
-    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
-        tables = run.outputs(valid_readings(run.stream("sensor_lines").select("seq", "line")), revise)
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, columns=["seq", "line"]) as run:
+        tables = run.outputs(valid_readings(run.stream("sensor_lines")), revise)
     return tables["results"].read().withColumn("revision", F.col("revision").cast("int")).drop(WINDOW_START)
 
 

@@ -69,7 +69,7 @@ def running_top_numbers(spark: SparkSession, data_dir: str, k: int = TOP_PLACES)
     def rank(numbers: DataFrame, memory: Memory) -> DataFrame:
         return running_top(numbers, Series([], BY_SEQ), "positive", k, memory).drop("positive")
 
-    with StreamRun(spark, data_dir, "number_lines", order=BY_SEQ) as run:
+    with StreamRun(spark, data_dir, "number_lines", order=BY_SEQ, columns=["seq", "line"]) as run:
         positive = F.when(F.col("num") > 0, F.col("num")).alias("positive")
         return run.output(valid_numbers(run.stream("number_lines")).select("seq", positive), rank)
 
@@ -132,8 +132,8 @@ def gateway_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
         counted = running(records, Series(["gateway"], BY_SEQ), {"n": folds.count()}, memory)
         return counted.select("seq", "gateway", "n")
 
-    with StreamRun(spark, data_dir, "readings", order=BY_SEQ) as run:
-        return run.output(run.stream("readings").select("seq", "gateway"), number, restart=True)
+    with StreamRun(spark, data_dir, "readings", order=BY_SEQ, columns=["seq", "gateway"]) as run:
+        return run.output(run.stream("readings"), number, restart=True)
 
 
 SUM_CHANGES_SQL = f"""
@@ -153,5 +153,5 @@ def sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     def changes(readings: DataFrame, memory: Memory) -> DataFrame:
         return changelog(readings, PER_SENSOR, "vc_sum", folds.total("vc"), memory).select("seq", "op", "id", "vc_sum")
 
-    with StreamRun(spark, data_dir, "readings", order=BY_SEQ) as run:
-        return run.output(run.stream("readings").select("seq", "id", "vc"), changes)
+    with StreamRun(spark, data_dir, "readings", order=BY_SEQ, columns=["seq", "id", "vc"]) as run:
+        return run.output(run.stream("readings"), changes)

@@ -81,8 +81,8 @@ def live_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     This is for feeds without arrival times. The split into windows differs from run to run, but a sensor's
     windows always add up to all of its readings.
     """
-    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
-        readings = valid_readings(run.stream("sensor_lines").select("line"))
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, columns=["line"]) as run:
+        readings = valid_readings(run.stream("sensor_lines"))
         ending = run.with_final_time(with_cluster_time(readings, "clock_ms"), "clock_ms")
         windows = aggregate_windows(ending, ["id"], "clock_ms", ARRIVAL_TUMBLING, *count_and_sum())
         return run.appended(windows.withColumnsRenamed(BOUNDS_IN_MS))
@@ -98,7 +98,7 @@ def ordered_stream_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emits each sensor's 10 second event-time windows from a time-ordered stream, as soon as they end."""
     order = [integer(field(F.col("line"), 2), "bigint"), "seq"]
     listed = contents(BY_EVENT_TIME).aggregate().alias("contents")
-    with StreamRun(spark, data_dir, "sensor_lines", order=order) as run:
+    with StreamRun(spark, data_dir, "sensor_lines", order=order, columns=["seq", "line"]) as run:
         readings = valid_readings(run.stream("sensor_lines"))
         return run.appended(aggregate_windows(readings, ["id"], "ts", TUMBLING, F.count("*").alias("n"), listed))
 
@@ -108,7 +108,7 @@ def out_of_order_stream_windows(spark: SparkSession, data_dir: str, wait: int =
 
     Progress is checked once per micro-batch, so a reading that is on time always counts, and a later one may.
     """
-    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, columns=["line"]) as run:
         readings = valid_readings(run.stream("sensor_lines"))
         counts = aggregate_windows(readings, ["id"], "ts", TUMBLING, F.count("*").alias("n"), wait=wait)
         return run.appended(counts)
@@ -119,7 +119,7 @@ SESSIONS_SQL = sessions_sql("5000")
 
 def session_windows(spark: SparkSession, data_dir: str, gap_ms: int = SILENCE_MS) -> DataFrame:
     """Groups each sensor's readings into sessions that end after ``gap_ms`` of silence."""
-    with StreamRun(spark, data_dir, "readings", order=BY_ARRIVAL) as run:
+    with StreamRun(spark, data_dir, "readings", order=BY_ARRIVAL, columns=["id", "vc", "arrival_time"]) as run:
         readings = with_arrival_ms(having(run.stream("readings"), "id"))
         ending = run.with_final_time(readings, "arrival_ms")
         sessions = stream_sessions(ending, ["id"], "arrival_ms", gap_ms, *count_and_sum())

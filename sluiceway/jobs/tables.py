@@ -44,7 +44,7 @@ def newest_per_sensor(readings: DataFrame) -> DataFrame:
 
 def latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps a table of each sensor's newest reading from a stream, across a restart, and reads it back."""
-    with StreamRun(spark, data_dir, "readings", order=ANY_ORDER) as run:
+    with StreamRun(spark, data_dir, "readings", order=ANY_ORDER, columns=["seq", *READING_FIELDS]) as run:
         latest = MergedTable(spark, run.folder / "latest", newest_per_sensor)
         readings = having(run.stream("readings"), "id", "ts").select("id", "seq", "ts", "vc")
         run.play(lambda: start(readings.writeStream.foreachBatch(latest.merge), run.checkpoint), restart=True)

@@ -22,7 +22,7 @@ FIRED_EVENT_TIMERS_SQL = f"""
 
 def event_time_timers(spark: SparkSession, data_dir: str, delay: int = 5) -> DataFrame:
     """Fires a timer ``delay`` seconds after each reading's own time, once event time has safely passed it."""
-    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run:
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, columns=["line"]) as run:
         timers = set_timers(valid_readings(run.stream("sensor_lines")), ["id"], "ts", delay)
         return run.output(timers, lambda new, memory: fire_timers(new, delay, PATIENCE.wait, memory))
 
@@ -34,7 +34,7 @@ FIRED_ARRIVAL_TIMERS_SQL = f"""
 
 def arrival_time_timers(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:
     """Fires a timer ``delay_ms`` after each reading's arrival, by the collector's clock."""
-    with StreamRun(spark, data_dir, "readings", order=BY_ARRIVAL) as run:
+    with StreamRun(spark, data_dir, "readings", order=BY_ARRIVAL, columns=["id", "arrival_time"]) as run:
         fired = ordered_timers(_arrivals(run), ["id"], "arrival_ms", delay_ms)
         return run.appended(fired.withColumnRenamed(DEADLINE, "deadline_ms"))
 
@@ -49,7 +49,7 @@ SILENCES_SQL = f"""
 def silent_sensor_alerts(spark: SparkSession, data_dir: str, timeout_ms: int = SILENCE_MS) -> DataFrame:
     """Alerts once when a sensor has been silent for ``timeout_ms``, without waiting for its next reading."""
     last_reading = folds.last(F.struct("seq", "vc"), BY_ARRIVAL).aggregate().alias("last")
-    with StreamRun(spark, data_dir, "readings", order=BY_ARRIVAL) as run:
+    with StreamRun(spark, data_dir, "readings", order=BY_ARRIVAL, columns=["id", "vc", *BY_ARRIVAL]) as run:
         readings = _arrivals(run)
         if not run.is_resumable:
             # Once the input ends, its last millisecond is over, and nothing can cancel a deadline in it.

@@ -155,7 +155,7 @@ def topic_publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_lines(spark: SparkSession, data_dir: str, key: Column | None) -> DataFrame:
-    with StreamRun(spark, data_dir, "sensor_lines", order=ANY_ORDER) as run:
+    with StreamRun(spark, data_dir, "sensor_lines", order=ANY_ORDER, columns=["seq", "line"]) as run:
         topic = StoredTopic(spark, run.folder, TARGET_TOPIC)
         messages = to_messages(run.stream("sensor_lines"), F.col("line"), {"seq": F.col("seq")}, key)
         writer = messages.writeStream.foreachBatch(topic.publish)
@@ -178,7 +178,9 @@ def _consumed_lines(spark: SparkSession, data_dir: str, subscription: Subscripti
 
 def _topic_run(spark: SparkSession, data_dir: str) -> StreamRun:
     # The place in the file breaks ties, so that even many copies of one record spread over tasks.
-    return StreamRun(spark, data_dir, "topic_records", order=["log_offset", "_metadata.row_index"])
+    order = ["log_offset", "_metadata.row_index"]
+    columns = [*RECORD_KEY, "msg_value", "txn_id", "create_time"]
+    return StreamRun(spark, data_dir, "topic_records", order=order, columns=columns)
 
 
 def _source(spark: SparkSession, data_dir: str, run: StreamRun) -> FetchedLogSource:

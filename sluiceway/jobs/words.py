@@ -61,7 +61,7 @@ def word_count_files(spark: SparkSession, data_dir: str, *, streaming: bool = Fa
 
 def word_count_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps word totals from a stream that is stopped half way and resumed from its checkpoint."""
-    with StreamRun(spark, data_dir, "text_lines", order=ANY_ORDER) as run:
+    with StreamRun(spark, data_dir, "text_lines", order=ANY_ORDER, columns=["line"]) as run:
         counts = count_words(run.stream("text_lines"))
         totals = _totals_table(spark, run.folder)
         run.play(lambda: start_insert(spark, counts, totals, run.checkpoint), restart=True)
@@ -78,8 +78,8 @@ def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
         counted = running(words, Series(["word"], ["seq", "pos"]), {"n": folds.count()}, memory)
         return counted.select("seq", "pos", "word", "n")
 
-    with StreamRun(spark, data_dir, "text_lines", order=BY_SEQ) as run:
-        return run.output(explode_words(run.stream("text_lines").select("seq", "line")), number_occurrences)
+    with StreamRun(spark, data_dir, "text_lines", order=BY_SEQ, columns=["seq", "line"]) as run:
+        return run.output(explode_words(run.stream("text_lines")), number_occurrences)
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:

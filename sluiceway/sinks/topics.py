@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +64,14 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    connector_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        messages.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save(topic=self.name)
+        messages.write.format("kafka").options(**self._options()).save(topic=self.name)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        reader = self.spark.read.format("kafka").options(**self._options())
         return without_resends(reader.load(subscribe=self.name, includeHeaders=True))
+
+    def _options(self) -> dict[str, str]:
+        return {**self.connector_options, "kafka.bootstrap.servers": self.servers}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,13 +60,19 @@ class TopicSource(Protocol):
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path."""
+    """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path.
+
+    Attributes:
+        connector_options: Further options, such as credentials or ``maxOffsetsPerTrigger`` for a backlog.
+    """
 
     spark: SparkSession
     servers: str
+    connector_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self, subscription: Subscription) -> dict[str, str]:
         return {
+            **self.connector_options,
             "kafka.bootstrap.servers": self.servers,
             "kafka.group.id": subscription.group,
             "kafka.isolation.level": "read_committed" if subscription.committed_only else "read_uncommitted",

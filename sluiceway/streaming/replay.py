@@ -25,7 +25,7 @@ class Replay:
 
     All feeds share the files, so their streams advance together: every micro-batch covers the same stretch
     of the order in each of them. ``order`` may name ``FEED``, the position of a row's feed in ``feeds``.
-    If it is empty, the feeds are cut as they come, without a shuffle.
+    If it is empty, the feeds are cut as they come, without a shuffle. With ``columns``, only those are copied.
     """
 
     def __init__(
@@ -35,23 +35,25 @@ class Replay:
         folder: Location,
         batches: int,
         files_per_batch: int,
+        columns: Sequence[str] | None = None,
     ) -> None:
         self.landing = folder / "landing"
         self._staging = folder / "staging"
-        self._columns = {name: rows.columns for name, rows in feeds.items()}
+        unused = {name for rows in feeds.values() for name in rows.columns if columns and name not in columns}
+        self._columns = {name: rows.drop(*unused).columns for name, rows in feeds.items()}
 
         tagged = [rows.withColumn(FEED, F.lit(number)) for number, rows in enumerate(feeds.values())]
         merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
         files = batches * files_per_batch
         if order:
             # Rows are not sorted within a range, so a range has to stay in one file.
-            writer = merged.repartitionByRange(files, *order).write.option("maxRecordsPerFile", 0)
+            writer = merged.repartitionByRange(files, *order).drop(*unused).write.option("maxRecordsPerFile", 0)
         else:
-            writer = merged.write.option("maxRecordsPerFile", math.ceil(merged.count() / files))
+            writer = merged.drop(*unused).write.option("maxRecordsPerFile", math.ceil(merged.count() / files))
         writer.parquet(str(self._staging))
         self.landing.make_folder()
 
-        self._schema = merged.schema.toDDL()
+        self._schema = merged.drop(*unused).schema.toDDL()
         names = sorted(self._staging.names("part-*"), key=lambda name: int(name.split("-")[1]))
         self._waiting = deque(batched(names, files_per_batch))
         self._last_file = names[-1]

@@ -67,15 +67,21 @@ class StreamRun:
     """One run of a streaming job over the tables in a folder; use it as a context manager.
 
     With an ``order``, even ``ANY_ORDER``, the tables are replayed together from a copy that is removed when
-    the block ends. Without, their own files are read in place. Micro-batches and state are sized from the
-    tables. Outputs and checkpoints go below a new ``folder`` and stay there.
+    the block ends; ``columns`` limits what is copied and read. Without an order, the tables' own files
+    are read in place. Micro-batches and state are sized from the tables. Outputs and checkpoints go below a
+    new ``folder`` and stay there.
 
     Inside :func:`resume`, the run continues an earlier one instead: it uses that run's folder, always reads
     in place, and does not take the end of the input for the end of time.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: PathLike, *tables: str, order: Sequence[str | Column] | None = None
+        self,
+        spark: SparkSession,
+        data_dir: PathLike,
+        *tables: str,
+        order: Sequence[str | Column] | None = None,
+        columns: Sequence[str] | None = None,
     ) -> None:
         kept_folder = spark.conf.get(_RESUME_FOLDER_SETTING, None)
         self.is_resumable = kept_folder is not None
@@ -85,6 +91,7 @@ class StreamRun:
         self._data_dir = data_dir
         self._tables = tables
         self._order = order
+        self._columns = columns
         self._bytes = sum(table_location(spark, data_dir, table).size() for table in tables)
         self._replay: Replay | None = None
 
@@ -103,7 +110,10 @@ class StreamRun:
 
     def stream(self, table: str) -> DataFrame:
         """One of the tables as a stream."""
-        return self._replay.stream(table) if self._replay else stream_table(self._spark, self._data_dir, table)
+        if self._replay:
+            return self._replay.stream(table)
+        rows = stream_table(self._spark, self._data_dir, table)
+        return rows.select(*[name for name in rows.columns if name in self._columns]) if self._columns else rows
 
     def landing(self, table: str) -> tuple[Location, int | None]:
         """Where a table's files land and how many make a micro-batch, for a job with a reader of its own."""
@@ -162,7 +172,7 @@ class StreamRun:
         batches = max(fewest, math.ceil(self._bytes / batch_bytes(self._spark)))
         files_per_batch = self._tasks_for(self._bytes / batches, BATCH_BYTES_PER_CORE)
         feeds = {table: read_table(self._spark, self._data_dir, table) for table in self._tables}
-        return Replay(feeds, self._order, folder, batches, files_per_batch)
+        return Replay(feeds, self._order, folder, batches, files_per_batch, self._columns)
 
     def _settings(self) -> dict[str, object]:
         # A checkpoint keeps its partitions and its kind of state for good, and resumed tables will grow.

@@ -10,6 +10,7 @@ from sluiceway.jobs import delivery, estimates, generated, layout, routing, stre
 from sluiceway.jobs.common_sql import ARRIVAL_MS, NUMBERS, PARSED_LINES, floor_sql, tumbling_sql, with_progress_sql
 from sluiceway.operators.limits import with_limits
 from sluiceway.session import session_settings
+from sluiceway.sources.files import BATCH_BYTES_SETTING
 from sluiceway.streaming.runs import MIN_BATCHES_SETTING
 from tests.awkward_tables import EPOCH, write_tables
 from tests.support import bag, query_rows, table
@@ -135,7 +136,11 @@ def test_active_sensors_are_exact_while_they_are_few(spark, data_dir):
 
 def test_active_sensors_stay_within_five_percent_when_they_are_many(spark, tmp_path):
     readings = [(seq, f"s{seq % 70_000}", 0, 0, 1, EPOCH) for seq in range(100_000)]
-    [row] = estimates.active_sensors_approx(spark, write_tables(tmp_path, {"readings": readings})).collect()
+    with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        [row] = estimates.active_sensors_approx(spark, write_tables(tmp_path, {"readings": readings})).collect()
+        repeats = [(-1 - seq, *rest) for seq, *rest in readings[:20_000]]
+        [again] = estimates.active_sensors_approx(spark, write_tables(tmp_path, {"readings": repeats})).collect()
+    assert again.n_sensors == row.n_sensors
     assert row.n_readings == 100_000
     assert row.n_sensors == pytest.approx(70_000, rel=0.05)
 
@@ -160,7 +165,8 @@ def test_frequent_words_meet_their_bounds_when_the_sketch_overflows(spark, tmp_p
         return " ".join([f"mid{math.isqrt(seq % 3_600)}", *[f"rare{seq}-{place}" for place in range(9)]])
 
     lines = [(seq, line(seq), EPOCH) for seq in range(20_000)]
-    assert_frequent_words(spark, write_tables(tmp_path, {"text_lines": lines}))
+    with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        assert_frequent_words(spark, write_tables(tmp_path, {"text_lines": lines}))
 
 
 def test_learned_limits_report_counts_and_alerts_exactly(spark, data_dir):

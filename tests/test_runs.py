@@ -12,6 +12,7 @@ from sluiceway.jobs import all_jobs
 from sluiceway.jobs.delivery import DATABASE_URL_SETTING
 from sluiceway.session import session_settings
 from sluiceway.sinks.database import embedded_database
+from sluiceway.sources.files import BATCH_BYTES_SETTING
 from sluiceway.storage import SHARED_FOLDER_SETTING, Location, new_work_folder
 from sluiceway.streaming.queries import start
 from sluiceway.streaming.replay import Replay
@@ -90,6 +91,13 @@ def test_a_resumable_run_leaves_the_last_window_open(spark, tmp_path):
     assert emitted == [[], [], [("s1", 0, 10_000, "10")]]
 
 
+@pytest.mark.parametrize("name", ["site_stream_join", "sql_sum_insert", "weighted_score_average_stream"])
+def test_a_table_that_is_read_in_place_may_take_several_batches(spark, awkward_dir, name):
+    job = all_jobs()[name]
+    with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        assert bag(job(spark, awkward_dir)) == Counter(query_rows(awkward_dir, EXACT_JOBS[job]))
+
+
 def test_the_relay_recovers_wherever_the_failure_falls(spark, awkward_dir):
     relay = all_jobs()["topic_relay_exactly_once"]
     assert bag(relay(spark, awkward_dir, fail_after_batch=1)) == Counter(query_rows(awkward_dir, EXACT_JOBS[relay]))
