@@ -77,10 +77,14 @@ class Pieces:
         return placed.repartitionById(self._partitions, PARTITION)
 
 
-def rows_per_piece(spark: SparkSession, row_count: int) -> int:
-    """How many of ``row_count`` rows one key may hold before it has to be spread over tasks."""
-    smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    return max(smallest, row_count // (PIECES_PER_PARTITION * shuffle_partitions(spark)), 1)
+def min_piece_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a task of their own."""
+    return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+
+
+def fair_piece_rows(spark: SparkSession, row_count: int) -> int:
+    """How many of ``row_count`` rows one key may hold without slowing its task down."""
+    return max(row_count // (PIECES_PER_PARTITION * shuffle_partitions(spark)), 1)
 
 
 def cut_hot_keys(rows: DataFrame, series: Series) -> Pieces:
@@ -90,8 +94,8 @@ def cut_hot_keys(rows: DataFrame, series: Series) -> Pieces:
     so many sampled rows of a key mark a cut, so a small key gets none and there are about
     ``PIECES_PER_PARTITION`` cuts per partition at most. Cuts affect balance only, never results.
     """
-    row_count = rows.count()
-    piece_rows = rows_per_piece(rows.sparkSession, row_count)
+    spark, row_count = rows.sparkSession, rows.count()
+    piece_rows = max(min_piece_rows(spark), fair_piece_rows(spark, row_count))
     if not series.keys:
         # All rows form one history, so leaving it whole would leave all cores but one idle.
         piece_rows = min(piece_rows, max(row_count // PIECES_PER_PARTITION, SAMPLES_PER_PIECE))
@@ -104,7 +108,7 @@ def cut_hot_keys(rows: DataFrame, series: Series) -> Pieces:
     place = F.row_number().over(Window.partitionBy("_key").orderBy(*series.order))
     cuts = sample.withColumn("_place", place).where(F.col("_place") % (piece_rows // stride) == 0)
     expected_pieces = math.ceil(row_count / piece_rows)
-    partitions = min(shuffle_partitions(rows.sparkSession), expected_pieces)
+    partitions = min(shuffle_partitions(spark), expected_pieces)
     return Pieces(series, SortedLookup.collect(cuts.drop("_place"), at_most=2 * expected_pieces), partitions)
 
 

@@ -6,6 +6,7 @@ Adaptive execution does this for tables, but not for joins between streams.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from sluiceway.functions.lookup import SortedLookup
-from sluiceway.plans.pieces import SAMPLES_PER_PIECE, rows_per_piece
+from sluiceway.plans.pieces import SAMPLES_PER_PIECE, fair_piece_rows, min_piece_rows
 from sluiceway.sinks.tables import BatchTable
 from sluiceway.storage import Location
 
@@ -67,8 +68,9 @@ def salt(
 
 
 def _count_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    row_count = rows.count()
-    lane_rows = rows_per_piece(rows.sparkSession, row_count)
+    spark, row_count = rows.sparkSession, rows.count()
+    # A key's work is the product of its two sides, so the root of a piece is already worth a lane.
+    lane_rows = max(math.isqrt(min_piece_rows(spark)), fair_piece_rows(spark, row_count))
     if row_count <= lane_rows:
         return {}
     fraction = min(SAMPLES_PER_PIECE / lane_rows, 1.0)

@@ -1,7 +1,7 @@
 """Parquet tables that a stream writes one micro-batch at a time, each batch exactly once.
 
 Spark's file sink cannot be used inside ``foreachBatch`` and cannot update rows. These tables can, and they
-never rename or overwrite data, so they are also safe on object stores. Like the file sink, a table belongs
+neither overwrite data nor rely on atomic renames, so they suit object stores. Like the file sink, a table belongs
 to one checkpoint: batch numbers that it has already seen are skipped.
 """
 

@@ -60,6 +60,14 @@ def test_salting_spreads_a_hot_key_and_copies_only_its_partners(spark, skewed):
     assert right.where("key <> 0").count() == 4_999
 
 
+def test_a_small_key_that_is_hot_on_both_sides_spreads_its_pairs(spark):
+    left, right = (spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}") for name in "ab")
+    left, right, lanes = salt(left, right, ["key"], find_hot_keys(left, right, ["key"]))
+    pairs = left.join(right, ["key", *lanes])
+    assert pairs.count() == 1_000 * 1_000 + 2_000
+    assert largest_group(pairs, "key", *lanes) < 1_000 * 1_000 / 16
+
+
 def test_a_later_run_gets_the_lanes_of_the_first(spark, tmp_path):
     first = HotKeys({-(2**63): 3}, {})
     assert pinned_hot_keys(Location(spark, tmp_path), lambda: first) == first
