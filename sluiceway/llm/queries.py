@@ -7,18 +7,31 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.bpe import Vocabulary, decode_ids, encode_texts
 from sluiceway.llm.exact_dedup import exact_duplicates, lower_ascii
+from sluiceway.llm.jaccard_join import jaccard_join
+from sluiceway.llm.language_id import identify_language, train_language_model
 from sluiceway.llm.line_dedup import remove_repeated_lines
+from sluiceway.llm.mixing import draw_mixture, fit_mixture, with_words_and_topic
+from sluiceway.llm.neighbours import build_index, search_index
+from sluiceway.llm.quality import score_quality, train_quality_model
 from sluiceway.llm.sharding import assign_shards
 from sluiceway.llm.substring_dedup import remove_repeated_spans
 from sluiceway.llm.tables import read_corpus_table, spread_documents
+from sluiceway.storage import materialize
 
 SHARDS = 24
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+QUALITY_THRESHOLD = 0.3
 
 
 def _text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the sentences of passages that occurred earlier, and how much it lost."""
     cleaned = remove_repeated_spans(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -38,6 +51,12 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products that the graph index finds for every embedding whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 EQUAL_TEXT_GROUPS_SQL = """
 WITH normalised AS (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
@@ -56,11 +75,39 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(documents).join(digests, "doc_id")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 over shingles of five words."""
+    return jaccard_join(spread_documents(spark, data_dir))
+
+
+def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and draw in a sample with smoothed shares of sources, languages and topics."""
+    described = with_words_and_topic(spread_documents(spark, data_dir))
+    narrow = materialize(described.select("doc_id", "source", "lang", "topic", "n_words"))
+    return draw_mixture(narrow, fit_mixture(narrow), identity=["doc_id"])
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occurred earlier, and where they stood."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every text, by a network that has not seen a held-out third of them."""
+    held_out = _in_fold(1, 3)
+    model = train_language_model(read_corpus_table(spark, data_dir, "documents").where(~held_out))
+    predicted = identify_language(spread_documents(spark, data_dir), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every text, by a model that has not seen the labels of a held-out fifth of them."""
+    documents, held_out, score = spread_documents(spark, data_dir), _in_fold(0, 5), F.col("quality_score")
+    model = train_quality_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (score >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encodes and decodes every text, and reports its token count with digests of the ids and the decoded bytes."""
     vocabulary = Vocabulary.load(rank_file)
