@@ -7,9 +7,10 @@ to one checkpoint: batch numbers that it has already seen are skipped.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Container, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from sluiceway.storage import Location, PathLike
 
 COMPACT_AFTER_BATCHES = 16
 
-_ADDITION, _SNAPSHOT = "add", "all"
+# A merger takes the place of all commits from the batch whose number follows its kind.
+_ADDITION, _SNAPSHOT, _MERGER = "add", "all", "since"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -65,10 +67,31 @@ class BatchTable:
         return self._write(rows, batch_id, _SNAPSHOT)
 
     def compact(self, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replaces the content by ``combine(content)`` once enough appended batches have piled up."""
+        """Once enough commits have piled up, replaces the newer ones by ``combine`` of their rows.
+
+        A commit is left alone while it is larger than all later ones together. Small batches thus never rewrite a
+        large table, and a row is rewritten a logarithmic number of times.
+        """
         commits = self._visible(before=batch_id + 1)
-        if len(commits) > COMPACT_AFTER_BATCHES:
-            self.replace(combine(self._load(commits)), batch_id)
+        if len(commits) <= COMPACT_AFTER_BATCHES:
+            return
+        sizes = [(self._folder / commit.name).size() for commit in commits]
+        first = next((place for place in range(len(sizes) - 1) if sizes[place] <= sum(sizes[place + 1 :])), None)
+        if first is not None:
+            self._remove_superseded(batch_id)
+            kind = f"{_MERGER}{commits[first - 1].batch_id + 1}" if first else _SNAPSHOT
+            self._write(combine(self._load(commits[first:])), batch_id, kind)
+
+    def replace_value(self, value: object, batch_id: int) -> None:
+        """Makes a small JSON value the whole content as of a batch. Unlike rows, it takes no Spark job."""
+        self._remove_superseded(batch_id)
+        if not self._attempts(batch_id, _SNAPSHOT):
+            self._commit(batch_id, _SNAPSHOT, lambda file: file.write_text(json.dumps(value)))
+
+    def value_before(self, batch_id: int) -> Any:
+        """The value as a batch found it; None if there was none."""
+        commits = self._visible(before=batch_id)
+        return json.loads((self._folder / commits[0].name).read_text()) if commits else None
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -77,26 +100,41 @@ class BatchTable:
             raise FileNotFoundError(f"nothing has been written to {self._folder} yet")
         return self._load(commits) if commits else self._spark.createDataFrame([], self.schema)
 
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The content as a batch found it, also on a second attempt; None if nothing was written."""
-        commits = self._visible(before=batch_id)
+    def read_before(self, batch_id: int, only: Container[int] | None = None) -> DataFrame | None:
+        """The content as a batch found it, also on a second attempt, or what ``only`` some batches added to it.
+
+        None if nothing was written.
+        """
+        commits = [commit for commit in self._visible(before=batch_id) if only is None or commit.batch_id in only]
         return self._load(commits) if commits else None
 
+    def retain(self, batch_ids: Container[int]) -> None:
+        """Removes what this very object wrote for any other batch."""
+        self._remove_own(lambda commit: commit.batch_id not in batch_ids)
+
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
         self.schema = rows.schema
-        commits = [_Commit.parse(name) for name in self._markers.names(f"{batch_id}-{kind}-*")]
+        commits = self._attempts(batch_id, kind)
         if commits:
             # Spark fails a micro-batch unless its stateful operators have run, so the rows are still computed.
             rows.write.format("noop").mode("append").save()
         else:
-            commits = [_Commit(batch_id, kind, uuid.uuid4().hex)]
-            rows.write.options(**_NO_SUCCESS_FILE).parquet(str(self._folder / commits[0].name))
-            (self._markers / commits[0].name).make_empty_file()
-            self._own_commits += commits
+            writer = rows.write.options(**_NO_SUCCESS_FILE)
+            commits = [self._commit(batch_id, kind, lambda folder: writer.parquet(str(folder)))]
         return self._load(commits[:1])
 
+    def _attempts(self, batch_id: int, kind: str) -> list[_Commit]:
+        return [_Commit.parse(name) for name in self._markers.names(f"{batch_id}-{kind}-*")]
+
+    def _commit(self, batch_id: int, kind: str, write: Callable[[Location], None]) -> _Commit:
+        commit = _Commit(batch_id, kind, uuid.uuid4().hex)
+        write(self._folder / commit.name)
+        (self._markers / commit.name).make_empty_file()
+        self._own_commits.append(commit)
+        return commit
+
     def _visible(self, before: int | None = None) -> list[_Commit]:
-        """The latest snapshot and the additions after it, one attempt of each."""
+        """The commits that no later one has replaced, one attempt of each."""
         visible: dict[tuple[int, str], _Commit] = {}
         for commit in sorted(map(_Commit.parse, self._markers.names())):
             write = (commit.batch_id, commit.kind)
@@ -104,6 +142,9 @@ class BatchTable:
                 continue
             if commit.kind == _SNAPSHOT:
                 visible.clear()
+            elif commit.kind.startswith(_MERGER):
+                since = int(commit.kind.removeprefix(_MERGER))
+                visible = {key: older for key, older in visible.items() if older.batch_id < since}
             visible[write] = commit
         return list(visible.values())
 
@@ -114,10 +155,13 @@ class BatchTable:
     def _remove_superseded(self, batch_id: int) -> None:
         """Removes what this very object wrote and not even a second attempt at this batch would read."""
         needed = self._visible(before=batch_id) if self._own_commits else []
-        while needed and self._own_commits and self._own_commits[0] < needed[0]:
-            name = self._own_commits.pop(0).name
-            (self._markers / name).remove()
-            (self._folder / name).remove()
+        self._remove_own(lambda commit: commit.batch_id < batch_id and commit not in needed)
+
+    def _remove_own(self, is_needless: Callable[[_Commit], bool]) -> None:
+        for commit in list(filter(is_needless, self._own_commits)):
+            self._own_commits.remove(commit)
+            (self._markers / commit.name).remove()
+            (self._folder / commit.name).remove()
 
 
 class NamedTables:
@@ -141,7 +185,7 @@ class MergedTable:
     """A table with one row per key, where ``combine`` decides how a key's old and new rows become one.
 
     A batch writes only the keys that it touches, so its cost does not grow with the table. Readers combine
-    the pending batches, and every so often a writer stores the combined table.
+    the pending batches, and every so often a writer combines the recent ones.
     """
 
     def __init__(self, spark: SparkSession, folder: PathLike, combine: Callable[[DataFrame], DataFrame]) -> None:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LOCAL_FOLDER_SETTING = "spark.sluiceway.localWorkFolder"
 
 
 class Location:
@@ -55,6 +57,15 @@ class Location:
     def make_empty_file(self) -> None:
         self._file_system.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Creates a small file, which must not exist yet."""
+        with closing(self._file_system.create(self._path, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._path)) as file:
+            return file.readAllBytes().decode()
+
     def move_to(self, target: Location) -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
@@ -77,8 +88,8 @@ def new_work_folder(spark: SparkSession) -> Location:
     if not shared:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="sluiceway-"))
-        shared = context.getCheckpointDir()
+        shared = spark.conf.get(_LOCAL_FOLDER_SETTING, None) or f"file://{tempfile.mkdtemp(prefix='sluiceway-')}"
+        spark.conf.set(_LOCAL_FOLDER_SETTING, shared)
     return Location(spark, shared) / f"sluiceway-{uuid.uuid4().hex}"
 
 

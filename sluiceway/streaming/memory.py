@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +47,47 @@ class Slot:
         return rows if recalled is None else rows.unionByName(recalled)
 
 
+class Note:
+    """A few values that plans use as literals, such as the latest time. This base class stores nothing."""
+
+    def recall(self) -> Any:
+        """What the latest earlier batch kept, as JSON gives it back, or None."""
+        return None
+
+    def keep(self, value: object) -> None:
+        """Makes this the value for the batches to come."""
+
+
+class Stretch(NamedTuple):
+    """The times from ``low`` to ``high``, both included."""
+
+    low: int
+    high: int
+
+
+class Timeline:
+    """Rows that matter for a stretch of time, each written once. This base class stores nothing."""
+
+    def recall(self, schema: StructType, wanted: Stretch) -> DataFrame | None:
+        """The rows of the earlier batches whose stretch overlaps this one, or None if there is no such batch."""
+        return None
+
+    def advance(self, rows: DataFrame, stretch: Stretch | None, horizon: int) -> None:
+        """Adds the rows if they have a stretch, and lets go of every stretch that ends before ``horizon``."""
+
+
 class Memory:
-    """Gives operators their slots. This base class stands for a whole table."""
+    """Gives operators their state. This base class stands for a whole table."""
 
     def slot(self, name: str) -> Slot:
         return Slot()
 
+    def note(self, name: str) -> Note:
+        return Note()
+
+    def timeline(self, name: str) -> Timeline:
+        return Timeline()
+
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Marks rows that several writes of one micro-batch will read."""
         return rows
@@ -83,6 +119,40 @@ class _StoredSlot(Slot):
         return added
 
 
+class _StoredNote(Note):
+    def __init__(self, table: BatchTable, batch_id: int) -> None:
+        self._table = table
+        self._batch_id = batch_id
+
+    def recall(self) -> Any:
+        return self._table.value_before(self._batch_id)
+
+    def keep(self, value: object) -> None:
+        self._table.replace_value(value, self._batch_id)
+
+
+class _StoredTimeline(Timeline):
+    def __init__(self, table: BatchTable, index: Note, batch_id: int) -> None:
+        self._table = table
+        self._index = index
+        self._batch_id = batch_id
+        self._held = {batch: Stretch(*stretch) for batch, stretch in index.recall() or []}
+
+    def recall(self, schema: StructType, wanted: Stretch) -> DataFrame | None:
+        self._table.schema = schema
+        reached = {batch for batch, held in self._held.items() if held.low <= wanted.high and wanted.low <= held.high}
+        return self._table.read_before(self._batch_id, only=reached) if reached else None
+
+    def advance(self, rows: DataFrame, stretch: Stretch | None, horizon: int) -> None:
+        # Files go one batch after their stretch, since a second attempt at this batch would still read them.
+        self._table.retain({*self._held, self._batch_id})
+        live = {batch: held for batch, held in self._held.items() if held.high >= horizon}
+        if stretch and stretch.high >= horizon:
+            self._table.append(rows, self._batch_id)
+            live[self._batch_id] = stretch
+        self._index.keep(list(live.items()))
+
+
 class BatchMemory(Memory):
     """The memory of one micro-batch; use it as a context manager.
 
@@ -104,10 +174,19 @@ class BatchMemory(Memory):
             self._cached.pop().unpersist()
 
     def slot(self, name: str) -> Slot:
-        self._uses[name] += 1
-        return _StoredSlot(self._tables[f"{name}-{self._uses[name]}"], self._batch_id)
+        return _StoredSlot(self._next_table(name), self._batch_id)
+
+    def note(self, name: str) -> Note:
+        return _StoredNote(self._next_table(name), self._batch_id)
+
+    def timeline(self, name: str) -> Timeline:
+        return _StoredTimeline(self._next_table(name), self.note(f"{name}-stretches"), self._batch_id)
 
     def reuse(self, rows: DataFrame) -> DataFrame:
         if not rows.is_cached:
             self._cached.append(rows.persist())
         return rows
+
+    def _next_table(self, name: str) -> BatchTable:
+        self._uses[name] += 1
+        return self._tables[f"{name}-{self._uses[name]}"]
