@@ -31,9 +31,11 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """Restores the caller's columns. A result takes the place of a column of its name, or else comes last."""
-    columns = {name.lower(): F.col(ROW)[name].alias(name) for name in packed.schema[ROW].dataType.names}
-    columns |= {name.lower(): column.alias(name) for name, column in (results or {}).items()}
-    return packed.select(*columns.values())
+    # Results are computed a step earlier, so that none can mistake a restored column for a working one.
+    added = F.struct(*(column.alias(name) for name, column in (results or {}).items()))
+    parts = packed.select(ROW, added.alias("added"))
+    fields = [(part.name, name) for part in parts.schema for name in part.dataType.names]
+    return parts.select(*{name.lower(): parts[part][name].alias(name) for part, name in fields}.values())
 
 
 def row_hash() -> Column:
