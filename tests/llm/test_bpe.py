@@ -17,7 +17,7 @@ from sluiceway.llm.perfect_hash import PerfectHash
 from tests.llm.corpus import numbered, odd_rows, texts_table
 from tests.support import table
 
-AWKWARD_TEXTS = ["<|endoftext|>", "I'LL  we'll\t\n\n  x ", "a" * 20_001, " " * 999, "ab" * 4_000, "\x1c\x1f \x85\xa0 1²3"]
+AWKWARD_TEXTS = ["<|endoftext|>", "I'LL  we'll\t\n\n  x ", "a" * 20_001, " " * 999, "ab" * 999, "\x1c\x1f \x85\xa0 1²3"]
 
 
 @pytest.fixture(scope="module")

@@ -61,7 +61,8 @@ def test_links_and_classes_are_those_of_all_pairs_when_groups_span_many_tiles(sp
     monkeypatch.setattr(joining, "BLOCK_NODES", 16)
     with session_settings(spark, {ARROW_BYTES_SETTING: 20_000}):
         result = bag(joining.jaccard_join(texts_table(spark, corpus())))
-    assert result == Counter((row[0], group[0][0], len(group), links) for row, group, links in classes_by_hand(corpus()))
+    expected = [(row[0], group[0][0], len(group), links) for row, group, links in classes_by_hand(corpus())]
+    assert result == Counter(expected)
 
 
 def test_the_first_row_of_each_class_stays(spark):
