@@ -21,6 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the tables")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
     run.add_argument("--resume", metavar="FOLDER", help="keep state here, and read only files not read before")
+    run.add_argument("--every", metavar="DURATION", help="with --resume: stay up, and look for new files this often")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
 
@@ -29,8 +30,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
 
+    if options.every and not options.resume:
+        parser.error("--every needs --resume, the folder for the job's state and outputs")
     job, spark = jobs[options.job], build_session(options.master)
-    result = resume(job, spark, options.data_dir, options.resume) if options.resume else job(spark, options.data_dir)
+    if options.resume:
+        result = resume(job, spark, options.data_dir, options.resume, options.every)
+    else:
+        result = job(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

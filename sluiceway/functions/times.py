@@ -17,6 +17,10 @@ START_OF_TIME = -(2**63)
 END_OF_TIME = 2**63 - 1
 
 
+def time_literal(time: int | None) -> Column:
+    return F.lit(time).cast("bigint")
+
+
 def shifted(time: Column, by: Column | int) -> Column:
     """``time + by``, stopping at the ends of the 64-bit range so that one absurd time cannot fail a job."""
     limit = F.when(time > 0, END_OF_TIME).when(time < 0, START_OF_TIME)

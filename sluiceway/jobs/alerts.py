@@ -155,7 +155,8 @@ def dynamic_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         readings = valid_readings(run.stream("sensor_lines"))
         updates = valid_numbers(run.stream("threshold_lines"), "threshold")
         merged = readings.unionByName(updates, allowMissingColumns=True)
-        return run.output(merged.withColumn("time", F.unix_micros("arrival_time")).drop("arrival_time"), alerts)
+        timed = merged.withColumn("time", F.unix_micros("arrival_time")).drop("arrival_time")
+        return run.output(timed, alerts, order=["time"])
 
 
 BREACH_EPISODES_SQL = f"""

@@ -24,7 +24,7 @@ def hourly_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with StreamRun(spark, data_dir, "sensor_lines", order=BY_ARRIVAL, columns=["line", "arrival_time"]) as run:
         lines, archive = run.stream("sensor_lines"), run.folder / "archive"
-        run.play(lambda: start_text_archive(lines, archive, run.checkpoint, every=None), restart=True)
+        run.play(lambda: start_text_archive(lines, archive, run.checkpoint, run.every), restart=True)
         return read_text_archive(spark, archive)
 
 
@@ -35,7 +35,7 @@ def bulk_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives the typed readings as Parquet files, across a restart, and reads them back."""
     with StreamRun(spark, data_dir, "readings", order=ANY_ORDER) as run:
         readings, archive = run.stream("readings"), run.folder / "archive"
-        run.play(lambda: start_bulk_archive(readings, archive, run.checkpoint), restart=True)
+        run.play(lambda: start_bulk_archive(readings, archive, run.checkpoint, run.every), restart=True)
         return with_arrival_ms(read_bulk_archive(spark, archive, readings.schema)).drop("arrival_time")
 
 
@@ -69,7 +69,7 @@ def _insert_readings(spark: SparkSession, run: StreamRun, url: str) -> DataFrame
     if not run.checkpoint.names():
         table.create()
     readings, ledger = valid_readings(run.stream("sensor_lines")), NamedTables(spark, run.folder)
-    run.play(lambda: start_inserts(readings, table, "seq", ledger, run.checkpoint, every=None))
+    run.play(lambda: start_inserts(readings, table, "seq", ledger, run.checkpoint, run.every))
     return table.read()
 
 
@@ -78,5 +78,5 @@ def custom_writer_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamRun(spark, data_dir, "sensor_lines") as run:
         lines, folder = run.stream("sensor_lines").select("seq", "line"), run.folder / "delivered"
         writer = FolderWriter(folder, lines.schema)
-        run.play(lambda: start_delivery(lines, writer, run.checkpoint))
+        run.play(lambda: start_delivery(lines, writer, run.checkpoint, run.every))
         return spark.read.schema(writer.schema).parquet(str(folder))

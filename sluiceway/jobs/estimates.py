@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.times import SECONDS_PER_HOUR, floor_to, seconds_to_millis
+from sluiceway.functions.times import MILLIS_PER_SECOND, SECONDS_PER_HOUR, floor_to
 from sluiceway.jobs.common import having, stored_readings
 from sluiceway.operators.limits import last_position_of_share, learn_limits, with_limits
 from sluiceway.operators.sketches import distinct_estimate, percentiles
@@ -24,11 +24,14 @@ ALERT_SHARE = 0.05
 
 
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates percentiles of how long readings take to arrive through each gateway."""
-    delay_ms = F.try_subtract(F.unix_millis("arrival_time"), seconds_to_millis(F.col("ts")))
+    """Estimates percentiles of how long readings take to arrive through each gateway.
+
+    Every delay counts with its exact value. If the one at a percentile does not fit 64 bits, it is shown as null.
+    """
+    delay_ms = F.unix_millis("arrival_time") - F.col("ts").cast("decimal(19, 0)") * MILLIS_PER_SECOND
     delays = stored_readings(spark, data_dir, "ts").select("gateway", delay_ms.alias("delay_ms"))
     estimates = percentiles(delays, ["gateway"], "delay_ms", DELAY_PERCENTS, DELAY_RANK_ERROR)
-    return estimates.select("gateway", "pct", "n", "delay_ms")
+    return estimates.select("gateway", "pct", "n", F.col("delay_ms").try_cast("bigint"))
 
 
 def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         per_hour = having(run.stream("readings"), "id").groupBy(hour_start).agg(*aggregates)
         schema = "hour_start bigint, n_readings bigint, n_sensors bigint"
         target = UpsertTable(spark, run.folder / "hours", schema, keys=["hour_start"])
-        run.play(lambda: start_insert(spark, per_hour, target, run.checkpoint))
+        run.play(lambda: start_insert(spark, per_hour, target, run.checkpoint, run.every))
         return target.read()
 
 

@@ -64,10 +64,13 @@ def gate_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("gate_seq", "reading_seq", "id", "gate_ts", "reading_ts", "vc")
 
 
-def gate_interval_join_low_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finds the pairs within 2 seconds in Spark's state store, the form to run with sub-second triggers."""
+def gate_interval_join_low_latency(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
+    """Finds the pairs within 2 seconds in Spark's state store, the form to run with sub-second triggers.
+
+    With ``every``, such as ``"200 milliseconds"``, it follows the tables' own folders until it is stopped.
+    """
     stored = _moves(read_table(spark, data_dir, "gate_moves")), _readings(read_table(spark, data_dir, "readings"))
-    with _gate_run(spark, data_dir, order=["ts", "seq"]) as run:
+    with _gate_run(spark, data_dir, order=["ts", "seq"], every=every) as run:
         hot = pinned_hot_keys(run.folder / "hot-keys", lambda: WITHIN_TWO_SECONDS.profile(*stored))
         moves, readings = _moves(run.stream("gate_moves")), _readings(run.stream("readings"))
         pairs = WITHIN_TWO_SECONDS(moves, readings, hot)
@@ -95,15 +98,16 @@ PAIRS_AND_LATE_ROWS_SQL = f"""
 
 def gate_interval_join_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval-joins moves and readings as they arrive, writing each side's late rows to its own output."""
+    order = ["arrival_time", SIDE, "seq"]
     with _gate_run(spark, data_dir, order=["arrival_time", FEED, "seq"]) as run:
         join = BatchedJoin(
             replace(WITHIN_TWO_SECONDS, wait=PATIENCE.wait),
             _moves(run.stream("gate_moves"), "arrival_time", "seq"),
             _readings(run.stream("readings"), "arrival_time", "seq"),
-            order=["arrival_time", SIDE, "seq"],
+            order,
         )
         tables = run.outputs(
-            join.merged, lambda rows, memory: join.pairs_and_late_rows(rows, memory)._asdict()
+            join.merged, lambda rows, memory: join.pairs_and_late_rows(rows, memory)._asdict(), order=order
         )
 
     def labelled(output: str, kind: str) -> DataFrame:
@@ -120,11 +124,12 @@ def _join_in_time_order(spark: SparkSession, data_dir: str, join: TimeJoin) -> D
     with _gate_run(spark, data_dir, order=["ts", "seq"]) as run:
         moves, readings = _moves(run.stream("gate_moves")), _readings(run.stream("readings"))
         batched = BatchedJoin(join, moves, readings)
-        return run.output(batched.merged, batched.pairs)
+        return run.output(batched.merged, batched.pairs, order=[batched.time])
 
 
-def _gate_run(spark: SparkSession, data_dir: str, order: Sequence[str]) -> StreamRun:
-    return StreamRun(spark, data_dir, "gate_moves", "readings", order=order, columns=[*order, "id", "ts", "vc"])
+def _gate_run(spark: SparkSession, data_dir: str, order: Sequence[str], every: str | None = None) -> StreamRun:
+    columns = [*order, "id", "ts", "vc"]
+    return StreamRun(spark, data_dir, "gate_moves", "readings", order=order, columns=columns, every=every)
 
 
 def _moves(rows: DataFrame, *extra: str) -> DataFrame:

@@ -123,7 +123,7 @@ def idle_shard_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamRun(spark, data_dir, "number_lines", order=BY_ARRIVAL) as run:
         ticks = valid_numbers(run.stream("number_lines")).where(F.col("num") >= 0)
         parity, arrival_us = (F.col("num") % 2).alias("parity"), F.unix_micros("arrival_time").alias("arrival_us")
-        return run.output(ticks.select("seq", "num", parity, arrival_us), close)
+        return run.output(ticks.select("seq", "num", parity, arrival_us), close, order=order)
 
 
 WINDOW_REVISIONS_SQL = f"""
@@ -197,7 +197,8 @@ def periodic_watermark_audit(spark: SparkSession, data_dir: str, period_ms: int
 def _audit(readings: DataFrame) -> DataFrame:
     # A watermark says that nothing at or before it will come any more, hence the extra millisecond.
     watermark_ms = shifted(seconds_to_millis(F.col(PROGRESS)), -PATIENCE.wait * MILLIS_PER_SECOND - 1)
-    is_late = F.coalesce(seconds_to_millis(F.col("ts")) < watermark_ms, F.lit(False))
+    # Compared in seconds, this holds even for times whose milliseconds do not fit 64 bits.
+    is_late = F.coalesce(F.col("ts") < shifted(F.col(PROGRESS), -PATIENCE.wait), F.lit(False))
     return readings.select("seq", "ts", watermark_ms.alias("watermark_ms"), is_late.alias("is_late"))
 
 

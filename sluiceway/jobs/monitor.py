@@ -65,6 +65,11 @@ class SensorMonitor:
         for job in jobs:
             self._queries[job].processAllAvailable()
 
+    def wait(self) -> None:
+        """Waits until one of the jobs is stopped or fails."""
+        while not any(query.awaitTermination(1) for query in self._queries.values()):
+            continue
+
     def summary(self) -> DataFrame:
         """One row per sensor with what the three tables hold about it."""
         zero, one = F.lit(0), F.lit(1)
@@ -83,7 +88,7 @@ class SensorMonitor:
             return start(writer, checkpoint, self._every)
         if job == "jumps":
             levels = self._readings.select("seq", "id", "vc")
-            return start_with_memory(levels, level_jumps, self.jumps.append, checkpoint, self._every)
+            return start_with_memory(levels, level_jumps, self.jumps.append, checkpoint, self._every, BY_SEQ)
         if job == "totals":
             windowed = ARRIVAL_TUMBLING.assign(with_arrival_ms(self._readings), "arrival_ms")
             writer = windowed.select("id", *BOUNDS, F.lit(1).alias("n")).writeStream.foreachBatch(self.totals.merge)
@@ -99,7 +104,7 @@ def sensor_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the monitor over the sensor lines, restarting its jump alerts half way, and sums up its tables."""
     with (
         StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run,
-        SensorMonitor(run.stream("sensor_lines"), run.folder, run.checkpoint, "0 seconds") as monitor,
+        SensorMonitor(run.stream("sensor_lines"), run.folder, run.checkpoint, run.every or "0 seconds") as monitor,
     ):
         run.land(0.5)
         monitor.start(*monitor.JOBS)
@@ -107,5 +112,8 @@ def sensor_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
         monitor.stop("jumps")
         run.land()
         monitor.start("jumps")
-        monitor.catch_up(*monitor.JOBS)
+        if run.every:
+            monitor.wait()
+        else:
+            monitor.catch_up(*monitor.JOBS)
     return monitor.summary()

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions import folds
-from sluiceway.functions.parsing import valid_numbers
+from sluiceway.functions.parsing import valid_numbers, valid_readings
 from sluiceway.jobs.common import BY_SEQ, PER_SENSOR, TOP_PLACES, over_sensor_stream
 from sluiceway.jobs.common_sql import EARLIER_ROWS, NUMBERS, PARSED_LINES, SENSOR_SO_FAR
-from sluiceway.operators.running import changelog, current_histograms, running, running_histogram, running_top
+from sluiceway.operators.running import changelog, running, running_histogram, running_top, with_stored_counts
+from sluiceway.operators.sql import start_insert
 from sluiceway.plans.pieces import Series
+from sluiceway.sinks.tables import UpsertTable
 from sluiceway.streaming.memory import Memory
 from sluiceway.streaming.runs import StreamRun
 
@@ -108,18 +110,23 @@ def running_level_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each reading, reports the entry that it changes in its sensor's histogram of levels."""
 
     def count_levels(readings: DataFrame, memory: Memory) -> DataFrame:
-        changes = running_histogram(readings.drop("ts"), PER_SENSOR, "vc", memory)
-        return changes.withColumnRenamed("n_distinct", "n_levels")
+        return running_histogram(readings, PER_SENSOR, "vc", memory).withColumnRenamed("n_distinct", "n_levels")
 
-    return over_sensor_stream(spark, data_dir, count_levels)
+    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, columns=["seq", "line"]) as run:
+        levels = valid_readings(run.stream("sensor_lines")).drop("ts")
+        return run.output(with_stored_counts(levels, ["id", "vc"]), count_levels)
 
 
 HISTOGRAMS_SQL = f"SELECT id, vc, count(*) AS n FROM {PARSED_LINES} GROUP BY id, vc"
 
 
 def sensor_level_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads every sensor's whole histogram of levels off the stream of changed entries."""
-    return current_histograms(running_level_histogram(spark, data_dir), ["id"], "vc")
+    """Keeps a table of how often each sensor has reported each level, and reads it back."""
+    with StreamRun(spark, data_dir, "sensor_lines") as run:
+        counts = valid_readings(run.stream("sensor_lines")).groupBy("id", "vc").agg(F.count("*").alias("n"))
+        target = UpsertTable(spark, run.folder / "histograms", "id string, vc int, n bigint", keys=["id", "vc"])
+        run.play(lambda: start_insert(spark, counts, target, run.checkpoint, run.every))
+        return target.read()
 
 
 GATEWAY_COUNTS_SQL = "SELECT seq, gateway, row_number() OVER (PARTITION BY gateway ORDER BY seq) AS n FROM readings"

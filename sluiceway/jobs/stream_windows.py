@@ -25,11 +25,13 @@ from sluiceway.jobs.common import (
 )
 from sluiceway.jobs.common_sql import ARRIVAL_MS, PARSED_LINES, contents_sql, tumbling_sql
 from sluiceway.jobs.windows import sessions_sql
+from sluiceway.operators.lateness import close_windows
+from sluiceway.operators.progress import track_batch_progress
 from sluiceway.operators.sessions import stream_sessions
 from sluiceway.operators.windows import aggregate_windows, count_windows
 from sluiceway.streaming.clock import with_cluster_time
 from sluiceway.streaming.memory import Memory
-from sluiceway.streaming.runs import StreamRun
+from sluiceway.streaming.runs import ANY_ORDER, StreamRun
 
 BY_EVENT_TIME = ("ts", "seq")
 
@@ -81,7 +83,7 @@ def live_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     This is for feeds without arrival times. The split into windows differs from run to run, but a sensor's
     windows always add up to all of its readings.
     """
-    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, columns=["line"]) as run:
+    with StreamRun(spark, data_dir, "sensor_lines", order=ANY_ORDER, columns=["line"]) as run:
         readings = valid_readings(run.stream("sensor_lines"))
         ending = run.with_final_time(with_cluster_time(readings, "clock_ms"), "clock_ms")
         windows = aggregate_windows(ending, ["id"], "clock_ms", ARRIVAL_TUMBLING, *count_and_sum())
@@ -96,11 +98,15 @@ ENDED_WINDOWS_SQL = f"""
 
 def ordered_stream_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emits each sensor's 10 second event-time windows from a time-ordered stream, as soon as they end."""
+    aggregates = {"n": folds.count(), "contents": contents(BY_EVENT_TIME)}
+
+    def close(readings: DataFrame, memory: Memory) -> DataFrame:
+        tracked = track_batch_progress(readings, "ts", memory)
+        return close_windows(tracked, ["id"], "ts", TUMBLING, aggregates, 0, memory)
+
     order = [integer(field(F.col("line"), 2), "bigint"), "seq"]
-    listed = contents(BY_EVENT_TIME).aggregate().alias("contents")
     with StreamRun(spark, data_dir, "sensor_lines", order=order, columns=["seq", "line"]) as run:
-        readings = valid_readings(run.stream("sensor_lines"))
-        return run.appended(aggregate_windows(readings, ["id"], "ts", TUMBLING, F.count("*").alias("n"), listed))
+        return run.output(valid_readings(run.stream("sensor_lines")), close, order=["ts"])
 
 
 def out_of_order_stream_windows(spark: SparkSession, data_dir: str, wait: int = PATIENCE.wait) -> DataFrame:
@@ -108,10 +114,12 @@ def out_of_order_stream_windows(spark: SparkSession, data_dir: str, wait: int =
 
     Progress is checked once per micro-batch, so a reading that is on time always counts, and a later one may.
     """
-    with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, columns=["line"]) as run:
-        readings = valid_readings(run.stream("sensor_lines"))
-        counts = aggregate_windows(readings, ["id"], "ts", TUMBLING, F.count("*").alias("n"), wait=wait)
-        return run.appended(counts)
+
+    def close(readings: DataFrame, memory: Memory) -> DataFrame:
+        tracked = track_batch_progress(readings, "ts", memory)
+        return close_windows(tracked, ["id"], "ts", TUMBLING, {"n": folds.count()}, wait, memory)
+
+    return over_sensor_stream(spark, data_dir, close)
 
 
 SESSIONS_SQL = sessions_sql("5000")

@@ -47,7 +47,8 @@ def latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamRun(spark, data_dir, "readings", order=ANY_ORDER, columns=["seq", *READING_FIELDS]) as run:
         latest = MergedTable(spark, run.folder / "latest", newest_per_sensor)
         readings = having(run.stream("readings"), "id", "ts").select("id", "seq", "ts", "vc")
-        run.play(lambda: start(readings.writeStream.foreachBatch(latest.merge), run.checkpoint), restart=True)
+        writer = readings.writeStream.foreachBatch(latest.merge)
+        run.play(lambda: start(writer, run.checkpoint, run.every), restart=True)
         return latest.read()
 
 

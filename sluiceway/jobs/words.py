@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions import folds
 from sluiceway.functions.registry import register_word_splitter
 from sluiceway.functions.text import explode_words
 from sluiceway.jobs.common import BY_SEQ
-from sluiceway.operators.running import running
+from sluiceway.operators.running import running_count, with_stored_counts
 from sluiceway.operators.sketches import frequent_items, summarize_items
 from sluiceway.operators.sql import start_insert
 from sluiceway.plans.pieces import Series
@@ -64,7 +63,7 @@ def word_count_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamRun(spark, data_dir, "text_lines", order=ANY_ORDER, columns=["line"]) as run:
         counts = count_words(run.stream("text_lines"))
         totals = _totals_table(spark, run.folder)
-        run.play(lambda: start_insert(spark, counts, totals, run.checkpoint), restart=True)
+        run.play(lambda: start_insert(spark, counts, totals, run.checkpoint, run.every), restart=True)
         return totals.read()
 
 
@@ -75,11 +74,11 @@ def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports a word's count so far at each of its occurrences, as lines land in a folder."""
 
     def number_occurrences(words: DataFrame, memory: Memory) -> DataFrame:
-        counted = running(words, Series(["word"], ["seq", "pos"]), {"n": folds.count()}, memory)
-        return counted.select("seq", "pos", "word", "n")
+        return running_count(words, Series(["word"], ["seq", "pos"]), "n", memory).select("seq", "pos", "word", "n")
 
     with StreamRun(spark, data_dir, "text_lines", order=BY_SEQ, columns=["seq", "line"]) as run:
-        return run.output(explode_words(run.stream("text_lines")), number_occurrences)
+        words = explode_words(run.stream("text_lines")).select("seq", "pos", "word")
+        return run.output(with_stored_counts(words, ["word"]), number_occurrences)
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         summaries = summarize_items(explode_words(run.stream("text_lines")), "word", FREQUENT_ERROR)
         latest = BatchTable(spark, run.folder / "summaries")
         writer = summaries.writeStream.outputMode("complete").foreachBatch(latest.replace)
-        run.play(lambda: start(writer, run.checkpoint))
+        run.play(lambda: start(writer, run.checkpoint, run.every))
         return frequent_items(latest.read(), FREQUENT_SHARE).withColumnRenamed("item", "word")
 
 

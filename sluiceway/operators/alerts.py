@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions import folds
 from sluiceway.functions.lookup import SortedLookup
+from sluiceway.functions.times import time_literal
+from sluiceway.operators.progress import advance_time
 from sluiceway.operators.ranking import top_rows
 from sluiceway.operators.running import before, running
 from sluiceway.plans.pieces import Series, cut_hot_keys
@@ -92,10 +94,15 @@ def with_latest_setting(
     position wins. Up to ``max_updates_in_plan`` updates are searched in place, so the rows are not shuffled.
     More than that are merged with the rows and carried forward by a parallel scan.
 
-    On a stream, all updates are remembered. They may run ahead of the rows, but must not lag behind them.
+    On a stream, the rows have to arrive in time order. Updates may run ahead of them, but must not lag behind.
+    Only the update in force at the latest row and those after it are remembered.
     """
     slot = memory.slot("setting-updates")
-    known = slot.with_recalled(slot.add(updates.select(time, position, setting)))
+    known = memory.reuse(slot.with_recalled(updates.select(time, position, setting)))
+    if memory is not WHOLE_TABLE:
+        is_past = (F.col(time) < time_literal(advance_time(rows, time, memory).now)).eqNullSafe(True)
+        in_force = known.where(is_past).orderBy(F.desc(time), F.desc(position)).limit(1)
+        slot.keep(known.where(~is_past).union(in_force))
 
     lookup = SortedLookup.collect(known, at_most=max_updates_in_plan + 1)
     if len(lookup) <= max_updates_in_plan:

@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions import folds
-from sluiceway.functions.times import shifted
+from sluiceway.functions.times import START_OF_TIME, shifted, time_literal
 from sluiceway.operators.joins import TimeJoin
-from sluiceway.operators.running import before, overall, running
-from sluiceway.plans.pieces import Series
-from sluiceway.streaming.memory import WHOLE_TABLE, Memory
+from sluiceway.operators.progress import advance_time, latest_of
+from sluiceway.operators.running import before, running
+from sluiceway.plans.pieces import Series, cut_hot_keys
+from sluiceway.streaming.memory import WHOLE_TABLE, Memory, Stretch
 
 SIDE = "_side"
 LEFT, RIGHT = 0, 1
+_IS_NEW = "_is_new"
 
 
 class JoinOutputs(NamedTuple):
@@ -33,11 +35,7 @@ class JoinOutputs(NamedTuple):
 
 
 class BatchedJoin:
-    """Runs a join on ``merged``, the union of two inputs, or on each micro-batch of it.
-
-    The joint progress is the smaller of the two sides' largest times so far. A row is late if its time is
-    more than the join's ``wait`` below that; until both sides have a row, none is.
-    """
+    """Runs a join on ``merged``, the union of two inputs, or on each micro-batch of it."""
 
     def __init__(self, join: TimeJoin, left: DataFrame, right: DataFrame, order: Sequence[str] = ()) -> None:
         """``order`` is the order of arrival over both sides, which only :meth:`pairs_and_late_rows` needs.
@@ -47,43 +45,78 @@ class BatchedJoin:
         self._join = join
         self._order = order
         self._columns = [[name for name in side.columns if name not in order] for side in (left, right)]
-        self._time = F.coalesce(join.left_time, join.right_time)
-        self._largest = {"_left": folds.highest(join.left_time), "_right": folds.highest(join.right_time)}
+        self.time = F.coalesce(join.left_time, join.right_time)
         left, right = left.withColumn(SIDE, F.lit(LEFT)), right.withColumn(SIDE, F.lit(RIGHT))
-        self.merged = left.unionByName(right, allowMissingColumns=True).where(self._time.isNotNull())
+        self.merged = left.unionByName(right, allowMissingColumns=True).where(self.time.isNotNull())
 
     def pairs(self, rows: DataFrame, memory: Memory = WHOLE_TABLE) -> DataFrame:
-        """The pairs that these rows complete. A late row finds only the partners that are still kept."""
-        _, now = overall(rows, self._largest, memory)
-        return self._match(rows, now, memory)
+        """The pairs that these rows complete, for two sides that advance together in time.
+
+        A row is let go once the largest time of either side, less the join's ``wait``, has passed its last
+        possible partner. So the state stays small while one side is quiet.
+        """
+        now = advance_time(rows, self.time, memory).now
+        slot = memory.slot("joinable-rows")
+        joinable = slot.with_recalled(rows.withColumn(_IS_NEW, F.lit(True)))
+        is_live = self._join.last_partner_time() >= shifted(time_literal(now), -self._join.wait)
+        slot.keep(joinable.where(is_live).withColumn(_IS_NEW, F.lit(False)))
+        return self._new_pairs(joinable)
 
     def pairs_and_late_rows(self, rows: DataFrame, memory: Memory = WHOLE_TABLE) -> JoinOutputs:
-        """Judges each row by the progress at its own arrival, and joins those that are not late."""
+        """Judges each row by the joint progress at its own arrival, and joins those that are not late.
+
+        The joint progress is the smaller of the two sides' largest times so far. A row is late if its time is more
+        than the join's ``wait`` below that; until both sides have a row, none is. A quiet side thus makes the other
+        one hold its rows. They are written once, and read only by batches with rows that can reach them.
+        """
         if not self._order:
             raise ValueError("judging rows one by one needs their order of arrival")
-        earlier, now = overall(rows, self._largest, memory)
-        scanned = running(rows, Series([], self._order), self._largest, start=earlier)
-        is_late = self._time < self._earliest_on_time(before("_left"), before("_right"))
-        judged = memory.reuse(scanned.select(*rows.columns, is_late.eqNullSafe(True).alias("_is_late")))
-
-        late = judged.where("_is_late")
-        pairs = self._match(judged.where(~F.col("_is_late")).drop("_is_late"), now, memory)
-        return JoinOutputs(pairs, self._side(late, LEFT), self._side(late, RIGHT))
-
-    def _match(self, rows: DataFrame, now: DataFrame, memory: Memory) -> DataFrame:
-        slot = memory.slot("joinable-rows")
-        joinable = slot.with_recalled(rows.withColumn("_is_new", F.lit(True)))
-        horizon = now.select(self._earliest_on_time("_left", "_right")).scalar()
-        is_spent = (self._join.last_partner_time() < horizon).eqNullSafe(True)
-        slot.keep(joinable.where(~is_spent).withColumn("_is_new", F.lit(False)))
-
+        row_count, largest, stretches = self._measure(rows)
+        note = memory.note("largest-times")
+        earlier = note.recall() or [None, None]
+        now = list(map(latest_of, earlier, largest))
+        note.keep(now)
+
+        judged = memory.reuse(self._judged(rows, row_count, earlier))
+        late, on_time = judged.where("_is_late"), judged.where(~F.col("_is_late")).drop("_is_late")
+        joinable = on_time.withColumn(_IS_NEW, F.lit(True))
+        for side, other in ((LEFT, RIGHT), (RIGHT, LEFT)):
+            held, reach = memory.timeline("held-rows"), stretches[other]
+            recalled = held.recall(on_time.schema, reach) if reach else None
+            if recalled is not None:
+                own_time = F.col((self._join.left_time, self._join.right_time)[side])
+                joinable = joinable.union(recalled.where(own_time <= reach.high).withColumn(_IS_NEW, F.lit(False)))
+            is_live = (F.col(SIDE) == side) & (self._join.last_partner_time() >= self._horizon(now))
+            held.advance(on_time.where(is_live), stretches[side], self._horizon(now))
+        return JoinOutputs(self._new_pairs(joinable), self._side(late, LEFT), self._side(late, RIGHT))
+
+    def _measure(self, rows: DataFrame) -> tuple[int, list[int | None], list[Stretch | None]]:
+        """The number of rows, and for each side its largest time and the stretch up to its last possible partner."""
+
+        def extent(time: str) -> Column:
+            last_partner = F.when(F.col(time).isNotNull(), self._join.last_partner_time())
+            return F.struct(F.max(time), F.min(time), F.max(last_partner))
+
+        row_count, *sides = rows.agg(F.count("*"), extent(self._join.left_time), extent(self._join.right_time)).first()
+        stretches = [None if largest is None else Stretch(low, high) for largest, low, high in sides]
+        return row_count, [side[0] for side in sides], stretches
+
+    def _judged(self, rows: DataFrame, row_count: int, earlier: Sequence[int | None]) -> DataFrame:
+        series = Series([], self._order)
+        largest = {"_left": folds.highest(self._join.left_time), "_right": folds.highest(self._join.right_time)}
+        scanned = running(rows, series, largest, pieces=cut_hot_keys(rows, series, row_count))
+        left, right = (F.greatest(before(name), time_literal(time)) for name, time in zip(largest, earlier))
+        is_late = (self.time < shifted(left, -self._join.wait)) & (self.time < shifted(right, -self._join.wait))
+        return scanned.select(*rows.columns, is_late.eqNullSafe(True).alias("_is_late"))
+
+    def _horizon(self, largest: Sequence[int | None]) -> int:
+        """The earliest time that is still on time."""
+        return START_OF_TIME if None in largest else max(min(largest) - self._join.wait, START_OF_TIME)
+
+    def _new_pairs(self, joinable: DataFrame) -> DataFrame:
         flags = ("_left_is_new", "_right_is_new")
-        sides = [self._side(joinable, side, F.col("_is_new").alias(flags[side])) for side in (LEFT, RIGHT)]
+        sides = [self._side(joinable, side, F.col(_IS_NEW).alias(flags[side])) for side in (LEFT, RIGHT)]
         return self._join(*sides).where(F.col(flags[LEFT]) | F.col(flags[RIGHT])).drop(*flags)
 
-    def _earliest_on_time(self, left: str, right: str) -> Column:
-        both_started = F.col(left).isNotNull() & F.col(right).isNotNull()
-        return F.when(both_started, shifted(F.least(left, right), -self._join.wait))
-
     def _side(self, rows: DataFrame, side: int, *extra: Column) -> DataFrame:
         return rows.where(F.col(SIDE) == side).select(*self._columns[side], *extra)

@@ -80,8 +80,8 @@ class TimeJoin(KeyJoin, ABC):
         if not (sides.left.isStreaming and sides.right.isStreaming):
             return sides
         # Spark already drops a row that is level with the watermark, hence one unit more.
-        left = with_clock(sides.left, F.col(left_time), self.wait + 1, _LEFT_CLOCK)
-        right = with_clock(sides.right, F.col(right_time), self.wait + 1, _RIGHT_CLOCK)
+        left = with_clock(sides.left, F.col(left_time), self.wait + 1, _LEFT_CLOCK, exact=False)
+        right = with_clock(sides.right, F.col(right_time), self.wait + 1, _RIGHT_CLOCK, exact=False)
         return _Sides(left, right, sides.keys, [*sides.conditions, condition])
 
 
@@ -130,5 +130,7 @@ class IntervalJoin(TimeJoin):
             [*self.keys, "_stretch"],
             [F.col(self.right_time).between(earliest, latest)],
         )
-        on_clock = [F.col(_LEFT_CLOCK) + F.expr(f"INTERVAL {duration(bound)}") for bound in bounds]
+        # Times out of the clock's range stand level on it, so the interval on the clock has to include zero.
+        widened = min(self.lower, 0), max(self.upper, 0)
+        on_clock = [F.col(_LEFT_CLOCK) + F.expr(f"INTERVAL {duration(bound)}") for bound in widened]
         return self._on_clocks(sides, self.left_time, self.right_time, F.col(_RIGHT_CLOCK).between(*on_clock))

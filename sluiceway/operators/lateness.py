@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions import folds
 from sluiceway.functions.folds import Folds
-from sluiceway.functions.times import shifted
+from sluiceway.functions.times import END_OF_TIME, shifted
 from sluiceway.operators.progress import PROGRESS, Tracked
 from sluiceway.operators.running import running
 from sluiceway.operators.windows import BOUNDS, WINDOW_END, Windows
@@ -44,7 +44,9 @@ class Patience:
 
 
 def _has_passed_end(progress: Column, margin: int) -> Column:
-    return F.coalesce(shifted(progress, -margin) >= F.col(WINDOW_END), F.lit(False))
+    # A window whose end had to stop at the end of time really ends later, so nothing passes it.
+    end = F.nullif(F.col(WINDOW_END), F.lit(END_OF_TIME))
+    return F.coalesce(shifted(progress, -margin) >= end, F.lit(False))
 
 
 class Revised(NamedTuple):

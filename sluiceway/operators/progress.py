@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions import folds
-from sluiceway.functions.times import floor_to
-from sluiceway.operators.running import before, overall, running
+from sluiceway.functions.times import floor_to, time_literal
+from sluiceway.operators.running import before, running
 from sluiceway.plans.pieces import Pieces, Series, cut_hot_keys
 from sluiceway.storage import materialize
 from sluiceway.streaming.memory import WHOLE_TABLE, Memory
@@ -28,7 +28,7 @@ class Tracked(NamedTuple):
     Attributes:
         rows: The input with ``progress`` as it was just before each row; null for the very first.
         order: The columns that give the order of arrival.
-        now: The progress after the last row, as a scalar subquery.
+        now: The progress after the last row, as a literal.
     """
 
     rows: DataFrame
@@ -36,14 +36,43 @@ class Tracked(NamedTuple):
     now: Column
 
 
+class Advance(NamedTuple):
+    """The size of a micro-batch, and the largest time of the stream before and after it."""
+
+    row_count: int
+    earlier: int | None
+    now: int | None
+
+
+def latest_of(*times: int | None) -> int | None:
+    return max((time for time in times if time is not None), default=None)
+
+
+def advance_time(rows: DataFrame, time: Column | str, memory: Memory) -> Advance:
+    """Measures a micro-batch in one pass, so that the plans built on it need no subqueries."""
+    note = memory.note("largest-time")
+    row_count, largest = rows.agg(F.count("*"), F.max(time)).first()
+    earlier = note.recall()
+    now = latest_of(earlier, largest)
+    note.keep(now)
+    return Advance(row_count, earlier, now)
+
+
 def track_progress(
     rows: DataFrame, time: str, order: Sequence[str], memory: Memory = WHOLE_TABLE, pieces: Pieces | None = None
 ) -> Tracked:
     """Progress is the largest time among the earlier rows."""
-    largest = {PROGRESS: folds.highest(time)}
-    earlier, now = overall(rows, largest, memory)
-    scanned = running(rows, Series([], order), largest, start=earlier, pieces=pieces)
-    return Tracked(scanned.select(*rows.columns, F.col(before(PROGRESS)).alias(PROGRESS)), order, now.scalar())
+    advance, series = advance_time(rows, time, memory), Series([], order)
+    pieces = pieces or cut_hot_keys(rows, series, advance.row_count)
+    scanned = running(rows, series, {PROGRESS: folds.highest(time)}, pieces=pieces)
+    progress = F.greatest(before(PROGRESS), time_literal(advance.earlier)).alias(PROGRESS)
+    return Tracked(scanned.select(*rows.columns, progress), order, time_literal(advance.now))
+
+
+def track_batch_progress(rows: DataFrame, time: str, memory: Memory) -> Tracked:
+    """Progress is the largest time of the earlier micro-batches: like Spark's watermark, but for any 64-bit time."""
+    advance = advance_time(rows, time, memory)
+    return Tracked(rows.withColumn(PROGRESS, time_literal(advance.earlier)), (), time_literal(advance.now))
 
 
 def track_shard_progress(

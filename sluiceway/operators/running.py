@@ -15,6 +15,7 @@ from sluiceway.plans.pieces import Pieces, Series, cut_hot_keys
 from sluiceway.streaming.memory import WHOLE_TABLE, Memory
 
 INSERT, RETRACT, UPDATE = "+I", "-U", "+U"
+_STORED_COUNT = "_stored_count"
 
 
 def before(name: str) -> str:
@@ -29,31 +30,27 @@ def running(
     memory: Memory = WHOLE_TABLE,
     *,
     start: DataFrame | None = None,
+    restored: DataFrame | None = None,
     pieces: Pieces | None = None,
 ) -> DataFrame:
     """Adds each aggregate over the history up to each row, and as ``before(name)`` without that row.
 
     Args:
         start: Keys with partial results to continue from, for a caller that keeps this state itself.
+        restored: The same from a savepoint. The first micro-batch takes them over into the memory.
         pieces: Cuts already found for the same rows and series, which saves sampling them again.
     """
     accumulator = _Folding(aggregates)
     partials = folds.with_partials(rows, aggregates)
-    if start is None:
+    if restored is not None and memory.is_first_batch:
+        start = restored.select(*series.keys, *aggregates)
+        _carry_over(partials.select(*start.columns).union(start), series, accumulator, memory)
+    elif start is None:
         start = _carry_over(partials, series, accumulator, memory)
     scanned = scan(partials, series, accumulator, pieces or cut_hot_keys(rows, series), start)
     return folds.finish_partials(scanned, {**aggregates, **{before(n): fold for n, fold in aggregates.items()}})
 
 
-def overall(rows: DataFrame, aggregates: Folds, memory: Memory) -> tuple[DataFrame | None, DataFrame]:
-    """Partial results over all rows of a stream, as one row: before this micro-batch, and after it."""
-    partials = folds.with_partials(rows, aggregates).select(*aggregates)
-    slot = memory.slot("overall")
-    earlier = slot.recall(partials.schema)
-    so_far = partials if earlier is None else partials.union(earlier)
-    return earlier, slot.keep(folds.merge_partials(so_far, [], aggregates))
-
-
 def running_top(rows: DataFrame, series: Series, value: str, k: int, memory: Memory = WHOLE_TABLE) -> DataFrame:
     """Adds ``top1`` to ``top<k>``, the largest values so far. Equal values each take a place."""
     accumulator = _Podium(k)
@@ -63,22 +60,36 @@ def running_top(rows: DataFrame, series: Series, value: str, k: int, memory: Mem
     return scan(partials, series, accumulator, cut_hot_keys(rows, series), start)
 
 
+def with_stored_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lets Spark's state store count the rows per key, for :func:`running_count`.
+
+    Each micro-batch gets one extra row for each key that it touches, with the key's count so far. The store looks up
+    and writes only those keys, so a small batch is cheap however many keys there are.
+    """
+    counts = stream.groupBy(*keys).agg(F.count("*").alias(_STORED_COUNT))
+    return stream.unionByName(counts, allowMissingColumns=True)
+
+
+def running_count(rows: DataFrame, series: Series, name: str, memory: Memory = WHOLE_TABLE) -> DataFrame:
+    """Numbers each key's rows from 1. A batch that comes :func:`with_stored_counts` needs no state of its own."""
+    if _STORED_COUNT not in rows.columns:
+        return running(rows, series, {name: folds.count()}, memory).select(*rows.columns, name)
+    start = rows.groupBy(*series.keys).agg(F.sum(F.coalesce(_STORED_COUNT, F.lit(-1))).alias(name))
+    own = rows.where(F.col(_STORED_COUNT).isNull()).drop(_STORED_COUNT)
+    return running(own, series, {name: folds.count()}, start=memory.reuse(start)).select(*own.columns, name)
+
+
 def running_histogram(rows: DataFrame, series: Series, value: str, memory: Memory = WHOLE_TABLE) -> DataFrame:
     """Adds ``n``, how often the key has had this row's value, and ``n_distinct``, how many values it has had.
 
-    Each row is thus the one histogram entry that changed; :func:`current_histograms` puts them together.
+    Each row is thus the one histogram entry that changed. A stream may come :func:`with_stored_counts` of its keys
+    and values.
     """
-    per_value = Series([*series.keys, value], series.order)
-    counted = memory.reuse(running(rows, per_value, {"n": folds.count()}, memory).select(*rows.columns, "n"))
+    counted = memory.reuse(running_count(rows, Series([*series.keys, value], series.order), "n", memory))
     distinct = running(counted, series, {"n_distinct": folds.count(F.col("n") == 1)}, memory)
     return distinct.select(*counted.columns, "n_distinct")
 
 
-def current_histograms(changes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Every key's whole histogram, one row per value. Filter the changes by position for an earlier one."""
-    return changes.groupBy(*keys, value).agg(F.max("n").alias("n"))
-
-
 def changelog(rows: DataFrame, series: Series, name: str, fold: Fold, memory: Memory = WHOLE_TABLE) -> DataFrame:
     """An updating aggregate as change rows, told apart by ``op``.
 

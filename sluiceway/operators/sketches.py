@@ -5,28 +5,53 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.storage import materialize
+
 # Merging the summaries of thousands of tasks is itself spread over this many groups.
 SUMMARY_LANES = 64
 
 # A sketch that tracks n items misstates or omits no count by more than this many n-ths of all occurrences.
 _FREQUENT_ITEMS_ERROR = 5.4
 
+_EXACT_DOUBLES = 2**53
+
 
 def percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], rank_error: float
 ) -> DataFrame:
     """One row per key and ``pct``, with the exact count ``n`` and a value that is about at that percentile.
 
-    The value's rank is off by at most ``rank_error`` times the count. It is one of the key's own values as
-    long as a double can hold it, which for integers is up to 2**53.
+    The values are integers of any width. The result is one of the key's own values, and its rank is off by at most
+    ``rank_error`` times the count. Estimates too large for a double to tell from their neighbours cost a second pass.
     """
-    shares = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(value, shares, math.ceil(1 / rank_error))
-    summary = rows.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count("*").alias("n"), estimates.alias(value))
-    return summary.withColumn("pct", F.lit(list(percents))).select(*keys, "n", F.inline(F.arrays_zip("pct", value)))
+    measured, shares = rows.where(F.col(value).isNotNull()), [percent / 100 for percent in percents]
+    estimates = F.percentile_approx(F.col(value).cast("double"), shares, math.ceil(1 / rank_error))
+    summary = measured.groupBy(*keys).agg(F.count("*").alias("n"), estimates.alias("_rounded"))
+    listed = summary.withColumn("pct", F.lit(list(percents)))
+    found = materialize(listed.select(*keys, "n", F.inline(F.arrays_zip("pct", "_rounded"))))
+
+    is_exact = F.abs("_rounded") < _EXACT_DOUBLES
+    exact = found.where(is_exact).withColumn(value, F.col("_rounded").cast(rows.schema[value].dataType))
+    if found.where(~is_exact).isEmpty():
+        return exact.drop("_rounded")
+    return exact.drop("_rounded").unionByName(_unrounded(found.where(~is_exact), measured, keys, value))
+
+
+def _unrounded(estimates: DataFrame, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Of the few integers that round to each estimate, picks the one whose exact rank is nearest to the percentile."""
+    group, rounded = ["_key", "n", "pct"], F.col(value).cast("double")
+    key = F.struct(*keys).alias("_key")
+    compared = rows.select(key, value).join(estimates.select(key, "n", "pct", "_rounded"), "_key")
+    # All smaller values are counted together under null, which sorts first.
+    candidate = F.when(rounded == F.col("_rounded"), F.col(value)).alias(value)
+    counts = compared.where(rounded <= F.col("_rounded")).groupBy(*group, candidate).count()
+    ranked = counts.withColumn("_rank", F.sum("count").over(Window.partitionBy(*group).orderBy(value)))
+    reaching = F.min(F.when(F.col("_rank") * 100 >= F.col("n") * F.col("pct"), F.col(value)))
+    picked = ranked.groupBy(*group).agg(F.coalesce(reaching, F.max(value)).alias(value))
+    return picked.select("_key.*", "n", "pct", value)
 
 
 def distinct_estimate(value: str, log2_entries: int = 14) -> Column:

@@ -87,14 +87,14 @@ def fair_piece_rows(spark: SparkSession, row_count: int) -> int:
     return max(row_count // (PIECES_PER_PARTITION * shuffle_partitions(spark)), 1)
 
 
-def cut_hot_keys(rows: DataFrame, series: Series) -> Pieces:
+def cut_hot_keys(rows: DataFrame, series: Series, row_count: int | None = None) -> Pieces:
     """Finds the keys that are too large for one task, and where to cut them.
 
-    Counts the rows and draws a sample whose size depends only on the number of shuffle partitions. Every
-    so many sampled rows of a key mark a cut, so a small key gets none and there are about
+    Counts the rows, unless the caller has, and draws a sample whose size depends only on the number of shuffle
+    partitions. Every so many sampled rows of a key mark a cut, so a small key gets none and there are about
     ``PIECES_PER_PARTITION`` cuts per partition at most. Cuts affect balance only, never results.
     """
-    spark, row_count = rows.sparkSession, rows.count()
+    spark, row_count = rows.sparkSession, rows.count() if row_count is None else row_count
     piece_rows = max(min_piece_rows(spark), fair_piece_rows(spark, row_count))
     if not series.keys:
         # All rows form one history, so leaving it whole would leave all cores but one idle.

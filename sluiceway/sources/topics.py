@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructType
 
+from sluiceway.functions import folds
+from sluiceway.functions.lookup import SortedLookup
 from sluiceway.functions.text import decode_utf8
-from sluiceway.operators.ranking import top_rows
+from sluiceway.functions.times import time_literal
+from sluiceway.operators.progress import PROGRESS, Tracked, latest_of
+from sluiceway.operators.running import before, running
+from sluiceway.plans.pieces import Series, cut_hot_keys
 from sluiceway.sinks.tables import BatchTable
 from sluiceway.sources.files import stream_files
 from sluiceway.sources.tables import SCHEMAS
 from sluiceway.storage import PathLike
-from sluiceway.streaming.memory import WHOLE_TABLE, Memory
-from sluiceway.streaming.queries import start_with_memory
+from sluiceway.streaming.memory import WHOLE_TABLE, Memory, Stretch
+from sluiceway.streaming.queries import OutOfOrderError, start_with_memory
 
 RECORD_KEY = ["shard", "log_offset"]
 
 # Records meet their transaction's outcome in blocks of offsets, so no transaction can overload a task.
 OFFSETS_PER_BLOCK = 2**20
 
+REFETCH_BATCHES = 64
+MAX_SHARDS = 100_000
+_SHARD_VALUE = StructType().add("shard", IntegerType()).add("value", LongType())
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -134,13 +146,46 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
     )
 
 
+def shard_values(records: DataFrame, *aggregates: Column) -> dict[int, list]:
+    """The aggregates of each shard, collected. More than ``MAX_SHARDS`` shards are an error."""
+    rows = records.groupBy("shard").agg(*aggregates).orderBy("shard").limit(MAX_SHARDS + 1).collect()
+    if len(rows) > MAX_SHARDS:
+        raise ValueError(f"a topic may have {MAX_SHARDS} shards at most")
+    return {shard: values for shard, *values in rows}
+
+
+def with_shard_value(records: DataFrame, name: str, values: Mapping[int, int]) -> DataFrame:
+    """Adds the integer given for each record's shard, or null, without a join."""
+    entries = [json.dumps({"shard": shard, "value": value}) for shard, value in sorted(values.items())]
+    found = SortedLookup(entries, _SHARD_VALUE).with_last(records, name, lambda entry: entry["shard"] <= F.col("shard"))
+    return found.withColumn(name, F.when(F.col(name)["shard"] == F.col("shard"), F.col(name)["value"]))
+
+
 def unseen_records(fetched: DataFrame, memory: Memory = WHOLE_TABLE) -> DataFrame:
-    """Drops records that were fetched before. The only state is each shard's last offset."""
-    slot = memory.slot("last-offsets")
-    last_offsets = _last_offsets(fetched)
-    earlier = slot.recall(last_offsets.schema)
-    slot.keep(last_offsets if earlier is None else _last_offsets(fetched.select(*RECORD_KEY).union(earlier)))
-    return (fetched if earlier is None else _beyond(fetched, earlier)).dropDuplicates(RECORD_KEY)
+    """Drops records that were fetched before.
+
+    A record at or below its shard's last offset is looked up among the offsets of the last ``REFETCH_BATCHES``
+    micro-batches. If it is not there, it may never have been seen, and the batch fails with ``OutOfOrderError``.
+    """
+    note, recent = memory.note("last-offsets"), memory.timeline("recent-offsets")
+    number, reached = note.recall() or (0, [])
+    last_offsets, offsets = dict(reached), fetched.select(*RECORD_KEY)
+
+    def behind(spans: Mapping[int, list]) -> dict[int, int]:
+        return {shard: span[0] for shard, span in spans.items() if span[0] <= last_offsets.get(shard, -math.inf)}
+
+    spans = shard_values(fetched, F.min("log_offset"), F.max("log_offset"))
+    if overlaps := behind(spans):
+        seen = recent.recall(offsets.schema, Stretch(0, number)).where(F.col("log_offset") >= min(overlaps.values()))
+        fetched = fetched.join(seen, RECORD_KEY, "left_anti").select(*fetched.columns)
+        if strays := behind(shard_values(fetched, F.min("log_offset"))):
+            raise OutOfOrderError(f"these shards got an unknown offset below one that was already read: {strays}")
+
+    for shard, (_, highest) in spans.items():
+        last_offsets[shard] = max(highest, last_offsets.get(shard, highest))
+    recent.advance(offsets, Stretch(number, number), horizon=number + 1 - REFETCH_BATCHES)
+    note.keep([number + 1, list(last_offsets.items())])
+    return fetched.dropDuplicates(RECORD_KEY)
 
 
 def committed_records(records: DataFrame, markers: DataFrame, memory: Memory = WHOLE_TABLE) -> DataFrame:
@@ -149,33 +194,52 @@ def committed_records(records: DataFrame, markers: DataFrame, memory: Memory = W
     A transaction without a marker is open. On a stream, the records behind it are set aside, and are only
     looked at again in the first micro-batch that finds the marker of such a blocking transaction.
     """
-    held, blocked = memory.slot("held-records"), memory.slot("blocked-shards")
-    blockers = blocked.recall(records.select("shard", F.col("log_offset").alias("_first"), "txn_id").schema)
-    releases = blockers is not None and not markers.join(blockers, "txn_id", "left_semi").isEmpty()
+    held, note = memory.slot("held-records"), memory.note("blocked-shards")
+    blockers = dict(note.recall() or [])
+    is_blocking = F.col("txn_id").isin([transaction for _, transaction in blockers.values()])
+    releases = bool(blockers) and not markers.where(is_blocking).isEmpty()
     if releases:
-        records, blockers = held.with_recalled(records), None
+        records, blockers = held.with_recalled(records), {}
 
     block = F.struct("txn_id", "shard", F.expr(f"log_offset div {OFFSETS_PER_BLOCK}").alias("number"))
     blocks = records.where(F.col("txn_id").isNotNull()).groupBy(block.alias("_block"), "txn_id", "shard")
     # Transaction ids tend to grow with time, so this spares each batch most of the markers.
-    in_range = F.col("txn_id").between(*[records.agg(bound("txn_id")).scalar() for bound in (F.min, F.max)])
-    outcomes = markers.where(in_range).groupBy("txn_id").agg(F.every(F.col("outcome") == "commit").alias("_committed"))
-    judged = blocks.agg(F.min("log_offset").alias("_first")).join(outcomes, "txn_id", "left")
-    hidden = memory.reuse(judged.where(~F.col("_committed").eqNullSafe(True)))
+    outcomes = markers.where(F.col("txn_id").between(*records.agg(F.min("txn_id"), F.max("txn_id")).first()))
+    judged = blocks.agg(F.min("log_offset").alias("_first")).join(outcomes["txn_id", "outcome"], "txn_id", "left")
+    hidden = memory.reuse(judged.where(~F.col("outcome").eqNullSafe("commit")))
 
-    still_open = hidden.where(F.col("_committed").isNull()).select("shard", "_first", "txn_id")
-    if blockers is not None:
-        still_open = still_open.union(blockers)
-    first_open = blocked.keep(top_rows(still_open, ["shard"], ["_first"], 1, place=None))
+    still_open = hidden.where(F.col("outcome").isNull())
+    blockers = shard_values(still_open, F.min("_first"), F.min_by("txn_id", "_first")) | blockers
+    note.keep(list(blockers.items()))
 
-    placed = records.join(first_open.drop("txn_id"), "shard", "left")
+    placed = with_shard_value(records, "_first", {shard: first for shard, (first, _) in blockers.items()})
     is_held = (F.col("log_offset") >= F.col("_first")).eqNullSafe(True)
-    set_aside = held.keep if releases else held.add
-    set_aside(placed.where(is_held).select(*records.columns))
+    if releases or blockers:
+        set_aside = held.keep if releases else held.add
+        set_aside(placed.where(is_held).select(*records.columns))
     visible = placed.where(~is_held).join(hidden.select("_block"), block == F.col("_block"), "left_anti")
     return visible.select(*records.columns)
 
 
+def track_record_progress(
+    records: DataFrame, time: str, shards: Sequence[int], memory: Memory = WHOLE_TABLE
+) -> Tracked:
+    """A record's progress is the largest earlier time in its own shard.
+
+    The progress of the whole topic is that of its slowest shard, and there is none until all ``shards`` have begun.
+    """
+    note, series = memory.note("shard-times"), Series(["shard"], ["log_offset"])
+    earlier, measured = dict(note.recall() or []), shard_values(records, F.max(time), F.count("*"))
+    reached = earlier | {shard: latest_of(largest, earlier.get(shard)) for shard, (largest, _) in measured.items()}
+    note.keep(list(reached.items()))
+    now = min(reached.values(), default=None) if reached.keys() >= set(shards) else None
+
+    pieces = cut_hot_keys(records, series, sum(count for _, count in measured.values()))
+    scanned = with_shard_value(running(records, series, {"_own": folds.highest(time)}, pieces=pieces), "_own", earlier)
+    progress = F.greatest("_own", before("_own")).alias(PROGRESS)
+    return Tracked(scanned.select(*records.columns, progress), RECORD_KEY, time_literal(now))
+
+
 def record_lines(records: DataFrame) -> DataFrame:
     """The records that have a value, as ``shard``, ``log_offset``, ``create_time`` and the decoded ``line``."""
     with_value = records.where(F.col("msg_value").isNotNull())

@@ -1,8 +1,9 @@
 """Lets Spark's own watermark run on integer times.
 
 Spark's watermark starts at the epoch and drops everything before it, but sensors with a reset clock report
-negative times. So a time is moved far past the epoch, at one millisecond per unit. Times beyond
-``TIME_LIMIT`` in either direction, which is 30,000 years even in milliseconds, count as that limit.
+negative times. So a time is moved far past the epoch, at one millisecond per unit. A timestamp then holds times
+within ``CLOCK_RANGE`` of zero, which is 100,000 years in milliseconds and ample for arrival times. For times that
+a sensor makes up, ``operators.progress`` takes the whole 64-bit range.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 CLOCK = "_clock"
 HEARTBEAT = "_heartbeat"
-TIME_LIMIT = 10**15
-ORIGIN = 2 * TIME_LIMIT
+CLOCK_RANGE = 4 * 10**15
+ORIGIN = CLOCK_RANGE + 10**14
 
 
 def duration(units: int) -> str:
@@ -21,13 +22,19 @@ def duration(units: int) -> str:
     return f"{units} milliseconds"
 
 
-def with_clock(rows: DataFrame, time: Column, wait: int, name: str = CLOCK) -> DataFrame:
+def with_clock(rows: DataFrame, time: Column, wait: int, name: str = CLOCK, *, exact: bool = True) -> DataFrame:
     """Adds a clock column whose watermark trails the largest time by ``wait``.
 
-    Drops rows without a time, and heartbeats once they have moved the watermark.
+    Drops rows without a time, and heartbeats once they have moved the watermark. A row whose time is out of the
+    clock's range fails the query. Without ``exact``, for a clock that only decides when state is let go, such a
+    time counts as the end of the range, as that of a heartbeat always does.
     """
-    bounded = F.greatest(F.least(time, F.lit(TIME_LIMIT)), F.lit(-TIME_LIMIT))
-    timed = rows.where(time.isNotNull()).withColumn(name, F.timestamp_millis(bounded + ORIGIN))
+    placed = F.greatest(F.least(time, F.lit(CLOCK_RANGE)), F.lit(-CLOCK_RANGE))
+    if exact:
+        is_heartbeat = F.col(HEARTBEAT) if HEARTBEAT in rows.columns else F.lit(False)
+        error = F.raise_error(F.concat(F.lit("Spark's watermark cannot hold the time "), time))
+        placed = F.when((placed != time) & ~is_heartbeat, error).otherwise(placed)
+    timed = rows.where(time.isNotNull()).withColumn(name, F.timestamp_millis(placed + ORIGIN))
     clocked = timed.withWatermark(name, duration(wait))
     if HEARTBEAT not in rows.columns:
         return clocked

@@ -79,6 +79,8 @@ class Timeline:
 class Memory:
     """Gives operators their state. This base class stands for a whole table."""
 
+    is_first_batch = True
+
     def slot(self, name: str) -> Slot:
         return Slot()
 
@@ -163,6 +165,7 @@ class BatchMemory(Memory):
     def __init__(self, tables: NamedTables, batch_id: int) -> None:
         self._tables = tables
         self._batch_id = batch_id
+        self.is_first_batch = batch_id == 0
         self._uses: Counter[str] = Counter()
         self._cached: list[DataFrame] = []
 

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluiceway.sinks.tables import NamedTables
 from sluiceway.storage import PathLike
-from sluiceway.streaming.memory import BatchMemory, Memory
+from sluiceway.streaming.memory import BatchMemory, Memory, Note
 
 Result = TypeVar("Result")
 
 
+class OutOfOrderError(RuntimeError):
+    """Input came behind what a job had already handled. Going on would lose it or give wrong results."""
+
+
 def start(writer: DataStreamWriter, checkpoint: PathLike, every: str | None = None) -> StreamingQuery:
     """Starts a query that saves its progress in ``checkpoint`` and resumes from there. Does not block.
 
@@ -31,16 +36,34 @@ def start_with_memory(
     sink: Callable[[Result, int], object],
     checkpoint: PathLike,
     every: str | None = None,
+    order: Sequence[str | Column] = (),
 ) -> StreamingQuery:
     """Starts a query that calls ``sink(step(rows, memory), batch_id)`` for every micro-batch.
 
     ``step`` may use any operators that take a memory. Within a batch they sort the rows themselves; across
-    batches, the source has to deliver each history in order.
+    batches, the source has to deliver each history in order. Given that ``order``, as integers or timestamps, a
+    batch with a row behind an earlier batch fails before it writes anything. Aggregates in the stream deliver the
+    rows that a batch has changed.
     """
     state = NamedTables(stream.sparkSession, f"{checkpoint}/memory")
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
         with BatchMemory(state, batch_id) as memory:
-            sink(step(memory.reuse(rows), memory), batch_id)
+            batch = memory.reuse(rows)
+            if order:
+                _require_order(batch.select(*order), memory.note("last-position"))
+            sink(step(batch, memory), batch_id)
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(run_batch), checkpoint, every)
+
 
-    return start(stream.writeStream.foreachBatch(run_batch), checkpoint, every)
+def _require_order(positions: DataFrame, note: Note) -> None:
+    parts = positions.toDF(*(f"part_{number}" for number in range(len(positions.columns))))
+    position = F.struct(*(F.unix_micros(name) if kind == "timestamp" else name for name, kind in parts.dtypes))
+    first, last = parts.dropna().agg(F.min(position), F.max(position)).first()
+    if first is None:
+        return
+    reached = note.recall()
+    if reached and list(first) < reached:
+        raise OutOfOrderError(f"a row at position {list(first)} came after the job had got to {reached}")
+    note.keep(list(last))

@@ -14,17 +14,19 @@ from sluiceway.functions.times import END_OF_TIME
 from sluiceway.session import SMALL_ROW_SETTINGS, session_settings, shuffle_partitions
 from sluiceway.sinks.files import read_bulk_archive, start_bulk_archive
 from sluiceway.sinks.tables import NamedTables
-from sluiceway.sources.files import BATCH_BYTES_PER_CORE, batch_bytes
+from sluiceway.sources.files import BATCH_BYTES_PER_CORE, BATCH_BYTES_SETTING, batch_bytes
 from sluiceway.sources.tables import read_table, stream_table, table_location
 from sluiceway.storage import Location, PathLike, new_work_folder
 from sluiceway.streaming.clock import with_heartbeats
 from sluiceway.streaming.memory import Memory
-from sluiceway.streaming.queries import start_with_memory
+from sluiceway.streaming.queries import OutOfOrderError, start_with_memory
 from sluiceway.streaming.replay import Replay
 
 ANY_ORDER = ()
 
 _RESUME_FOLDER_SETTING = "spark.sluiceway.resumeFolder"
+_TRIGGER_SETTING = "spark.sluiceway.trigger"
+_WHOLE_BACKLOG_BYTES = 2**62
 MIN_BATCHES_SETTING = "spark.sluiceway.minReplayBatches"
 DEFAULT_MIN_BATCHES = 2
 
@@ -42,6 +44,9 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Below that size no partition can count as skewed, and planning anew after every stage only adds latency.
+SMALL_INPUT_SETTINGS = {"spark.sql.adaptive.enabled": "false"}
+
 # On a local disk Hadoop already keeps checksums, and the default manager forks a process per rename.
 LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
@@ -52,14 +57,22 @@ LOCAL_DISK_SETTINGS = {
 
 
 def resume(
-    job: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str, folder: PathLike
+    job: Callable[[SparkSession, str], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    folder: PathLike,
+    every: str | None = None,
 ) -> DataFrame:
     """Runs a streaming job on only the files that have landed since its last run, and returns all its output.
 
-    This is the way to schedule a job on growing tables. Nothing is copied or sorted, so the files have to
-    land in the order that the job needs. Each job keeps its state and outputs in its own part of ``folder``.
+    This is the way to schedule a job on growing tables. With a duration such as ``"10 seconds"`` as ``every``, the
+    job instead stays up and looks for new files that often, until its query is stopped. Each job keeps its state and
+    outputs in its own part of ``folder``.
+
+    Nothing is copied. A job that depends on order takes all new files in one micro-batch, so they may be in any
+    order among themselves. A row behind what was handled before stops the job with an ``OutOfOrderError``.
     """
-    with session_settings(spark, {_RESUME_FOLDER_SETTING: f"{folder}/{job.__name__}"}):
+    with session_settings(spark, {_RESUME_FOLDER_SETTING: f"{folder}/{job.__name__}", _TRIGGER_SETTING: every or ""}):
         return job(spark, data_dir)
 
 
@@ -67,12 +80,13 @@ class StreamRun:
     """One run of a streaming job over the tables in a folder; use it as a context manager.
 
     With an ``order``, even ``ANY_ORDER``, the tables are replayed together from a copy that is removed when
-    the block ends; ``columns`` limits what is copied and read. Without an order, the tables' own files
+    the block ends; ``columns`` and ``where`` limit what is copied and read. Without an order, the tables' own files
     are read in place. Micro-batches and state are sized from the tables. Outputs and checkpoints go below a
     new ``folder`` and stay there.
 
     Inside :func:`resume`, the run continues an earlier one instead: it uses that run's folder, always reads
-    in place, and does not take the end of the input for the end of time.
+    in place, and does not take the end of the input for the end of time. The same holds with ``every``, the
+    trigger interval of a run that goes on until it is stopped.
     """
 
     def __init__(
@@ -82,9 +96,12 @@ class StreamRun:
         *tables: str,
         order: Sequence[str | Column] | None = None,
         columns: Sequence[str] | None = None,
+        where: Column | None = None,
+        every: str | None = None,
     ) -> None:
         kept_folder = spark.conf.get(_RESUME_FOLDER_SETTING, None)
-        self.is_resumable = kept_folder is not None
+        self.every = every or spark.conf.get(_TRIGGER_SETTING, "") or None
+        self.is_resumable = bool(kept_folder or self.every)
         self.folder = Location(spark, kept_folder) if kept_folder else new_work_folder(spark)
         self.checkpoint = self.folder / "checkpoint"
         self._spark = spark
@@ -92,6 +109,7 @@ class StreamRun:
         self._tables = tables
         self._order = order
         self._columns = columns
+        self._where = where
         self._bytes = sum(table_location(spark, data_dir, table).size() for table in tables)
         self._replay: Replay | None = None
 
@@ -112,7 +130,7 @@ class StreamRun:
         """One of the tables as a stream."""
         if self._replay:
             return self._replay.stream(table)
-        rows = stream_table(self._spark, self._data_dir, table)
+        rows = self._filtered(stream_table(self._spark, self._data_dir, table))
         return rows.select(*[name for name in rows.columns if name in self._columns]) if self._columns else rows
 
     def landing(self, table: str) -> tuple[Location, int | None]:
@@ -138,14 +156,16 @@ class StreamRun:
             self.land(share)
             query = start()
             try:
-                query.awaitTermination()
+                while not query.awaitTermination(1):
+                    self._require_no_drops(query)
+                self._require_no_drops(query)
             finally:
                 query.stop()
 
     def appended(self, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Runs an append-only stream into files and returns what it wrote."""
         output = self.folder / "output"
-        self.play(lambda: start_bulk_archive(stream, output, self.checkpoint, partition_by=partition_by))
+        self.play(lambda: start_bulk_archive(stream, output, self.checkpoint, self.every, partition_by=partition_by))
         return read_bulk_archive(self._spark, output, stream.schema)
 
     def outputs(
@@ -154,24 +174,50 @@ class StreamRun:
         step: Callable[[DataFrame, Memory], Mapping[str, DataFrame]],
         *,
         restart: bool = False,
+        order: Sequence[str | Column] | None = None,
     ) -> NamedTables:
-        """Runs a step with memory on every micro-batch, and returns the tables of its named outputs."""
-        tables = NamedTables(self._spark, self.folder)
-        self.play(lambda: start_with_memory(stream, step, tables.append, self.checkpoint), restart=restart)
+        """Runs a step with memory on every micro-batch, and returns the tables of its named outputs.
+
+        ``order`` restates the run's order if the stream no longer has those columns.
+        """
+        tables, order = NamedTables(self._spark, self.folder), self.order_to_check(order)
+        self.play(
+            lambda: start_with_memory(stream, step, tables.append, self.checkpoint, self.every, order), restart=restart
+        )
         return tables
 
     def output(
-        self, stream: DataFrame, step: Callable[[DataFrame, Memory], DataFrame], *, restart: bool = False
+        self,
+        stream: DataFrame,
+        step: Callable[[DataFrame, Memory], DataFrame],
+        *,
+        restart: bool = False,
+        order: Sequence[str | Column] | None = None,
     ) -> DataFrame:
         """Like :meth:`outputs` for a step with one output, which it reads back."""
-        tables = self.outputs(stream, lambda rows, memory: {"output": step(rows, memory)}, restart=restart)
+        tables = self.outputs(stream, lambda rows, memory: {"output": step(rows, memory)}, restart=restart, order=order)
         return tables["output"].read()
 
+    def order_to_check(self, restated: Sequence[str | Column] | None = None) -> Sequence[str | Column]:
+        """The order that each micro-batch is held to. A replay has it by construction, and needs no check."""
+        if self._replay or not self._order:
+            return ANY_ORDER
+        return self._order if restated is None else restated
+
+    def _require_no_drops(self, query: StreamingQuery) -> None:
+        """Spark's watermark discards rows that are out of order without a word, but it does count them."""
+        reports = query.recentProgress if self.order_to_check() else []
+        if any(state.numRowsDroppedByWatermark for report in reports for state in report.stateOperators):
+            raise OutOfOrderError("rows came behind the time that the job had got to, and are missing from its output")
+
+    def _filtered(self, rows: DataFrame) -> DataFrame:
+        return rows if self._where is None else rows.where(self._where)
+
     def _prepare_replay(self, folder: Location) -> Replay:
         fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
         batches = max(fewest, math.ceil(self._bytes / batch_bytes(self._spark)))
         files_per_batch = self._tasks_for(self._bytes / batches, BATCH_BYTES_PER_CORE)
-        feeds = {table: read_table(self._spark, self._data_dir, table) for table in self._tables}
+        feeds = {table: self._filtered(read_table(self._spark, self._data_dir, table)) for table in self._tables}
         return Replay(feeds, self._order, folder, batches, files_per_batch, self._columns)
 
     def _settings(self) -> dict[str, object]:
@@ -188,7 +234,8 @@ class StreamRun:
             # Merging sessions before the shuffle keeps a hot key's rows away from its one task.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **SMALL_ROW_SETTINGS,
-            **(LARGE_STATE_SETTINGS if is_large else {}),
+            **(LARGE_STATE_SETTINGS if is_large else SMALL_INPUT_SETTINGS),
+            **({BATCH_BYTES_SETTING: _WHOLE_BACKLOG_BYTES} if self.is_resumable and self._order else {}),
             **(LOCAL_DISK_SETTINGS if self.folder.uri().startswith("file:") else {}),
         }
 
