@@ -5,12 +5,12 @@ The scalar and the table function are defined in SQL, so Catalyst inlines them a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.aggregates import register_aggregate
 from sluiceway.functions.text import words_sql
 
 
@@ -55,37 +55,16 @@ def register_word_splitter(spark: SparkSession, name: str = "split_words") -> No
 def register_weighted_average(spark: SparkSession, name: str = "weighted_average") -> None:
     """Registers the aggregate ``name(value, weight)`` over integers, with exact sums.
 
-    Rows that lack either argument are left out, and a total weight of zero gives null. Spark hands a Python
-    aggregate its whole group, so pass large inputs through :func:`condense_weighted` first.
+    Rows that lack either argument are left out, and a total weight of zero gives null. Called through
+    ``aggregates.run_sql`` it stays in the JVM, sums on the map side and works on streams. Plain ``spark.sql`` gets
+    a form that hands each whole group to Arrow, which suits only small groups.
     """
+    weight = "CAST(if({0} IS NULL, NULL, {1}) AS DECIMAL(19, 0))"
+    register_aggregate(spark, name, f"try_divide(double(sum({{0}} * {weight})), double(sum({weight})))")
 
     def average(values: pa.Array, weights: pa.Array) -> float | None:
-        pairs = [pair for pair in zip(values.to_pylist(), weights.to_pylist()) if None not in pair]
-        total_weight = sum(int(weight) for _, weight in pairs)
-        return sum(int(value) * int(weight) for value, weight in pairs) / total_weight if total_weight else None
+        values, weights = (column.cast(pa.decimal256(19)) for column in (values, weights))
+        total_weight = pc.sum(weights.filter(values.is_valid())).as_py()
+        return float(pc.sum(pc.multiply(values, weights)).as_py()) / float(total_weight) if total_weight else None
 
     spark.udf.register(name, F.arrow_udf(average, "double"))
-
-
-def condense_weighted(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Shrinks each group, on the map side, to two rows with the same weighted average.
-
-    The value 1 gets the group's weighted sum as its weight, and the value 0 the rest of the total weight.
-    """
-    weighted_sum, total_weight = _weighted_sums(value, weight)
-    sums = rows.groupBy(*keys).agg(weighted_sum.alias("_weighted"), total_weight.alias("_weight"))
-    stand_ins = F.array(
-        F.struct(F.lit(1).alias(value), F.col("_weighted").alias(weight)),
-        F.struct(F.lit(0).alias(value), (F.col("_weight") - F.col("_weighted")).alias(weight)),
-    )
-    return sums.select(*keys, F.inline(stand_ins))
-
-
-def weighted_average(value: str, weight: str) -> Column:
-    """The same aggregate as a column, for streams: they accept no aggregate that is written in Python."""
-    return F.try_divide(*[exact.cast("double") for exact in _weighted_sums(value, weight)])
-
-
-def _weighted_sums(value: str, weight: str) -> tuple[Column, Column]:
-    wide_weight = F.when(F.col(value).isNotNull(), F.col(weight).cast("decimal(19, 0)"))
-    return F.sum(F.col(value) * wide_weight), F.sum(wide_weight)

@@ -58,3 +58,4 @@ NUMBERS = numbers_sql("number_lines")
 NAMED_READINGS = "(SELECT * FROM readings WHERE id IS NOT NULL)"
 TIMED_READINGS = "(SELECT * FROM readings WHERE ts IS NOT NULL)"
 COMPLETE_READINGS = "(SELECT * FROM readings WHERE id IS NOT NULL AND ts IS NOT NULL AND vc IS NOT NULL)"
+MEASURED_READINGS = "(SELECT * FROM readings WHERE id IS NOT NULL AND vc IS NOT NULL)"

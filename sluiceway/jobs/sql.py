@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sluiceway.functions.aggregates import run_sql
 from sluiceway.functions.parsing import valid_numbers
-from sluiceway.functions.registry import (
-    condense_weighted,
-    register_text_hash,
-    register_weighted_average,
-    weighted_average,
-)
+from sluiceway.functions.registry import register_text_hash, register_weighted_average
 from sluiceway.jobs.common import TOP_PLACES, stored_readings
 from sluiceway.jobs.common_sql import NUMBERS
 from sluiceway.operators.ranking import top_rows
 from sluiceway.operators.sql import expose, start_insert
-from sluiceway.sinks.tables import UpsertTable
+from sluiceway.sinks.tables import BatchTable, UpsertTable
 from sluiceway.sources.tables import read_table
+from sluiceway.streaming.queries import start
 from sluiceway.streaming.runs import StreamRun
 
 _SUM_PER_GATEWAY = "SELECT id, sum(vc) AS sum_vc FROM gateway_levels WHERE id > 5 GROUP BY id"
+_AVERAGE_PER_CREW = "SELECT crew, weighted_average(score, weight) AS weighted_avg FROM crew_scores GROUP BY crew"
+_AVERAGES_SCHEMA = "crew string, weighted_avg double"
+_CREWS_PER_BAND = """
+    SELECT floor(weighted_avg) AS band, count(*) AS n_crews,
+           min(weighted_avg) AS lowest_avg, max(weighted_avg) AS highest_avg
+    FROM {averages} WHERE weighted_avg IS NOT NULL GROUP BY band
+"""
+_BANDS_SCHEMA = "band bigint, n_crews bigint, lowest_avg double, highest_avg double"
 
 GATEWAY_SUMS_SQL = "SELECT gateway AS id, sum(vc)::BIGINT AS sum_vc FROM readings WHERE gateway > 5 GROUP BY gateway"
 
@@ -30,7 +36,7 @@ def sql_sum_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamRun(spark, data_dir, "readings") as run:
         _declare_gateway_levels(run.stream("readings"))
         target = UpsertTable(spark, run.folder / "sums", "id int, sum_vc bigint", keys=["id"])
-        run.play(lambda: start_insert(spark, _SUM_PER_GATEWAY, target, run.checkpoint))
+        run.play(lambda: start_insert(spark, _SUM_PER_GATEWAY, target, run.checkpoint, run.every))
         return target.read()
 
 
@@ -86,21 +92,48 @@ WEIGHTED_AVERAGES_SQL = """
 def weighted_score_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Computes each crew's weighted average score with the registered aggregate ``weighted_average``."""
     register_weighted_average(spark)
-    return spark.sql(
-        "SELECT crew, weighted_average(score, weight) AS weighted_avg FROM {scores} GROUP BY crew",
-        scores=condense_weighted(read_table(spark, data_dir, "scores"), ["crew"], "score", "weight"),
-    )
+    expose(read_table(spark, data_dir, "scores"), "crew_scores")
+    return run_sql(spark, _AVERAGE_PER_CREW)
 
 
 def weighted_score_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps a table of each crew's weighted average score up to date as scores come in."""
+    register_weighted_average(spark)
     with StreamRun(spark, data_dir, "scores") as run:
-        averages = run.stream("scores").groupBy("crew").agg(weighted_average("score", "weight").alias("weighted_avg"))
-        target = UpsertTable(spark, run.folder / "averages", "crew string, weighted_avg double", keys=["crew"])
-        run.play(lambda: start_insert(spark, averages, target, run.checkpoint))
+        expose(run.stream("scores"), "crew_scores")
+        target = UpsertTable(spark, run.folder / "averages", _AVERAGES_SCHEMA, keys=["crew"])
+        run.play(lambda: start_insert(spark, _AVERAGE_PER_CREW, target, run.checkpoint, run.every))
         return target.read()
 
 
+SCORE_BANDS_SQL = f"""
+    SELECT floor(weighted_avg)::BIGINT AS band, count(*) AS n_crews,
+           min(weighted_avg) AS lowest_avg, max(weighted_avg) AS highest_avg
+    FROM ({WEIGHTED_AVERAGES_SQL}) WHERE weighted_avg IS NOT NULL GROUP BY band
+"""
+
+
+def sql_stream_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups the crews by their changing average score, keeping a table of those bands up to date.
+
+    A band's extremes cannot be taken back when a crew leaves it, so each micro-batch groups the stored averages
+    anew: one narrow row per crew, and no scores.
+    """
+    register_weighted_average(spark)
+    with StreamRun(spark, data_dir, "scores") as run:
+        averages = UpsertTable(spark, run.folder / "averages", _AVERAGES_SCHEMA, keys=["crew"])
+        bands = BatchTable(spark, run.folder / "bands", StructType.fromDDL(_BANDS_SCHEMA))
+
+        def regroup(changed: DataFrame, batch_id: int) -> None:
+            averages.upsert(changed, batch_id)
+            bands.replace(spark.sql(_CREWS_PER_BAND, averages=averages.read()), batch_id)
+
+        expose(run.stream("scores"), "crew_scores")
+        writer = run_sql(spark, _AVERAGE_PER_CREW).writeStream.outputMode("update").foreachBatch(regroup)
+        run.play(lambda: start(writer, run.checkpoint, run.every))
+        return bands.read()
+
+
 TWO_LARGEST_NUMBERS_SQL = f"""
     SELECT (row_number() OVER (ORDER BY num DESC))::INTEGER AS place, num FROM {NUMBERS} WHERE num > 0
     QUALIFY place <= 2

@@ -6,12 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions import folds
-from sluiceway.functions.parsing import valid_readings
-from sluiceway.jobs.common import BY_ARRIVAL, BY_SEQ, PATIENCE, SILENCE_MS, stored_readings, with_arrival_ms
-from sluiceway.jobs.common_sql import ARRIVAL_MS, NAMED_READINGS, PARSED_LINES
-from sluiceway.operators.timers import DEADLINE, fire_timers, ordered_timers, set_timers, silences
+from sluiceway.functions.parsing import READING_FIELDS, valid_readings
+from sluiceway.jobs.common import (
+    BY_ARRIVAL,
+    BY_SEQ,
+    HIGH_LEVEL,
+    PATIENCE,
+    PER_SENSOR,
+    SILENCE_MS,
+    having,
+    stored_readings,
+    with_arrival_ms,
+)
+from sluiceway.jobs.common_sql import ARRIVAL_MS, COMPLETE_READINGS, NAMED_READINGS, PARSED_LINES, with_progress_sql
+from sluiceway.operators.timers import (
+    DEADLINE,
+    FIRED_AT,
+    SET_AT,
+    TimerRules,
+    cancellable_timers,
+    fire_timers,
+    ordered_timers,
+    set_timers,
+    silences,
+)
 from sluiceway.streaming.clock import as_heartbeats
-from sluiceway.streaming.runs import StreamRun
+from sluiceway.streaming.memory import Memory
+from sluiceway.streaming.runs import ANY_ORDER, StreamRun
 
 _END_OF_CLOCK = f"(SELECT max({ARRIVAL_MS}) FROM readings)"
 
@@ -24,7 +45,37 @@ def event_time_timers(spark: SparkSession, data_dir: str, delay: int = 5) -> Dat
     """Fires a timer ``delay`` seconds after each reading's own time, once event time has safely passed it."""
     with StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, columns=["line"]) as run:
         timers = set_timers(valid_readings(run.stream("sensor_lines")), ["id"], "ts", delay)
-        return run.output(timers, lambda new, memory: fire_timers(new, delay, PATIENCE.wait, memory))
+        return run.output(timers, lambda new, memory: fire_timers(new, delay, PATIENCE.wait, memory), order=ANY_ORDER)
+
+
+FIRED_UNCANCELLED_TIMERS_SQL = f"""
+    WITH events AS (
+        SELECT *, ts::HUGEINT + 9 AS due,
+               min(seq) FILTER (vc <= 10) OVER (PARTITION BY id ORDER BY seq DESC) AS cancelled_at
+        FROM {with_progress_sql(COMPLETE_READINGS)}
+    ), timers AS (
+        SELECT min(seq) AS seq, id, due, cancelled_at FROM events
+        WHERE vc > 10 AND coalesce(progress < due, true) GROUP BY id, due, cancelled_at
+    )
+    SELECT timers.seq AS set_seq, id, (due - 4)::BIGINT AS deadline, advances.seq AS fired_seq
+    FROM timers ASOF JOIN (SELECT seq, ts::HUGEINT AS ts FROM events WHERE coalesce(ts > progress, true)) AS advances
+        ON timers.due <= advances.ts
+    WHERE coalesce(advances.seq < cancelled_at, true)
+    UNION ALL SELECT seq, id, (due - 4)::BIGINT, seq FROM events WHERE vc > 10 AND progress >= due
+"""
+
+
+def cancellable_event_timers(spark: SparkSession, data_dir: str, delay: int = 5) -> DataFrame:
+    """Reports high water that no low reading has called off by the time ``delay`` seconds have safely passed."""
+    is_high = F.col("vc") > HIGH_LEVEL
+    rules = TimerRules(cancels=~is_high, sets=is_high, deadline=F.try_add("ts", F.lit(delay)))
+
+    def fire(readings: DataFrame, memory: Memory) -> DataFrame:
+        fired = cancellable_timers(readings, PER_SENSOR, "ts", rules, PATIENCE.wait, memory)
+        return fired.select(F.col(SET_AT).alias("set_seq"), "id", DEADLINE, F.col(FIRED_AT).alias("fired_seq"))
+
+    with StreamRun(spark, data_dir, "readings", order=BY_SEQ, columns=["seq", *READING_FIELDS]) as run:
+        return run.output(having(run.stream("readings"), *READING_FIELDS), fire)
 
 
 FIRED_ARRIVAL_TIMERS_SQL = f"""

@@ -2,27 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from typing import Any
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.functions import folds
-from sluiceway.functions.parsing import OK, classify_readings, field
-from sluiceway.jobs.common_sql import floor_sql, parsed_sql
+from sluiceway.functions.parsing import OK, classify_readings, field, valid_readings
+from sluiceway.functions.text import decode_utf8
+from sluiceway.jobs.common import PATIENCE, TUMBLING
+from sluiceway.jobs.common_sql import COUNT_AND_SUM, EARLIER_ROWS, floor_sql, parsed_sql
+from sluiceway.operators.lateness import Patience, close_windows, too_late_rows
+from sluiceway.operators.windows import WINDOW_END
 from sluiceway.sinks.tables import BatchTable, MergedTable
 from sluiceway.sinks.topics import StoredTopic, header, to_messages
 from sluiceway.sources.tables import read_table
-from sluiceway.sources.topics import RECORD_KEY, FetchedLogSource, Subscription, start_consumer
-from sluiceway.streaming.queries import start
+from sluiceway.sources.topics import (
+    RECORD_KEY,
+    FetchedLogSource,
+    Subscription,
+    shard_values,
+    start_consumer,
+    track_record_progress,
+)
+from sluiceway.streaming.memory import Memory
+from sluiceway.streaming.queries import start, start_with_memory
 from sluiceway.streaming.runs import ANY_ORDER, StreamRun
 
 SOURCE_TOPIC = "sensor-lines"
 TARGET_TOPIC = "ws"
+TOTALS_TOPIC = "window-totals"
 EVERYTHING = Subscription(SOURCE_TOPIC, group="sluiceway", start="earliest")
 COMMITTED = replace(EVERYTHING, committed_only=True)
 
+_Sink = Callable[[Any, int], None]
 _DRILL_FAILURE = "recovery drill: failing on purpose between publishing and saving progress"
 
 # In hexadecimal: one UTF-8 character, or the longest start of one, or else any single byte.
@@ -93,18 +110,18 @@ def topic_to_sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             quarantine.append(classified.where(~is_valid).select(*RECORD_KEY, "status", "line"), batch_id)
             totals.merge(folds.with_partials(classified.where(is_valid), sums), batch_id)
 
-        run.play(lambda: start_consumer(source, COMMITTED, store, run.checkpoint), restart=True)
+        run.play(lambda: start_consumer(source, COMMITTED, store, run.checkpoint, run.every), restart=True)
         return totals.read()
 
 
 RELAYED_LINES_SQL = f"SELECT shard AS source_shard, log_offset AS source_offset, line FROM ({TOPIC_LINES_SQL})"
 
 
-def topic_relay_exactly_once(spark: SparkSession, data_dir: str, fail_after_batch: int | None = 0) -> DataFrame:
+def topic_relay_exactly_once(spark: SparkSession, data_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """Copies the topic to another and returns what a reader of the copy sees.
 
-    Unless ``fail_after_batch`` is None, the run includes a recovery drill: it fails once, after it has
-    published that micro-batch and before its progress is saved, and is then started again.
+    With ``fail_after_batch`` the run is a recovery drill: it fails once, after it has published that micro-batch
+    and before its progress is saved, and is then started again.
     """
     origin = {"source_shard": F.col("shard"), "source_offset": F.col("log_offset")}
     with _topic_run(spark, data_dir) as run:
@@ -113,17 +130,10 @@ def topic_relay_exactly_once(spark: SparkSession, data_dir: str, fail_after_batc
         def relay(lines: DataFrame, batch_id: int) -> None:
             target.publish(to_messages(lines, F.col("line"), origin), batch_id)
 
-        def relay_then_fail(lines: DataFrame, batch_id: int) -> None:
-            relay(lines, batch_id)
-            if batch_id == fail_after_batch:
-                raise RuntimeError(_DRILL_FAILURE)
-
-        try:
-            run.play(lambda: start_consumer(source, EVERYTHING, relay_then_fail, run.checkpoint))
-        except StreamingQueryException as failure:
-            if _DRILL_FAILURE not in str(failure):
-                raise
-            run.play(lambda: start_consumer(source, EVERYTHING, relay, run.checkpoint))
+        def start_relay(sink: _Sink) -> StreamingQuery:
+            return start_consumer(source, EVERYTHING, sink, run.checkpoint, run.every)
+
+        _play(run, start_relay, relay, fail_after_batch)
     return target.read().select(
         header("source_shard").cast("int").alias("source_shard"),
         header("source_offset").cast("bigint").alias("source_offset"),
@@ -131,6 +141,73 @@ def topic_relay_exactly_once(spark: SparkSession, data_dir: str, fail_after_batc
     )
 
 
+_RECORD_TIME = f"{floor_sql('epoch_us(create_time)', 1_000_000)} // 1000000"
+_TIMED_RECORDS = f"""(
+    SELECT *, {_LINE} AS line, {floor_sql("time", 10)} + 10 AS window_end,
+           max(time) OVER (PARTITION BY shard ORDER BY log_offset {EARLIER_ROWS}) AS progress
+    FROM (SELECT *, {_RECORD_TIME} AS time FROM {_RECORDS})
+)"""
+CLOSED_WINDOW_TOTALS_SQL = f"""
+    SELECT id, window_end, {COUNT_AND_SUM} FROM {parsed_sql(_TIMED_RECORDS)}
+    WHERE coalesce(progress < window_end + 3, true) AND window_end + 3 <= (
+        SELECT min(reached) FROM (SELECT max({_RECORD_TIME}) AS reached FROM topic_records GROUP BY shard)
+    )
+    GROUP BY id, window_end
+"""
+
+
+def topic_window_relay(spark: SparkSession, data_dir: str, fail_after_batch: int | None = None) -> DataFrame:
+    """Publishes each sensor's totals per 10 seconds of record time to a second topic, and reads that back.
+
+    A reading is late by the time of its own shard, and a window closes by that of the slowest shard, so it does not
+    matter how the shards interleave. Late readings go to a table of their own. ``fail_after_batch`` makes the run a
+    recovery drill, as in :func:`topic_relay_exactly_once`.
+    """
+    sums = {"n": folds.count(), "vc_sum": folds.total("vc")}
+    shards = list(shard_values(read_table(spark, data_dir, "topic_records"), F.count("*")))
+    with _topic_run(spark, data_dir) as run:
+        source, target = _source(spark, data_dir, run), StoredTopic(spark, run.folder, TOTALS_TOPIC)
+        late_readings = BatchTable(spark, run.folder / "late")
+
+        def close(fetched: DataFrame, memory: Memory) -> tuple[DataFrame, DataFrame]:
+            records = source.settle(fetched, EVERYTHING, memory).select(
+                *RECORD_KEY, F.unix_seconds("create_time").alias("time"), decode_utf8(F.col("msg_value")).alias("line")
+            )
+            tracked = track_record_progress(memory.reuse(records), "time", shards, memory)
+            readings = tracked._replace(rows=memory.reuse(valid_readings(tracked.rows)))
+            totals = close_windows(readings, ["id"], "time", TUMBLING, sums, PATIENCE.wait, memory)
+            return totals, too_late_rows(readings, "time", TUMBLING, Patience(PATIENCE.wait))
+
+        def publish(outputs: tuple[DataFrame, DataFrame], batch_id: int) -> None:
+            totals, late = outputs
+            late_readings.append(late, batch_id)
+            origin = {"id": F.col("id"), WINDOW_END: F.col(WINDOW_END)}
+            target.publish(to_messages(totals, F.to_json(F.struct(WINDOW_END, *sums)), origin, F.col("id")), batch_id)
+
+        def start_relay(sink: _Sink) -> StreamingQuery:
+            return start_with_memory(source.fetch(EVERYTHING, run.checkpoint), close, sink, run.checkpoint, run.every)
+
+        _play(run, start_relay, publish, fail_after_batch)
+    total = F.from_json(F.col("value").cast("string"), f"{WINDOW_END} bigint, n bigint, vc_sum bigint")
+    return target.read().select(F.col("key").cast("string").alias("id"), total.alias("total")).select("id", "total.*")
+
+
+def _play(run: StreamRun, start_into: Callable[[_Sink], StreamingQuery], sink: _Sink, fail_after: int | None) -> None:
+    """Runs a query into a sink. With ``fail_after``, it fails once that batch is in the sink, and starts again."""
+
+    def sink_then_fail(outputs: object, batch_id: int) -> None:
+        sink(outputs, batch_id)
+        if batch_id == fail_after:
+            raise RuntimeError(_DRILL_FAILURE)
+
+    try:
+        run.play(lambda: start_into(sink_then_fail))
+    except StreamingQueryException as failure:
+        if _DRILL_FAILURE not in str(failure):
+            raise
+        run.play(lambda: start_into(sink))
+
+
 UNKEYED_MESSAGES_SQL = """
     SELECT 'ws' AS topic, NULL::VARCHAR AS key_text, line AS value_text, strlen(line)::INTEGER AS value_bytes
     FROM sensor_lines
@@ -159,7 +236,7 @@ def _publish_lines(spark: SparkSession, data_dir: str, key: Column | None) -> Da
         topic = StoredTopic(spark, run.folder, TARGET_TOPIC)
         messages = to_messages(run.stream("sensor_lines"), F.col("line"), {"seq": F.col("seq")}, key)
         writer = messages.writeStream.foreachBatch(topic.publish)
-        run.play(lambda: start(writer, run.checkpoint), restart=True)
+        run.play(lambda: start(writer, run.checkpoint, run.every), restart=True)
     return topic.read().select(
         "topic",
         F.col("key").cast("string").alias("key_text"),
@@ -172,7 +249,7 @@ def _publish_lines(spark: SparkSession, data_dir: str, key: Column | None) -> Da
 def _consumed_lines(spark: SparkSession, data_dir: str, subscription: Subscription) -> DataFrame:
     with _topic_run(spark, data_dir) as run:
         source, lines = _source(spark, data_dir, run), BatchTable(spark, run.folder / "lines")
-        run.play(lambda: start_consumer(source, subscription, lines.append, run.checkpoint))
+        run.play(lambda: start_consumer(source, subscription, lines.append, run.checkpoint, run.every))
         return lines.read()
 
 

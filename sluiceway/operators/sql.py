@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.aggregates import run_sql
 from sluiceway.sinks.tables import UpsertTable
 from sluiceway.storage import PathLike
 from sluiceway.streaming.queries import start
@@ -34,5 +35,5 @@ def start_insert(
 
     Each micro-batch writes only the keys whose result changed.
     """
-    result = spark.sql(query) if isinstance(query, str) else query
+    result = run_sql(spark, query) if isinstance(query, str) else query
     return start(result.writeStream.outputMode("update").foreachBatch(target.upsert), checkpoint, every)

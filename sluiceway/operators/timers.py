@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions import folds
 from sluiceway.functions.times import shifted
+from sluiceway.operators.progress import PROGRESS, track_progress
+from sluiceway.operators.running import running
 from sluiceway.operators.sessions import stream_sessions
 from sluiceway.operators.windows import WINDOW_END, WINDOW_START
+from sluiceway.plans.pieces import Series
 from sluiceway.streaming.clock import CLOCK, clock_to_time, with_clock
 from sluiceway.streaming.memory import WHOLE_TABLE, Memory
 
-DEADLINE = "deadline"
+DEADLINE, SET_AT, FIRED_AT = "deadline", "set_at", "fired_at"
 
 
 def set_timers(rows: DataFrame, keys: Sequence[str], time: str, delay: int) -> DataFrame:
@@ -37,6 +42,71 @@ def fire_timers(timers: DataFrame, delay: int, wait: int, memory: Memory = WHOLE
     return pending.where(is_due)
 
 
+@dataclass(frozen=True, eq=False)
+class TimerRules:
+    """What a row does to the timers of its key, as expressions on the row.
+
+    Attributes:
+        cancels: Whether it cancels all that are pending.
+        sets: Whether it then sets one, unless an equal one is pending.
+        deadline: The time of that timer. A null deadline never comes.
+    """
+
+    cancels: Column
+    sets: Column
+    deadline: Column
+
+
+def cancellable_timers(
+    rows: DataFrame, series: Series, time: str, rules: TimerRules, wait: int, memory: Memory = WHOLE_TABLE
+) -> DataFrame:
+    """Fires each timer after the first row, of any key, with which the largest time exceeds its deadline plus ``wait``.
+
+    The order is one integer position, unique over all keys. Returns the keys, ``deadline``, and the positions
+    ``set_at`` and ``fired_at``. Only pending timers stay in memory, so a late row can set a fired timer again,
+    which then fires at once.
+
+    Nothing steps through the rows. One backward scan finds each timer's next cancellation, another finds the row
+    that takes time past it, and the earlier of the two decides.
+    """
+    (position,) = series.order
+    slot = memory.slot("cancellable-timers")
+    judged = {DEADLINE: F.when(rules.sets, rules.deadline.cast("bigint")), "_cancels": rules.cancels}
+    narrow = rows.withColumns(judged).select(*series.keys, F.col(position).alias(SET_AT), time, *judged)
+    events = memory.reuse(track_progress(narrow, time, [SET_AT], memory).rows)
+    timer_columns = [*series.keys, DEADLINE, SET_AT]
+
+    is_overdue = (shifted(F.col(DEADLINE), wait) < F.col(PROGRESS)).eqNullSafe(True)
+    at_once = events.where(is_overdue).select(*timer_columns, F.col(SET_AT).alias(FIRED_AT))
+    requests = slot.with_recalled(events.where(F.col(DEADLINE).isNotNull() & ~is_overdue).select(*timer_columns))
+    cancels = events.where("_cancels").select(*series.keys, SET_AT, F.col(SET_AT).alias("_cancelled_at"))
+    timers = memory.reuse(_distinct_timers(requests, cancels, series.keys))
+
+    advances = events.where(F.col(time).isNotNull() & ~(F.col(time) <= F.col(PROGRESS)).eqNullSafe(True))
+    outcomes = memory.reuse(_with_firing_row(timers, advances.select(time, SET_AT).toDF("_time", SET_AT), wait))
+    slot.keep(outcomes.where(F.col(FIRED_AT).isNull() & F.col("_cancelled_at").isNull()).select(*timer_columns))
+    fired = outcomes.where(F.coalesce(F.col(FIRED_AT) < F.col("_cancelled_at"), F.col(FIRED_AT).isNotNull()))
+    return at_once.union(fired.select(*timer_columns, FIRED_AT))
+
+
+def _distinct_timers(requests: DataFrame, cancels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first request for each deadline between two cancellations, with the position of the next cancellation."""
+    merged = requests.unionByName(cancels, allowMissingColumns=True).withColumn("_backwards", F.bitwise_not(SET_AT))
+    merged = merged.withColumn("_is_cancel", F.col(DEADLINE).isNull())
+    backwards = Series(keys, ["_backwards", "_is_cancel"])
+    scanned = running(merged, backwards, {"_cancelled_at": folds.lowest("_cancelled_at")}).where(~F.col("_is_cancel"))
+    return scanned.groupBy(*keys, DEADLINE, "_cancelled_at").agg(F.min(SET_AT).alias(SET_AT))
+
+
+def _with_firing_row(timers: DataFrame, advances: DataFrame, wait: int) -> DataFrame:
+    """Adds the position of the first advance of time beyond each timer's deadline plus ``wait``, if there is one."""
+    due = timers.withColumn("_time", shifted(F.col(DEADLINE), wait))
+    merged = due.unionByName(advances, allowMissingColumns=True)
+    merged = merged.withColumns({"_backwards": F.bitwise_not("_time"), "_is_advance": F.col(DEADLINE).isNull()})
+    first_beyond = {FIRED_AT: folds.lowest(F.when(F.col("_is_advance"), F.col(SET_AT)))}
+    return running(merged, Series([], ["_backwards", "_is_advance", SET_AT]), first_beyond).where(~F.col("_is_advance"))
+
+
 def ordered_timers(stream: DataFrame, keys: Sequence[str], time: str, delay: int) -> DataFrame:
     """Emits each distinct key and ``deadline`` of a time-ordered stream once any row's time reaches it.
 
