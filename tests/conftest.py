@@ -6,7 +6,7 @@ import pytest
 from sluiceway.plans.pieces import MIN_PIECE_ROWS_SETTING
 from sluiceway.session import build_session, session_settings
 from sluiceway.storage import SHARED_FOLDER_SETTING
-from sluiceway.streaming.runs import LOCAL_DISK_SETTINGS
+from sluiceway.streaming.runs import LARGE_STATE_SETTINGS, LOCAL_DISK_SETTINGS
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -35,8 +35,19 @@ def tiny_pieces(spark):
         yield
 
 
+@pytest.fixture(params=["heap", "rocksdb"])
+def either_store(request, spark):
+    """Runs a test on the state store of small inputs and on that of large ones."""
+    store = LARGE_STATE_SETTINGS if request.param == "rocksdb" else {}
+    counted = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with session_settings(spark, {**store, **counted, "spark.sql.shuffle.partitions": 3}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def stored_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to run the tests on stored tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -2,7 +2,10 @@
 
 from sluiceway.jobs import (
     alerts,
+    board,
+    custom,
     delivery,
+    drills,
     generated,
     joins,
     lateness,
@@ -16,6 +19,7 @@ from sluiceway.jobs import (
     tables,
     timers,
     topics,
+    upgrades,
     windows,
     words,
 )
@@ -107,4 +111,14 @@ EXACT_JOBS = {
     words.word_count_running: words.RUNNING_WORD_COUNT_SQL,
     words.split_words_lateral: words.WORD_LENGTHS_SQL,
     words.split_words_left_lateral: words.WORD_LENGTHS_OF_ALL_LINES_SQL,
+    board.live_alarm_board: board.BOARD_PER_DELIVERY_SQL,
+    drills.window_relay_drill: topics.CLOSED_WINDOW_TOTALS_SQL,
+    upgrades.saved_state_upgrade: upgrades.ALERTS_ABOVE_MEAN_SQL,
+    sql.sql_stream_score_bands: sql.SCORE_BANDS_SQL,
+    timers.cancellable_event_timers: timers.FIRED_UNCANCELLED_TIMERS_SQL,
+    custom.window_custom_accumulator: custom.LARGEST_RISES_SQL,
+    custom.window_custom_process: custom.FAR_FROM_MEDIAN_SQL,
+    custom.named_table_aggregate: custom.LEVEL_RANGES_SQL,
+    topics.topic_window_relay: topics.CLOSED_WINDOW_TOTALS_SQL,
+    drills.topic_relay_drill: topics.RELAYED_LINES_SQL,
 }

@@ -1,10 +1,12 @@
 """Every job with an exact result equals its SQL, on stored, awkward and empty tables."""
 
+import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from sluiceway.jobs.upgrades import saved_state_upgrade
 from sluiceway.plans.pieces import MIN_PIECE_ROWS_SETTING
 from sluiceway.session import session_settings
 from sluiceway.streaming.runs import MIN_BATCHES_SETTING
@@ -33,6 +35,7 @@ def results(request, spark):
     yield {
         (job, tables): pool.submit(run, job, request.getfixturevalue(tables), SETTINGS[tables])
         for job, tables in ((case["job"], case["tables"]) for case in cases)
+        if tables != "stored_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
@@ -44,4 +47,5 @@ def test_job_equals_its_sql(request, results, job, tables):
     columns, rows = results[job, tables].result()
     assert columns == expected_columns
     assert rows == Counter(expected_rows)
-    assert rows or tables == "empty_dir"
+    # The awkward tables end before the upgrade; the tests of savepoints move it into their range.
+    assert rows or tables == "empty_dir" or (job, tables) == (saved_state_upgrade, "awkward_dir")

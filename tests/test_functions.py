@@ -6,15 +6,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException, StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.aggregates import run_sql
 from sluiceway.functions.parsing import classify_readings, valid_numbers, valid_readings
-from sluiceway.functions.registry import (
-    condense_weighted,
-    register_text_hash,
-    register_weighted_average,
-    register_word_splitter,
-)
+from sluiceway.functions.registry import register_text_hash, register_weighted_average, register_word_splitter
 from sluiceway.functions.text import decode_utf8, explode_words
 from sluiceway.jobs.routing import sensor_line_ingest
 from sluiceway.operators.mapping import TaskMapping, map_with_lifecycle
@@ -101,15 +98,13 @@ def test_the_outer_splitter_keeps_lines_without_words(spark):
     assert bag(outer) == Counter([*words, (" ", None, None, None)])
 
 
-@pytest.mark.parametrize("condensed", [False, True])
-def test_weighted_average_is_exact_with_and_without_condensing(spark, condensed):
+@pytest.mark.parametrize("sql", [SparkSession.sql, run_sql])
+def test_weighted_average_is_exact_in_both_forms(spark, sql):
     big = 2**31 - 1
     rows = [("a", 80, 3), ("a", 90, 4), ("a", 95, 4), ("a", None, 9), ("zero", 1, 2), ("zero", 5, -2)]
     scores = table(spark, "crew string, score int, weight int", rows + [(None, big, big)] * 5)
-    if condensed:
-        scores = condense_weighted(scores, ["crew"], "score", "weight")
     register_weighted_average(spark, "my_average")
-    result = spark.sql("SELECT crew, my_average(score, weight) FROM {scores} GROUP BY crew", scores=scores)
+    result = sql(spark, "SELECT crew, my_average(score, weight) FROM {scores} GROUP BY crew", scores=scores)
     assert dict(result.collect()) == {"a": 980 / 11, "zero": None, None: big}
 
 

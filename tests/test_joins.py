@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -57,7 +58,7 @@ def test_streams_with_hot_keys_spread_over_lanes(spark, tmp_path, tiny_pieces, n
 
 
 @pytest.mark.parametrize("name", TIME_JOINS)
-def test_streams_let_go_of_rows_that_can_no_longer_match(spark, tmp_path, name):
+def test_streams_let_go_of_rows_that_can_no_longer_match(spark, tmp_path, either_store, name):
     left = stream(spark, tmp_path / "left", LEFT, [[*side(1), ("a", 0, 1_000)]])
     right = stream(spark, tmp_path / "right", RIGHT, [[*side(2), ("b", 0, 1_000)]])
     _, ended = drain(TIME_JOINS[name][0](left, right), tmp_path)
@@ -115,3 +116,32 @@ def test_late_rows_are_judged_by_the_slower_side(spark, tmp_path):
 
     assert in_batches(spark, tmp_path, BOTH, [rows[:3], rows[3:]], step) == [Counter([(10, 11)]), Counter([(9, 11)])]
     assert late == Counter([("left", 2), ("right", 3)])
+
+
+@pytest.mark.parametrize(("name", "needed"), [("window", 10), ("around", 3)])
+@pytest.mark.parametrize("early", [[], [("left", "k", 0, 5)]], ids=["empty", "ended"])
+def test_a_quiet_side_does_not_make_the_other_one_hold_its_rows(spark, tmp_path, name, needed, early):
+    def step(batch, memory):
+        both = batched(TIME_JOINS[name][0], batch)
+        return both.pairs(both.merged, memory)
+
+    busy = [("right", "k", time, time) for time in range(400)]
+    in_batches(spark, tmp_path, BOTH, [early + busy[:200], busy[200:]], step)
+    assert BatchTable(spark, tmp_path / "joinable-rows-1").read().count() == needed
+
+
+def test_rows_held_for_a_quiet_side_are_written_once_and_read_only_within_reach(spark, tmp_path):
+    busy = [("right", "k", time, time) for time in range(300)]
+    batches = [*thirds(busy), [("left", "k", 300, 150)], [("left", "k", 301, 298)]]
+    batches_read = []
+
+    def step(batch, memory):
+        both = batched(IntervalJoin(["key"], "left_time", "right_time", -2, 2, wait=3), batch, ["no"])
+        pairs = both.pairs_and_late_rows(both.merged, memory).pairs
+        batches_read.append({Path(file).parent.name.split("-")[0] for file in pairs.inputFiles()})
+        return pairs.select("right_time")
+
+    emitted = in_batches(spark, tmp_path, BOTH, batches, step)
+    assert [sorted(time for (time,) in pairs) for pairs in emitted[3:]] == [[*range(148, 153)], [*range(296, 300)]]
+    assert batches_read == [set(), set(), set(), {"1"}, {"2"}]
+    assert spark.read.parquet(str(tmp_path / "held-rows-2" / "*-*")).count() == len(busy)

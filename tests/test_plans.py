@@ -96,6 +96,7 @@ def test_a_rule_names_the_real_partition(spark):
         (words.split_words_lateral, 0),
         (words.split_words_left_lateral, 0),
         (rolling.rolling_max_by, 1),
+        (sql.weighted_score_average, 1),
         (windows.event_window_sliding, 1),
         (windows.window_top_levels, 2),
     ],
@@ -116,3 +117,8 @@ def test_filters_and_projections_reach_the_scan(spark, stored_dir, capsys):
     assert "EqualTo(id,s1)" in plan_of(routing.sensor_filter(spark, stored_dir), capsys)
     plan = plan_of(sql.sql_view_chain(spark, stored_dir), capsys)
     assert "GreaterThan(gateway,7)" in plan and "ReadSchema: struct<vc:int,gateway:int>" in plan
+
+
+def test_the_weighted_average_sums_before_its_shuffle(spark, stored_dir, capsys):
+    plan = plan_of(sql.weighted_score_average(spark, stored_dir), capsys)
+    assert plan[plan.index("Exchange") :].count("partial_sum") == 2

@@ -88,7 +88,7 @@ def test_a_long_gap_bridges_later_rows_across_pieces(spark, tiny_pieces):
     assert bag(table_sessions(rows, Series(["key"], ["time"]), F.col("gap"), F.count("*"))) == SPAN_SESSIONS
 
 
-def test_a_long_gap_bridges_later_rows_across_batches(spark, tmp_path):
+def test_a_long_gap_bridges_later_rows_across_batches(spark, tmp_path, either_store):
     spans = [("k", *span) for span in [*SPANS, (99, 1)]]
     rows = stream(spark, tmp_path / "in", f"{SCHEMA}, gap int", [spans[:2], spans[2:]])
     sessions = stream_sessions(rows, ["key"], "time", F.col("gap"), F.count("*").alias("n"))
@@ -102,7 +102,7 @@ def test_a_row_exactly_at_the_deadline_cancels_it_even_batches_later(spark, tmp_
     assert drain(alerts, tmp_path)[0] == Counter([("k", 10, 2)])
 
 
-def test_ordered_timers_fire_once_when_any_row_reaches_them(spark, tmp_path):
+def test_ordered_timers_fire_once_when_any_row_reaches_them(spark, tmp_path, either_store):
     rows = stream(spark, tmp_path / "in", SCHEMA, [at(0), at(0, 1), at(5, key=None)])
     result, ended = drain(ordered_timers(as_heartbeats(rows, F.col("key").isNull()), ["key"], "time", 5), tmp_path)
     assert result == Counter([("k", 5)])
