@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -66,15 +67,24 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_
     """Inner-joins rows to a stored table that has one row per key, with the key's number of rows in ``SIZE``.
 
     A key with more than a fair share of the rows is dealt to lanes by the hash of ``spread_by``, and its group
-    row is copied into each lane. Only the lane counts of such keys are broadcast: a few per shuffle partition.
+    row is copied into each lane. There can only be a few such keys per shuffle partition.
     """
-    total = groups.agg(F.sum(SIZE)).first()[0] or 0
-    lanes = F.ceil(F.col(SIZE) / max(fair_piece_rows(rows.sparkSession, total), MIN_LANE_ROWS))
-    hot = groups.where(lanes > 1).select(*keys, lanes.alias("_lanes"))
-    own_lane = F.pmod(F.xxhash64(*spread_by), F.coalesce("_lanes", F.lit(1)))
-    dealt = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_lane", own_lane)
+    lanes = _lane_counts(groups, keys)
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes))
     copied = groups.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "_lane"]).drop("_lane", "_lanes")
+    return dealt.join(copied, [*keys, "_lane"]).drop("_lane")
+
+
+def _lane_counts(groups: DataFrame, keys: Sequence[str]) -> Column:
+    """The lanes of a row's key, as a power of two. The hashes of the hot keys are constants in the plan."""
+    total = groups.agg(F.sum(SIZE)).first()[0] or 0
+    lane_rows = max(fair_piece_rows(groups.sparkSession, total), MIN_LANE_ROWS)
+    key_hash, hashes = f"xxhash64({', '.join(f'`{key}`' for key in keys)})", defaultdict(list)
+    for hashed, size in groups.where(F.col(SIZE) > lane_rows).selectExpr(key_hash, SIZE).collect():
+        hashes[2 ** (size // lane_rows).bit_length()].append(f"{hashed}L")
+    # As SQL text, long lists reach the JVM in one call.
+    cases = [f"WHEN {key_hash} IN ({', '.join(listed)}) THEN {lanes}L" for lanes, listed in hashes.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END" if cases else "1L")
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
