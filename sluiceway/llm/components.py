@@ -10,7 +10,7 @@ from sluiceway.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``a`` to ``b``, each ``node`` that is not the smallest of its component, with that ``root``.
+    """For edges in two columns, each ``node`` that is not the smallest of its component, with that ``root``.
 
     Every pass hooks each node under its smallest neighbour, lets it skip to that parent's own parent, and moves its
     other edges up to the parents (after Liu and Tarjan, 2019). Paths halve in each pass, until only stars are
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     adaptive execution splits; so no task holds a component.
     """
     node, lower, parent = F.col("node"), F.col("lower"), F.col("parent")
-    links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")).where(node != lower)
+    links = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("node", "lower").where(node != lower)
     while True:
         parents = materialize(links.groupBy("node").agg(F.min("lower").alias("parent")))
         hooked = links.join(parents, "node").join(parents.toDF("lower", "above"), "lower", "left")

@@ -11,22 +11,22 @@ Pairs exist only inside tasks, which emit link counts and a spanning forest: at
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import text_function
-from sluiceway.llm.components import connected_components, unite
+from sluiceway.llm.components import connected_components
 from sluiceway.llm.frames import DOC, SIZE, broadcast_if_small, document_key, join_groups, keep_documents
-from sluiceway.llm.minhash import SIGNED_SET_TYPE, SKETCH_TYPE, VALUE_BYTES, Similarity
-from sluiceway.llm.tiles import Tiles, map_tiles
+from sluiceway.llm.minhash import SIGNED_SET_TYPE, SKETCH_TYPE, VALUE_BYTES, Similarity, exact_similarities
+from sluiceway.llm.tiles import Pairs, Tiles, link_groups
 from sluiceway.storage import materialize
 
-BLOCK_NODES = 1024
+BLOCK_NODES = 512
 BLOCK_SHINGLES = 2**19
 
 
@@ -39,10 +39,12 @@ def jaccard_join(
     it, and ``class_id`` and ``class_size``, the smallest id and the number of documents that links connect it to.
 
     A text that is null or has no word links to nothing. Rows equal in id and text are one document, and a null id
-    is smaller than any other. Copies cost nothing extra. Counting the links among n different near copies takes
-    n * n / 2 comparisons, spread over all tasks.
+    is smaller than any other.
+
+    Copies cost no comparisons. Nor do near copies within half the allowed distance of their cluster's first text,
+    since Jaccard distance obeys the triangle inequality. Links among looser ones have to be counted pair by pair.
     """
-    classes = _classes(documents, similarity, id_column, text_column)
+    classes = _classes(documents, similarity, (1 + similarity.threshold) / 2, id_column, text_column)
     names = F.col(DOC)["id"].alias(id_column), F.col("leader.id").alias("class_id")
     return classes.select(*names, "class_size", "n_links")
 
@@ -50,100 +52,91 @@ def jaccard_join(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keeps exactly one row, unchanged, of each class that ``jaccard_join`` finds: that with the smallest id."""
-    classes = _classes(documents, similarity, id_column, text_column)
+    """Keeps exactly one row, unchanged, of each class that ``jaccard_join`` finds: that with the smallest id.
+
+    Links need not be counted for this, so texts that link to their cluster's first text are not compared further.
+    """
+    classes = _classes(documents, similarity, similarity.threshold, id_column, text_column)
     verdicts = classes.select(DOC, "rows", (F.col(DOC) == F.col("leader")).alias("kept"))
     return keep_documents(documents, verdicts, id_column, text_column)
 
 
-def _classes(documents: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
-    """Each document's key and ``rows``, the key of its class's ``leader``, ``class_size`` and ``n_links``."""
+def _classes(documents: DataFrame, similarity: Similarity, close: float, id_column: str, text_column: str) -> DataFrame:
+    """Each document's key and ``rows``, the key of its class's ``leader``, ``class_size`` and ``n_links``.
+
+    Texts whose similarity to the pivot of a large cluster is at least ``close`` count as linked with each other.
+    """
     text = F.make_valid_utf8(text_column).alias("text")
     texts = documents.select(document_key(id_column, text_column).alias(DOC), text)
     sketch = text_function(documents.sparkSession, similarity.sketches, SKETCH_TYPE)
     sketched = texts.select(DOC, sketch("text").alias("sketch")).select(DOC, "sketch.*")
-    sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
+    distinct = sketched.groupBy(*sketched.columns).agg(F.count("*").alias("rows"))
+    sketches = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    by_document = sketches.groupBy(DOC, "digest", "shingles")
-    members = materialize(by_document.agg(F.count("*").alias("rows"), F.min("node").alias("node")))
     totals = F.min("node").alias("node"), F.min(DOC).alias(DOC), F.count("*").alias("copies")
-    nodes = materialize(members.where(F.col("shingles") > 0).groupBy("digest", "shingles").agg(*totals))
-    signatures = sketches.select("node", "signature").join(nodes, "node", "left_semi")
-
-    suspects = _with_roots(connected_components(_surviving_candidates(signatures, similarity)))
-    verified = _verify_clusters(nodes.join(suspects.toDF("node", "group"), "node"), texts, similarity)
-    linked = _linked_nodes(nodes, verified)
+    nodes = materialize(sketches.where(F.col("shingles") > 0).groupBy("digest", "shingles", "signature").agg(*totals))
+    verified = _verify_clusters(nodes, _candidate_clusters(nodes, similarity), texts, similarity, close)
 
     alone = {"leader": F.col(DOC), "class_size": F.lit(1), "n_links": F.lit(0)}
-    found = join_groups(members, linked, ["digest"], [DOC]).select(DOC, *alone)
-    return members.join(found, DOC, "left").select(DOC, "rows", *(F.coalesce(n, v).alias(n) for n, v in alone.items()))
-
-
-def _with_roots(components: DataFrame) -> DataFrame:
-    """Adds a row for each root itself."""
-    return components.union(components.select("root").distinct().select("root", "root"))
+    found = join_groups(sketches, _linked_nodes(nodes, verified), ["digest"], [DOC]).select(DOC, *alone)
+    results = (F.coalesce(name, value).alias(name) for name, value in alone.items())
+    return sketches.join(found, DOC, "left").select(DOC, "rows", *results)
 
 
-def _surviving_candidates(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that connect all nodes that share a band and survive pruning."""
+def _candidate_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The cluster, as ``group``, of each ``node`` that shares a band with another and survives pruning with it."""
     width = similarity.band_values * VALUE_BYTES
     keys = (F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands))
-    banded = signatures.select("node", F.explode(F.array(*keys)).alias("group"))
-    buckets = materialize(banded.groupBy("group").agg(F.count("*").alias(SIZE)).where(F.col(SIZE) > 1))
-    candidates = join_groups(banded, buckets, ["group"], ["node"]).join(signatures, "node")
-    blocks = F.ceil(F.col(SIZE) / BLOCK_NODES)
-    edges = map_tiles(candidates, blocks, partial(_connect_survivors, similarity), "a bigint, b bigint")
-    return materialize(edges.distinct())
+    banded = nodes.select("node", F.explode(F.array(*keys)).alias("group"))
+    buckets = banded.groupBy("group").agg(F.count("*").alias(SIZE), F.min("node").alias("pivot"))
+    candidates = join_groups(banded, materialize(buckets.where(F.col(SIZE) > 1)), ["group"], ["node"])
+    members = candidates.withColumns({"blocks": F.ceil(F.col(SIZE) / BLOCK_NODES), "copies": F.lit(1).cast("bigint")})
 
+    def with_signatures(rows: DataFrame) -> DataFrame:
+        return rows.join(nodes.select("node", "signature"), "node")
 
-def _connect_survivors(similarity: Similarity, tiles: Tiles) -> pa.RecordBatch:
+    survivors = link_groups(materialize(members.drop(SIZE)), with_signatures, partial(_surviving_pairs, similarity))
+    components = connected_components(survivors.select("node", "root").distinct())
+    return components.union(components.select("root", "root").distinct()).toDF("node", "group")
+
+
+def _surviving_pairs(similarity: Similarity, tiles: Tiles) -> Iterator[Pairs]:
     signatures = similarity.signature_matrix(tiles.rows["signature"])
-    nodes, owners = np.unique(tiles.nodes, return_inverse=True)
-    roots = np.arange(len(nodes))
-    for left, right in tiles.pairs():
-        # A pair that is connected already will meet in its cluster whatever the test says.
-        apart = roots[owners[left]] != roots[owners[right]]
-        if apart.any():
-            left, right = similarity.prune(signatures, left[apart], right[apart])
-            unite(roots, owners[left], owners[right])
-    joined = roots != np.arange(len(nodes))
-    return pa.record_batch({"a": nodes[joined], "b": nodes[roots[joined]]})
-
-
-def _verify_clusters(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node ``a`` and tile with links: how many documents they lead to, and a node ``b`` connected to it."""
-    totals = F.count("*").alias(SIZE), F.sum("shingles").alias("volume")
-    blocks = F.ceil(F.least(F.greatest(F.col(SIZE) / BLOCK_NODES, F.col("volume") / BLOCK_SHINGLES), F.col(SIZE)))
-    stored = materialize(suspects.select("group", "node", DOC, "copies", "shingles"))
-    sized = join_groups(stored, materialize(stored.groupBy("group").agg(*totals)), ["group"], ["node"])
-    wanted = materialize(sized.select("group", "node", DOC, "copies", blocks.alias("blocks")))
+    return (similarity.prune(signatures, *pairs) for pairs in tiles.pairs())
 
+
+def _verify_clusters(
+    nodes: DataFrame, clusters: DataFrame, texts: DataFrame, similarity: Similarity, close: float
+) -> DataFrame:
+    """Fetches the suspects' texts, and links those of each cluster exactly."""
+    suspects = materialize(nodes.join(clusters, "node").select("group", "node", DOC, "copies", "shingles"))
+    size, pivot = F.count("*"), F.min_by("node", DOC)
+    blocks = F.ceil(F.least(F.greatest(size / BLOCK_NODES, F.sum("shingles") / BLOCK_SHINGLES), size))
+    totals = suspects.groupBy("group").agg(size.alias(SIZE), blocks.alias("blocks"), pivot.alias("pivot"))
+    read = texts.join(broadcast_if_small(suspects), DOC).select("group", "node", "copies", "text").distinct()
+    members = materialize(join_groups(read, materialize(totals), ["group"], ["node"]).drop(SIZE))
     describe = text_function(texts.sparkSession, similarity.signed_sets, SIGNED_SET_TYPE)
-    read = texts.join(broadcast_if_small(wanted), DOC).dropDuplicates(["node"]).withColumn("set", describe("text"))
-    members = read.select("group", "node", "copies", "blocks", "set.*")
-    schema = "a bigint, b bigint, links bigint"
-    return materialize(map_tiles(members, F.col("blocks"), partial(_verify_tiles, similarity), schema))
 
+    def with_shingles(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("set", describe("text")).select(*rows.drop("text").columns, "set.*")
 
-def _verify_tiles(similarity: Similarity, tiles: Tiles) -> pa.RecordBatch:
-    signatures = similarity.signature_matrix(tiles.rows["signature"])
-    sets, copies = tiles.rows["shingles"].combine_chunks(), tiles.rows["copies"].to_numpy()
-    roots, links = np.arange(len(copies)), np.zeros(len(copies), np.int64)
+    return link_groups(members, with_shingles, partial(_verified_pairs, similarity, close))
+
+
+def _verified_pairs(similarity: Similarity, close: float, tiles: Tiles) -> Iterator[Pairs]:
+    signatures, sets = similarity.signature_matrix(tiles.rows["signature"]), tiles.rows["shingles"].combine_chunks()
     for start, end in pairwise(tiles.bounds):
         left, right = np.hstack([similarity.prune(signatures, *pairs) for pairs in tiles.pairs(start, end)])
         if len(left):
-            holds = similarity.verify(sets[start:end], left - start, right - start)
-            left, right = left[holds], right[holds]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            unite(roots, left, right)
-    return pa.record_batch({"a": tiles.nodes, "b": tiles.nodes[roots], "links": links}).filter(links > 0)
+            least = close if tiles.is_screened[start] else similarity.threshold
+            holds = exact_similarities(sets[start:end], left - start, right - start) >= least
+            yield left[holds], right[holds]
 
 
 def _linked_nodes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     """What the documents of each ``digest`` have in common, for the nodes that have links or copies."""
-    links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    placed = nodes.join(links, "node", "left").join(connected_components(verified), "node", "left")
+    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
+    placed = nodes.join(links, "node", "left").join(connected_components(verified["node", "root"]), "node", "left")
     n_links, root = F.zeroifnull("links") + F.col("copies") - 1, F.coalesce("root", "node")
     described = placed.select("digest", DOC, "copies", root.alias("root"), n_links.alias("n_links"))
     linked = materialize(described.where(F.col("n_links") > 0))

@@ -103,23 +103,24 @@ class Similarity:
     def signature_matrix(self, signatures: pa.ChunkedArray) -> np.ndarray:
         return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, self.values)
 
-    def verify(self, sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each pair of a few shingle sets reaches the threshold, from exact counts of shared shingles."""
-        sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        codes = sets.flatten().dictionary_encode().indices.to_numpy()
-        # Only shingles of two sets or more get a column in the matrix of which set holds which.
-        is_shared = np.bincount(codes) > 1
-        cells = np.flatnonzero(is_shared[codes])
-        cells = cells[np.argsort(codes[cells])]
-        rows, columns = np.repeat(np.arange(len(sets)), sizes)[cells], (np.cumsum(is_shared) - 1)[codes[cells]]
-
-        overlaps = np.zeros(len(left), np.int64)
-        for first in range(0, is_shared.sum(), _COLUMNS_AT_ONCE):
-            part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
-            holds = np.zeros((len(sets), columns[part][-1] - first + 1), np.float32)
-            holds[rows[part], columns[part] - first] = 1
-            overlaps += (holds @ holds.T)[left, right].astype(np.int64)
-        return overlaps / (sizes[left] + sizes[right] - overlaps) >= self.threshold
+
+def exact_similarities(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of pairs among a few sets, from exact counts of shared shingles."""
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    codes = sets.flatten().dictionary_encode().indices.to_numpy()
+    # Only shingles of two sets or more get a column in the matrix of which set holds which.
+    is_shared = np.bincount(codes) > 1
+    cells = np.flatnonzero(is_shared[codes])
+    cells = cells[np.argsort(codes[cells])]
+    rows, columns = np.repeat(np.arange(len(sets)), sizes)[cells], (np.cumsum(is_shared) - 1)[codes[cells]]
+
+    overlaps = np.zeros(len(left), np.int64)
+    for first in range(0, is_shared.sum(), _COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
+        holds = np.zeros((len(sets), columns[part][-1] - first + 1), np.float32)
+        holds[rows[part], columns[part] - first] = 1
+        overlaps += (holds @ holds.T)[left, right].astype(np.int64)
+    return overlaps / (sizes[left] + sizes[right] - overlaps)
 
 
 def _binary_rows(matrix: np.ndarray) -> pa.Array:

@@ -1,7 +1,9 @@
-"""Compares the members of groups with each other in tiles of bounded size, without pairs ever becoming rows.
+"""Finds the linked pairs within groups in tiles of bounded size, without pairs ever becoming rows.
 
-A group is dealt into blocks, and a tile is one block with itself or with another. Every two members of a group
-meet in exactly one tile, and the tiles of a large group spread over all tasks.
+A group is dealt into blocks, and a tile is one block with itself or with another, so the tiles of a large group
+spread over all tasks. Such a group is first screened against one member, its pivot. Those close enough to the pivot
+count as linked with each other and need not meet, which makes a large group of near copies linear work. Every other
+pair meets in exactly one tile.
 """
 
 from __future__ import annotations
@@ -14,18 +16,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import bound_arrow_batches, expand_ranges, stretches
+from sluiceway.llm.components import unite
+from sluiceway.llm.frames import SIZE, join_groups
 from sluiceway.session import shuffle_partitions
+from sluiceway.storage import materialize
 
 _TILE = ("group", "low", "high")
+_RESULT = ("node", "root", "links")
 _PAIRS_AT_ONCE = 2**15
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 class Tiles:
-    """Some whole tiles. The ``rows`` of tile ``t`` are those from ``bounds[t]`` up to ``bounds[t + 1]``."""
+    """Some whole tiles. The ``rows`` of tile ``t`` are those from ``bounds[t]`` up to ``bounds[t + 1]``.
+
+    ``is_screened`` tells for each row whether its tile holds members against their pivot.
+    """
 
     def __init__(self, rows: pa.Table) -> None:
         self.rows = rows
-        self.nodes = rows["node"].to_numpy()
+        self.is_screened = rows["screened"].to_numpy()
         self.bounds = np.append(_tile_starts(rows), rows.num_rows)
         sizes = np.diff(self.bounds)
         in_high_block = rows["in_high_block"].to_numpy()
@@ -34,7 +45,7 @@ class Tiles:
         self._first_partner = np.where(has_one_block, np.arange(rows.num_rows) + 1, np.repeat(high_starts, sizes))
         self._partners = np.where(in_high_block, 0, np.repeat(self.bounds[1:], sizes) - self._first_partner)
 
-    def pairs(self, start: int = 0, end: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(self, start: int = 0, end: int | None = None) -> Iterator[Pairs]:
         """The pairs of row numbers that meet, a bounded number at a time; all, or those of a range of rows."""
         partners, first_partner = self._partners[start:end], self._first_partner[start:end]
         for low, high in stretches(partners, _PAIRS_AT_ONCE):
@@ -42,21 +53,69 @@ class Tiles:
             yield left + low + start, right
 
 
-def map_tiles(members: DataFrame, blocks: Column, compare: Callable[[Tiles], pa.RecordBatch], schema: str) -> DataFrame:
-    """Applies ``compare`` to the tiles of each ``group``, whose members (by ``node``) are dealt into ``blocks``."""
+Linker = Callable[[Tiles], Iterator[Pairs]]
+
+
+def link_groups(members: DataFrame, load: Callable[[DataFrame], DataFrame], link: Linker) -> DataFrame:
+    """Rows of a ``node``, a ``root`` connected to it and some ``links``, which add up to its partners' copies.
+
+    Args:
+        members: A stored table of ``group``, ``node`` and the node's ``copies``, with the group's ``pivot`` and
+            its number of ``blocks``.
+        load: Adds to members the columns that ``link`` needs.
+        link: Yields the linked ones among the pairs of some tiles; in screened tiles, those close to the pivot.
+    """
+    blocks, settled, share = F.col("blocks"), F.col("settled"), F.col("settled_share")
+    is_large = blocks > 1
+    screening = members.withColumns({"screened": is_large, "settled": is_large & (F.col("node") != F.col("pivot"))})
+    first = materialize(_link_tiles(load(screening), F.lit(1), F.when(is_large, blocks).otherwise(0), link))
+    if members.where(is_large).isEmpty():
+        return first.select(*_RESULT)
+
+    close = first.where("screened AND node != root").select("group", "node", F.lit(True).alias("settled"))
+    marked = members.where(is_large).join(close, ["group", "node"], "left")
+    marked = materialize(marked.withColumn("settled", F.coalesce(settled, F.col("node") == F.col("pivot"))))
+    totals = marked.groupBy("group").agg(
+        F.count("*").alias(SIZE),
+        F.avg(settled.cast("int")).alias("settled_share"),
+        F.sum(F.when(settled, F.col("copies"))).alias("settled_copies"),
+    )
+    sized = join_groups(marked, materialize(totals), ["group"], ["node"]).withColumn("screened", F.lit(False))
+    among_settled = sized.where(settled).select("node", "pivot", F.col("settled_copies") - F.col("copies"))
+    rest = _link_tiles(load(sized.where(share < 1)), F.ceil(blocks * (1 - share)), F.ceil(blocks * share), link)
+    return first.where("NOT screened").select(*_RESULT).union(materialize(rest.select(*_RESULT).union(among_settled)))
+
+
+def _link_tiles(members: DataFrame, open_blocks: Column, settled_blocks: Column, link: Linker) -> DataFrame:
+    """Deals the ``settled`` members and the others into blocks of their own. Only two settled blocks do not meet."""
     bound_arrow_batches(members.sparkSession)
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
+    settled, draw, other = F.col("settled"), F.xxhash64("node"), F.col("other")
+    own = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
+    reach = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
     tile = {"low": F.least(own, other), "high": F.greatest(own, other), "in_high_block": own > other}
-    copied = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns(tile).drop("other")
+    copied = members.withColumn("other", F.explode(F.sequence(F.lit(0), reach - 1))).withColumns(tile).drop("other")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (compare(Tiles(rows)) for rows in _whole_tiles(batches))
+        return (_summarize(Tiles(rows), link) for rows in _whole_tiles(batches))
 
     # The work in a tile is far more than its bytes suggest, so the partitions must not be merged by size.
     placed = copied.repartition(shuffle_partitions(members.sparkSession), *_TILE)
+    schema = "group bigint, screened boolean, node bigint, root bigint, links bigint"
     return placed.sortWithinPartitions(*_TILE, "in_high_block", "node").mapInArrow(each, schema)
 
 
+def _summarize(tiles: Tiles, link: Linker) -> pa.RecordBatch:
+    """Condenses the linked pairs to a spanning forest and a count per row."""
+    groups, nodes, copies = (tiles.rows[name].to_numpy() for name in ("group", "node", "copies"))
+    roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for left, right in link(tiles):
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        unite(roots, left, right)
+    columns = {"group": groups, "screened": tiles.is_screened, "node": nodes, "root": nodes[roots], "links": links}
+    return pa.record_batch(columns).filter(links > 0)
+
+
 def _tile_starts(rows: pa.Table) -> np.ndarray:
     keys = np.column_stack([rows[name].to_numpy() for name in _TILE])
     return np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))

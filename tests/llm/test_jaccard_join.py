@@ -43,7 +43,7 @@ def corpus():
         " ".join(exact[3:]),
     ]
     odd = odd_rows(draw)
-    return numbered([*draw.sample(texts, len(texts)), edited(draw, odd[3][1], 50)]) + odd
+    return numbered([base, *draw.sample(texts, len(texts)), edited(draw, odd[3][1], 50)]) + odd
 
 
 def classes_by_hand(rows):
@@ -65,7 +65,8 @@ def test_links_and_classes_are_those_of_all_pairs_when_groups_span_many_tiles(sp
     assert result == Counter(expected)
 
 
-def test_the_first_row_of_each_class_stays(spark):
+def test_the_first_row_of_each_class_stays(spark, monkeypatch):
+    monkeypatch.setattr(joining, "BLOCK_NODES", 16)
     kept = fields(joining.drop_near_duplicates(texts_table(spark, corpus())), "doc_id", "text")
     assert kept == Counter({group[0] for _, group, _ in classes_by_hand(corpus())})
 
