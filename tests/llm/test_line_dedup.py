@@ -40,5 +40,11 @@ def test_a_run_is_extended_to_both_ends_even_if_its_lines_first_occur_elsewhere(
     assert [row.removed_runs for row in rows] == [[], [], [(1, 6), (8, 10)]]
 
 
+def test_a_text_of_very_many_lines_loses_its_second_half(spark):
+    half = "\n".join(map(str, range(60_000)))
+    [row] = remove_repeated_lines(texts_table(spark, [(0, f"{half}\n{half}")]).repartition(2)).collect()
+    assert (row.text, row.removed_runs) == (half, [(60_000, 119_999)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not fields(remove_repeated_lines(texts_table(spark, [])), "text", "removed_lines")
