@@ -89,12 +89,14 @@ def train_quality_model(
     label, the model gives every text one half.
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
-    usable = marks.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
-    sampled = usable.orderBy(uniform(seed, "id"), "label").limit(sample_rows)
+    usable = marks.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
+    # Thinning first keeps every task from offering a full sample of its own.
+    draw = uniform(seed, "id")
+    sampled = usable.where(draw * usable.count() < sample_rows).orderBy(draw, "label").limit(sample_rows)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     features = text_function(documents.sparkSession, _feature_lists, "array<double>")
     described = texts.join(F.broadcast(sampled), "id").select("id", "label", features("text").alias("features"))
-    sample = described.distinct().orderBy(uniform(seed, "id"), "label", "features").limit(sample_rows).toArrow()
+    sample = described.distinct().orderBy(draw, "label", "features").limit(sample_rows).toArrow()
     values, widths = list_parts(sample["features"])
     return AdditiveModel.fit(values.reshape(len(widths), widths.max(initial=0)), sample["label"].to_numpy(), boosting)
 
