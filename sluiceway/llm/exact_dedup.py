@@ -13,7 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import text_function
-from sluiceway.llm.frames import DOC, SIZE, broadcast_if_small, document_key, join_groups, keep_documents, let
+from sluiceway.llm.frames import (
+    DOC,
+    SIZE,
+    broadcast_if_small,
+    document_key,
+    join_groups,
+    keep_documents,
+    let,
+    pack,
+    unpack,
+)
 from sluiceway.storage import materialize
 
 Normalizer = Callable[[Column], Column]
@@ -73,17 +83,13 @@ def exact_duplicates(
 ) -> DataFrame:
     """Groups the documents whose normalised texts are identical. In each group, the largest id stays.
 
-    Returns one row per document: its id, ``keep_id``, ``group_size`` and ``kept``. A null text counts as empty. A
-    null id is smaller than any other. Rows equal in id and text are one document, though each counts towards
-    ``group_size``. Fingerprints that collide cost one more comparison and never change the result.
+    Returns every row with ``keep_id``, ``group_size`` and ``kept``. A null text counts as empty, and a null id is
+    smaller than any other. Rows equal in id and text get equal results, and each counts towards ``group_size``.
+    Fingerprints that collide cost one more comparison and never change the result.
     """
     grouped = _group_equal_texts(documents, normalize, polynomial, id_column, text_column)
-    return grouped.select(
-        F.col(DOC)["id"].alias(id_column),
-        F.col("leader.id").alias("keep_id"),
-        "group_size",
-        (F.col(DOC) == F.col("leader")).alias("kept"),
-    )
+    results = {"keep_id": F.col("leader.id"), "group_size": F.col("group_size"), "kept": F.col(DOC) == F.col("leader")}
+    return unpack(pack(documents, doc=document_key(id_column, text_column)).join(grouped, DOC), results)
 
 
 def drop_exact_duplicates(

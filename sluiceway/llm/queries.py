@@ -70,9 +70,9 @@ FROM normalised WINDOW same AS (PARTITION BY text)
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays among the texts that equal it but for the case of A to Z."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    digests = documents.select("doc_id", F.sha2(lower_ascii(_text_or_empty()), 256).alias("text_sha256"))
-    return exact_duplicates(documents).join(digests, "doc_id")
+    digest = F.sha2(lower_ascii(_text_or_empty()), 256)
+    documents = read_corpus_table(spark, data_dir, "documents").withColumn("text_sha256", digest)
+    return exact_duplicates(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

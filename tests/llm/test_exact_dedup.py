@@ -10,7 +10,8 @@ from sluiceway.llm.exact_dedup import Polynomial, drop_exact_duplicates, exact_d
 from sluiceway.llm.frames import BROADCAST_ROWS_SETTING
 from sluiceway.session import session_settings
 from tests.llm.corpus import fields, numbered, odd_rows, prose, texts_table
-from tests.support import bag
+
+REPORT = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def corpus():
@@ -29,9 +30,8 @@ def groups_by_hand(rows):
 
 
 def report_by_hand(rows):
-    return Counter(
-        (row[0], group[-1][0], len(group), row == group[-1]) for group in groups_by_hand(rows) for row in set(group)
-    )
+    groups = groups_by_hand(rows)
+    return Counter((row[0], group[-1][0], len(group), row == group[-1]) for group in groups for row in group)
 
 
 @settings(deadline=None, database=None)
@@ -43,14 +43,14 @@ def test_the_terms_of_any_two_chunks_add_up_to_the_fingerprint(data, cut):
 
 
 def test_groups_are_those_of_equal_texts(spark):
-    assert bag(exact_duplicates(texts_table(spark, corpus()))) == report_by_hand(corpus())
+    assert fields(exact_duplicates(texts_table(spark, corpus())), *REPORT) == report_by_hand(corpus())
 
 
 def test_colliding_fingerprints_are_told_apart_by_their_chunks(spark):
     rows = numbered(["xyab", "xyba", "xyab", "XYBA", "abxy", "xyba", "other"])
     # With base 1 the fingerprint is the sum of the bytes, so all anagrams collide.
     result = exact_duplicates(texts_table(spark, rows), polynomial=Polynomial(base=1, chunk_bytes=2))
-    assert bag(result) == report_by_hand(rows)
+    assert fields(result, *REPORT) == report_by_hand(rows)
 
 
 def test_one_row_of_each_group_stays_when_nothing_may_be_broadcast(spark):
