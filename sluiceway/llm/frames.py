@@ -16,7 +16,8 @@ ROW = "row"
 SIZE = "size"
 
 BROADCAST_ROWS_SETTING = "spark.sluiceway.llm.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# About 50 MB in the widest of the tables that are broadcast.
+DEFAULT_BROADCAST_ROWS = 250_000
 MIN_LANE_ROWS = 64
 
 
