@@ -8,6 +8,7 @@ from array import array
 from collections.abc import Callable, Mapping
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MEMO_ENTRIES = 500_000
 MEMO_PIECE_LENGTH = 32
+_PIECES_AT_ONCE = 2**18
 _GONE = -1
 
 
@@ -92,9 +94,16 @@ class Vocabulary:
     def _token_array(self) -> pa.Array:
         return pa.array(self._tokens, pa.binary())
 
+    def _packed_ids(self, text: str) -> bytes:
+        """Listing all pre-tokens at once is fastest, but those of a very long text are taken a part at a time."""
+        if len(text) <= _PIECES_AT_ONCE:
+            parts = [self._pattern.findall(text, concurrent=False)]
+        else:
+            parts = batched((match[0] for match in self._pattern.finditer(text)), _PIECES_AT_ONCE)
+        return b"".join(b"".join(map(self._memo.__getitem__, pieces)) for pieces in parts)
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed_ids, split = self._memo.__getitem__, self._pattern.findall
-        rows = [b"".join(map(packed_ids, split(text or "", concurrent=False))) for text in texts.to_pylist()]
+        rows = [self._packed_ids(text or "") for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(rows), np.int32)
         return list_array(ids, np.array([len(row) // ids.itemsize for row in rows]))
 
