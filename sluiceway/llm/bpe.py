@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import bound_arrow_batches, list_array, list_parts, text_function
+from sluiceway.llm.frames import pack, unpack
 from sluiceway.llm.perfect_hash import PerfectHash
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -142,6 +143,21 @@ def encode_texts(
     return documents.withColumn(output, encode(F.make_valid_utf8(text_column)))
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text") -> DataFrame:
+    """Adds ``token_ids`` as :func:`encode_texts` does, and ``decoded``, the bytes that those ids stand for.
+
+    Doing both in one call takes one Python worker per task rather than two, and sends no ids back to Python.
+    """
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    round_trip = text_function(documents.sparkSession, both, "token_ids array<int>, decoded binary")
+    coded = pack(documents, coded=round_trip(F.make_valid_utf8(text_column)))
+    return unpack(coded, {name: F.col("coded")[name] for name in ("token_ids", "decoded")})
+
+
 def decode_ids(
     rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_ids", output: str = "decoded"
 ) -> DataFrame:

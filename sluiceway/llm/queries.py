@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.llm.bpe import Vocabulary, decode_ids, encode_texts
+from sluiceway.llm.bpe import Vocabulary, encode_and_decode
 from sluiceway.llm.exact_dedup import exact_duplicates, lower_ascii
 from sluiceway.llm.jaccard_join import jaccard_join
 from sluiceway.llm.language_id import identify_language, train_language_model
@@ -110,9 +110,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encodes and decodes every text, and reports its token count with digests of the ids and the decoded bytes."""
-    vocabulary = Vocabulary.load(rank_file)
-    encoded = encode_texts(spread_documents(spark, data_dir), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return encode_and_decode(spread_documents(spark, data_dir), Vocabulary.load(rank_file)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
