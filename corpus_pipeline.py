@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.llm.bpe import Vocabulary, decode_ids, encode_texts
+from sluiceway.llm.bpe import Vocabulary, encode_and_decode
 from sluiceway.llm.exact_dedup import drop_exact_duplicates
 from sluiceway.llm.frames import pack, unpack
 from sluiceway.llm.jaccard_join import drop_near_duplicates
@@ -49,8 +49,7 @@ def sample_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text again. A null text has none."""
-    vocabulary = Vocabulary.load()
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_and_decode(docs, Vocabulary.load())
     round_trip = (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip")
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return decoded.select("doc_id", "lang", "source", n_tokens, "token_ids", round_trip)
