@@ -72,7 +72,7 @@ def with_clashes(rows):
 
 
 def fields(result, *names):
-    """The named columns as a multiset, after checking that the clashing columns have come through unchanged."""
+    """The named columns as a multiset, after checking that all other clashing columns have come through unchanged."""
     rows = result.toArrow().to_pylist()
-    assert all(row[name] == name for row in rows for name in CLASHING_NAMES)
+    assert all(row[name] == name for row in rows for name in CLASHING_NAMES if name not in names)
     return Counter(tuple(row[name] for name in names) for row in rows)

@@ -46,8 +46,9 @@ def test_any_texts_encode_as_in_tiktoken_and_decode_again(vocabulary, expected_i
     assert vocabulary.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
-def test_a_full_memo_changes_nothing(vocabulary, expected_ids, monkeypatch):
+def test_neither_a_full_memo_nor_encoding_in_parts_changes_the_ids(vocabulary, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 2)
+    monkeypatch.setattr(bpe, "_PIECES_AT_ONCE", 4)
     text = "qzx wqv qzx jjk zzq wqv"
     assert vocabulary.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
 
