@@ -72,6 +72,17 @@ def test_an_unknown_offset_behind_the_last_one_fails_its_batch(spark, tmp_path):
         consume(5, 11)
 
 
+def test_a_relayed_window_waits_for_the_slowest_shard_and_late_readings_are_set_aside(spark, tmp_path):
+    def relay(*records):
+        rows = [(offset, shard, None, b"s1,0,5", None, EPOCH + timedelta(seconds=at)) for shard, offset, at in records]
+        return resume_after(topics.topic_window_relay, spark, tmp_path, "topic_records", rows).collect()
+
+    assert relay((0, 1, 1), (0, 2, 13), (1, 1, 12)) == []
+    assert relay((0, 3, 2), (1, 2, 3), (1, 3, 13)) == [("s1", 10, 2, 10)]
+    late = BatchTable(spark, tmp_path / "state" / "topic_window_relay" / "late").read()
+    assert late.select("shard", "log_offset").collect() == [(0, 3)]
+
+
 def test_a_row_that_the_watermark_drops_is_reported(spark, tmp_path):
     job = stream_windows.arrival_window_sum
     resume_after(job, spark, tmp_path, "sensor_lines", [(0, "s1,0,5", EPOCH + timedelta(seconds=60))])

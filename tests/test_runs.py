@@ -91,7 +91,9 @@ def test_a_resumable_run_leaves_the_last_window_open(spark, tmp_path):
     assert emitted == [[], [], [("s1", 0, 10_000, "10")]]
 
 
-@pytest.mark.parametrize("name", ["site_stream_join", "sql_sum_insert", "weighted_score_average_stream"])
+@pytest.mark.parametrize(
+    "name", ["site_stream_join", "sql_sum_insert", "weighted_score_average_stream", "sql_stream_score_bands"]
+)
 def test_a_table_that_is_read_in_place_may_take_several_batches(spark, awkward_dir, name):
     job = all_jobs()[name]
     with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
