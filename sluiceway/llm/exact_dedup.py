@@ -102,8 +102,8 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """Keeps exactly one row, unchanged, of each group that ``exact_duplicates`` finds."""
     grouped = _group_equal_texts(documents, normalize, polynomial, id_column, text_column)
-    verdicts = grouped.select(DOC, "rows", (F.col(DOC) == F.col("leader")).alias("kept"))
-    return keep_documents(documents, verdicts, id_column, text_column)
+    decisions = grouped.select(DOC, "rows", (F.col(DOC) == F.col("leader")).alias("kept"))
+    return keep_documents(documents, decisions, id_column, text_column)
 
 
 def _group_equal_texts(

@@ -88,13 +88,13 @@ def _lane_counts(groups: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} ELSE 1L END" if cases else "1L")
 
 
-def keep_documents(documents: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Keeps one row of each document, unless ``verdicts`` says that it is not ``kept``.
+def keep_documents(documents: DataFrame, decisions: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Keeps one row of each document, unless ``decisions`` says that it is not ``kept``.
 
-    ``verdicts`` has a row per ``DOC`` key, with the number of ``rows`` under that key. Only the exceptions are
+    ``decisions`` has a row per ``DOC`` key, with the number of ``rows`` under that key. Only the exceptions are
     joined to the corpus: the documents that go, and those that stand in several rows.
     """
-    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).select(DOC, "kept"))
+    exceptions = materialize(decisions.where(~F.col("kept") | (F.col("rows") > 1)).select(DOC, "kept"))
     keyed = pack(documents, doc=document_key(id_column, text_column))
     single = keyed.join(broadcast_if_small(exceptions), DOC, "left_anti").select(ROW)
     repeated = exceptions.where("kept")

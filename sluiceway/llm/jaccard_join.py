@@ -57,8 +57,8 @@ def drop_near_duplicates(
     Links need not be counted for this, so texts that link to their cluster's first text are not compared further.
     """
     classes = _classes(documents, similarity, similarity.threshold, id_column, text_column)
-    verdicts = classes.select(DOC, "rows", (F.col(DOC) == F.col("leader")).alias("kept"))
-    return keep_documents(documents, verdicts, id_column, text_column)
+    decisions = classes.select(DOC, "rows", (F.col(DOC) == F.col("leader")).alias("kept"))
+    return keep_documents(documents, decisions, id_column, text_column)
 
 
 def _classes(documents: DataFrame, similarity: Similarity, close: float, id_column: str, text_column: str) -> DataFrame:
