@@ -35,7 +35,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the sentences of passages that occurred earlier, and how much it lost."""
     cleaned = remove_repeated_spans(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.withColumn("changed", F.col("removed_sentences") > 0)
+    return cleaned.withColumn("changed", F.col("removed_bytes") > 0)
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:

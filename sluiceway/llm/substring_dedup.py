@@ -30,11 +30,18 @@ class SpanRule:
         sentences: The usual number of sentences.
         min_words: A shorter span takes in more sentences, since a few short ones repeat by chance.
         ample_words: A span with so many words needs no further sentence.
+        passage_words: Any run of so many words holds a span, wherever its sentences end.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 40
+    passage_words: int = 51
+
+    @property
+    def filler_words(self) -> int:
+        """The length of the span that a passage gets if its sentences give it none."""
+        return min(self.ample_words, self.passage_words)
 
 
 def remove_repeated_spans(
@@ -47,9 +54,13 @@ def remove_repeated_spans(
     one, so a repeated passage that is long enough for a span goes completely. Spans compare by a 64-bit hash of
     their words: case matters, and the white space between them does not.
 
-    Returns every row with its text cut, and ``n_sentences``, ``removed_sentences`` and ``removed_bytes``. Null and
-    empty texts stay as they are. Rows that share an id do not cut each other, so repeated rows get equal results.
-    A row without an id is compared only with itself.
+    Sentences can be too long for that, as in text without punctuation. A run of ``passage_words`` that holds no
+    whole span gets one of ``filler_words`` words, placed by its content. Such a run is therefore never missed when
+    it is repeated verbatim, though the words at its ends that lie outside that span may stay.
+
+    Returns every row with its text cut, and ``n_sentences``, the wholly ``removed_sentences`` and ``removed_bytes``.
+    Null and empty texts stay as they are. Rows that share an id do not cut each other, so repeated rows get equal
+    results. A row without an id is compared only with itself.
     """
     spark = documents.sparkSession
     distinct_spans = text_function(spark, partial(_distinct_spans, rule), "array<bigint>")
@@ -70,7 +81,7 @@ def remove_repeated_spans(
 
 
 class _Spans:
-    """The sentences of some texts as ranges of words, and their spans as ranges of sentences, in text order."""
+    """The sentences and the spans of some texts, both as ranges of words in text order."""
 
     def __init__(self, texts: Texts, rule: SpanRule) -> None:
         last, before_last = texts.data[texts.word_ends - 1], texts.data[texts.word_ends - 2]
@@ -78,22 +89,46 @@ class _Spans:
         self.bounds = np.concatenate([[0], np.flatnonzero(is_final) + 1])
         self.sentence_owners = texts.word_owners[self.bounds[:-1]]
 
-        count = len(self.sentence_owners)
-        forward_ends = _span_ends(self.bounds, rule)
-        backward_starts = count - _span_ends(self.bounds[-1] - self.bounds[::-1], rule)[::-1]
-        starts = np.concatenate([np.arange(count), backward_starts])
-        ends = np.concatenate([forward_ends, np.arange(count) + 1])
-        fits = (starts >= 0) & (ends <= count)
-        ordered = np.sort(starts[fits] * (count + 1) + ends[fits])
-        starts, ends = np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], count + 1)
-        in_one_text = self.sentence_owners[starts] == self.sentence_owners[ends - 1]
-
-        self.starts, self.ends = starts[in_one_text], ends[in_one_text]
-        self.owners = self.sentence_owners[self.starts]
-        self.hashes = range_hashes(texts.word_hashes, self.bounds[self.starts], self.bounds[self.ends])
+        starts, ends = _sentence_spans(self.bounds, self.sentence_owners, rule)
+        fillers = _filler_starts(texts, starts, ends, rule)
+        starts, ends = np.concatenate([starts, fillers]), np.concatenate([ends, fillers + rule.filler_words])
+        radix = self.bounds[-1] + 1
+        ordered = np.sort(starts * radix + ends)
+
+        self.starts, self.ends = np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], radix)
+        self.owners = texts.word_owners[self.starts]
+        self.hashes = range_hashes(texts.word_hashes, self.starts, self.ends)
         self.repeats = repeats_within_text(self.hashes, self.owners)
 
 
+def _sentence_spans(bounds: np.ndarray, owners: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of the span that starts with each sentence, and of the one that ends with it."""
+    count = len(owners)
+    backward_starts = count - _span_ends(bounds[-1] - bounds[::-1], rule)[::-1]
+    starts = np.concatenate([np.arange(count), backward_starts])
+    ends = np.concatenate([_span_ends(bounds, rule), np.arange(count) + 1])
+    fits = (starts >= 0) & (ends <= count)
+    starts, ends = starts[fits], ends[fits]
+    in_one_text = owners[starts] == owners[ends - 1]
+    return bounds[starts[in_one_text]], bounds[ends[in_one_text]]
+
+
+def _filler_starts(texts: Texts, starts: np.ndarray, ends: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """Where the span of each passage without one begins: at the word with the smallest hash that leaves it room.
+
+    A span that touches an end of the passage does not count, since in another text no sentence need end there.
+    """
+    hashes = texts.word_hashes
+    soonest_end = np.full(len(hashes) + 1, len(hashes))
+    np.minimum.at(soonest_end, starts, ends)
+    soonest_end = np.minimum.accumulate(soonest_end[::-1])[::-1]
+    passages = expand_ranges(texts.word_offsets[:-1], np.maximum(texts.word_counts - rule.passage_words + 1, 0))[1]
+    chosen = bare = passages[soonest_end[passages + 1] >= passages + rule.passage_words]
+    for shift in range(1, rule.passage_words - rule.filler_words + 1):
+        chosen = np.where(hashes[bare + shift] < hashes[chosen], bare + shift, chosen)
+    return chosen[np.diff(chosen, prepend=-1) > 0]
+
+
 def _span_ends(bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
     """Where the span from each sentence ends; past the last sentence if too few are left."""
     starts = bounds[:-1]
@@ -115,10 +150,11 @@ def _cut_spans(rule: SpanRule, column: pa.Array, seen: pa.Array) -> pa.Array:
     seen_keys = per_text(seen_hashes, np.repeat(np.arange(texts.count), seen_counts))
     was_seen = pc.is_in(pa.array(per_text(spans.hashes, spans.owners)), pa.array(seen_keys))
     later = spans.repeats | was_seen.to_numpy(zero_copy_only=False)
-    covered = np.zeros(len(spans.sentence_owners), bool)
-    covered[expand_ranges(spans.starts[later], (spans.ends - spans.starts)[later])[1]] = True
+    opened, closed = (np.bincount(edges[later], minlength=spans.bounds[-1] + 1) for edges in (spans.starts, spans.ends))
+    covered = np.cumsum(opened - closed)[:-1] > 0
+    is_gone = np.diff(offsets_of(~covered)[spans.bounds]) == 0
 
-    owners, starts, ends = _covered_bytes(texts, spans, covered)
+    owners, starts, ends = _covered_bytes(texts, covered)
     removed_bytes = np.bincount(owners, ends - starts, texts.count).astype(np.int64)
     turns = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(texts.data)]])
     stays = np.repeat(np.arange(len(turns) - 1) % 2 == 0, np.diff(turns))
@@ -128,20 +164,20 @@ def _cut_spans(rule: SpanRule, column: pa.Array, seen: pa.Array) -> pa.Array:
     results = [
         pc.if_else(column.is_null(), column, rest),
         np.bincount(spans.sentence_owners, minlength=texts.count),
-        np.bincount(spans.sentence_owners[covered], minlength=texts.count),
+        np.bincount(spans.sentence_owners[is_gone], minlength=texts.count),
         removed_bytes,
     ]
     return pa.StructArray.from_arrays(results, ["text", *_RESULTS])
 
 
-def _covered_bytes(texts: Texts, spans: _Spans, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first byte and end of each stretch of covered sentences.
+def _covered_bytes(texts: Texts, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first byte and end of each stretch of covered words.
 
     A stretch takes the white space after it along, or the one before it where that keeps a line break in place.
     """
-    continues = covered[1:] & covered[:-1] & (np.diff(spans.sentence_owners) == 0)
-    first_words = spans.bounds[np.flatnonzero(covered & ~np.append(False, continues))]
-    last_words = spans.bounds[np.flatnonzero(covered & ~np.append(continues, False)) + 1] - 1
+    continues = covered[1:] & covered[:-1] & (np.diff(texts.word_owners) == 0)
+    first_words = np.flatnonzero(covered & ~np.append(False, continues))
+    last_words = np.flatnonzero(covered & ~np.append(continues, False))
     owners = texts.word_owners[first_words]
     keeps_break = texts.word_ends_line[last_words] & (first_words > texts.word_offsets[owners])
     text_ends = texts.offsets[owners + 1] - 1
