@@ -3,8 +3,8 @@
 1. Documents with the same set of shingles collapse into one node.
 2. Nodes that agree on a band of their signatures are candidates. The pairs that survive Bayesian pruning connect
    nodes into clusters of suspects. Only signatures travel here.
-3. The suspects' shingles are read and go to their cluster once, however many bands they share. There, every pair
-   that survives pruning is verified exactly.
+3. The suspects' shingles are read and go to their cluster once, however many bands they share. There, every
+   candidate pair that survives pruning is verified exactly.
 
 Pairs exist only inside tasks, which emit link counts and a spanning forest: at most one row for each row read.
 """
@@ -75,7 +75,7 @@ def _classes(documents: DataFrame, similarity: Similarity, close: float, id_colu
 
     totals = F.min("node").alias("node"), F.min(DOC).alias(DOC), F.count("*").alias("copies")
     nodes = materialize(sketches.where(F.col("shingles") > 0).groupBy("digest", "shingles", "signature").agg(*totals))
-    verified = _verify_clusters(nodes, _candidate_clusters(nodes, similarity), texts, similarity, close)
+    verified = _verify_clusters(nodes, _shared_bands(nodes, similarity), texts, similarity, close)
 
     alone = {"leader": F.col(DOC), "class_size": F.lit(1), "n_links": F.lit(0)}
     found = join_groups(sketches, _linked_nodes(nodes, verified), ["digest"], [DOC]).select(DOC, *alone)
@@ -83,19 +83,24 @@ def _classes(documents: DataFrame, similarity: Similarity, close: float, id_colu
     return sketches.join(found, DOC, "left").select(DOC, "rows", *results)
 
 
-def _candidate_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The cluster, as ``group``, of each ``node`` that shares a band with another and survives pruning with it."""
+def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A stored row for each band that a ``node`` shares with another. Its ``group`` is the bucket of that band."""
     width = similarity.band_values * VALUE_BYTES
     keys = (F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands))
     banded = nodes.select("node", F.explode(F.array(*keys)).alias("group"))
     buckets = banded.groupBy("group").agg(F.count("*").alias(SIZE), F.min("node").alias("pivot"))
     candidates = join_groups(banded, materialize(buckets.where(F.col(SIZE) > 1)), ["group"], ["node"])
     members = candidates.withColumns({"blocks": F.ceil(F.col(SIZE) / BLOCK_NODES), "copies": F.lit(1).cast("bigint")})
+    return materialize(members.drop(SIZE))
+
+
+def _candidate_clusters(nodes: DataFrame, bands: DataFrame, similarity: Similarity) -> DataFrame:
+    """The cluster, as ``group``, of each ``node`` that shares a band with another and survives pruning with it."""
 
     def with_signatures(rows: DataFrame) -> DataFrame:
         return rows.join(nodes.select("node", "signature"), "node")
 
-    survivors = link_groups(materialize(members.drop(SIZE)), with_signatures, partial(_surviving_pairs, similarity))
+    survivors = link_groups(bands, with_signatures, partial(_surviving_pairs, similarity))
     components = connected_components(survivors.select("node", "root").distinct())
     return components.union(components.select("root", "root").distinct()).toDF("node", "group")
 
@@ -106,9 +111,10 @@ def _surviving_pairs(similarity: Similarity, tiles: Tiles) -> Iterator[Pairs]:
 
 
 def _verify_clusters(
-    nodes: DataFrame, clusters: DataFrame, texts: DataFrame, similarity: Similarity, close: float
+    nodes: DataFrame, bands: DataFrame, texts: DataFrame, similarity: Similarity, close: float
 ) -> DataFrame:
     """Fetches the suspects' texts, and links those of each cluster exactly."""
+    clusters = _candidate_clusters(nodes, bands, similarity)
     suspects = materialize(nodes.join(clusters, "node").select("group", "node", DOC, "copies", "shingles"))
     size, pivot = F.count("*"), F.min_by("node", DOC)
     blocks = F.ceil(F.least(F.greatest(size / BLOCK_NODES, F.sum("shingles") / BLOCK_SHINGLES), size))
@@ -120,7 +126,8 @@ def _verify_clusters(
     def with_shingles(rows: DataFrame) -> DataFrame:
         return rows.withColumn("set", describe("text")).select(*rows.drop("text").columns, "set.*")
 
-    return link_groups(members, with_shingles, partial(_verified_pairs, similarity, close))
+    buckets = bands.select("node", F.col("group").alias("bucket"), (F.col("blocks") > 1).alias("crowded"))
+    return link_groups(members, with_shingles, partial(_verified_pairs, similarity, close), buckets)
 
 
 def _verified_pairs(similarity: Similarity, close: float, tiles: Tiles) -> Iterator[Pairs]:

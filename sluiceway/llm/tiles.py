@@ -4,6 +4,9 @@ A group is dealt into blocks, and a tile is one block with itself or with anothe
 spread over all tasks. Such a group is first screened against one member, its pivot. Those close enough to the pivot
 count as linked with each other and need not meet, which makes a large group of near copies linear work. Every other
 pair meets in exactly one tile.
+
+Where only members that share a bucket can be linked, a member goes only to the blocks that hold such a mate. A
+large group that is merely chained together is then linear work too.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import bound_arrow_batches, expand_ranges, stretches
@@ -56,7 +59,9 @@ class Tiles:
 Linker = Callable[[Tiles], Iterator[Pairs]]
 
 
-def link_groups(members: DataFrame, load: Callable[[DataFrame], DataFrame], link: Linker) -> DataFrame:
+def link_groups(
+    members: DataFrame, load: Callable[[DataFrame], DataFrame], link: Linker, buckets: DataFrame | None = None
+) -> DataFrame:
     """Rows of a ``node``, a ``root`` connected to it and some ``links``, which add up to its partners' copies.
 
     Args:
@@ -64,11 +69,13 @@ def link_groups(members: DataFrame, load: Callable[[DataFrame], DataFrame], link
             its number of ``blocks``.
         load: Adds to members the columns that ``link`` needs.
         link: Yields the linked ones among the pairs of some tiles; in screened tiles, those close to the pivot.
+        buckets: Rows of a ``node``, a ``bucket`` that it lies in and whether that is ``crowded``, which every bucket
+            beyond a fixed size must be. Given these, members without a common bucket need not meet.
     """
     blocks, settled, share = F.col("blocks"), F.col("settled"), F.col("settled_share")
     is_large = blocks > 1
     screening = members.withColumns({"screened": is_large, "settled": is_large & (F.col("node") != F.col("pivot"))})
-    first = materialize(_link_tiles(load(screening), F.lit(1), F.when(is_large, blocks).otherwise(0), link))
+    first = materialize(_link_tiles(_deal(load(screening), F.lit(1), F.when(is_large, blocks).otherwise(0)), link))
     if members.where(is_large).isEmpty():
         return first.select(*_RESULT)
 
@@ -82,24 +89,45 @@ def link_groups(members: DataFrame, load: Callable[[DataFrame], DataFrame], link
     )
     sized = join_groups(marked, materialize(totals), ["group"], ["node"]).withColumn("screened", F.lit(False))
     among_settled = sized.where(settled).select("node", "pivot", F.col("settled_copies") - F.col("copies"))
-    rest = _link_tiles(load(sized.where(share < 1)), F.ceil(blocks * (1 - share)), F.ceil(blocks * share), link)
+    dealt = _deal(sized.where(share < 1), F.ceil(blocks * (1 - share)), F.ceil(blocks * share))
+    rest = _link_tiles(load(dealt if buckets is None else _with_blocks_of_mates(dealt, buckets)), link)
     return first.where("NOT screened").select(*_RESULT).union(materialize(rest.select(*_RESULT).union(among_settled)))
 
 
-def _link_tiles(members: DataFrame, open_blocks: Column, settled_blocks: Column, link: Linker) -> DataFrame:
-    """Deals the ``settled`` members and the others into blocks of their own. Only two settled blocks do not meet."""
-    bound_arrow_batches(members.sparkSession)
-    settled, draw, other = F.col("settled"), F.xxhash64("node"), F.col("other")
+def _deal(members: DataFrame, open_blocks: Column, settled_blocks: Column) -> DataFrame:
+    """Deals the ``settled`` members and the others into blocks of their own. Only two settled blocks do not meet.
+
+    A member of a ``block`` meets the blocks below its ``reach``: those that ``visits`` lists, or all if that is null.
+    """
+    settled, draw = F.col("settled"), F.xxhash64("node")
     own = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
     reach = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
+    return members.withColumns({"block": own, "reach": reach, "visits": F.lit(None).cast("array<bigint>")})
+
+
+def _with_blocks_of_mates(dealt: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Limits the ``visits`` of a member to the blocks of its bucket mates, unless it lies in a crowded bucket."""
+    held = dealt.select("group", "node", "block").join(buckets, "node")
+    # In a crowded bucket every member is on its own, so no window and no list outgrows a small bucket.
+    mates = Window.partitionBy("group", "bucket", F.when(F.col("crowded"), F.col("node")))
+    visits = F.when(~F.bool_or("crowded"), F.array_distinct(F.flatten(F.collect_list("near"))))
+    routes = held.withColumn("near", F.collect_set("block").over(mates)).groupBy("node").agg(visits.alias("visits"))
+    return dealt.drop("visits").join(routes.where(F.col("visits").isNotNull()), "node", "left")
+
+
+def _link_tiles(dealt: DataFrame, link: Linker) -> DataFrame:
+    """Copies each member into the tiles of the blocks that it meets, and links the pairs of each tile."""
+    bound_arrow_batches(dealt.sparkSession)
+    own, reach, other = F.col("block"), F.col("reach"), F.col("other")
+    others = F.coalesce(F.filter("visits", lambda block: block < reach), F.sequence(F.lit(0), reach - 1))
     tile = {"low": F.least(own, other), "high": F.greatest(own, other), "in_high_block": own > other}
-    copied = members.withColumn("other", F.explode(F.sequence(F.lit(0), reach - 1))).withColumns(tile).drop("other")
+    copied = dealt.withColumn("other", F.explode(others)).withColumns(tile).drop("block", "reach", "visits", "other")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_summarize(Tiles(rows), link) for rows in _whole_tiles(batches))
 
     # The work in a tile is far more than its bytes suggest, so the partitions must not be merged by size.
-    placed = copied.repartition(shuffle_partitions(members.sparkSession), *_TILE)
+    placed = copied.repartition(shuffle_partitions(dealt.sparkSession), *_TILE)
     schema = "group bigint, screened boolean, node bigint, root bigint, links bigint"
     return placed.sortWithinPartitions(*_TILE, "in_high_block", "node").mapInArrow(each, schema)
 

@@ -71,6 +71,22 @@ def test_the_first_row_of_each_class_stays(spark, monkeypatch):
     assert kept == Counter({group[0] for _, group, _ in classes_by_hand(corpus())})
 
 
+def test_a_chain_of_drifting_texts_meets_only_its_neighbours(spark, monkeypatch):
+    """Texts one step apart have a similarity of 0.85, and two steps apart of 0.71."""
+    length, verified_pairs, tile_rows = 600, joining._verified_pairs, spark.sparkContext.accumulator(0)
+
+    def counted(similarity, close, tiles):
+        tile_rows.add(tiles.rows.num_rows)
+        return verified_pairs(similarity, close, tiles)
+
+    monkeypatch.setattr(joining, "BLOCK_SHINGLES", 200)
+    monkeypatch.setattr(joining, "_verified_pairs", counted)
+    texts = [" ".join(f"w{8 * step + place}" for place in range(100)) for step in range(length)]
+    result = bag(joining.jaccard_join(texts_table(spark, numbered(texts))))
+    assert result == Counter((step, 0, length, 1 + (0 < step < length - 1)) for step in range(length))
+    assert tile_rows.value < 20 * length
+
+
 def test_the_posterior_is_the_tail_of_the_likelihood():
     grid = np.linspace(0, 1, 200_001)
     likelihood = grid**24 * (1 - grid) ** 8
