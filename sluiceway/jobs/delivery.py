@@ -34,9 +34,9 @@ ARCHIVED_READINGS_SQL = f"SELECT seq, id, ts, vc, gateway, {ARRIVAL_MS} AS arriv
 def bulk_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives the typed readings as Parquet files, across a restart, and reads them back."""
     with StreamRun(spark, data_dir, "readings", order=ANY_ORDER) as run:
-        readings, archive = run.stream("readings"), run.folder / "archive"
-        run.play(lambda: start_bulk_archive(readings, archive, run.checkpoint, run.every), restart=True)
-        return with_arrival_ms(read_bulk_archive(spark, archive, readings.schema)).drop("arrival_time")
+        schema, archive = run.stream("readings").schema, run.folder / "archive"
+        run.play(lambda: start_bulk_archive(run.stream("readings"), archive, run.checkpoint, run.every), restart=True)
+        return with_arrival_ms(read_bulk_archive(spark, archive, schema)).drop("arrival_time")
 
 
 FIRST_READING_PER_KEY_SQL = rf"""

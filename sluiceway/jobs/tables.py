@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.functions.parsing import READING_FIELDS, valid_readings
 from sluiceway.jobs.common import BY_SEQ, PATIENCE, TUMBLING, count_and_sum, having, stored_readings
@@ -46,9 +47,12 @@ def latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps a table of each sensor's newest reading from a stream, across a restart, and reads it back."""
     with StreamRun(spark, data_dir, "readings", order=ANY_ORDER, columns=["seq", *READING_FIELDS]) as run:
         latest = MergedTable(spark, run.folder / "latest", newest_per_sensor)
-        readings = having(run.stream("readings"), "id", "ts").select("id", "seq", "ts", "vc")
-        writer = readings.writeStream.foreachBatch(latest.merge)
-        run.play(lambda: start(writer, run.checkpoint, run.every), restart=True)
+
+        def start_merging() -> StreamingQuery:
+            readings = having(run.stream("readings"), "id", "ts").select("id", "seq", "ts", "vc")
+            return start(readings.writeStream.foreachBatch(latest.merge), run.checkpoint, run.every)
+
+        run.play(start_merging, restart=True)
         return latest.read()
 
 

@@ -234,9 +234,12 @@ def topic_publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_lines(spark: SparkSession, data_dir: str, key: Column | None) -> DataFrame:
     with StreamRun(spark, data_dir, "sensor_lines", order=ANY_ORDER, columns=["seq", "line"]) as run:
         topic = StoredTopic(spark, run.folder, TARGET_TOPIC)
-        messages = to_messages(run.stream("sensor_lines"), F.col("line"), {"seq": F.col("seq")}, key)
-        writer = messages.writeStream.foreachBatch(topic.publish)
-        run.play(lambda: start(writer, run.checkpoint, run.every), restart=True)
+
+        def start_publishing() -> StreamingQuery:
+            messages = to_messages(run.stream("sensor_lines"), F.col("line"), {"seq": F.col("seq")}, key)
+            return start(messages.writeStream.foreachBatch(topic.publish), run.checkpoint, run.every)
+
+        run.play(start_publishing, restart=True)
     return topic.read().select(
         "topic",
         F.col("key").cast("string").alias("key_text"),

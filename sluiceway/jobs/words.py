@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.functions.registry import register_word_splitter
 from sluiceway.functions.text import explode_words
@@ -59,11 +60,14 @@ def word_count_files(spark: SparkSession, data_dir: str, *, streaming: bool = Fa
 
 
 def word_count_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keeps word totals from a stream that is stopped half way and resumed from its checkpoint."""
+    """Keeps word totals from a stream that is stopped part way and resumed from its checkpoint."""
     with StreamRun(spark, data_dir, "text_lines", order=ANY_ORDER, columns=["line"]) as run:
-        counts = count_words(run.stream("text_lines"))
         totals = _totals_table(spark, run.folder)
-        run.play(lambda: start_insert(spark, counts, totals, run.checkpoint, run.every), restart=True)
+
+        def start_counting() -> StreamingQuery:
+            return start_insert(spark, count_words(run.stream("text_lines")), totals, run.checkpoint, run.every)
+
+        run.play(start_counting, restart=True)
         return totals.read()
 
 

@@ -10,6 +10,7 @@ from sluiceway.storage import Location, PathLike
 
 BATCH_BYTES_SETTING = "spark.sluiceway.batchBytes"
 BATCH_BYTES_PER_CORE = 128 * 2**20
+_NAME_WITH_WILDCARD = r"*[\[\]\{\}\*\?\\]*"
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -18,15 +19,27 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(one_wave)))
 
 
+def unstreamable_names(folder: Location) -> list[str]:
+    """The children with a wildcard character in their name. Spark's file source repeats the rows of such files."""
+    return folder.names(_NAME_WITH_WILDCARD)
+
+
 def stream_files(
-    spark: SparkSession, path: PathLike, file_format: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: PathLike,
+    file_format: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    names: str = "*",
 ) -> DataFrame:
-    """Reads one file, or the files that are in a folder or land there later, oldest first."""
+    """Reads one file, or the files that are in a folder or land there later and match ``names``, oldest first."""
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", batch_bytes(spark))
     location = Location(spark, path)
+    if unsafe := unstreamable_names(location):
+        raise ValueError(f"rename {location / unsafe[0]}: a stream repeats the rows of files named like patterns")
     # The file source refuses the path of a single file, but takes a pattern that matches only that file.
     pattern = re.sub(r"[^/]+$", r"{\g<0>}", str(location)) if location.is_file() else str(location)
-    return spark.readStream.format(file_format).schema(schema).option(*limit).load(pattern)
+    return spark.readStream.format(file_format).schema(schema).option(*limit).load(pattern, pathGlobFilter=names)
 
 
 def read_lines(spark: SparkSession, path: PathLike, *, streaming: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Plays stored feeds back as streams, in a chosen order."""
+"""Plays stored feeds back as streams: in a chosen order, or as they lie."""
 
 from __future__ import annotations
 
@@ -85,3 +85,41 @@ class Replay:
 
     def _files(self) -> DataFrame:
         return stream_files(self.landing.spark, self.landing, "parquet", self._schema, self.files_per_batch)
+
+
+class FolderReplay:
+    """Plays the files of a table back where they lie, in no particular order. Nothing is copied or renamed.
+
+    Landing only widens a filter on the files' ``names``. A stream keeps the filter that it was made with, which at
+    first lets every file pass, so a job that is to stop part way makes its stream anew for every start.
+    """
+
+    def __init__(self, table: Location, schema: str, names: Sequence[str], folder: Location, batches: int) -> None:
+        self.landing = table
+        self.files_per_batch = max(len(names) // batches, 1)
+        self.owes_end_signal = False
+        self._schema = schema
+        self._names = names
+        self._signals = folder / "signals"
+        self._landed = "*"
+
+    def stream(self) -> DataFrame:
+        spark = self.landing.spark
+        return stream_files(spark, self.landing, "parquet", self._schema, self.files_per_batch, self._landed)
+
+    def end_signal(self) -> DataFrame:
+        """A stream with a single row and no columns, which arrives with ``land_end_signal``."""
+        self.owes_end_signal = True
+        self._signals.make_folder()
+        return stream_files(self.landing.spark, self._signals, "text", "value string").select()
+
+    def land(self, share: float = 1.0) -> None:
+        """Shows the files with the shortest prefix of the first name that at most this share of them has."""
+        first, most = self._names[0], len(self._names) * share
+        prefixes = (first[:length] for length in range(len(first)))
+        prefix = next((each for each in prefixes if sum(name.startswith(each) for name in self._names) <= most), first)
+        self._landed = f"{prefix}*"
+
+    def land_end_signal(self) -> None:
+        (self._signals / "end").write_text("end")
+        self.owes_end_signal = False

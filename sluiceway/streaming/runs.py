@@ -14,13 +14,13 @@ from sluiceway.functions.times import END_OF_TIME
 from sluiceway.session import SMALL_ROW_SETTINGS, session_settings, shuffle_partitions
 from sluiceway.sinks.files import read_bulk_archive, start_bulk_archive
 from sluiceway.sinks.tables import NamedTables
-from sluiceway.sources.files import BATCH_BYTES_PER_CORE, BATCH_BYTES_SETTING, batch_bytes
-from sluiceway.sources.tables import read_table, stream_table, table_location
+from sluiceway.sources.files import BATCH_BYTES_PER_CORE, BATCH_BYTES_SETTING, batch_bytes, unstreamable_names
+from sluiceway.sources.tables import SCHEMAS, read_table, stream_table, table_location
 from sluiceway.storage import Location, PathLike, new_work_folder
 from sluiceway.streaming.clock import with_heartbeats
 from sluiceway.streaming.memory import Memory
 from sluiceway.streaming.queries import OutOfOrderError, start_with_memory
-from sluiceway.streaming.replay import Replay
+from sluiceway.streaming.replay import FolderReplay, Replay
 
 ANY_ORDER = ()
 
@@ -79,10 +79,10 @@ def resume(
 class StreamRun:
     """One run of a streaming job over the tables in a folder; use it as a context manager.
 
-    With an ``order``, even ``ANY_ORDER``, the tables are replayed together from a copy that is removed when
-    the block ends; ``columns`` and ``where`` limit what is copied and read. Without an order, the tables' own files
-    are read in place. Micro-batches and state are sized from the tables. Outputs and checkpoints go below a
-    new ``folder`` and stay there.
+    With an ``order``, the tables are replayed together from a copy that is removed when the block ends; ``columns``
+    and ``where`` limit what is copied and read. In ``ANY_ORDER``, a table that already has several files is replayed
+    without a copy. Without an order, the tables' own files are simply read. Micro-batches and state are sized from
+    the tables. Outputs and checkpoints go below a new ``folder`` and stay there.
 
     Inside :func:`resume`, the run continues an earlier one instead: it uses that run's folder, always reads
     in place, and does not take the end of the input for the end of time. The same holds with ``every``, the
@@ -111,7 +111,7 @@ class StreamRun:
         self._columns = columns
         self._where = where
         self._bytes = sum(table_location(spark, data_dir, table).size() for table in tables)
-        self._replay: Replay | None = None
+        self._replay: Replay | FolderReplay | None = None
 
     def __enter__(self) -> StreamRun:
         with ExitStack() as cleanup:
@@ -128,9 +128,10 @@ class StreamRun:
 
     def stream(self, table: str) -> DataFrame:
         """One of the tables as a stream."""
-        if self._replay:
+        if isinstance(self._replay, Replay):
             return self._replay.stream(table)
-        rows = self._filtered(stream_table(self._spark, self._data_dir, table))
+        stored = self._replay.stream() if self._replay else stream_table(self._spark, self._data_dir, table)
+        rows = self._filtered(stored)
         return rows.select(*[name for name in rows.columns if name in self._columns]) if self._columns else rows
 
     def landing(self, table: str) -> tuple[Location, int | None]:
@@ -151,16 +152,13 @@ class StreamRun:
         return with_heartbeats(stream, self._replay.end_signal().select(F.lit(at).cast("bigint").alias(time)))
 
     def play(self, start: Callable[[], StreamingQuery], *, restart: bool = False) -> None:
-        """Runs a query over all input. With ``restart``, a replay ends half way and is started again."""
+        """Runs a query over all input. With ``restart``, a replay ends part way and is started again."""
         for share in (0.5, 1.0) if restart and self._replay else (1.0,):
             self.land(share)
-            query = start()
-            try:
-                while not query.awaitTermination(1):
-                    self._require_no_drops(query)
-                self._require_no_drops(query)
-            finally:
-                query.stop()
+            self._await(start())
+        if isinstance(self._replay, FolderReplay) and self._replay.owes_end_signal:
+            self._replay.land_end_signal()
+            self._await(start())
 
     def appended(self, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Runs an append-only stream into files and returns what it wrote."""
@@ -204,6 +202,14 @@ class StreamRun:
             return ANY_ORDER
         return self._order if restated is None else restated
 
+    def _await(self, query: StreamingQuery) -> None:
+        try:
+            while not query.awaitTermination(1):
+                self._require_no_drops(query)
+            self._require_no_drops(query)
+        finally:
+            query.stop()
+
     def _require_no_drops(self, query: StreamingQuery) -> None:
         """Spark's watermark discards rows that are out of order without a word, but it does count them."""
         reports = query.recentProgress if self.order_to_check() else []
@@ -213,9 +219,14 @@ class StreamRun:
     def _filtered(self, rows: DataFrame) -> DataFrame:
         return rows if self._where is None else rows.where(self._where)
 
-    def _prepare_replay(self, folder: Location) -> Replay:
+    def _prepare_replay(self, folder: Location) -> Replay | FolderReplay:
         fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
         batches = max(fewest, math.ceil(self._bytes / batch_bytes(self._spark)))
+        if not self._order and len(self._tables) == 1:
+            table = table_location(self._spark, self._data_dir, self._tables[0])
+            names = table.names("[^_.]*.parquet")
+            if len(names) >= fewest and not unstreamable_names(table):
+                return FolderReplay(table, SCHEMAS[self._tables[0]], names, folder, batches)
         files_per_batch = self._tasks_for(self._bytes / batches, BATCH_BYTES_PER_CORE)
         feeds = {table: self._filtered(read_table(self._spark, self._data_dir, table)) for table in self._tables}
         return Replay(feeds, self._order, folder, batches, files_per_batch, self._columns)
