@@ -64,11 +64,9 @@ def remove_repeated_spans(
     """
     spark = documents.sparkSession
     distinct_spans = text_function(spark, partial(_distinct_spans, rule), "array<bigint>")
-    spans = (
-        documents.where(F.col(id_column).isNotNull())
-        .select(F.col(id_column).alias("id"), distinct_spans(text_column).alias("spans"))
-        .select("id", F.explode("spans").alias("span"))
-    )
+    identified = documents.where(F.col(id_column).isNotNull())
+    hashed = materialize(identified.select(F.col(id_column).alias("id"), distinct_spans(text_column).alias("spans")))
+    spans = hashed.select("id", F.explode("spans").alias("span"))
     holders = spans.groupBy("span").agg(F.min("id").alias("first_id"), F.count("*").alias(SIZE))
     shared = materialize(holders.where(F.col(SIZE) > 1))
     later = join_groups(spans, shared, ["span"], ["id"]).where(F.col("id") > F.col("first_id"))
