@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from array import array
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from itertools import batched
 from pathlib import Path
@@ -31,6 +32,20 @@ MEMO_ENTRIES = 500_000
 MEMO_PIECE_LENGTH = 32
 _PIECES_AT_ONCE = 2**18
 _GONE = -1
+_NEVER_ASSIGNED = chr(sys.maxunicode)
+
+
+@cache
+def _recent_characters() -> str:
+    """A character class of the letters and numbers that ``regex`` knows and Arrow's Unicode tables do not yet.
+
+    Those tables agree with tiktoken's, which therefore splits around such characters as around unassigned ones.
+    """
+    everything = np.arange(sys.maxunicode, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array([*regex.findall(r"[\p{L}\p{N}]", everything), _NEVER_ASSIGNED])
+    codes = np.array(list(map(ord, known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist())))
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
 
 
 class Vocabulary:
@@ -40,6 +55,7 @@ class Vocabulary:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._pattern = regex.compile(pattern)
+        self._recent = regex.compile(_recent_characters())
         self._hash = PerfectHash(list(ranks))
         self._byte_ids = [ranks[bytes([value])] for value in range(256)]
         self._slot_ids = [0] * len(ranks)
@@ -95,16 +111,19 @@ class Vocabulary:
     def _token_array(self) -> pa.Array:
         return pa.array(self._tokens, pa.binary())
 
-    def _packed_ids(self, text: str) -> bytes:
+    def _packed_ids(self, text: str, has_recent: bool) -> bytes:
         """Listing all pre-tokens at once is fastest, but those of a very long text are taken a part at a time."""
-        if len(text) <= _PIECES_AT_ONCE:
+        if len(text) <= _PIECES_AT_ONCE and not has_recent:
             parts = [self._pattern.findall(text, concurrent=False)]
         else:
-            parts = batched((match[0] for match in self._pattern.finditer(text)), _PIECES_AT_ONCE)
+            matches = self._pattern.finditer(self._recent.sub(_NEVER_ASSIGNED, text) if has_recent else text)
+            parts = batched((text[match.start() : match.end()] for match in matches), _PIECES_AT_ONCE)
         return b"".join(b"".join(map(self._memo.__getitem__, pieces)) for pieces in parts)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        rows = [self._packed_ids(text or "") for text in texts.to_pylist()]
+        filled = texts.fill_null("")
+        has_recent = pc.match_substring_regex(filled, self._recent.pattern)
+        rows = list(map(self._packed_ids, filled.to_pylist(), has_recent.to_pylist()))
         ids = np.frombuffer(b"".join(rows), np.int32)
         return list_array(ids, np.array([len(row) // ids.itemsize for row in rows]))
 

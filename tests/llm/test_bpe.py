@@ -3,6 +3,8 @@
 import base64
 import os
 import random
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,6 +48,14 @@ def test_any_texts_encode_as_in_tiktoken_and_decode_again(vocabulary, expected_i
     assert vocabulary.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_in_tiktoken(vocabulary, expected_ids):
+    """The ending stays one token after a letter or number, and loses its apostrophe to anything else."""
+    codes = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    texts = ["".join(f"{chr(code)}'s" for code in part) for part in batched(codes, 64)]
+    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids != expected_ids(text)] == []
+
+
 def test_neither_a_full_memo_nor_encoding_in_parts_changes_the_ids(vocabulary, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 2)
     monkeypatch.setattr(bpe, "_PIECES_AT_ONCE", 4)
