@@ -5,8 +5,9 @@ from __future__ import annotations
 import base64
 import os
 import sys
+import weakref
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from itertools import batched
@@ -69,6 +70,9 @@ class Vocabulary:
                 if token[:cut] in ranks and token[cut:] in ranks:
                     self._merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
 
+    def __getstate__(self) -> dict[str, object]:
+        return {name: value for name, value in vars(self).items() if name != "_memo"}
+
     @classmethod
     def load(cls, path: str | os.PathLike | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """Reads lines of a base64 token and its rank from a local file; by default, one in ``$TOKENIZER_DIR``."""
@@ -105,7 +109,8 @@ class Vocabulary:
 
     @cached_property
     def _memo(self) -> _Memo:
-        return _Memo(self.piece_ids)
+        # Every task gets its own copy, and a reference cycle would let those pile up in a reused worker.
+        return _Memo(weakref.proxy(self))
 
     @cached_property
     def _token_array(self) -> pa.Array:
@@ -137,12 +142,12 @@ class Vocabulary:
 class _Memo(dict):
     """The packed ids of the short pre-tokens that a worker has met. It starts afresh when it is full."""
 
-    def __init__(self, piece_ids: Callable[[bytes], list[int]]) -> None:
+    def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
-        self._piece_ids = piece_ids
+        self._vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._piece_ids(piece.encode())).tobytes()
+        packed = array("i", self._vocabulary.piece_ids(piece.encode())).tobytes()
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         if len(piece) <= MEMO_PIECE_LENGTH:

@@ -2,8 +2,10 @@
 
 import base64
 import os
+import pickle
 import random
 import sys
+import weakref
 from itertools import batched
 from pathlib import Path
 
@@ -63,6 +65,15 @@ def test_neither_a_full_memo_nor_encoding_in_parts_changes_the_ids(vocabulary, e
     assert vocabulary.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
 
 
+def test_a_used_vocabulary_can_be_shipped_and_is_freed_at_once(vocabulary):
+    ids = vocabulary.encode(pa.array(["qzx wqv"]))
+    shipped = pickle.loads(pickle.dumps(vocabulary))
+    assert shipped.encode(pa.array(["qzx wqv"])) == ids
+    alive = weakref.ref(shipped)
+    del shipped
+    assert alive() is None
+
+
 def test_a_whole_token_is_found_even_if_no_merge_leads_to_it():
     tiny = Vocabulary({bytes([value]): value for value in range(256)} | {b"abc": 256})
     assert (tiny.piece_ids(b"abc"), tiny.piece_ids(b"abcd")) == ([256], list(b"abcd"))
