@@ -2,7 +2,8 @@
 
 1. Documents with the same set of shingles collapse into one node.
 2. Nodes that agree on a band of their signatures are candidates. The pairs that survive Bayesian pruning connect
-   nodes into clusters of suspects. Only signatures travel here.
+   nodes into clusters of suspects. Only signatures travel here, and a bucket that a common passage has filled is
+   split first.
 3. The suspects' shingles are read and go to their cluster once, however many bands they share. There, every
    candidate pair that survives pruning is verified exactly.
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import text_function
 from sluiceway.llm.components import connected_components
+from sluiceway.llm.crowds import split_crowds
 from sluiceway.llm.frames import DOC, SIZE, broadcast_if_small, document_key, join_groups, keep_documents
 from sluiceway.llm.minhash import SIGNED_SET_TYPE, SKETCH_TYPE, VALUE_BYTES, Similarity, exact_similarities
 from sluiceway.llm.tiles import Pairs, Tiles, link_groups
@@ -87,11 +89,17 @@ def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored row for each band that a ``node`` shares with another. Its ``group`` is the bucket of that band."""
     width = similarity.band_values * VALUE_BYTES
     keys = (F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands))
-    banded = nodes.select("node", F.explode(F.array(*keys)).alias("group"))
-    buckets = banded.groupBy("group").agg(F.count("*").alias(SIZE), F.min("node").alias("pivot"))
-    candidates = join_groups(banded, materialize(buckets.where(F.col(SIZE) > 1)), ["group"], ["node"])
+    bands = _shared_buckets(nodes.select("node", F.explode(F.array(*keys)).alias("group")))
+    split = split_crowds(bands, nodes.select("node", "signature"), similarity)
+    return (bands if split is None else _shared_buckets(split)).drop(SIZE)
+
+
+def _shared_buckets(placed: DataFrame) -> DataFrame:
+    """Stores the rows whose ``group`` has several, with its ``SIZE``, its ``pivot`` and its number of ``blocks``."""
+    buckets = placed.groupBy("group").agg(F.count("*").alias(SIZE), F.min("node").alias("pivot"))
+    candidates = join_groups(placed, materialize(buckets.where(F.col(SIZE) > 1)), ["group"], ["node"])
     members = candidates.withColumns({"blocks": F.ceil(F.col(SIZE) / BLOCK_NODES), "copies": F.lit(1).cast("bigint")})
-    return materialize(members.drop(SIZE))
+    return materialize(members)
 
 
 def _candidate_clusters(nodes: DataFrame, bands: DataFrame, similarity: Similarity) -> DataFrame:

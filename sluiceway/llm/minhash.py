@@ -58,6 +58,11 @@ class Similarity:
         lengths = [min(start + self.step, self.values) for start in range(0, self.values, self.step)]
         return [next((m for m in range(n) if self.posterior(m, n) >= self.tolerance), n) for n in lengths]
 
+    @property
+    def most_mismatches(self) -> int:
+        """The number of values in which a pair may differ and still survive pruning."""
+        return self.values - self._fewest_matches[-1]
+
     def prune(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows that survive every step. A pair that is dropped is compared no further."""
         matches = np.zeros(len(left), np.int16)
