@@ -13,17 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import text_function
-from sluiceway.llm.frames import (
-    DOC,
-    SIZE,
-    broadcast_if_small,
-    document_key,
-    join_groups,
-    keep_documents,
-    let,
-    pack,
-    unpack,
-)
+from sluiceway.llm.frames import DOC, SIZE, DocumentList, document_key, join_groups, keep_documents, let, pack, unpack
 from sluiceway.storage import materialize
 
 Normalizer = Callable[[Column], Column]
@@ -117,7 +107,7 @@ def _group_equal_texts(
     pending, confirmed = fingerprints, []
     while True:
         claims = materialize(_claims(pending))
-        refuted = materialize(_refuted(texts.join(broadcast_if_small(claims), DOC).select(*claims.columns, chunks)))
+        refuted = materialize(_refuted(DocumentList(claims).join(texts).select(*claims.columns, chunks)))
         lost = refuted.groupBy("leader").agg(F.sum("rows").alias("lost"))
         upheld = claims.join(refuted, DOC, "left_anti").join(lost, "leader", "left")
         confirmed.append(upheld.select(DOC, "leader", (F.col("claimed") - F.zeroifnull("lost")).alias("group_size")))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.llm.bloom import BloomFilter
 from sluiceway.plans.pieces import fair_piece_rows
 from sluiceway.storage import materialize
 
@@ -18,6 +20,8 @@ SIZE = "size"
 BROADCAST_ROWS_SETTING = "spark.sluiceway.llm.broadcastRows"
 # About 50 MB in the widest of the tables that are broadcast.
 DEFAULT_BROADCAST_ROWS = 250_000
+USUAL_KEYS_PER_BLOCK = 32
+MOST_KEYS_PER_BLOCK = 128
 MIN_LANE_ROWS = 64
 
 
@@ -55,13 +59,34 @@ def uniform(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Marks a stored table of a few fixed-width columns for broadcast if its row count allows.
+class DocumentList:
+    """A stored table of a few fixed-width columns with one row per ``DOC`` key, to be held against the corpus.
 
-    Joining it to the corpus then moves no text. Beyond the limit, the join shuffles both sides.
+    A short list is broadcast, and then no text moves. A longer one is condensed to a Bloom filter within the same
+    bound on rows, so that little more than the listed texts is shuffled. Only a list that would saturate that filter
+    has the whole corpus shuffled to meet it. The result is the same in all three ways.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(stored) if stored.count() <= limit else stored
+
+    def __init__(self, stored: DataFrame) -> None:
+        limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+        self.size = stored.count()
+        self._table = F.broadcast(stored) if self.size <= limit else stored
+        self._filter = None
+        if limit < self.size <= limit * MOST_KEYS_PER_BLOCK:
+            self._filter = BloomFilter(stored, DOC, min(math.ceil(self.size / USUAL_KEYS_PER_BLOCK), limit))
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The rows that are listed, with the list's columns."""
+        return (self._filter.split(rows)[0] if self._filter else rows).join(self._table, DOC)
+
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not listed."""
+        if not self._filter:
+            return rows.join(self._table, DOC, "left_anti")
+        possible, unlisted = self._filter.split(rows)
+        # Catalyst would push an anti-join below the filter, and so shuffle every text after all.
+        marked = possible.join(self._table.select(DOC, F.lit(True).alias("_listed")), DOC, "left")
+        return marked.where(F.col("_listed").isNull()).drop("_listed").unionByName(unlisted)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -96,10 +121,9 @@ def keep_documents(documents: DataFrame, decisions: DataFrame, id_column: str, t
     """
     exceptions = materialize(decisions.where(~F.col("kept") | (F.col("rows") > 1)).select(DOC, "kept"))
     keyed = pack(documents, doc=document_key(id_column, text_column))
-    single = keyed.join(broadcast_if_small(exceptions), DOC, "left_anti").select(ROW)
-    repeated = exceptions.where("kept")
-    if repeated.isEmpty():
+    single = DocumentList(exceptions).remove_from(keyed).select(ROW)
+    repeated = DocumentList(exceptions.where("kept"))
+    if not repeated.size:
         return unpack(single)
-    copies = keyed.join(broadcast_if_small(repeated), DOC, "left_semi")
-    chosen = copies.groupBy(DOC).agg(F.min_by(ROW, row_hash()).alias(ROW))
+    chosen = repeated.join(keyed).groupBy(DOC).agg(F.min_by(ROW, row_hash()).alias(ROW))
     return unpack(single.union(chosen.select(ROW)))

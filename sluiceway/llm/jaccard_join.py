@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm.batches import text_function
 from sluiceway.llm.components import connected_components
 from sluiceway.llm.crowds import split_crowds
-from sluiceway.llm.frames import DOC, SIZE, broadcast_if_small, document_key, join_groups, keep_documents
+from sluiceway.llm.frames import DOC, SIZE, DocumentList, document_key, join_groups, keep_documents
 from sluiceway.llm.minhash import SIGNED_SET_TYPE, SKETCH_TYPE, VALUE_BYTES, Similarity, exact_similarities
 from sluiceway.llm.tiles import Pairs, Tiles, link_groups
 from sluiceway.storage import materialize
@@ -127,7 +127,7 @@ def _verify_clusters(
     size, pivot = F.count("*"), F.min_by("node", DOC)
     blocks = F.ceil(F.least(F.greatest(size / BLOCK_NODES, F.sum("shingles") / BLOCK_SHINGLES), size))
     totals = suspects.groupBy("group").agg(size.alias(SIZE), blocks.alias("blocks"), pivot.alias("pivot"))
-    read = texts.join(broadcast_if_small(suspects), DOC).select("group", "node", "copies", "text").distinct()
+    read = DocumentList(suspects).join(texts).select("group", "node", "copies", "text").distinct()
     members = materialize(join_groups(read, materialize(totals), ["group"], ["node"]).drop(SIZE))
     describe = text_function(texts.sparkSession, similarity.signed_sets, SIGNED_SET_TYPE)
 
