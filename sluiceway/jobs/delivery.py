@@ -23,8 +23,10 @@ def hourly_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     A file ends after 1 MiB or with its micro-batch, which on a live feed is after one minute.
     """
     with StreamRun(spark, data_dir, "sensor_lines", order=BY_ARRIVAL, columns=["line", "arrival_time"]) as run:
-        lines, archive = run.stream("sensor_lines"), run.folder / "archive"
-        run.play(lambda: start_text_archive(lines, archive, run.checkpoint, run.every), restart=True)
+        archive = run.folder / "archive"
+        run.play(
+            lambda: start_text_archive(run.stream("sensor_lines"), archive, run.checkpoint, run.every), restart=True
+        )
         return read_text_archive(spark, archive)
 
 

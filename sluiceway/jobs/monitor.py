@@ -103,7 +103,7 @@ def _add_up_windows(counts: DataFrame) -> DataFrame:
 def sensor_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the monitor over the sensor lines, restarting its jump alerts half way, and sums up its tables."""
     with (
-        StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ) as run,
+        StreamRun(spark, data_dir, "sensor_lines", order=BY_SEQ, in_place=False) as run,
         SensorMonitor(run.stream("sensor_lines"), run.folder, run.checkpoint, run.every or "0 seconds") as monitor,
     ):
         run.land(0.5)

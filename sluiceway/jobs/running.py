@@ -139,7 +139,7 @@ def gateway_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
         counted = running(records, Series(["gateway"], BY_SEQ), {"n": folds.count()}, memory)
         return counted.select("seq", "gateway", "n")
 
-    with StreamRun(spark, data_dir, "readings", order=BY_SEQ, columns=["seq", "gateway"]) as run:
+    with StreamRun(spark, data_dir, "readings", order=BY_SEQ, columns=["seq", "gateway"], in_place=False) as run:
         return run.output(run.stream("readings"), number, restart=True)
 
 

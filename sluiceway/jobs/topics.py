@@ -260,7 +260,7 @@ def _topic_run(spark: SparkSession, data_dir: str) -> StreamRun:
     # The place in the file breaks ties, so that even many copies of one record spread over tasks.
     order = ["log_offset", "_metadata.row_index"]
     columns = [*RECORD_KEY, "msg_value", "txn_id", "create_time"]
-    return StreamRun(spark, data_dir, "topic_records", order=order, columns=columns)
+    return StreamRun(spark, data_dir, "topic_records", order=order, columns=columns, in_place=False)
 
 
 def _source(spark: SparkSession, data_dir: str, run: StreamRun) -> FetchedLogSource:

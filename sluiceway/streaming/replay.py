@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import batched, repeat
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.sources.files import stream_files
@@ -87,8 +87,22 @@ class Replay:
         return stream_files(self.landing.spark, self.landing, "parquet", self._schema, self.files_per_batch)
 
 
+def landed_in_order(stored: DataFrame, order: Sequence[str | Column]) -> bool:
+    """Whether each file of a stored table, taken by name, is newer than the one before and wholly after it in order.
+
+    That is how a collector leaves its files. Only the columns of the order are read, and one row per file is shuffled.
+    """
+    position = F.struct(*order).alias("position")
+    rows = stored.select("_metadata.file_path", F.col("_metadata.file_modification_time").alias("landed"), position)
+    files = rows.groupBy("file_path", "landed").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    # The paths in the metadata are quoted as in a URL, except for a plus.
+    by_name = Window.orderBy(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))))
+    follows = (F.col("landed") > F.lag("landed").over(by_name)) & (F.col("first") > F.lag("last").over(by_name))
+    return files.select(follows.alias("follows")).where("NOT follows").isEmpty()
+
+
 class FolderReplay:
-    """Plays the files of a table back where they lie, in no particular order. Nothing is copied or renamed.
+    """Plays the files of a table back where they lie, oldest first. Nothing is copied or renamed.
 
     Landing only widens a filter on the files' ``names``. A stream keeps the filter that it was made with, which at
     first lets every file pass, so a job that is to stop part way makes its stream anew for every start.

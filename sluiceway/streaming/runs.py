@@ -20,7 +20,7 @@ from sluiceway.storage import Location, PathLike, new_work_folder
 from sluiceway.streaming.clock import with_heartbeats
 from sluiceway.streaming.memory import Memory
 from sluiceway.streaming.queries import OutOfOrderError, start_with_memory
-from sluiceway.streaming.replay import FolderReplay, Replay
+from sluiceway.streaming.replay import FolderReplay, Replay, landed_in_order
 
 ANY_ORDER = ()
 
@@ -80,9 +80,10 @@ class StreamRun:
     """One run of a streaming job over the tables in a folder; use it as a context manager.
 
     With an ``order``, the tables are replayed together from a copy that is removed when the block ends; ``columns``
-    and ``where`` limit what is copied and read. In ``ANY_ORDER``, a table that already has several files is replayed
-    without a copy. Without an order, the tables' own files are simply read. Micro-batches and state are sized from
-    the tables. Outputs and checkpoints go below a new ``folder`` and stay there.
+    and ``where`` limit what is copied and read. A single table of several files is replayed without a copy if they
+    landed in that order, or in ``ANY_ORDER``; a job that lands files under a stream it already holds, or that has a
+    reader of its own, turns this off with ``in_place``. Without an order, the tables' own files are simply read.
+    Micro-batches and state are sized from the tables. Outputs and checkpoints go below a new ``folder`` and stay there.
 
     Inside :func:`resume`, the run continues an earlier one instead: it uses that run's folder, always reads
     in place, and does not take the end of the input for the end of time. The same holds with ``every``, the
@@ -98,6 +99,7 @@ class StreamRun:
         columns: Sequence[str] | None = None,
         where: Column | None = None,
         every: str | None = None,
+        in_place: bool = True,
     ) -> None:
         kept_folder = spark.conf.get(_RESUME_FOLDER_SETTING, None)
         self.every = every or spark.conf.get(_TRIGGER_SETTING, "") or None
@@ -110,6 +112,7 @@ class StreamRun:
         self._order = order
         self._columns = columns
         self._where = where
+        self._in_place = in_place
         self._bytes = sum(table_location(spark, data_dir, table).size() for table in tables)
         self._replay: Replay | FolderReplay | None = None
 
@@ -197,8 +200,8 @@ class StreamRun:
         return tables["output"].read()
 
     def order_to_check(self, restated: Sequence[str | Column] | None = None) -> Sequence[str | Column]:
-        """The order that each micro-batch is held to. A replay has it by construction, and needs no check."""
-        if self._replay or not self._order:
+        """The order that each micro-batch is held to. A sorted copy has it by construction, and needs no check."""
+        if isinstance(self._replay, Replay) or not self._order:
             return ANY_ORDER
         return self._order if restated is None else restated
 
@@ -222,15 +225,18 @@ class StreamRun:
     def _prepare_replay(self, folder: Location) -> Replay | FolderReplay:
         fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
         batches = max(fewest, math.ceil(self._bytes / batch_bytes(self._spark)))
-        if not self._order and len(self._tables) == 1:
+        if self._in_place and len(self._tables) == 1:
             table = table_location(self._spark, self._data_dir, self._tables[0])
             names = table.names("[^_.]*.parquet")
-            if len(names) >= fewest and not unstreamable_names(table):
+            if len(names) >= fewest and not unstreamable_names(table) and self._has_order(self._tables[0]):
                 return FolderReplay(table, SCHEMAS[self._tables[0]], names, folder, batches)
         files_per_batch = self._tasks_for(self._bytes / batches, BATCH_BYTES_PER_CORE)
         feeds = {table: self._filtered(read_table(self._spark, self._data_dir, table)) for table in self._tables}
         return Replay(feeds, self._order, folder, batches, files_per_batch, self._columns)
 
+    def _has_order(self, table: str) -> bool:
+        return not self._order or landed_in_order(read_table(self._spark, self._data_dir, table), self._order)
+
     def _settings(self) -> dict[str, object]:
         # A checkpoint keeps its partitions and its kind of state for good, and resumed tables will grow.
         partitions = shuffle_partitions(self._spark)
