@@ -17,8 +17,22 @@ from tests.support import bag, query
 
 FILES = 4
 JOBS = {
-    BY_SEQ: ["running_level_total", "event_time_timers", "late_window_revisions", "cancellable_event_timers"],
-    BY_ARRIVAL: ["arrival_window_sum", "session_windows", "silent_sensor_alerts", "window_custom_accumulator"],
+    BY_SEQ: [
+        "running_level_total",
+        "running_top_numbers",
+        "word_count_running",
+        "top_jumping_sensors",
+        "event_time_timers",
+        "late_window_revisions",
+        "cancellable_event_timers",
+    ],
+    BY_ARRIVAL: [
+        "arrival_window_sum",
+        "idle_shard_windows",
+        "session_windows",
+        "silent_sensor_alerts",
+        "window_custom_accumulator",
+    ],
 }
 
 
@@ -29,7 +43,7 @@ def land(folder, name, rows, second):
 
 
 def collected(data_dir, folder, order):
-    for name in ("readings.parquet", "sensor_lines.parquet"):
+    for name in ("readings.parquet", "sensor_lines.parquet", "number_lines.parquet", "text_lines.parquet"):
         rows = pq.read_table(Path(data_dir, name)).sort_by([(column, "ascending") for column in order])
         size = rows.num_rows // FILES + 1
         for part in range(FILES):
