@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from sluiceway.llm import queries
 from sluiceway.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import fields, numbered, odd_rows, texts_table
 
@@ -40,6 +41,23 @@ def test_a_run_is_extended_to_both_ends_even_if_its_lines_first_occur_elsewhere(
     assert [row.removed_runs for row in rows] == [[], [], [(1, 6), (8, 10)]]
 
 
+def test_the_query_cuts_repeats_of_any_length_with_the_blank_lines_inside_them(spark, tmp_path):
+    texts = ["a\nb\n\nc", "b", "d\n a\r\ne", "a\nb\nf", "g\nh\ng", "a\nb\n\nc", "i\n\nc\n \n\na\n\nj\n\nb", "\n", None]
+    texts_table(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.line_dedup(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.text, row.removed_lines, row.removed_runs) for row in rows] == [
+        (texts[0], 0, []),
+        ("", 1, [(0, 0)]),
+        ("d\ne", 1, [(1, 1)]),
+        ("f", 2, [(0, 1)]),
+        ("g\nh", 1, [(2, 2)]),
+        ("", 4, [(0, 3)]),
+        ("i\n\n\nj\n", 5, [(2, 5), (9, 9)]),
+        ("\n", 0, []),
+        (None, 0, []),
+    ]
+
+
 def test_a_text_of_very_many_lines_loses_its_second_half(spark):
     half = "\n".join(map(str, range(60_000)))
     [row] = remove_repeated_lines(texts_table(spark, [(0, f"{half}\n{half}")]).repartition(2)).collect()
