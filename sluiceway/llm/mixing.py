@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import text_function
-from sluiceway.llm.frames import pack, uniform, unpack
+from sluiceway.llm.frames import BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS, pack, uniform, unpack
 from sluiceway.llm.texts import Texts
-from sluiceway.storage import materialize
+from sluiceway.storage import materialize, new_work_folder
 
-MAX_CELLS = 2_000_000
+# So many combinations of values are raked in memory. More are raked by Spark jobs, with the same result.
+LOCAL_CELLS_SETTING = "spark.sluiceway.llm.localCells"
+DEFAULT_LOCAL_CELLS = 1_000_000
 MAX_SWEEPS = 500
 TOLERANCE = 1e-9
 # Shorter words are mostly function words, which say nothing about a topic.
@@ -42,31 +44,39 @@ class Shares:
     def named_values(self, totals: DataFrame) -> list[object]:
         return list(self.weights)
 
-    def target_weights(self, available: np.ndarray, keep_share: float) -> np.ndarray:
-        return np.array([*self.weights.values(), self.rest], float)
+    def target_weight(self, totals: DataFrame, keep_share: float) -> Column:
+        return F.lit([float(weight) for weight in (*self.weights.values(), self.rest)])[F.col("level")]
 
 
 @dataclass(frozen=True)
 class Smoothed:
     """Target weights that are each value's tokens to a power: 1 keeps the corpus's shares, and 0 makes them equal.
 
-    The ``named`` largest values each have a target of their own, and all the others have one together. A rare value
+    Every value has a target of its own, unless ``named`` asks to pool all but so many of the largest. A rare value
     is raised to no more than half way between the corpus's ``keep_share`` and all that it has, so that it neither
     shrinks the whole sample nor leaves the other columns without a choice.
     """
 
     column: str
     exponent: float = 0.7
-    named: int = 256
-
-    def named_values(self, totals: DataFrame) -> list[object]:
-        return [row.value for row in totals.orderBy(F.desc("tokens"), "value").limit(self.named).collect()]
-
-    def target_weights(self, available: np.ndarray, keep_share: float) -> np.ndarray:
-        ceiling, weights = available * (1 + keep_share) / 2, available**self.exponent
-        for _ in range(MAX_SWEEPS):
-            weights = np.minimum(_divide(weights, weights.sum()) * keep_share * available.sum(), ceiling)
-        return weights
+    named: int | None = None
+
+    def named_values(self, totals: DataFrame) -> list[object] | None:
+        if self.named is None:
+            return None
+        return [row.level for row in totals.orderBy(F.desc("tokens"), "level").limit(self.named).collect()]
+
+    def target_weight(self, totals: DataFrame, keep_share: float) -> Column:
+        tokens, scale = F.col("tokens"), 0.0
+        ceiling, power = tokens * (1 + keep_share) / 2, tokens**self.exponent
+        # What the values at their ceiling cannot take goes to the others, until no further one reaches its own.
+        while True:
+            is_full = power * scale >= ceiling
+            left = F.sum(tokens * keep_share - F.when(is_full, ceiling).otherwise(0))
+            raised = totals.agg(F.try_divide(left, F.sum(F.when(~is_full, power)))).first()[0]
+            if raised is None or raised <= scale * (1 + TOLERANCE):
+                return F.least(power * scale, ceiling)
+            scale = raised
 
 
 Margin = Shares | Smoothed
@@ -78,22 +88,19 @@ class Mixture:
     """Fitted factors.
 
     Attributes:
-        values: The named values of each column.
-        factors: For each column, the factor of each named value and then that of the rest.
+        values: The named values of each column, or None where every value stands for itself.
+        factors: For each column, a table of the ``factor`` of each ``level`` that has tokens; any other has 0. A level
+            is a value or, where values are named, its position among them, with the rest last.
         tokens: The expected tokens of a sample.
         gap: The largest difference between an expected share and its target. It is near 0 unless the corpus
             cannot meet all targets at once.
     """
 
-    values: Mapping[str, Sequence[object]]
-    factors: Mapping[str, Sequence[float]]
+    values: Mapping[str, Sequence[object] | None]
+    factors: Mapping[str, DataFrame]
     tokens: float
     gap: float
 
-    def probability(self) -> Column:
-        own = (F.lit(list(self.factors[name]))[_level(F.col(name), values)] for name, values in self.values.items())
-        return F.least(reduce(operator.mul, own), F.lit(1.0))
-
 
 def fit_mixture(
     documents: DataFrame, margins: Sequence[Margin] = BALANCED, *, keep_share: float = 0.6, tokens: str = "n_words"
@@ -101,37 +108,80 @@ def fit_mixture(
     """Rakes the tokens of all documents to the margins' targets.
 
     The sample is to hold ``keep_share`` of the tokens, or less if some value has too few to fill its share of
-    that: no document is repeated. One aggregation sums the tokens per combination of values. Only sums per
-    combination of *named* values are collected, and more than ``MAX_CELLS`` of those are an error.
+    that: no document is repeated. One aggregation sums the tokens per combination of values, of which there may be
+    any number. They are collected only if there are no more than ``LOCAL_CELLS_SETTING`` says.
 
     Null is a value like any other. Null and negative token counts count as 0. A value without tokens gives up its
     share to the others.
     """
-    keys = [F.col(margin.column).alias(f"key_{number}") for number, margin in enumerate(margins)]
-    sums = materialize(documents.groupBy(*keys).agg(F.sum(F.greatest(F.col(tokens), F.lit(0))).alias("tokens")))
-    total, names = F.sum("tokens").alias("tokens"), sums.columns[:-1]
-    values = [m.named_values(sums.groupBy(F.col(name).alias("value")).agg(total)) for m, name in zip(margins, names)]
-    pooled = sums.groupBy(*(_level(F.col(name), named).alias(name) for name, named in zip(names, values))).agg(total)
-    cells = pooled.limit(MAX_CELLS + 1).toArrow().sort_by([(name, "ascending") for name in names])
-    if cells.num_rows > MAX_CELLS:
-        raise ValueError(f"the named values form more than {MAX_CELLS} combinations; name fewer")
-
-    supply, levels = cells["tokens"].to_numpy().astype(float), [cells[name].to_numpy() for name in names]
-    available = [np.bincount(level, supply, len(named) + 1) for level, named in zip(levels, values)]
-    weights = [margin.target_weights(have, keep_share) * (have > 0) for margin, have in zip(margins, available)]
-    shares = [_divide(weight, weight.sum()) for weight in weights]
-    limits = [(have[share > 0] / share[share > 0]).min(initial=np.inf) for have, share in zip(available, shares)]
-    budget = min(keep_share * supply.sum(), *limits)
-
-    factors, kept = rake(supply, levels, [budget * share for share in shares])
-    reached = [_divide(np.bincount(level, kept, len(share)), kept.sum()) for level, share in zip(levels, shares)]
-    columns = [margin.column for margin in margins]
-    return Mixture(
-        values=dict(zip(columns, values)),
-        factors={column: factor.tolist() for column, factor in zip(columns, factors)},
-        tokens=float(kept.sum()),
-        gap=float(max(np.abs(got - share).max() for got, share in zip(reached, shares))),
-    )
+    columns, names = [margin.column for margin in margins], _level_names(margins)
+    total = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("tokens")
+    cells = materialize(documents.groupBy(*(F.col(c).alias(name) for c, name in zip(columns, names))).agg(total))
+    values = [margin.named_values(_totals(cells, name)) for margin, name in zip(margins, names)]
+    if any(named is not None for named in values):
+        levels = [_level(F.col(name), named).alias(name) for name, named in zip(names, values)]
+        cells = materialize(cells.groupBy(*levels).agg(F.sum("tokens").alias("tokens")))
+    cells = cells.where(F.col("tokens") > 0)
+
+    shares, limits = zip(*(_shares(_totals(cells, name), margin, keep_share) for margin, name in zip(margins, names)))
+    is_small = cells.count() <= int(documents.sparkSession.conf.get(LOCAL_CELLS_SETTING, str(DEFAULT_LOCAL_CELLS)))
+    factors, kept, gap = (_fit_in_memory if is_small else _fit_in_spark)(cells, shares, min(limits))
+    return Mixture(values=dict(zip(columns, values)), factors=dict(zip(columns, factors)), tokens=kept, gap=gap)
+
+
+def _shares(totals: DataFrame, margin: Margin, keep_share: float) -> tuple[DataFrame, float]:
+    """The target ``share`` of each ``level``, and the most tokens that a sample with those shares may hold."""
+    stored = materialize(totals)
+    weight = margin.target_weight(stored, keep_share)
+    supply, whole, scarcest = stored.agg(F.sum("tokens"), F.sum(weight), F.min(F.try_divide("tokens", weight))).first()
+    if not whole:
+        return stored.select("level", F.lit(0.0).alias("share")), 0.0
+    return stored.select("level", (weight / whole).alias("share")), min(keep_share * supply, scarcest * whole)
+
+
+def _fit_in_memory(
+    cells: DataFrame, shares: Sequence[DataFrame], budget: float
+) -> tuple[list[DataFrame], float, float]:
+    """The factors, tokens and gap of a mixture whose cells are few enough to collect."""
+    spark, held, margins = cells.sparkSession, cells.toArrow(), [share.toArrow() for share in shares]
+    levels = [pc.index_in(level, margin["level"]).to_numpy() for level, margin in zip(held.columns, margins)]
+    wanted = [margin["share"].to_numpy() for margin in margins]
+    factors, kept = rake(held["tokens"].to_numpy(), levels, [budget * share for share in wanted])
+    reached = [_divide(np.bincount(level, kept, len(share)), kept.sum()) for level, share in zip(levels, wanted)]
+    gap = max(np.abs(got - share).max(initial=0) for got, share in zip(reached, wanted))
+    tables = (pa.table({"level": margin["level"], "factor": factor}) for margin, factor in zip(margins, factors))
+    stored = [_broadcast_if_small(materialize(spark.createDataFrame(table)), len(table)) for table in tables]
+    return stored, float(kept.sum()), float(gap)
+
+
+def _fit_in_spark(cells: DataFrame, shares: Sequence[DataFrame], budget: float) -> tuple[list[DataFrame], float, float]:
+    """Takes the steps of :func:`rake` with one aggregation each, and collects neither cells nor factors."""
+    names, folder = _level_names(shares), new_work_folder(cells.sparkSession)
+    supply, sizes = cells.agg(F.sum("tokens")).first()[0], [share.count() for share in shares]
+    factors = [_broadcast_if_small(share.withColumn("factor", F.lit(1.0)), size) for share, size in zip(shares, sizes)]
+    tokens, target = F.col("tokens"), F.col("share") * budget
+    factor = F.least(F.col("factor") * F.coalesce(F.try_divide(target, tokens), F.lit(0.0)), F.lit(_FACTOR_LIMIT))
+
+    def reached(number: int) -> DataFrame:
+        kept = _with_probability(cells, factors).withColumn("tokens", tokens * F.col("probability"))
+        sums = _totals(kept, names[number]).withColumnRenamed("level", "summed")
+        return sums.join(factors[number], F.col("summed").eqNullSafe(F.col("level")))
+
+    for sweep in range(MAX_SWEEPS):
+        misses = []
+        for number, size in enumerate(sizes):
+            step = reached(number).select("level", "share", factor.alias("factor"), (tokens - target).alias("miss"))
+            stored = materialize(step, folder / f"{sweep}/{number}")
+            factors[number] = _broadcast_if_small(stored, size)
+            misses.append(stored.select("miss"))
+        if sweep:
+            (folder / str(sweep - 1)).remove()
+        if reduce(DataFrame.union, misses).agg(F.max(F.abs("miss"))).first()[0] <= TOLERANCE * supply:
+            break
+    total = reached(0).agg(F.sum(tokens)).first()[0]
+    widest = F.max(F.abs(tokens / (total or 1) - F.col("share")))
+    gap = max(reached(number).agg(widest).first()[0] for number in range(len(shares)))
+    return [table.select("level", "factor") for table in factors], total, gap
 
 
 def rake(
@@ -147,7 +197,7 @@ def rake(
         worst = 0.0
         for factor, level, target in zip(factors, levels, targets):
             reached = np.bincount(level, scaled(), len(target))
-            worst = max(worst, np.abs(reached - target).max())
+            worst = max(worst, np.abs(reached - target).max(initial=0))
             np.minimum(factor * _divide(target, reached), _FACTOR_LIMIT, out=factor)
         if worst <= TOLERANCE * supply.sum():
             break
@@ -157,13 +207,16 @@ def rake(
 def draw_mixture(
     documents: DataFrame, mixture: Mixture, *, identity: Sequence[str] = ("doc_id", "text"), seed: int = 0
 ) -> DataFrame:
-    """Adds each row's ``probability`` and whether it is ``sampled``, without a shuffle.
+    """Adds each row's ``probability`` and whether it is ``sampled``.
 
-    The draw is a seeded hash of the ``identity`` columns, so repeated rows are kept or dropped together.
+    The draw is a seeded hash of the ``identity`` columns, so repeated rows are kept or dropped together. Rows are
+    shuffled only for a column with too many values to broadcast their factors.
     """
-    probability = mixture.probability()
+    levels = [_level(F.col(column), named) for column, named in mixture.values.items()]
     draw = uniform(seed, F.lit("mixture"), *identity)
-    return documents.withColumns({"probability": probability, "sampled": draw < probability})
+    packed = pack(documents, draw=draw, **dict(zip(_level_names(levels), levels)))
+    weighted, probability = _with_probability(packed, list(mixture.factors.values())), F.col("probability")
+    return unpack(weighted, {"probability": probability, "sampled": F.col("draw") < probability})
 
 
 def with_words_and_topic(documents: DataFrame, topic_bits: int = 3, *, text_column: str = "text") -> DataFrame:
@@ -187,8 +240,33 @@ def _words_and_topics(topic_bits: int, column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([texts.word_counts, topics], ["words", "topic"])
 
 
-def _level(value: Column, named: Sequence[object]) -> Column:
-    """The position of a value among the named ones, or their number for any other value."""
+def _with_probability(rows: DataFrame, factors: Sequence[DataFrame]) -> DataFrame:
+    """Joins each row to the factors of its levels, and adds their product, at most 1, as ``probability``."""
+    own = []
+    for name, table in zip(_level_names(factors), factors):
+        key, factor = f"{name}_key", f"{name}_factor"
+        rows = rows.join(table.select("level", "factor").toDF(key, factor), F.col(name).eqNullSafe(F.col(key)), "left")
+        own.append(F.coalesce(factor, F.lit(0.0)))
+    return rows.withColumn("probability", F.least(reduce(operator.mul, own), F.lit(1.0)))
+
+
+def _broadcast_if_small(stored: DataFrame, size: int) -> DataFrame:
+    limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(stored) if size <= limit else stored
+
+
+def _totals(cells: DataFrame, name: str) -> DataFrame:
+    return cells.groupBy(F.col(name).alias("level")).agg(F.sum("tokens").alias("tokens"))
+
+
+def _level_names(margins: Sequence[object]) -> list[str]:
+    return [f"level_{number}" for number in range(len(margins))]
+
+
+def _level(value: Column, named: Sequence[object] | None) -> Column:
+    """The position of a value among the named ones, or their number for any other. Without a list, the value itself."""
+    if named is None:
+        return value
     entries = [F.lit(part) for position, name in enumerate(named) if name is not None for part in (name, position)]
     position = F.try_element_at(F.create_map(*entries), value) if entries else F.lit(None)
     of_null = named.index(None) if None in named else len(named)

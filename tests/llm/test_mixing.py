@@ -6,7 +6,18 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sluiceway.llm.mixing import Shares, Smoothed, draw_mixture, fit_mixture, rake, with_words_and_topic
+from sluiceway.llm.frames import BROADCAST_ROWS_SETTING
+from sluiceway.llm.mixing import (
+    BALANCED,
+    LOCAL_CELLS_SETTING,
+    Shares,
+    Smoothed,
+    draw_mixture,
+    fit_mixture,
+    rake,
+    with_words_and_topic,
+)
+from sluiceway.session import session_settings
 from tests.llm.corpus import edited, fields, numbered, odd_rows, prose, texts_table, with_clashes
 from tests.support import table
 
@@ -59,6 +70,32 @@ def test_smoothing_pools_the_smaller_values_and_a_tiny_one_does_not_shrink_the_s
     assert mixture.tokens == pytest.approx(0.4 * sum(max(row[4] or 0, 0) for row in everything))
 
 
+def test_each_of_a_thousand_small_sources_has_its_own_target(spark):
+    rows = [(0, "hot", "aa", 0, 50_000), *((number, f"s{number}", "aa", 0, 100) for number in range(1, 1_001))]
+    _, result = drawn(spark, rows, BALANCED, 0.6)
+    expected = {source: 0.2 if source == "hot" else 0.8 for _, source, *_ in rows}
+    assert {row[0]: row[4] for row in result} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {LOCAL_CELLS_SETTING: 10, BROADCAST_ROWS_SETTING: 10, "spark.sql.autoBroadcastJoinThreshold": -1}],
+    ids=["in_memory", "in_spark"],
+)
+def test_every_value_meets_its_smoothed_share_however_many_cells_there_are(spark, settings):
+    draw, sources = random.Random(8), [None, *(f"s{number}" for number in range(400))]
+    cells = [(source, lang, topic) for source in sources for lang in ("aa", None) for topic in (0, 1, None)]
+    rows = [(number, *cell, draw.randint(20, 200 if cell[1] else 80)) for number, cell in enumerate(cells)]
+    with session_settings(spark, settings):
+        mixture, result = drawn(spark, [*rows, (-1, "wordless", "aa", 0, 0)], BALANCED, 0.6)
+    assert len(result) == len(rows) + 1 and mixture.gap < 1e-8
+    assert mixture.tokens == pytest.approx(0.6 * sum(row[4] for row in rows))
+    for margin in BALANCED:
+        powers = {value: share**0.7 for value, share in token_shares(result, margin.column, None).items()}
+        expected = {value: power / sum(powers.values()) for value, power in powers.items()}
+        assert token_shares(result, margin.column, "probability") == pytest.approx(expected)
+
+
 def test_a_scarce_value_limits_the_sample_and_a_missing_one_gives_up_its_share(spark):
     rows = [(0, "web", "aa", 0, 900), (1, "books", "aa", 0, 100), (2, "spam", "aa", 0, 50)]
     mixture, result = drawn(spark, rows, [Shares("source", {"web": 1, "books": 1, "absent": 5})], 0.9)
