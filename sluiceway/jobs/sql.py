@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluiceway.functions.aggregates import run_sql
+from sluiceway.functions.aggregates import call_aggregate, run_sql
 from sluiceway.functions.parsing import valid_numbers
 from sluiceway.functions.registry import register_text_hash, register_weighted_average
 from sluiceway.jobs.common import TOP_PLACES, stored_readings
@@ -100,9 +100,10 @@ def weighted_score_average_stream(spark: SparkSession, data_dir: str) -> DataFra
     """Keeps a table of each crew's weighted average score up to date as scores come in."""
     register_weighted_average(spark)
     with StreamRun(spark, data_dir, "scores") as run:
-        expose(run.stream("scores"), "crew_scores")
+        average = call_aggregate(spark, "weighted_average", "score", "weight").alias("weighted_avg")
+        averages = run.stream("scores").groupBy("crew").agg(average)
         target = UpsertTable(spark, run.folder / "averages", _AVERAGES_SCHEMA, keys=["crew"])
-        run.play(lambda: start_insert(spark, _AVERAGE_PER_CREW, target, run.checkpoint, run.every))
+        run.play(lambda: start_insert(spark, averages, target, run.checkpoint, run.every))
         return target.read()
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sluiceway.functions.aggregates import run_sql
 from sluiceway.sinks.tables import UpsertTable
 from sluiceway.storage import PathLike
 from sluiceway.streaming.queries import start
@@ -33,7 +32,8 @@ def start_insert(
 ) -> StreamingQuery:
     """Keeps a table up to date with a streaming aggregate, given as SQL text or built in code.
 
-    Each micro-batch writes only the keys whose result changed.
+    Each micro-batch writes only the keys whose result changed. Text goes to Spark as it is; to call a registered
+    aggregate by name, pass the result of ``aggregates.run_sql``.
     """
-    result = run_sql(spark, query) if isinstance(query, str) else query
+    result = spark.sql(query) if isinstance(query, str) else query
     return start(result.writeStream.outputMode("update").foreachBatch(target.upsert), checkpoint, every)

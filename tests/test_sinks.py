@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from sluiceway.functions.aggregates import register_aggregate
 from sluiceway.jobs.tables import WINDOW_KEY, WINDOW_TOTALS_SCHEMA, merge_too_late, newest_per_sensor
 from sluiceway.operators.sql import start_insert
 from sluiceway.sinks import tables
@@ -65,6 +66,15 @@ def test_a_query_built_in_code_leaves_no_superseded_sums(spark, tmp_path):
     assert bag(target.read()) == Counter([(1, -2), (None, 1), (2, None)])
 
 
+def test_sql_text_reaches_spark_unchanged(spark, tmp_path):
+    register_aggregate(spark, "tallied", "count({0})")
+    stream(spark, tmp_path / "in", "id int", [[(1,), (1,)]]).createOrReplaceTempView("arrived_ids")
+    text = "WITH tallied (id, n) AS (SELECT id, count(*) FROM arrived_ids GROUP BY id) SELECT * FROM tallied"
+    target = UpsertTable(spark, tmp_path / "counts", "id int, n bigint", ["id"])
+    start_insert(spark, text, target, tmp_path / "cp").awaitTermination()
+    assert bag(target.read()) == Counter([(1, 2)])
+
+
 def test_an_aggregate_recovers_from_a_failure_between_writing_and_saving_progress(spark, tmp_path):
     class Failing(UpsertTable):
         def upsert(self, rows, batch_id):
