@@ -19,6 +19,7 @@ def remove_repeated_lines(
     documents: DataFrame,
     min_lines: int = 3,
     *,
+    short_repeats: bool = False,
     join_runs: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -30,6 +31,9 @@ def remove_repeated_lines(
     around them. A window of one line has none inside it: with ``join_runs``, all blank lines that stand between two
     deleted lines go too.
 
+    A repeat of fewer lines fills no window. With ``short_repeats``, the lines that winnowing leaves are then compared
+    one by one and their later occurrences go too; the added column ``copied_runs`` holds what winnowing deleted.
+
     Returns every row with its text cut, ``removed_lines``, and ``removed_runs``: the ``first`` and ``last`` line
     of each longest deleted stretch, counted from 0. Null and empty texts stay as they are. Rows equal in id and
     text are one document and get equal results; other rows that share an id are ordered by a hash of their text.
@@ -37,15 +41,21 @@ def remove_repeated_lines(
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     key = document_key(id_column, text_column)
-    selected = let(_hashed_lines(F.col(text_column)), lambda lines: _window_minima(lines, min_lines))
-    positions = documents.select(key.alias(DOC), text_column).select(DOC, F.inline(selected))
-
-    # A window of one line is its own fingerprint, so matching the fingerprints first would do the same work twice.
-    later = _later_extensions(positions if min_lines == 1 else _matches(materialize(positions)), min_lines)
-    lines = later.select(DOC, F.explode(F.sequence("first", "last")).alias("line"))
-    deleted = lines.groupBy(DOC).agg(F.sort_array(F.collect_set("line")).alias("deleted"))
+    hashed = materialize(documents.select(key.alias(DOC), _hashed_lines(F.col(text_column)).alias("lines")))
+    positions = materialize(hashed.select(DOC, F.inline(_window_minima(F.col("lines"), min_lines))))
+
+    later = _later_extensions(_matches(positions), min_lines)
+    lines = later.select(DOC, F.explode(F.sequence("first", "last")).alias("line"), F.lit(True).alias("in_run"))
+    if short_repeats:
+        lines = materialize(lines)
+        lines = lines.unionByName(_later_lines(hashed, lines).withColumn("in_run", F.lit(False)))
+    deleted = lines.groupBy(DOC).agg(
+        F.sort_array(F.collect_set("line")).alias("deleted"),
+        F.sort_array(F.collect_set(F.when(F.col("in_run"), F.col("line")))).alias("copied"),
+    )
 
-    text, numbers = F.col(ROW)[text_column], F.coalesce("deleted", F.array().cast("array<int>"))
+    no_lines = F.array().cast("array<int>")
+    text, numbers = F.col(ROW)[text_column], F.coalesce("deleted", no_lines)
     marked = pack(documents, doc=key).join(deleted, DOC, "left")
     if join_runs:
         marked = marked.withColumn("deleted", _with_blanks_between(text, F.col("deleted")))
@@ -54,6 +64,8 @@ def remove_repeated_lines(
         "removed_lines": F.size(numbers).cast("bigint"),
         "removed_runs": _stretches(numbers),
     }
+    if short_repeats:
+        results["copied_runs"] = _stretches(F.coalesce("copied", no_lines))
     return unpack(marked, results)
 
 
@@ -112,10 +124,22 @@ def _later_extensions(matches: DataFrame, width: int) -> DataFrame:
             window[width - 1]["number"].alias("last"),
         )
     )
+    return _after_earliest(extensions)
+
+
+def _later_lines(hashed: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Each ``line`` that is not yet deleted and was seen earlier. No deleted run holds a line's first occurrence."""
+    lines = hashed.select(DOC, F.inline("lines")).withColumnRenamed("number", "line")
+    left = lines.join(deleted, [DOC, "line"], "left_anti").withColumnsRenamed({"line": "first", "hash": "run"})
+    return _after_earliest(materialize(left)).select(DOC, F.col("first").alias("line"))
+
+
+def _after_earliest(occurrences: DataFrame) -> DataFrame:
+    """All stored occurrences of each ``run`` but the earliest."""
     place = F.struct(DOC, "first")
-    runs = extensions.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias(SIZE))
+    runs = occurrences.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias(SIZE))
     shared = materialize(runs.where(F.col(SIZE) > 1))
-    return join_groups(extensions, shared, ["run"], [DOC, "first"]).where(place > F.col("earliest"))
+    return join_groups(occurrences, shared, ["run"], [DOC, "first"]).where(place > F.col("earliest"))
 
 
 def _with_blanks_between(text: Column, numbers: Column) -> Column:

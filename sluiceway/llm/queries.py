@@ -88,9 +88,9 @@ def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occurred earlier, alone or in runs, and where they stood."""
+    """Every document without the runs that winnowing finds and the shorter repeats left, and where they stood."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_lines(documents, min_lines=1, join_runs=True)
+    return remove_repeated_lines(documents, min_lines=3, short_repeats=True, join_runs=True)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

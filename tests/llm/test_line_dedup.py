@@ -58,6 +58,27 @@ def test_the_query_cuts_repeats_of_any_length_with_the_blank_lines_inside_them(s
     ]
 
 
+def test_the_query_tells_copied_runs_from_lines_that_only_repeat_one_by_one(spark, tmp_path):
+    texts = ["a\nb\nc\nd", "x\na\nb\n\nc\nd\ny\nb", "d\nc\nb\na", None]
+    texts_table(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.line_dedup(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.text, row.removed_runs, row.copied_runs) for row in rows] == [
+        (texts[0], [], []),
+        ("x\ny", [(1, 5), (7, 7)], [(1, 5)]),
+        ("", [(0, 3)], []),
+        (None, [], []),
+    ]
+
+
+def test_winnowing_followed_by_short_repeats_leaves_no_repeated_line(spark):
+    draw = random.Random(7)
+    pieces = [*map(str, range(400)), "\n".join("HEADING"), "p\nq"]
+    rows = numbered("\n".join(draw.choices(pieces, [1] * 400 + [40, 40], k=draw.randrange(9))) for _ in range(200))
+    rows += [rows[5], (None, "p\nq\np"), (300, None)]
+    result = remove_repeated_lines(texts_table(spark, rows), 3, short_repeats=True)
+    assert fields(result, "doc_id", "text", "removed_lines") == cut_by_hand(rows, 1)
+
+
 def test_a_text_of_very_many_lines_loses_its_second_half(spark):
     half = "\n".join(map(str, range(60_000)))
     [row] = remove_repeated_lines(texts_table(spark, [(0, f"{half}\n{half}")]).repartition(2)).collect()
