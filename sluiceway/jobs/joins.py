@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from sluiceway.operators.batched_joins import SIDE, BatchedJoin
 from sluiceway.operators.joins import IntervalJoin, KeyJoin, TimeJoin, WindowJoin
 from sluiceway.plans.salting import pinned_hot_keys
 from sluiceway.sources.tables import read_table
+from sluiceway.streaming.heap import StateLoad
 from sluiceway.streaming.replay import FEED
 from sluiceway.streaming.runs import StreamRun
 
@@ -70,7 +71,7 @@ def gate_interval_join_low_latency(spark: SparkSession, data_dir: str, every: st
     With ``every``, such as ``"200 milliseconds"``, it follows the tables' own folders until it is stopped.
     """
     stored = _moves(read_table(spark, data_dir, "gate_moves")), _readings(read_table(spark, data_dir, "readings"))
-    with _gate_run(spark, data_dir, order=["ts", "seq"], every=every) as run:
+    with _gate_run(spark, data_dir, ["ts", "seq"], every, lambda: WITHIN_TWO_SECONDS.state_load(*stored)) as run:
         hot = pinned_hot_keys(run.folder / "hot-keys", lambda: WITHIN_TWO_SECONDS.profile(*stored))
         moves, readings = _moves(run.stream("gate_moves")), _readings(run.stream("readings"))
         pairs = WITHIN_TWO_SECONDS(moves, readings, hot)
@@ -127,9 +128,15 @@ def _join_in_time_order(spark: SparkSession, data_dir: str, join: TimeJoin) -> D
         return run.output(batched.merged, batched.pairs, order=[batched.time])
 
 
-def _gate_run(spark: SparkSession, data_dir: str, order: Sequence[str], every: str | None = None) -> StreamRun:
-    columns = [*order, "id", "ts", "vc"]
-    return StreamRun(spark, data_dir, "gate_moves", "readings", order=order, columns=columns, every=every)
+def _gate_run(
+    spark: SparkSession,
+    data_dir: str,
+    order: Sequence[str],
+    every: str | None = None,
+    state_load: Callable[[], StateLoad] | None = None,
+) -> StreamRun:
+    tables, columns = ("gate_moves", "readings"), [*order, "id", "ts", "vc"]
+    return StreamRun(spark, data_dir, *tables, order=order, columns=columns, every=every, state_load=state_load)
 
 
 def _moves(rows: DataFrame, *extra: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import floor_to, shifted
 from sluiceway.plans.salting import HotKeys, find_hot_keys, salt
-from sluiceway.streaming.clock import duration, with_clock
+from sluiceway.streaming.clock import duration, with_clock, within_clock
+from sluiceway.streaming.heap import StateLoad, state_bytes
 
 _LEFT_CLOCK, _RIGHT_CLOCK = "_left_clock", "_right_clock"
 
@@ -118,6 +119,21 @@ class IntervalJoin(TimeJoin):
         left, right = F.col(self.left_time), F.col(self.right_time)
         return F.coalesce(shifted(left, self.upper), shifted(right, -self.lower))
 
+    def state_load(self, left: DataFrame, right: DataFrame) -> StateLoad:
+        """Measures on the stored feeds how much state this join builds when they are replayed in time order."""
+        # No row is held for longer than this, so the rows that are held at once lie in at most two such spans.
+        lifetime = max(self.upper, -self.lower) + self.wait + 3
+
+        def sized(rows: DataFrame, time: str) -> DataFrame:
+            span = floor_to(within_clock(F.col(time)), lifetime)
+            return rows.where(F.col(time).isNotNull()).select(span.alias("span"), state_bytes(rows).alias("bytes"))
+
+        sides = self._prepare(left, right)
+        both = sized(sides.left, self.left_time).union(sized(sides.right, self.right_time))
+        spans = both.groupBy("span").agg(F.sum("bytes").alias("bytes"))
+        total, busiest = spans.agg(F.sum("bytes"), F.max("bytes")).first()
+        return StateLoad(total or 0, 2 * (busiest or 0))
+
     def _prepare(self, left: DataFrame, right: DataFrame) -> _Sides:
         bounds = (self.lower, self.upper)
         earliest, latest = (shifted(F.col(self.left_time), bound) for bound in bounds)

@@ -22,6 +22,11 @@ def duration(units: int) -> str:
     return f"{units} milliseconds"
 
 
+def within_clock(time: Column) -> Column:
+    """The nearest time in the clock's range."""
+    return F.greatest(F.least(time, F.lit(CLOCK_RANGE)), F.lit(-CLOCK_RANGE))
+
+
 def with_clock(rows: DataFrame, time: Column, wait: int, name: str = CLOCK, *, exact: bool = True) -> DataFrame:
     """Adds a clock column whose watermark trails the largest time by ``wait``.
 
@@ -29,7 +34,7 @@ def with_clock(rows: DataFrame, time: Column, wait: int, name: str = CLOCK, *, e
     clock's range fails the query. Without ``exact``, for a clock that only decides when state is let go, such a
     time counts as the end of the range, as that of a heartbeat always does.
     """
-    placed = F.greatest(F.least(time, F.lit(CLOCK_RANGE)), F.lit(-CLOCK_RANGE))
+    placed = within_clock(time)
     if exact:
         is_heartbeat = F.col(HEARTBEAT) if HEARTBEAT in rows.columns else F.lit(False)
         error = F.raise_error(F.concat(F.lit("Spark's watermark cannot hold the time "), time))
