cancellable_event_timers: track progress per event time, not per row

Symptom: Each micro-batch was scanned 17 times, and all its rows were shuffled, sorted and cached twice.
Evidence: On 4 million readings the job scanned 71.0 million cached rows. Every row was tagged with progress, and requests, cancellations and advances each reread that copy for counting, sampling, condensing and shuffling.
Fix: Track progress over the first row of each event time, whose counts also size the later scans. Requests and cancellations come from the batch in one pass, and a timer is overdue if the row that passes its deadline lies before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1377 -> 856 s, shuffle 3.00 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 30.18 -> 8.57 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4229 -> 2626 s, shuffle 18.08 -> 10.58 GB, spill 0.95 -> 0.95 GB, read 180.07 -> 50.25 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1275 -> 941 s, shuffle 2.96 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 47.33 -> 8.50 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,11 +14,12 @@ from sluiceway.operators.progress import PROGRESS, track_progress
 from sluiceway.operators.running import running
 from sluiceway.operators.sessions import stream_sessions
 from sluiceway.operators.windows import WINDOW_END, WINDOW_START
-from sluiceway.plans.pieces import Series
+from sluiceway.plans.pieces import Series, cut_hot_keys
 from sluiceway.streaming.clock import CLOCK, clock_to_time, with_clock
 from sluiceway.streaming.memory import WHOLE_TABLE, Memory
 
 DEADLINE, SET_AT, FIRED_AT = "deadline", "set_at", "fired_at"
+_BEFORE_ALL_ROWS = -(2**63)
 
 
 def set_timers(rows: DataFrame, keys: Sequence[str], time: str, delay: int) -> DataFrame:
@@ -67,44 +68,77 @@ def cancellable_timers(
     which then fires at once.
 
     Nothing steps through the rows. One backward scan finds each timer's next cancellation, another finds the row
-    that takes time past it, and the earlier of the two decides.
+    that takes time past it, and the earlier of the two decides. Only the first of them shuffles all rows.
     """
     (position,) = series.order
     slot = memory.slot("cancellable-timers")
     judged = {DEADLINE: F.when(rules.sets, rules.deadline.cast("bigint")), "_cancels": rules.cancels}
     narrow = rows.withColumns(judged).select(*series.keys, F.col(position).alias(SET_AT), time, *judged)
-    events = memory.reuse(track_progress(narrow, time, [SET_AT], memory).rows)
+    # A pending timer comes back as the row that set it, with nulls in the columns that are not stored.
+    events = slot.with_recalled(narrow)
     timer_columns = [*series.keys, DEADLINE, SET_AT]
 
-    is_overdue = (shifted(F.col(DEADLINE), wait) < F.col(PROGRESS)).eqNullSafe(True)
-    at_once = events.where(is_overdue).select(*timer_columns, F.col(SET_AT).alias(FIRED_AT))
-    requests = slot.with_recalled(events.where(F.col(DEADLINE).isNotNull() & ~is_overdue).select(*timer_columns))
-    cancels = events.where("_cancels").select(*series.keys, SET_AT, F.col(SET_AT).alias("_cancelled_at"))
-    timers = memory.reuse(_distinct_timers(requests, cancels, series.keys))
+    times = memory.reuse(_per_time(events, time))
+    counts = times.agg(F.count("*"), F.sum("_request_count"), F.sum("_cancel_count"))
+    time_count, request_count, cancel_count = (count or 0 for count in counts.first())
+    requests = _requests(events, series.keys, request_count + cancel_count)
+    advances = _advances(times.select("_time", SET_AT), memory)
+    outcomes = memory.reuse(_with_firing_row(requests, advances, wait, request_count + time_count, memory))
+
+    fired_at, cancelled_at = F.col(FIRED_AT), F.col("_cancelled_at")
+    pending = outcomes.where(fired_at.isNull() & cancelled_at.isNull())
+    slot.keep(_distinct_timers(pending, series.keys).select(*timer_columns))
+    at_once = outcomes.where(fired_at < F.col(SET_AT)).select(*timer_columns, F.col(SET_AT).alias(FIRED_AT))
+    fired = outcomes.where((fired_at >= F.col(SET_AT)) & (cancelled_at.isNull() | (fired_at < cancelled_at)))
+    return at_once.union(_distinct_timers(fired, series.keys).select(*timer_columns, FIRED_AT))
+
+
+def _per_time(events: DataFrame, time: str) -> DataFrame:
+    """Each ``_time`` with the position of its first row, the only one that can advance time, and its counts."""
+    return events.groupBy(F.col(time).alias("_time")).agg(
+        F.min(F.coalesce(SET_AT, F.lit(_BEFORE_ALL_ROWS))).alias(SET_AT),
+        F.count(DEADLINE).alias("_request_count"),
+        F.count_if("_cancels").alias("_cancel_count"),
+    )
+
+
+def _requests(events: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """The rows that ask for a timer, each with the position of its key's next cancellation."""
+    # A row takes part as a request if it has a deadline, and as a cancellation if it cancels.
+    roles, is_cancel = events.withColumn("_is_cancel", F.explode(F.lit([False, True]))), F.col("_is_cancel")
+    merged = roles.where(F.when(is_cancel, F.col("_cancels")).otherwise(F.col(DEADLINE).isNotNull()))
+    merged = merged.withColumn("_backwards", F.bitwise_not(SET_AT))
+    backwards = Series(keys, ["_backwards", "_is_cancel"])
+    next_cancel = {"_cancelled_at": folds.lowest(F.when(is_cancel, F.col(SET_AT)))}
+    scanned = running(merged, backwards, next_cancel, pieces=cut_hot_keys(merged, backwards, row_count))
+    return scanned.where(~is_cancel).select(*keys, DEADLINE, F.bitwise_not("_backwards").alias(SET_AT), "_cancelled_at")
 
-    advances = events.where(F.col(time).isNotNull() & ~(F.col(time) <= F.col(PROGRESS)).eqNullSafe(True))
-    outcomes = memory.reuse(_with_firing_row(timers, advances.select(time, SET_AT).toDF("_time", SET_AT), wait))
-    slot.keep(outcomes.where(F.col(FIRED_AT).isNull() & F.col("_cancelled_at").isNull()).select(*timer_columns))
-    fired = outcomes.where(F.coalesce(F.col(FIRED_AT) < F.col("_cancelled_at"), F.col(FIRED_AT).isNotNull()))
-    return at_once.union(fired.select(*timer_columns, FIRED_AT))
 
+def _advances(firsts: DataFrame, memory: Memory) -> DataFrame:
+    """Each new largest ``_time`` and the position that brought it. That of earlier batches stands before all rows."""
+    start = firsts.sparkSession.range(1, numPartitions=1).select(F.lit(_BEFORE_ALL_ROWS).alias(SET_AT))
+    tracked = track_progress(firsts.unionByName(start, allowMissingColumns=True), "_time", [SET_AT], memory).rows
+    advances = tracked.where(~(F.col("_time") <= F.col(PROGRESS)).eqNullSafe(True))
+    return advances.select(F.greatest("_time", PROGRESS).alias("_time"), SET_AT).dropna()
 
-def _distinct_timers(requests: DataFrame, cancels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first request for each deadline between two cancellations, with the position of the next cancellation."""
-    merged = requests.unionByName(cancels, allowMissingColumns=True).withColumn("_backwards", F.bitwise_not(SET_AT))
-    merged = merged.withColumn("_is_cancel", F.col(DEADLINE).isNull())
-    backwards = Series(keys, ["_backwards", "_is_cancel"])
-    scanned = running(merged, backwards, {"_cancelled_at": folds.lowest("_cancelled_at")}).where(~F.col("_is_cancel"))
-    return scanned.groupBy(*keys, DEADLINE, "_cancelled_at").agg(F.min(SET_AT).alias(SET_AT))
 
+def _with_firing_row(requests: DataFrame, advances: DataFrame, wait: int, row_count: int, memory: Memory) -> DataFrame:
+    """Adds the position of the first advance of time beyond each deadline plus ``wait``, if there is one.
 
-def _with_firing_row(timers: DataFrame, advances: DataFrame, wait: int) -> DataFrame:
-    """Adds the position of the first advance of time beyond each timer's deadline plus ``wait``, if there is one."""
-    due = timers.withColumn("_time", shifted(F.col(DEADLINE), wait))
-    merged = due.unionByName(advances, allowMissingColumns=True)
+    For a request that is overdue, that position lies before its own.
+    """
+    due = requests.withColumn("_time", shifted(F.col(DEADLINE), wait))
+    merged = memory.reuse(due.unionByName(advances, allowMissingColumns=True))
     merged = merged.withColumns({"_backwards": F.bitwise_not("_time"), "_is_advance": F.col(DEADLINE).isNull()})
+    backwards = Series([], ["_backwards", "_is_advance", SET_AT])
     first_beyond = {FIRED_AT: folds.lowest(F.when(F.col("_is_advance"), F.col(SET_AT)))}
-    return running(merged, Series([], ["_backwards", "_is_advance", SET_AT]), first_beyond).where(~F.col("_is_advance"))
+    scanned = running(merged, backwards, first_beyond, pieces=cut_hot_keys(merged, backwards, row_count))
+    return scanned.where(~F.col("_is_advance")).select(*requests.columns, FIRED_AT)
+
+
+def _distinct_timers(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first request for each deadline between two cancellations."""
+    return outcomes.groupBy(*keys, DEADLINE, "_cancelled_at", FIRED_AT).agg(F.min(SET_AT).alias(SET_AT))
 
 
 def ordered_timers(stream: DataFrame, keys: Sequence[str], time: str, delay: int) -> DataFrame:

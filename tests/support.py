@@ -2,7 +2,9 @@
 
 import os
 import time
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sluiceway.session import session_settings
 from sluiceway.sinks.files import read_bulk_archive, start_bulk_archive
 from sluiceway.sinks.tables import NamedTables
 from sluiceway.sources.files import stream_files
@@ -17,6 +20,8 @@ from sluiceway.sources.tables import SCHEMAS
 from sluiceway.streaming.memory import BatchMemory
 from sluiceway.streaming.queries import start
 
+BLOCK_ROWS = 100
+
 
 def bag(rows):
     """The rows of a DataFrame as a multiset of tuples."""
@@ -92,6 +97,26 @@ def first_rows(rows, count, folder, timeout_seconds=120):
     return emitted
 
 
+@contextmanager
+def counted_work(spark):
+    """Gives a counter that afterwards holds the records that the block's jobs have ``read`` and ``shuffled``.
+
+    Spark counts a cached block, here of ``BLOCK_ROWS`` rows, as one record read.
+    """
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, {"spark.sql.inMemoryColumnarStorage.batchSize": BLOCK_ROWS}):
+            yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for attempt in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        work.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
+
+
 def rows_in_state(ended):
     return sum(operator.numRowsTotal for operator in ended.lastProgress.stateOperators)
 

@@ -20,7 +20,7 @@ from sluiceway.operators.windows import Windows
 from sluiceway.plans.pieces import Series
 from sluiceway.sinks.tables import BatchTable
 from sluiceway.streaming.memory import WHOLE_TABLE
-from tests.support import bag, in_batches, table
+from tests.support import BLOCK_ROWS, bag, counted_work, in_batches, table
 
 SCHEMA = "seq bigint, key string, time bigint, value int"
 PER_KEY = Series(["key"], ["seq"])
@@ -107,6 +107,35 @@ def test_cancelling_before_at_and_after_the_deadline(spark):
     assert fire(table(spark, SCHEMA, rows), WHOLE_TABLE).collect() == [("after", 5, 2, 4)]
 
 
+def test_timers_shuffle_a_batch_once_and_make_few_passes_over_it(spark, tmp_path, tiny_pieces):
+    rows = numbered((f"k{n % 97}" if n % 5 else "hot", n // 100, 0 if n % 97 > 5 else 5) for n in range(8_000))
+
+    def step(batch, memory):
+        return fire(memory.reuse(batch), memory)
+
+    with counted_work(spark) as work:
+        assert in_batches(spark, tmp_path, SCHEMA, [rows], step) == [fired_by_hand(rows)[0]]
+    assert 1 <= work["shuffled"] / len(rows) < 1.5
+    assert 1 <= work["read"] * BLOCK_ROWS / len(rows) < 7
+
+
+def test_timers_on_null_repeated_and_missing_rows(spark, tmp_path):
+    first = [(0, None, 0, 5), (1, "a", 0, 5), (1, "a", 0, 5), (2, "b", 0, 5), (3, "b", None, 0), (4, "c", None, 5)]
+    second = [(5, "c", 9, None), (6, "a", 0, 5), (6, "a", 0, 5), (7, None, 8, 5), (7, None, 8, 5)]
+    only_late = [(8, "b", 0, 5), (9, "b", 0, 0)]
+    assert in_batches(spark, tmp_path, SCHEMA, [[], first, [], second, only_late], fire) == [
+        *[Counter()] * 3,
+        Counter([(None, 5, 0, 5), ("a", 5, 1, 5), ("a", 5, 6, 6), ("a", 5, 6, 6)]),
+        Counter([("b", 5, 8, 8)]),
+    ]
+    assert BatchTable(spark, tmp_path / "cancellable-timers-1").read().collect() == [(None, 13, 7)]
+
+
+def test_a_row_without_a_position_moves_time_on_first_and_sets_no_timer(spark):
+    rows = [(0, "a", 0, 5), (None, "b", 9, 5), (1, "c", 9, 0), (2, "c", 99, 0)]
+    assert fire(table(spark, SCHEMA, rows), WHOLE_TABLE).collect() == [("a", 5, 0, 0)]
+
+
 def test_a_named_aggregate_is_found_only_where_it_is_called(spark):
     register_aggregate(spark, "spread", "max({0}) - min({0})")
     numbers = spark.range(2, 9)
