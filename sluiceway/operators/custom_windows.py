@@ -7,6 +7,7 @@ any row or heartbeat reaches its end, and is then let go.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sluiceway.functions.times import time_literal
-from sluiceway.operators.progress import advance_time
-from sluiceway.operators.windows import BOUNDS, WINDOW_END, Windows
+from sluiceway.functions.times import shifted, time_literal
+from sluiceway.operators.progress import Advance, advance_time
+from sluiceway.operators.windows import BOUNDS, WINDOW_END, WINDOW_START, Windows
 from sluiceway.plans.pieces import PIECE, Series, cut_hot_keys
 from sluiceway.streaming.clock import HEARTBEAT
 from sluiceway.streaming.memory import WHOLE_TABLE, Memory
@@ -73,10 +74,16 @@ def accumulate_windows(
     """One row per key and ended window: the keys, the bounds and the accumulator's columns.
 
     A hot window is cut into consecutive pieces that different tasks accumulate, and their states are merged in
-    order. On a stream, one state per open window stays in memory.
+    order. So are the parts of a window that spans micro-batches, of which one state stays in memory while it is open.
+    Every other window is finished by the task that adds its rows.
     """
-    windowed, has_ended = _assign(rows, time, windows, memory)
+    windowed, has_ended, advance = _assign(rows, time, windows, memory)
     window = [*series.keys, *BOUNDS]
+    per_window = Series(window, series.order)
+    result = f"_result {StructType.fromDDL(accumulator.schema).simpleString()}"
+
+    def finish_rows(labels: Row, members: Iterator[Row]) -> Iterator[tuple]:
+        yield *labels, accumulator.finish(reduce(accumulator.add, members, accumulator.start()))
 
     def add_rows(piece: Row, members: Iterator[Row]) -> Iterator[tuple]:
         yield *piece, cloudpickle.dumps(reduce(accumulator.add, members, accumulator.start()))
@@ -85,14 +92,19 @@ def accumulate_windows(
         state = reduce(accumulator.merge, (pickle.loads(stored) for (stored,) in parts))
         yield (*labels, None, accumulator.finish(state)) if labels[-1] else (*labels, cloudpickle.dumps(state), None)
 
-    numbered = cut_hot_keys(windowed, Series(window, series.order)).numbered(windowed)
+    most_rows = advance.row_count * math.ceil(windows.size / windows.slide) if advance else None
+    pieces = cut_hot_keys(windowed, per_window, most_rows)
+    has_parts = pieces.is_cut | _spans_batches(time, windows, advance)
+    whole = _map_groups(windowed.where(~has_parts), per_window, fields, finish_rows, result)
+
+    numbered = pieces.numbered(windowed.where(has_parts))
     states = _map_groups(numbered, Series([*window, PIECE], series.order), fields, add_rows, "_state binary")
     slot = memory.slot("open-accumulators")
     parts = slot.with_recalled(states).withColumn("_ended", has_ended)
-    outputs = f"_state binary, _result {StructType.fromDDL(accumulator.schema).simpleString()}"
+    outputs = f"_state binary, {result}"
     merged = memory.reuse(_map_groups(parts, Series([*window, "_ended"], [PIECE]), ["_state"], merge_states, outputs))
     slot.keep(merged.where(~F.col("_ended")).select(*window, F.lit(-1).alias(PIECE), "_state"))
-    return merged.where("_ended").select(*window, "_result.*")
+    return whole.union(merged.where("_ended").select(*whole.columns)).select(*window, "_result.*")
 
 
 def process_windows(
@@ -111,7 +123,7 @@ def process_windows(
     window's rows stream through one task, in constant memory unless the logic gathers them; where a window can be
     too large for that, use :func:`accumulate_windows`. On a stream, the rows of open windows stay in memory.
     """
-    windowed, has_ended = _assign(rows, time, windows, memory)
+    windowed, has_ended, _ = _assign(rows, time, windows, memory)
     slot = memory.slot("open-window-rows")
     members = slot.with_recalled(windowed.select(*dict.fromkeys([*series.keys, *BOUNDS, *series.order, *fields])))
     slot.keep(members.where(~has_ended))
@@ -123,12 +135,26 @@ def process_windows(
     return _map_groups(members.where(has_ended), per_window, fields, labelled, schema)
 
 
-def _assign(rows: DataFrame, time: str, windows: Windows, memory: Memory) -> tuple[DataFrame, Column]:
-    """The rows in their windows, without heartbeats, and the condition that a window has ended."""
+def _assign(rows: DataFrame, time: str, windows: Windows, memory: Memory) -> tuple[DataFrame, Column, Advance | None]:
+    """The rows in their windows, without heartbeats, the condition that a window has ended, and a batch's advance."""
     own = rows.where(~F.col(HEARTBEAT)) if HEARTBEAT in rows.columns else rows
     if memory is WHOLE_TABLE:
-        return windows.assign(own, time), F.lit(True)
-    return windows.assign(own, time), F.col(WINDOW_END) <= time_literal(advance_time(rows, time, memory).now)
+        return windows.assign(own, time), F.lit(True), None
+    advance = advance_time(rows, time, memory)
+    return windows.assign(own, time), F.col(WINDOW_END) <= time_literal(advance.now), advance
+
+
+def _spans_batches(time: str, windows: Windows, advance: Advance | None) -> Column:
+    """Whether a row's window stays open after this micro-batch, or had begun before it.
+
+    The limits on the time follow from those on the bounds. They let Spark skip the cached blocks in between.
+    """
+    if advance is None:
+        return F.lit(False)
+    earlier, now = time_literal(advance.earlier), time_literal(advance.now)
+    stays_open = (F.col(time) >= shifted(now, -windows.size)) & (F.col(WINDOW_END) > now)
+    had_begun = (F.col(time) <= shifted(earlier, windows.size)) & (F.col(WINDOW_START) <= earlier)
+    return stays_open if advance.earlier is None else stays_open | had_begun
 
 
 def _map_groups(

@@ -1,8 +1,10 @@
 """A caller's own window logic, timers and named aggregates, against plain loops."""
 
+import operator
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.functions.aggregates import (
@@ -12,7 +14,7 @@ from sluiceway.functions.aggregates import (
     register_table_aggregate,
     run_sql,
 )
-from sluiceway.functions.times import END_OF_TIME
+from sluiceway.functions.times import END_OF_TIME, START_OF_TIME
 from sluiceway.jobs.custom import CONSECUTIVE_RANGES, LARGEST_RISE
 from sluiceway.operators.custom_windows import Accumulator, accumulate_windows, process_windows
 from sluiceway.operators.timers import TimerRules, cancellable_timers
@@ -50,6 +52,49 @@ def test_a_hot_window_is_accumulated_in_pieces_merged_in_order_and_emitted_once(
     assert BatchTable(spark, tmp_path / "open-accumulators-1").read().count() == 1
 
 
+def listed_values(windows):
+    """A step that lists the values of each window in order."""
+    listing = Accumulator(
+        start=list,
+        add=lambda seen, row: [*seen, row.value],
+        merge=operator.add,
+        finish=lambda seen: (str(seen),),
+        schema="listed string",
+    )
+    return lambda rows, memory: accumulate_windows(rows, PER_KEY, "time", windows, ["value"], listing, memory)
+
+
+def listed_by_hand(rows, windows):
+    values, timed = defaultdict(list), [row for row in rows if row[2] is not None]
+    for _, key, time, value in timed:
+        for start in range(time - time % windows.slide, time - windows.size, -windows.slide):
+            values[key, max(start, START_OF_TIME), min(start + windows.size, END_OF_TIME)].append(value)
+    now = max(time for _, _, time, _ in timed)
+    return Counter((*window, str(seen)) for window, seen in values.items() if window[-1] <= now)
+
+
+def test_windows_within_one_batch_take_one_shuffle_and_three_passes(spark, tmp_path):
+    rows, tens = numbered((f"k{n % 7}", n, n % 31) for n in range(8_000)), Windows.tumbling(10)
+
+    def step(batch, memory):
+        return listed_values(tens)(memory.reuse(batch), memory)
+
+    with counted_work(spark) as work:
+        assert in_batches(spark, tmp_path, SCHEMA, [rows], step) == [listed_by_hand(rows, tens)]
+    assert 1 <= work["shuffled"] / len(rows) < 1.1
+    assert 1 <= work["read"] * BLOCK_ROWS / len(rows) < 3.5
+
+
+@pytest.mark.parametrize("windows", [Windows(10, 10), Windows(10, 4), Windows(3, 5)], ids=["even", "overlap", "gaps"])
+def test_accumulated_windows_on_null_repeated_extreme_and_missing_rows(spark, tmp_path, tiny_pieces, windows):
+    steady = [(key, time, time % 4 or None) for time in range(-12, 40) for key in (None, f"k{time % 5}")]
+    rows = numbered([("a", None, 1), ("a", START_OF_TIME, 2), *steady, *[("hot", 41, 3)] * 20, ("a", END_OF_TIME, 4)])
+    # The batches part between the two rows at time 0, where a window starts, and between those at 19, where one ends.
+    batches = [[], rows[:27], [], sorted(rows[27:65] * 2), rows[65:]]
+    emitted = in_batches(spark, tmp_path, SCHEMA, batches, listed_values(windows))
+    assert sum(emitted, Counter()) == listed_by_hand(sum(batches, []), windows)
+
+
 def test_a_worked_rise_and_a_plain_rule_on_a_table(spark, tiny_pieces):
     rows = table(spark, SCHEMA, numbered(("k", time, value) for time, value in enumerate([9, 2, 5, 8, 1])))
     assert accumulate_windows(rows.withColumn("vc", rows.value), *TENS, ["vc"], LARGEST_RISE).first()[3:] == (5, 6)
