@@ -80,14 +80,17 @@ class BatchedJoin:
         judged = memory.reuse(self._judged(rows, row_count, earlier))
         late, on_time = judged.where("_is_late"), judged.where(~F.col("_is_late")).drop("_is_late")
         joinable = on_time.withColumn(_IS_NEW, F.lit(True))
+        horizon = self._horizon(now)
         for side, other in ((LEFT, RIGHT), (RIGHT, LEFT)):
             held, reach = memory.timeline("held-rows"), stretches[other]
+            own_time = F.col((self._join.left_time, self._join.right_time)[side])
             recalled = held.recall(on_time.schema, reach) if reach else None
             if recalled is not None:
-                own_time = F.col((self._join.left_time, self._join.right_time)[side])
                 joinable = joinable.union(recalled.where(own_time <= reach.high).withColumn(_IS_NEW, F.lit(False)))
-            is_live = (F.col(SIDE) == side) & (self._join.last_partner_time() >= self._horizon(now))
-            held.advance(on_time.where(is_live), stretches[side], self._horizon(now))
+            is_live = (F.col(SIDE) == side) & (self._join.last_partner_time() >= horizon)
+            # Every live row is recent. A limit on the bare time lets Spark skip the cached blocks without such a row.
+            is_recent = own_time >= shifted(time_literal(horizon), -self._join.longest_lead())
+            held.advance(on_time.where(is_recent & is_live), stretches[side], horizon)
         return JoinOutputs(self._new_pairs(joinable), self._side(late, LEFT), self._side(late, RIGHT))
 
     def _measure(self, rows: DataFrame) -> tuple[int, list[int | None], list[Stretch | None]]:
@@ -107,7 +110,8 @@ class BatchedJoin:
         scanned = running(rows, series, largest, pieces=cut_hot_keys(rows, series, row_count))
         left, right = (F.greatest(before(name), time_literal(time)) for name, time in zip(largest, earlier))
         is_late = (self.time < shifted(left, -self._join.wait)) & (self.time < shifted(right, -self._join.wait))
-        return scanned.select(*rows.columns, is_late.eqNullSafe(True).alias("_is_late"))
+        needed = dict.fromkeys([*self._columns[LEFT], *self._columns[RIGHT], SIDE])
+        return scanned.select(*needed, is_late.eqNullSafe(True).alias("_is_late"))
 
     def _horizon(self, largest: Sequence[int | None]) -> int:
         """The earliest time that is still on time."""

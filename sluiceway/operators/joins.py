@@ -76,6 +76,10 @@ class TimeJoin(KeyJoin, ABC):
     def last_partner_time(self) -> Column:
         """For a row that has only one of the two times, the latest time that a partner can have."""
 
+    @abstractmethod
+    def longest_lead(self) -> int:
+        """The most by which a partner's time can exceed that of a row of either side."""
+
     def _on_clocks(self, sides: _Sides, left_time: str, right_time: str, condition: Column) -> _Sides:
         """For streams, restates the condition on watermarked clocks, from which Spark learns when to evict."""
         if not (sides.left.isStreaming and sides.right.isStreaming):
@@ -95,6 +99,9 @@ class WindowJoin(TimeJoin):
     def last_partner_time(self) -> Column:
         return shifted(floor_to(F.coalesce(self.left_time, self.right_time), self.size), self.size - 1)
 
+    def longest_lead(self) -> int:
+        return self.size - 1
+
     def _prepare(self, left: DataFrame, right: DataFrame) -> _Sides:
         sides = _Sides(
             left.withColumn("_window", floor_to(F.col(self.left_time), self.size)),
@@ -119,6 +126,9 @@ class IntervalJoin(TimeJoin):
         left, right = F.col(self.left_time), F.col(self.right_time)
         return F.coalesce(shifted(left, self.upper), shifted(right, -self.lower))
 
+    def longest_lead(self) -> int:
+        return max(self.upper, -self.lower)
+
     def state_load(self, left: DataFrame, right: DataFrame) -> StateLoad:
         """Measures on the stored feeds how much state this join builds when they are replayed in time order."""
         # No row is held for longer than this, so the rows that are held at once lie in at most two such spans.

@@ -6,10 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from sluiceway.functions.times import END_OF_TIME, START_OF_TIME
 from sluiceway.operators.batched_joins import BatchedJoin
 from sluiceway.operators.joins import IntervalJoin, KeyJoin, WindowJoin
+from sluiceway.session import session_settings
 from sluiceway.sinks.tables import BatchTable
-from tests.support import bag, drain, in_batches, land, rows_in_state, stream, table
+from sluiceway.streaming.memory import Timeline
+from sluiceway.streaming.runs import SMALL_INPUT_SETTINGS
+from tests.support import BLOCK_ROWS, bag, drain, in_batches, land, rows_in_state, stream, table
 
 LEFT, RIGHT = "key string, left_no int, left_time bigint", "key string, right_no int, right_time bigint"
 
@@ -145,3 +149,51 @@ def test_rows_held_for_a_quiet_side_are_written_once_and_read_only_within_reach(
     assert [sorted(time for (time,) in pairs) for pairs in emitted[3:]] == [[*range(148, 153)], [*range(296, 300)]]
     assert batches_read == [set(), set(), set(), {"1"}, {"2"}]
     assert spark.read.parquet(str(tmp_path / "held-rows-2" / "*-*")).count() == len(busy)
+
+
+def cached_rows_scanned(rows):
+    """Runs a plan over one cached table, and returns how many rows were in the blocks that it did not skip."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("name", TIME_JOINS)
+def test_rows_to_hold_are_found_without_scanning_the_whole_batch(spark, tmp_path, name):
+    rows = [("left" if time % 2 else "right", "k", time, time) for time in range(2_000)]
+    held = []
+
+    class Watched(Timeline):
+        def advance(self, rows, stretch, horizon):
+            held.append((cached_rows_scanned(rows), rows.columns))
+
+    def step(batch, memory):
+        memory.timeline = lambda _: Watched()
+        both = batched(TIME_JOINS[name][0], batch, ["no"])
+        return both.pairs_and_late_rows(both.merged, memory).left_late
+
+    with session_settings(spark, {**SMALL_INPUT_SETTINGS, "spark.sql.inMemoryColumnarStorage.batchSize": BLOCK_ROWS}):
+        in_batches(spark, tmp_path, BOTH, [rows], step)
+    assert len(held) == 2
+    for scanned, columns in held:
+        assert 0 < scanned <= 2 * BLOCK_ROWS
+        assert "no" not in columns
+
+
+@pytest.mark.parametrize("start", [START_OF_TIME, 2, END_OF_TIME - 15], ids=["earliest", "usual", "latest"])
+@pytest.mark.parametrize("name", TIME_JOINS)
+def test_held_rows_meet_their_last_partners_among_null_and_repeated_rows(spark, tmp_path, name, start):
+    join = TIME_JOINS[name][0]
+    times = [None, *range(start, start + 8), *range(start + 7, start + 16)]
+    arrivals = [(own, key, time) for time in times for own in ("left", "right") for key in ("k", None)]
+    rows = [(own, key, number, time) for number, (own, key, time) in enumerate(arrivals)]
+    batches = [rows[:36] * 2, [], rows[36:]]
+
+    def step(batch, memory):
+        both = batched(join, batch, ["no"])
+        return both.pairs_and_late_rows(both.merged, memory).pairs
+
+    left, right = ([row[1:] for row in sum(batches, []) if row[0] == own] for own in ("left", "right"))
+    on_tables = bag(join(table(spark, LEFT, left), table(spark, RIGHT, right)))
+    assert {key for key, *_ in on_tables} == {"k"}
+    assert sum(in_batches(spark, tmp_path, BOTH, batches, step), Counter()) == on_tables
