@@ -107,11 +107,18 @@ def _requests(events: DataFrame, keys: Sequence[str], row_count: int) -> DataFra
     # A row takes part as a request if it has a deadline, and as a cancellation if it cancels.
     roles, is_cancel = events.withColumn("_is_cancel", F.explode(F.lit([False, True]))), F.col("_is_cancel")
     merged = roles.where(F.when(is_cancel, F.col("_cancels")).otherwise(F.col(DEADLINE).isNotNull()))
-    merged = merged.withColumn("_backwards", F.bitwise_not(SET_AT))
-    backwards = Series(keys, ["_backwards", "_is_cancel"])
-    next_cancel = {"_cancelled_at": folds.lowest(F.when(is_cancel, F.col(SET_AT)))}
+    merged = merged.select(
+        *keys,
+        F.bitwise_not(SET_AT).alias("_backwards"),
+        F.when(~is_cancel, F.col(DEADLINE)).alias(DEADLINE),
+        F.when(is_cancel, F.col(SET_AT)).alias("_cancelled_at"),
+    )
+    # Nulls sort first, so a request does not see the cancellation at its own position.
+    backwards = Series(keys, ["_backwards", "_cancelled_at"])
+    next_cancel = {"_cancelled_at": folds.lowest("_cancelled_at")}
     scanned = running(merged, backwards, next_cancel, pieces=cut_hot_keys(merged, backwards, row_count))
-    return scanned.where(~is_cancel).select(*keys, DEADLINE, F.bitwise_not("_backwards").alias(SET_AT), "_cancelled_at")
+    requests = scanned.where(F.col(DEADLINE).isNotNull())
+    return requests.select(*keys, DEADLINE, F.bitwise_not("_backwards").alias(SET_AT), "_cancelled_at")
 
 
 def _advances(firsts: DataFrame, memory: Memory) -> DataFrame:
